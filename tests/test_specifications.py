@@ -1,43 +1,92 @@
-"""Every plan with a fixed result returns what its SQL statement says."""
+"""Every plan with a fixed result returns what its SQL statement says, on untidy tables and on empty ones."""
 
+import random
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from tests.comparing import assert_same, rows_of, specified
+from tests.comparing import TABLES, assert_same, rows_of, specified
+from tillstream.operators.quality import CHECKED_FIELDS, QUALITY_CHECKS
 from tillstream.plans import events, insights, streams
 from tillstream.plans.index import all_plans
 from tillstream.plans.specifications import has_specification
-from tillstream.schemas import METRIC_GROUP
+from tillstream.schemas import ANOMALY_COLUMNS, METRIC_GROUP, SALE_EVENT
+
+SPECIFIED = [name for name in all_plans() if has_specification(name)]
+
+NULLABLE = {
+    "sale_events": SALE_EVENT.names,
+    "sale_messages": ["message_key", "message_value"],
+    "fact_events": ["event_timestamp", "anomaly_reason", *sorted(set(SALE_EVENT.names) - set(CHECKED_FIELDS))],
+    "error_events": ["event_timestamp", "anomaly_reason", *SALE_EVENT.names, *QUALITY_CHECKS.values()],
+    "metric_updates": [],
+    "anomaly_insights": ANOMALY_COLUMNS,
+    "order_reviews": ["is_fraud"],
+}
+MAY_REPEAT_ROWS = ("sale_events", "fact_events", "error_events", "metric_updates")
+
+
+def roughen(name: str, table: pa.Table) -> pa.Table:
+    """Add nulls, repeated rows and one very common value of each id to a sample table."""
+    chance, rows = random.Random(name), table.to_pylist()
+    for row in rows:
+        for column in NULLABLE[name]:
+            if chance.random() < 0.02:
+                row[column] = None
+            elif column.endswith("_id") and chance.random() < 0.3:
+                row[column] = "common"
+    if name in MAY_REPEAT_ROWS:
+        rows += chance.choices(rows, k=len(rows) // 10) + [rows[-1]] * (len(rows) // 10)
+    chance.shuffle(rows)
+    return pa.Table.from_pylist(rows, table.schema)
 
 
-@pytest.mark.parametrize("name", [name for name in all_plans() if has_specification(name)])
-def test_plan_matches_its_statement(spark, data_dir, name):
-    expected = specified(name, data_dir)
-    assert expected.num_rows > 0
-    assert_same(all_plans()[name](spark, data_dir), expected)
+@pytest.fixture(scope="module", params=["rough", "empty"])
+def tables_dir(request, data_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp(request.param)
+    for name in TABLES:
+        table = pq.read_table(Path(data_dir, f"{name}.parquet"))
+        table = roughen(name, table) if request.param == "rough" else table.slice(0, 0)
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
-def test_main_job_stores_every_message_with_a_batch_id(spark, data_dir):
-    stored = streams.stream_sales_ingest(spark, data_dir)
-    assert_same(stored.where(F.col("batch_id").isNotNull()).drop("batch_id"), specified("ingested_messages", data_dir))
+@pytest.mark.parametrize("name", SPECIFIED)
+def test_plan_matches_its_statement(spark, tables_dir, name):
+    assert_same(all_plans()[name](spark, tables_dir), specified(name, tables_dir))
 
 
-def test_streamed_metrics_are_exact_but_for_the_customer_estimate(spark, data_dir):
-    streamed = streams.stream_minute_metrics(spark, data_dir).toArrow()
-    exact = specified("exact_message_metrics", data_dir)
+def test_main_job_stores_every_message_with_a_batch_id(spark, tables_dir):
+    stored = streams.stream_sales_ingest(spark, tables_dir).dropna(subset="batch_id")
+    assert_same(stored.drop("batch_id"), specified("ingested_messages", tables_dir))
+
+
+def test_streamed_metrics_are_exact_but_for_the_customer_estimate(spark, tables_dir):
+    streamed = streams.stream_minute_metrics(spark, tables_dir).toArrow()
+    exact = specified("exact_message_metrics", tables_dir)
     assert_same(streamed.drop_columns("unique_customers"), exact.drop_columns("unique_customers"))
     pairs = zip(*(rows_of(table, *METRIC_GROUP, "unique_customers") for table in (streamed, exact)), strict=True)
     close = [abs(got[-1] - true[-1]) <= max(2, 0.15 * true[-1]) for got, true in pairs]
     assert sum(close) >= 0.99 * len(close)
 
 
-def test_published_messages_carry_their_events(spark, data_dir):
-    assert_same(events.publish_events(spark, data_dir).drop("message_value"), specified("published_fields", data_dir))
+def test_published_messages_carry_their_events(spark, tables_dir):
+    published = events.publish_events(spark, tables_dir)
+    assert_same(published.drop("message_value"), specified("published_fields", tables_dir))
+
+
+def test_unlimited_refresh_inserts_the_whole_backlog(spark, tables_dir):
+    inserted = insights.refresh_insights(spark, tables_dir)
+    stamped = inserted.where("model_provider = 'rules_based_ai_baseline' AND generated_at IS NOT NULL")
+    assert_same(stamped.drop("model_provider", "generated_at"), specified("pending_insights", tables_dir))
 
 
-def test_unlimited_refresh_inserts_the_whole_backlog(spark, data_dir):
-    inserted = insights.refresh_insights(spark, data_dir)
-    assert_same(inserted.drop("model_provider", "generated_at"), specified("pending_insights", data_dir))
-    [(provider, generated_at)] = rows_of(inserted.select("model_provider", "generated_at").distinct())
-    assert provider == "rules_based_ai_baseline"
-    assert generated_at is not None
+@pytest.mark.parametrize(
+    "name",
+    [name for name in all_plans() if name.startswith(("approx_", "learn_", "forecast_", "cluster_"))],
+)
+def test_estimates_have_rows_exactly_where_the_tables_do(spark, tables_dir, name):
+    has_input = pq.read_metadata(Path(tables_dir, "fact_events.parquet")).num_rows > 0
+    assert bool(rows_of(all_plans()[name](spark, tables_dir))) == (has_input or name.startswith("forecast_"))

@@ -25,24 +25,26 @@ def single_document(payload: ColumnOrName) -> Column:
     return F.when(F.is_valid_utf8(text) & (is_flat | (fits_array & fits_object)), text)
 
 
-def marked_members(text: ColumnOrName) -> Column:
-    """The top-level keys and values of a JSON object in their order, for `member_kinds`; else null.
+def object_outline(text: ColumnOrName) -> Column:
+    """Each top-level key of a JSON object, in order, with the first character of its value; else null.
 
-    Values are read as text, so every string first gets a leading mark that tells `"1"` from `1`.
+    Values are read as text, so every string first gets a leading mark that tells `"1"` from `1`. Payloads
+    share few outlines, which makes them worth counting before `member_kinds` spells them out.
     """
     marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    return F.map_entries(F.from_json(marked, "map<string, string>", STRICT_JSON))
+    members = F.from_json(marked, "map<string, string>", STRICT_JSON)
+    return F.map_entries(F.transform_values(members, lambda _, value: F.substring(value, 1, 1)))
 
 
-def member_kinds(members: ColumnOrName) -> Column:
-    """Turn `marked_members` into an array of (field_name, json_kind). Of a repeated key the last counts."""
-    members = as_column(members)
-    keys = members["key"]
+def member_kinds(outline: ColumnOrName) -> Column:
+    """Turn an `object_outline` into an array of (field_name, json_kind). Of a repeated key the last counts."""
+    outline = as_column(outline)
+    keys = outline["key"]
     last_of_each_key = F.filter(
-        members, lambda member, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member.key)
+        outline, lambda member, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), member.key)
     )
     return F.transform(
-        F.when(F.size(F.array_distinct(keys)) == F.size(keys), members).otherwise(last_of_each_key),
+        F.when(F.size(F.array_distinct(keys)) == F.size(keys), outline).otherwise(last_of_each_key),
         lambda member: F.struct(
             F.substr(member.key, F.lit(len(_STRING_MARK) + 1)).alias("field_name"),
             _kind(member.value).alias("json_kind"),
@@ -50,12 +52,12 @@ def member_kinds(members: ColumnOrName) -> Column:
     )
 
 
-def _kind(marked_value: Column) -> Column:
+def _kind(initial: Column) -> Column:
     return (
-        F.when(marked_value.isNull(), "null")
-        .when(marked_value.startswith(_STRING_MARK), "string")
-        .when(marked_value.startswith("{"), "object")
-        .when(marked_value.startswith("["), "array")
-        .when(marked_value.isin("true", "false"), "boolean")
+        F.when(initial.isNull(), "null")
+        .when(initial == _STRING_MARK, "string")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column
 
+Moment = datetime | Column | None
+
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -32,11 +34,11 @@ def duration_text(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def instant(moment: datetime | None) -> Column:
-    """A literal time, read as UTC if it has no zone; the clock of the query for None."""
-    if moment is None:
-        return F.current_timestamp()
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+def instant(moment: Moment) -> Column:
+    """A time as a column. One without a zone is read as UTC, and None is the clock of the query."""
+    if isinstance(moment, datetime):
+        return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC))
+    return F.current_timestamp() if moment is None else moment
 
 
 def parse_iso_time(text: ColumnOrName) -> Column:
@@ -45,15 +47,13 @@ def parse_iso_time(text: ColumnOrName) -> Column:
     The shape is checked first because a plain cast also accepts `2025`, or `12:30` as a time of today.
     """
     text = as_column(text)
-    since_epoch = F.timestamp_diff(
-        "MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), text.try_cast("timestamp_ntz")
-    )
-    with_seconds = F.overlay(text, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0)
-    return (
-        F.when(text.rlike(_ZONED), text.try_cast("timestamp"))
-        .when(text.rlike(_ZONELESS), F.timestamp_micros(since_epoch))
-        .when(text.rlike(_ZONED_WITHOUT_SECONDS), with_seconds.try_cast("timestamp"))
+    missing_clock = F.substr(F.lit("yyyy-mm-ddT00:00:00"), F.length(text) + 1)
+    full_form = (
+        F.when(text.rlike(_ZONED), text)
+        .when(text.rlike(_ZONELESS), F.concat(text, missing_clock, F.lit("Z")))
+        .when(text.rlike(_ZONED_WITHOUT_SECONDS), F.overlay(text, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0))
     )
+    return full_form.try_cast("timestamp")
 
 
 def shift_time(time: ColumnOrName, span: timedelta) -> Column:

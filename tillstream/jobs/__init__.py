@@ -1 +1 @@
-"""Batch jobs that write tables. Running any of them twice leaves what running it once does."""
+"""Batch jobs that write tables. None of them doubles a row when it is run again."""

@@ -1,41 +1,28 @@
 """Loading the fact and error tables from JSON-lines files, under the rules of the main job."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_money
 from tillstream.functions.times import utc_date
-from tillstream.operators.messages import parse_events
-from tillstream.operators.quality import is_invalid, judge_events
+from tillstream.operators.quality import is_invalid
 from tillstream.rules import DEFAULT_RULES, Rules
-from tillstream.sources.event_files import stream_event_files
-from tillstream.sources.topics import number_messages
+from tillstream.sources.event_files import EventFiles
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.ingest import store_events
-from tillstream.streaming.runner import Batch, StreamOptions, await_all, start_batches
-
-# A batch is cached while both tables are written, so it takes about this much text per core.
-_BYTES_PER_CORE = 512 << 20
+from tillstream.streaming.ingest import IngestJob
+from tillstream.streaming.runner import StreamOptions, await_all
 
 
 def backfill_event_files(
-    folder: str, warehouse: Warehouse, checkpoint_dir: str, rules: Rules = DEFAULT_RULES
+    files: EventFiles, warehouse: Warehouse, checkpoint_dir: str, rules: Rules = DEFAULT_RULES
 ) -> None:
-    """Load the files of `folder` that `checkpoint_dir` does not list yet. Unreadable lines are quarantined.
+    """Load the files that `checkpoint_dir` does not list yet. Unreadable lines are quarantined.
 
     The work is committed batch by batch, so a long backfill resumes where it stopped and a repeated one
-    doubles nothing.
+    doubles nothing. The metrics are left alone; reconciling them afterwards adds the backfilled minutes.
     """
-    spark = warehouse.spark
-    lines = stream_event_files(spark, folder, _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-
-    def store(batch: Batch) -> None:
-        store_events(warehouse, replace(batch, rows=number_messages(batch.rows)))
-
-    options = StreamOptions(checkpoint_dir, trigger_interval=None)
-    await_all([start_batches(judge_events(parse_events(lines), rules), "backfill", store, options)])
+    job = IngestJob(files, warehouse, StreamOptions(checkpoint_dir, trigger_interval=None), rules)
+    await_all([job.start_events(warehouse.spark)])
 
 
 def loaded_per_day(loaded: DataFrame) -> DataFrame:

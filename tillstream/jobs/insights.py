@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.explainers import BASELINE_EXPLAINER, Explainer
+from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.insights import build_insights, pending_anomalies, rescored_insights
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.sources.tables import LogTable
@@ -32,7 +32,7 @@ def refresh_insights(
     insights: LogTable,
     limit: int | None = None,
     rules: Rules = DEFAULT_RULES,
-    explainer: Explainer = BASELINE_EXPLAINER,
+    explainer: Explainer = explain_by_template,
     now: datetime | None = None,
 ) -> Refresh:
     """Insert insights for the unexplained anomalies, or the `limit` newest. Stored rows are not touched."""
@@ -46,7 +46,7 @@ def refresh_insights(
 
 
 def rescore_insights(
-    insights: LogTable, rules: Rules = DEFAULT_RULES, explainer: Explainer = BASELINE_EXPLAINER
+    insights: LogTable, rules: Rules = DEFAULT_RULES, explainer: Explainer = explain_by_template
 ) -> DataFrame:
     """Update the insights whose score or level the rules would change, and return them with the old values."""
     changed = materialize(rescored_insights(insights.read(), rules, explainer), "rescored-insights")

@@ -1,7 +1,7 @@
 """Repairing and compacting the curated tables.
 
 A job that takes rows away writes a new table and leaves its input as it is; readers switch over once the
-result has been checked. It refuses a target that holds anything but its own earlier output.
+result has been checked. It refuses a target that already holds rows.
 """
 
 from pyspark.sql import DataFrame
@@ -18,14 +18,14 @@ from tillstream.sources.workspace import materialize
 
 def compact_metrics(updates: DataFrame, compacted: LogTable) -> DataFrame:
     """Write the current rows of a metric log, and report per day how much the other versions overstate."""
-    compacted.fill(current_metrics(updates), "compacted")
+    compacted.fill(current_metrics(updates))
     return repairs.compaction_report(updates, compacted.read())
 
 
 def reconcile_metrics(facts: DataFrame, updates: DataFrame, corrected: LogTable) -> DataFrame:
     """Write a metric log that agrees with the facts, and return the groups that did not."""
     discrepancies = materialize(repairs.metric_discrepancies(facts, updates), "discrepancies")
-    corrected.fill(repairs.corrected_metrics(updates, discrepancies), "reconciled")
+    corrected.fill(repairs.corrected_metrics(updates, discrepancies))
     return discrepancies.drop("correction")
 
 
@@ -34,7 +34,7 @@ def dedupe_loads(source: Warehouse, cleaned: Warehouse) -> DataFrame:
     reports = []
     for layout in (FACTS, ERRORS):
         stored = source.log(layout).read()
-        cleaned.log(layout).fill(repairs.first_loads(stored), "deduplicated")
+        cleaned.log(layout).fill(repairs.first_loads(stored))
         reports.append(repairs.replayed_messages(stored).select(F.lit(layout.name).alias("table_name"), "*"))
     return stacked(reports)
 
@@ -47,5 +47,5 @@ def reprocess_errors(errors: DataFrame, facts: LogTable, remaining: LogTable, ru
     """
     recovered = materialize(repairs.recovered_events(errors, facts.read(), rules), "recovered-events")
     facts.append(recovered)
-    remaining.fill(repairs.still_failing(errors, rules), "reprocessed")
+    remaining.fill(repairs.still_failing(errors, rules))
     return recovered

@@ -61,7 +61,7 @@ def set_up_warehouse(
 def load_once(source: Warehouse, target: Warehouse) -> None:
     """Copy each curated table into `target`, unless an earlier call completed that."""
     for layout in CURATED:
-        target.log(layout).append_once(source.log(layout).read(), INITIAL_LOAD)
+        target.log(layout).append(source.log(layout).read(), INITIAL_LOAD)
 
 
 def list_objects(spark: SparkSession, namespaces: Namespaces = DEFAULT_NAMESPACES) -> DataFrame:

@@ -66,7 +66,8 @@ def _rhythm(season: str) -> Column:
     expected = F.when(F.col("trained").isNotNull(), F.col("level"))
 
     def ratio(keys: Sequence[str], prior: Column, weight: float) -> Column:
-        seen, due = (F.coalesce(F.sum(each).over(Window.partitionBy(*keys)), F.lit(0)) for each in ("trained", expected))
+        alike = Window.partitionBy(*keys)
+        seen, due = (F.coalesce(F.sum(each).over(alike), F.lit(0)) for each in ("trained", expected))
         return (seen + weight * prior) / (due + weight)
 
     shop = ratio([season], F.lit(1.0), _WEIGHT_OF_NO_RHYTHM)

@@ -5,6 +5,7 @@ before a cut-off and judged on those given after it, as it would be in use.
 """
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -21,6 +22,7 @@ from tillstream.functions.times import instant, parse_iso_time, utc_hour_of_day
 from tillstream.learning.scales import log_size
 from tillstream.operators.grouping import greatest_per_key
 from tillstream.operators.reviews import order_verdicts
+from tillstream.sources.files import join_path
 from tillstream.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -41,38 +43,39 @@ class FraudScores:
     test_auc: float | None
 
 
-def learn_fraud_risk(events: DataFrame, reviews: DataFrame, test_from: datetime, model_path: str) -> FraudScores:
-    """Fit on the verdicts before `test_from`, save the model at the new path `model_path` and score all orders.
+def learn_fraud_risk(events: DataFrame, reviews: DataFrame, test_from: datetime, model_dir: str) -> FraudScores:
+    """Fit on the verdicts before `test_from` and score all orders.
 
-    If the training verdicts are not of both kinds, there is nothing to learn: no model is saved, and every
-    order gets the same score.
+    The new folder `model_dir` gets the `model` and a report on its `quality`. If the training verdicts are not
+    of both kinds there is nothing to learn: no model is saved, and every order gets the same score.
     """
-    split = (
-        F.when(F.col("is_fraud").isNull(), "unreviewed")
-        .when(F.col("reviewed_at") < instant(test_from), "train")
-        .otherwise("test")
-    )
-    labelled = order_traits(events).join(order_verdicts(reviews), "order_id", "left")
-    orders = materialize(labelled.withColumn("data_split", split), "order-traits")
-    counts = {(name, verdict): count for name, verdict, count in orders.groupBy("data_split", "is_fraud").count().collect()}
+    orders = materialize(_labelled_orders(events, reviews, test_from), "order-traits")
+    tally = orders.groupBy("data_split", "is_fraud").count().collect()
+    counts = Counter({(split, verdict): count for split, verdict, count in tally})
 
-    frauds, honest = counts.get(("train", True), 0), counts.get(("train", False), 0)
+    frauds, honest = counts["train", True], counts["train", False]
     if frauds and honest:
         model = _fit(orders.where("data_split = 'train'"), frauds + honest)
-        model.save(model_path)
+        model.save(join_path(model_dir, "model"))
         scored = _apply(model, orders)
     else:
         scored = orders.withColumn("fraud_score", F.lit((frauds + 1) / (frauds + honest + 2)))
 
-    can_judge = ("test", True) in counts and ("test", False) in counts
+    can_judge = counts["test", True] and counts["test", False]
     test_auc = _area_under_roc(scored.where("data_split = 'test'")) if can_judge else None
-    logger.info("fitted on %d verdicts; area under the ROC curve on later ones: %s", frauds + honest, test_auc)
+    events.sparkSession.range(1, numPartitions=1).select(
+        F.lit(frauds + honest).alias("train_orders"),
+        F.lit(counts["test", True] + counts["test", False]).alias("test_orders"),
+        F.lit(test_auc).cast("double").alias("test_auc"),
+    ).write.json(join_path(model_dir, "quality"))
+    logger.info("saved to %s; area under the ROC curve on the test orders: %s", model_dir, test_auc)
     return FraudScores(scored.select("order_id", "data_split", "is_fraud", "fraud_score"), test_auc)
 
 
-def score_orders(events: DataFrame, model_path: str) -> DataFrame:
-    """The `fraud_score` of each order in raw events, from a saved model."""
-    return _apply(PipelineModel.load(model_path), order_traits(events)).select("order_id", "fraud_score")
+def score_orders(events: DataFrame, model_dir: str) -> DataFrame:
+    """The `fraud_score` of each order in raw events, from the model that an earlier run saved."""
+    model = PipelineModel.load(join_path(model_dir, "model"))
+    return _apply(model, order_traits(events)).select("order_id", "fraud_score")
 
 
 def order_traits(events: DataFrame) -> DataFrame:
@@ -90,6 +93,15 @@ def order_traits(events: DataFrame) -> DataFrame:
     return greatest_per_key(rows, ["order_id"], ["log_amount"])
 
 
+def _labelled_orders(events: DataFrame, reviews: DataFrame, test_from: datetime) -> DataFrame:
+    split = (
+        F.when(F.col("is_fraud").isNull(), "unreviewed")
+        .when(F.col("reviewed_at") < instant(test_from), "train")
+        .otherwise("test")
+    )
+    return order_traits(events).join(order_verdicts(reviews), "order_id", "left").withColumn("data_split", split)
+
+
 def _fit(training: DataFrame, size: int) -> PipelineModel:
     hasher = FeatureHasher(
         inputCols=[*NUMERIC_TRAITS, *CATEGORICAL_TRAITS], outputCol="features", numFeatures=_HASH_SLOTS
@@ -99,7 +111,8 @@ def _fit(training: DataFrame, size: int) -> PipelineModel:
 
 
 def _apply(model: PipelineModel, orders: DataFrame) -> DataFrame:
-    return model.transform(orders).withColumn("fraud_score", vector_to_array("probability")[1])
+    # Further digits would only show in which order the tasks of the fit happened to finish.
+    return model.transform(orders).withColumn("fraud_score", F.round(vector_to_array("probability")[1], 6))
 
 
 def _area_under_roc(scored: DataFrame) -> float:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_money_if
-from tillstream.functions.payloads import marked_members, member_kinds, single_document
+from tillstream.functions.payloads import member_kinds, object_outline, single_document
 from tillstream.functions.times import seconds_between
 from tillstream.operators.grouping import as_rows, row_of
 from tillstream.operators.quality import QUALITY_CHECKS
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.schemas import SALE_EVENT
+from tillstream.sources.workspace import materialize
 
 # The fields that senders are told to fill, although no quality rule checks them.
 REQUIRED_FIELDS = ("event_id", "event_time", "order_id", "customer_id", "product_id")
@@ -21,9 +22,8 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     An event field that a payload lacks has the kind `absent`. A payload that is not one JSON object counts
     once, under a null name, as `unreadable`.
     """
-    members = F.explode(F.array(marked_members(single_document("message_value"))))
-    payloads = messages.select("kafka_timestamp", members.alias("members"))
-    shapes = payloads.groupBy(member_kinds("members").alias("sent")).agg(
+    outline = object_outline(single_document("message_value"))
+    outlines = messages.groupBy(outline.alias("outline")).agg(
         F.count("*").alias("message_count"),
         F.min("kafka_timestamp").alias("first_seen"),
         F.max("kafka_timestamp").alias("last_seen"),
@@ -35,7 +35,8 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     unreadable = F.array(row_of(field_name=F.lit(None).cast("string"), json_kind=F.lit("unreadable")))
     is_known = F.coalesce(F.col("field_name").isin(SALE_EVENT.names), F.lit(False))
     return (
-        shapes.select("*", F.inline(F.coalesce(F.concat("sent", absent), unreadable)))
+        outlines.withColumn("sent", member_kinds("outline"))
+        .select("*", F.inline(F.coalesce(F.concat("sent", absent), unreadable)))
         .groupBy("field_name", "json_kind", is_known.alias("is_known"))
         .agg(
             F.sum("message_count").alias("message_count"),
@@ -46,8 +47,13 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 
 
 def duplicate_event_report(events: DataFrame) -> DataFrame:
-    """The event ids that were sent more than once. Copies that differ in any field are a conflict."""
-    versions = events.where(F.col("event_id").isNotNull()).groupBy(*SALE_EVENT.names).count()
+    """The event ids that were sent more than once. Copies that differ in any field are a conflict.
+
+    The ids are counted first, so that only the few repeated events are compared in all their fields.
+    """
+    repeated = events.groupBy("event_id").count().where("count > 1").select("event_id")
+    copies = events.join(materialize(repeated, "repeated-ids"), "event_id", "semi")
+    versions = copies.groupBy(*SALE_EVENT.names).count()
     return (
         versions.groupBy("event_id")
         .agg(
@@ -55,7 +61,6 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
             F.count("*").alias("version_count"),
             F.count_distinct("order_id").alias("order_count"),
         )
-        .where("copy_count > 1")
         .withColumn("is_conflict", F.col("version_count") > 1)
     )
 

@@ -30,19 +30,24 @@ def order_slots(facts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
 
 
 def order_bursts(slots: DataFrame, gap: timedelta = BURST_GAP, min_orders: int = 3) -> DataFrame:
-    """Join slots into maximal runs with at most `gap` between orders, and keep those of `min_orders`."""
-    in_time = Window.partitionBy("customer_id").orderBy("first_time")
+    """Join slots into maximal runs with at most `gap` between orders, and keep those of `min_orders`.
+
+    A slot may come in several parts, as when it was filled by several batches.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("slot_start")
     continues = F.col("first_time") <= shift_time(F.lag("last_time").over(in_time), gap)
-    return (
-        slots.withColumn("opens_burst", F.when(continues, 0).otherwise(1))
+    numbered = (
+        _merged_by(slots, "slot_start")
+        .withColumn("opens_burst", F.when(continues, 0).otherwise(1))
         .withColumn("burst", F.sum("opens_burst").over(in_time))
-        .groupBy("customer_id", "burst")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("order_count").alias("order_count"),
-            sum_money("gross_sales").alias("gross_sales"),
-        )
-        .where(F.col("order_count") >= min_orders)
-        .drop("burst")
+    )
+    return _merged_by(numbered, "burst").where(F.col("order_count") >= min_orders).drop("burst")
+
+
+def _merged_by(slots: DataFrame, key: str) -> DataFrame:
+    return slots.groupBy("customer_id", key).agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("order_count").alias("order_count"),
+        sum_money("gross_sales").alias("gross_sales"),
     )

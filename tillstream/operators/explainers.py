@@ -1,7 +1,6 @@
 """Explainers: the replaceable step that puts a scored anomaly into words."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,9 @@ from tillstream.functions.money import format_money
 from tillstream.functions.text import fill_template, text_or
 from tillstream.operators.risk import MISSING
 
+# Keeps every row and adds or replaces `anomaly_explanation`, `recommended_action` and `model_provider`.
+Explainer = Callable[[DataFrame], DataFrame]
+
 # The wording of the baseline explainer: its provider name, its explanation and its action per risk level.
 BASELINE_PROVIDER = "rules_based_ai_baseline"
 UNKNOWN_REASON = "unknown anomaly"
@@ -26,18 +28,6 @@ ACTIONS = {
 }
 
 
-@dataclass(frozen=True)
-class Explainer:
-    """`write_prose` adds or replaces `anomaly_explanation` and `recommended_action` and keeps every row."""
-
-    provider: str
-    write_prose: Callable[[DataFrame], DataFrame]
-
-    def explain(self, scored: DataFrame) -> DataFrame:
-        """The scored anomalies with their prose and `model_provider`."""
-        return self.write_prose(scored).withColumn("model_provider", F.lit(self.provider))
-
-
 def anomaly_wording() -> dict[str, Column]:
     """The facts about a scored anomaly, each as the text that prose uses for it."""
     plain = ("order_id", "sales_channel", "category", "quantity", "risk_level")
@@ -48,15 +38,13 @@ def anomaly_wording() -> dict[str, Column]:
     }
 
 
-def template_prose(scored: DataFrame) -> DataFrame:
-    """Prose from fixed sentences. An unknown risk level gets the action of the lowest."""
+def explain_by_template(scored: DataFrame) -> DataFrame:
+    """The baseline explainer: fixed sentences. An unknown risk level gets the action of the lowest."""
     action = (F.when(F.col("risk_level") == level, text) for level, text in ACTIONS.items())
     return scored.withColumns(
         {
             "anomaly_explanation": fill_template(EXPLANATION_TEMPLATE, **anomaly_wording()),
             "recommended_action": F.coalesce(*action, F.lit(ACTIONS["LOW"])),
+            "model_provider": F.lit(BASELINE_PROVIDER),
         }
     )
-
-
-BASELINE_EXPLAINER = Explainer(BASELINE_PROVIDER, template_prose)

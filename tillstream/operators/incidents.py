@@ -84,7 +84,7 @@ def _traffic_shares(facts: DataFrame, errors: DataFrame) -> DataFrame:
     """Each hour's share of all loaded events that have a time: one row per hour."""
     times = facts.select("event_timestamp").union(errors.select("event_timestamp")).dropna()
     hours = times.groupBy(floor_time("event_timestamp", HOUR).alias("hour_start")).count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    share = F.col("count") / hours.agg(F.sum("count")).scalar()
     return hours.select("hour_start", share.alias("traffic_share"))
 
 

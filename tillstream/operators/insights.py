@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import instant, utc_date
-from tillstream.operators.explainers import BASELINE_EXPLAINER, Explainer
+from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.grouping import greatest_per_key, least_per_key
 from tillstream.operators.quality import is_invalid
 from tillstream.operators.risk import insight_id, score_anomalies
@@ -22,18 +22,22 @@ def needing_attention(judged: DataFrame) -> DataFrame:
 
 def build_insights(
     scored: DataFrame,
-    explainer: Explainer = BASELINE_EXPLAINER,
+    explainer: Explainer = explain_by_template,
     now: datetime | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """A full insight row for every scored anomaly, followed by the input columns named in `keep`."""
     stamped = scored.withColumns({"insight_id": insight_id(), "generated_at": instant(now)})
-    return explainer.explain(stamped).select(*INSIGHT.names, *keep)
+    return explainer(stamped).select(*INSIGHT.names, *keep)
 
 
-def unexplained_anomalies(anomalies: DataFrame, insights: DataFrame) -> DataFrame:
-    """The anomalies whose order has no insight at all. A null order matches nothing."""
-    explained = insights.select("order_id").distinct()
+def explained_orders(insights: DataFrame) -> DataFrame:
+    """Each `order_id` that has an insight, once."""
+    return insights.select("order_id").distinct()
+
+
+def unexplained_anomalies(anomalies: DataFrame, explained: DataFrame) -> DataFrame:
+    """The anomalies whose order is not among the `explained_orders`. A null order matches nothing."""
     return anomalies.join(explained, "order_id", "left_anti").select(*anomalies.columns)
 
 
@@ -57,7 +61,7 @@ def pending_anomalies(
     Copies are folded before the joins, so neither repeated rows nor null orders make a hot key. `limit`
     keeps the newest and applies last: rows that can never be inserted do not use it up.
     """
-    findings = unexplained_anomalies(newest_findings(anomalies, rules), insights)
+    findings = unexplained_anomalies(newest_findings(anomalies, rules), explained_orders(insights))
     # Two findings can share an id, such as a null order and the order "None".
     candidates = greatest_per_key(
         findings.withColumn("insight_id", insight_id()),
@@ -80,12 +84,12 @@ def first_sightings(judged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 
 
 def rescored_insights(
-    insights: DataFrame, rules: Rules = DEFAULT_RULES, explainer: Explainer = BASELINE_EXPLAINER
+    insights: DataFrame, rules: Rules = DEFAULT_RULES, explainer: Explainer = explain_by_template
 ) -> DataFrame:
     """The insights whose score or level differs from what the rules give, rewritten, with the old values."""
     previous = {"old_risk_score": "risk_score", "old_risk_level": "risk_level", "old_provider": "model_provider"}
     scored = score_anomalies(insights.withColumns({old: F.col(name) for old, name in previous.items()}), rules)
-    return explainer.explain(scored.where("risk_score != old_risk_score OR risk_level != old_risk_level"))
+    return explainer(scored.where("risk_score != old_risk_score OR risk_level != old_risk_level"))
 
 
 def insight_backlog(anomalies: DataFrame, insights: DataFrame) -> DataFrame:
@@ -97,7 +101,7 @@ def insight_backlog(anomalies: DataFrame, insights: DataFrame) -> DataFrame:
     findings = anomalies.groupBy(
         "order_id", "anomaly_reason", utc_date("event_timestamp").alias("event_date")
     ).count()
-    orders = insights.select("order_id", F.lit(True).alias("order_known")).distinct()
+    orders = explained_orders(insights).withColumn("order_known", F.lit(True))
     reasons = insights.selectExpr("order_id AS known_order", "anomaly_reason AS known_reason").distinct()
     same_finding = F.expr("order_id = known_order AND anomaly_reason <=> known_reason")
     state = (

@@ -20,7 +20,7 @@ from tillstream.functions.money import (
 )
 from tillstream.functions.text import fill_template, text_or
 from tillstream.functions.times import HOUR, floor_time, instant, shift_time
-from tillstream.operators.grouping import nulls_last, side_by_side
+from tillstream.operators.grouping import as_rows, nulls_last, row_of, side_by_side
 from tillstream.operators.metrics import FIGURES, combined_figures, current_metrics, order_figures
 from tillstream.schemas import ANOMALY_COLUMNS
 
@@ -106,7 +106,7 @@ def last_hour_leaders(updates: DataFrame, as_of: datetime | None = None) -> Data
 
 def totals_with_leaders(facts: DataFrame, updates: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Always one row: the last hour's `TOTALS` from the facts and its leaders from the metrics."""
-    return side_by_side(hourly_totals(facts, as_of), _member_sales(updates, as_of).agg(*_leaders()))
+    return side_by_side(hourly_totals(facts, as_of), _member_sales(updates, as_of).agg(*_leaders(F.col("dimension"))))
 
 
 def business_summary(facts: DataFrame, updates: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -157,23 +157,23 @@ def hourly_summary_history(facts: DataFrame) -> DataFrame:
     )
     # Each dimension covers all orders of an hour, so one of them supplies the totals.
     counts_once = F.col("dimension") == "category"
-    hours = members.groupBy("hour_start").agg(
-        F.sum(F.when(counts_once, F.col("order_count"))).alias("total_orders"),
-        F.sum(F.when(counts_once, to_cents("gross_sales"))).alias("cents"),
-        F.sum(F.when(counts_once, F.col("anomaly_count"))).alias("anomaly_count"),
-        *_leaders(),
-    )
-    # By now there is one row per hour, under 9,000 a year however many orders there were.
-    seconds = int(HOUR.total_seconds())
-    hour_before = Window.orderBy(F.unix_seconds("hour_start")).rangeBetween(-seconds, -seconds)
-    return hours.select(
-        "hour_start",
-        "total_orders",
-        from_cents("cents").alias("total_sales"),
-        average_money("cents", "total_orders").alias("avg_order_value"),
-        "anomaly_count",
-        *LEADERS.values(),
-        from_cents(F.col("cents") - F.coalesce(F.sum("cents").over(hour_before), F.lit(0))).alias("sales_change"),
+    # A copy of each row, moved an hour on, is what the next hour compares itself with.
+    next_hour = shift_time("hour_start", HOUR)
+    roles = as_rows(row_of(hour="hour_start", is_own=F.lit(True)), row_of(hour=next_hour, is_own=F.lit(False)))
+    own, earlier = counts_once & F.col("is_own"), counts_once & ~F.col("is_own")
+    orders, cents = F.sum(F.when(own, F.col("order_count"))), sum_cents(F.when(own, F.col("gross_sales")))
+    return (
+        members.select("*", roles)
+        .groupBy(F.col("hour").alias("hour_start"))
+        .agg(
+            orders.alias("total_orders"),
+            from_cents(cents).alias("total_sales"),
+            average_money(cents, orders).alias("avg_order_value"),
+            F.sum(F.when(own, F.col("anomaly_count"))).alias("anomaly_count"),
+            *_leaders(F.when(F.col("is_own"), F.col("dimension"))),
+            from_cents(cents - to_cents(sum_money_if(earlier, "gross_sales"))).alias("sales_change"),
+        )
+        .where(F.col("total_orders").isNotNull())
     )
 
 
@@ -191,9 +191,6 @@ def _gross_sales() -> Column:
     return sum_money("gross_sales").alias("gross_sales")
 
 
-def _leaders() -> list[Column]:
+def _leaders(dimension: Column) -> list[Column]:
     rank = F.struct(-F.col("gross_sales"), nulls_last("member"))
-    return [
-        F.min_by("member", F.when(F.col("dimension") == dimension, rank)).alias(name)
-        for dimension, name in LEADERS.items()
-    ]
+    return [F.min_by("member", F.when(dimension == each, rank)).alias(name) for each, name in LEADERS.items()]

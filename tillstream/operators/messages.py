@@ -15,30 +15,26 @@ _ACCEPTED_LITERALS = {
     DoubleType(): "^(BIGINT|DECIMAL|DOUBLE)",
     BooleanType(): "^BOOLEAN",
 }
-_TYPED_FIELDS = [field for field in SALE_EVENT if field.dataType in _ACCEPTED_LITERALS]
-_FAULTY_TEXT = "_faulty_text"
-_LAST_VALUES = "_last_values"
+_ALL_FIELDS = tuple(SALE_EVENT.names)
 
 
-def parse_events(messages: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
-    """One row per message: the columns in `keep`, by default its lineage, and the 17 event fields.
+def parse_events(
+    messages: DataFrame, fields: Sequence[str] = _ALL_FIELDS, keep: Sequence[str] = LINEAGE
+) -> DataFrame:
+    """One row per message: its columns in `keep`, by default its lineage, and the event's `fields`.
 
     A value of the wrong type nulls only its own field, and of a repeated key the last counts. A payload that
     is not exactly one JSON object nulls all fields. No message is dropped and none fails the job.
     """
-    schema = StructType([*SALE_EVENT, StructField(_FAULTY_TEXT, StringType())])
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": _FAULTY_TEXT}
+    wanted = [SALE_EVENT[name] for name in fields]
+    schema = StructType([*wanted, StructField("_faulty_text", StringType())])
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_faulty_text"}
     event = F.from_json(single_document("message_value"), schema, options)
     # Filters cannot move below a generator. Below a projection they would parse once per field they use.
-    parsed = messages.select(*keep, F.inline(F.array(event)))
-
-    # The parser keeps an earlier value of a key whose last value is mistyped, so faulty texts are reread.
-    typed_as_sent = ", ".join(f"{field.name} variant" for field in _TYPED_FIELDS)
-    reread = parsed.withColumn(_LAST_VALUES, F.from_json(_FAULTY_TEXT, typed_as_sent, STRICT_JSON))
-    checked = F.struct(*(_unless_last_is_mistyped(field) for field in _TYPED_FIELDS))
-    text_fields = [field.name for field in SALE_EVENT if field not in _TYPED_FIELDS]
-    events = reread.select(*keep, *text_fields, F.inline(F.array(checked)))
-    return events.select(*keep, *SALE_EVENT.names)
+    events = messages.select(*keep, F.inline(F.array(event)))
+    if typed := [field for field in wanted if field.dataType in _ACCEPTED_LITERALS]:
+        events = _null_where_last_is_mistyped(events, typed)
+    return events.selectExpr(*keep, *fields)
 
 
 def event_json() -> Column:
@@ -54,8 +50,14 @@ def encode_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _unless_last_is_mistyped(field: StructField) -> Column:
-    last = F.col(_LAST_VALUES)[field.name]
-    is_accepted = F.schema_of_variant(last).rlike(_ACCEPTED_LITERALS[field.dataType])
-    fits = last.try_cast(field.dataType).isNotNull()
-    return F.when(F.col(_FAULTY_TEXT).isNull() | (is_accepted & fits), F.col(field.name)).alias(field.name)
+def _null_where_last_is_mistyped(events: DataFrame, typed: Sequence[StructField]) -> DataFrame:
+    """The parser keeps an earlier value of a key whose last value is mistyped, so faulty texts are reread."""
+    as_sent = ", ".join(f"{field.name} variant" for field in typed)
+    last_values = F.explode(F.array(F.from_json("_faulty_text", as_sent, STRICT_JSON)))
+
+    def checked(field: StructField) -> Column:
+        is_accepted = f"schema_of_variant(_last.{field.name}) RLIKE '{_ACCEPTED_LITERALS[field.dataType]}'"
+        fits = f"try_cast(_last.{field.name} AS {field.dataType.simpleString()}) IS NOT NULL"
+        return F.expr(f"if(_faulty_text IS NULL OR ({is_accepted} AND {fits}), {field.name}, NULL)")
+
+    return events.withColumn("_last", last_values).withColumns({field.name: checked(field) for field in typed})

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.distinct import estimate_distinct
 from tillstream.functions.money import average_money, sum_cents, sum_money
 from tillstream.functions.times import HOUR, MINUTE, duration_text
 from tillstream.schemas import METRIC_GROUP, METRIC_UPDATE, SLICERS
@@ -26,10 +27,10 @@ def combined_figures() -> list[Column]:
 def minute_metrics(valid: DataFrame, exact_customers: bool = False) -> DataFrame:
     """The figures and distinct customers of each minute, channel, category and currency.
 
-    Events without a time fall in no minute. Customers are estimated to about 5% in fixed memory unless
+    Events without a time fall in no minute. Customers are estimated to about 2% in bounded memory unless
     `exact_customers` is set, which a stream does not support.
     """
-    count_customers = F.count_distinct if exact_customers else F.approx_count_distinct
+    count_customers = F.count_distinct if exact_customers else estimate_distinct
     grouped = valid.groupBy(F.window("event_timestamp", duration_text(MINUTE)), *SLICERS)
     totals = grouped.agg(*order_figures(), count_customers("customer_id").alias("unique_customers"))
     return _with_window_bounds(totals).select(*MINUTE_METRIC_COLUMNS)

@@ -88,8 +88,8 @@ def topic_throughput(messages: DataFrame) -> DataFrame:
 def offset_gaps(facts: DataFrame, errors: DataFrame) -> DataFrame:
     """The runs of offsets between a partition's first and last that reached neither table.
 
-    Offsets are packed into 64-bit words before the shuffle, which also folds copies. From there on only the
-    ends of runs are looked at, so the work follows the number of gaps rather than the number of messages.
+    Offsets are packed into 64-bit words before the first shuffle, which also folds copies. Only the ends of
+    the runs in each word are shuffled again, and no task sorts a whole partition of the topic.
     """
     partition = ["topic", "kafka_partition"]
     bit = F.pmod("kafka_offset", _OFFSETS_PER_WORD)

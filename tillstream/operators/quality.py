@@ -1,12 +1,10 @@
 """Cleaning events, checking them against the quality rules and flagging anomalies."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import tidy
-from tillstream.functions.times import instant, parse_iso_time
+from tillstream.functions.times import Moment, instant, parse_iso_time
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.schemas import LINEAGE, STORED_EVENT
 
@@ -19,6 +17,7 @@ QUALITY_CHECKS = {
     "amount": "is_valid_amount",
     "consistency": "is_amount_consistent",
 }
+CHECKED_FIELDS = ("quantity", "unit_price", "order_amount")
 FREE_TEXT_FIELDS = ("customer_email", "category", "sales_channel")
 
 # The anomaly reasons, as they are stored.
@@ -29,22 +28,20 @@ AMOUNT_MISMATCH = "amount_mismatch"
 RULE_FAILED = "quality_rule_failed"
 
 
-def judge_events(events: DataFrame, rules: Rules = DEFAULT_RULES, now: datetime | None = None) -> DataFrame:
+def judge_events(events: DataFrame, rules: Rules = DEFAULT_RULES, now: Moment = None) -> DataFrame:
     """Clean, check and flag events. Every row is kept; time, currency and test flag affect no verdict."""
     cleaned = normalize_text(derive_timestamps(events, now))
     return flag_anomalies(check_quality(cleaned, rules), detailed_reason(rules))
 
 
-def judge_events_coarsely(
-    events: DataFrame, rules: Rules = DEFAULT_RULES, now: datetime | None = None
-) -> DataFrame:
+def judge_events_coarsely(events: DataFrame, rules: Rules = DEFAULT_RULES, now: Moment = None) -> DataFrame:
     """The light form of `judge_events`: coarse reasons, only the email cleaned, and no message lineage."""
     cleaned = normalize_text(derive_timestamps(events, now), ("customer_email",))
     judged = flag_anomalies(check_quality(cleaned, rules), coarse_reason(rules))
     return judged.withColumns({name: F.lit(None).cast(STORED_EVENT[name].dataType) for name in LINEAGE})
 
 
-def derive_timestamps(events: DataFrame, now: datetime | None = None) -> DataFrame:
+def derive_timestamps(events: DataFrame, now: Moment = None) -> DataFrame:
     """Add `event_timestamp`, null for an unreadable time, and `ingestion_timestamp`."""
     return events.withColumns(
         {"event_timestamp": parse_iso_time("event_time"), "ingestion_timestamp": instant(now)}

@@ -5,23 +5,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.distinct import distinct_sketch
 from tillstream.functions.times import DAY, HOUR, floor_time, seconds_between
 from tillstream.operators.grouping import as_rows, row_of
 
-# 2**12 registers: about 2 kB per sketch and a standard error of 1.6%.
-SKETCH_PRECISION = 12
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
 
 
 def customer_sketches(facts: DataFrame) -> DataFrame:
     """The order count and a mergeable sketch of the customers of each hour and channel."""
-    # The sketch would skip an empty id, which is a customer like any other, so ids go in as hashes.
-    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     return (
         facts.where(F.col("event_timestamp").isNotNull())
         .groupBy(floor_time("event_timestamp", HOUR).alias("hour_start"), "sales_channel")
-        .agg(F.count("*").alias("order_count"), F.hll_sketch_agg(customer, SKETCH_PRECISION).alias("customers"))
+        .agg(F.count("*").alias("order_count"), distinct_sketch("customer_id").alias("customers"))
     )
 
 

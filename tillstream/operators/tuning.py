@@ -1,15 +1,14 @@
 """What-if reports for choosing rule sets, anomaly limits and the lateness allowance."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_money, sum_money_if
 from tillstream.functions.times import MINUTE, floor_time, shift_time
-from tillstream.operators.grouping import as_rows, row_of, running_before
-from tillstream.operators.quality import check_quality, coarse_reason, detailed_reason, is_large_order
+from tillstream.operators.grouping import as_rows, row_of, running_before, stacked
+from tillstream.operators.quality import check_quality, coarse_reason, detailed_reason
 from tillstream.operators.reviews import order_verdicts
 from tillstream.rules import DEFAULT_RULES, Rules
 
@@ -30,6 +29,7 @@ def anomaly_threshold_sweep(
     """For each pair of limits: the orders it would flag, and how well that matches confirmed fraud.
 
     An order is flagged if any of its rows is, so its greatest quantity and amount decide every pair at once.
+    Orders that reach the same limits are then counted together, which leaves a few dozen rows for the grid.
     """
     orders = (
         events.where(F.col("order_id").isNotNull())
@@ -37,7 +37,23 @@ def anomaly_threshold_sweep(
         .agg(F.max("quantity").alias("quantity"), F.max("order_amount").alias("order_amount"))
         .join(order_verdicts(reviews), "order_id", "left")
     )
-    return orders.agg(as_rows(*(_catch_of(*limits) for limits in product(quantity_limits, amount_limits))))
+    bands = orders.groupBy(
+        _highest_reached("quantity", quantity_limits), _highest_reached("order_amount", amount_limits), "is_fraud"
+    ).count()
+    # An empty band keeps every pair in the report when there are no orders.
+    padded = stacked([bands, events.sparkSession.range(1).select(F.col("id").alias("count"))])
+    grid = padded.withColumn("quantity_limit", F.explode(F.lit(sorted(set(quantity_limits)))))
+    grid = grid.withColumn("amount_limit", F.explode(F.lit(sorted(set(amount_limits)))))
+
+    flagged, is_fraud = F.expr("quantity >= quantity_limit OR order_amount >= amount_limit"), F.col("is_fraud")
+    reviewed, caught = _orders_if(flagged & is_fraud.isNotNull()), _orders_if(flagged & is_fraud)
+    return grid.groupBy("quantity_limit", "amount_limit").agg(
+        _orders_if(flagged).alias("flagged_orders"),
+        reviewed.alias("reviewed_orders"),
+        caught.alias("fraud_orders"),
+        F.try_divide(caught, reviewed).alias("fraud_precision"),
+        F.try_divide(caught, _orders_if(is_fraud)).alias("fraud_recall"),
+    )
 
 
 def watermark_delay_sweep(
@@ -51,34 +67,26 @@ def watermark_delay_sweep(
     minute_end = shift_time(floor_time("event_timestamp", MINUTE), MINUTE)
     timed = facts.where(F.col("event_timestamp").isNotNull())
     minutes = timed.groupBy("batch_id", minute_end.alias("minute_end")).agg(
-        F.count("*").alias("orders"), sum_money("order_amount").alias("sales")
+        F.count("*").alias("count"), sum_money("order_amount").alias("sales")
     )
     batches = timed.groupBy("batch_id").agg(F.max("event_timestamp").alias("latest"))
     horizons = running_before(batches, [], "batch_id", ["latest"], F.max)
     return minutes.join(horizons, "batch_id").agg(as_rows(*map(_loss_under, delays_in_minutes)))
 
 
-def _catch_of(quantity_limit: int, amount_limit: int) -> Column:
-    flagged = is_large_order(Rules(high_quantity=quantity_limit, high_amount=amount_limit))
-    reviewed = F.count_if(flagged & F.col("is_fraud").isNotNull())
-    caught = F.count_if(flagged & F.col("is_fraud"))
-    return row_of(
-        quantity_limit=F.lit(quantity_limit),
-        amount_limit=F.lit(amount_limit),
-        flagged_orders=F.count_if(flagged),
-        reviewed_orders=reviewed,
-        fraud_orders=caught,
-        fraud_precision=F.try_divide(caught, reviewed),
-        fraud_recall=F.try_divide(caught, F.count_if("is_fraud")),
-    )
+def _highest_reached(name: str, limits: Sequence[int]) -> Column:
+    return F.coalesce(*(F.when(F.col(name) >= limit, limit) for limit in sorted(limits, reverse=True))).alias(name)
+
+
+def _orders_if(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
 
 def _loss_under(delay_minutes: int) -> Column:
     is_lost = F.col("minute_end") <= shift_time("latest_before", -delay_minutes * MINUTE)
-    lost_orders = F.coalesce(F.sum(F.when(is_lost, F.col("orders"))), F.lit(0))
     return row_of(
         delay_minutes=F.lit(delay_minutes),
-        dropped_orders=lost_orders,
+        dropped_orders=_orders_if(is_lost),
         dropped_sales=sum_money_if(is_lost, "sales"),
-        dropped_share=lost_orders / F.sum("orders"),
+        dropped_share=_orders_if(is_lost) / F.sum("count"),
     )

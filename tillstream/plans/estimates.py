@@ -38,12 +38,12 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_fraud_risk(
-    spark: SparkSession, data_dir: str, test_from: datetime = FRAUD_TEST_FROM, model_path: str | None = None
+    spark: SparkSession, data_dir: str, test_from: datetime = FRAUD_TEST_FROM, model_dir: str | None = None
 ) -> DataFrame:
     """Every order's fraud score, from a model that is fitted on the earlier verdicts and saved."""
     tables = Warehouse(spark, data_dir)
-    model_path = model_path or new_work_folder(spark, "fraud-model")
-    return fraud.learn_fraud_risk(tables.read_events(), tables.read_reviews(), test_from, model_path).orders
+    model_dir = model_dir or new_work_folder(spark, "fraud-model")
+    return fraud.learn_fraud_risk(tables.read_events(), tables.read_reviews(), test_from, model_dir).orders
 
 
 def learn_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:

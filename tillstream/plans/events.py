@@ -13,7 +13,8 @@ from tillstream.sources.workspace import new_work_folder
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the archived topic into typed events with their lineage; broken payloads give nulls."""
-    return parse_events(Warehouse(spark, data_dir).read_messages())
+    topic = Warehouse(spark, data_dir).topic
+    return parse_events(topic.share_out(topic.read(spark)))
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,17 +53,9 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(new_work_folder(spark, "topic"))
     topic.publish(encode_events(Warehouse(spark, data_dir).read_events()))
     payload = F.col("message_value").cast("string")
-    return parse_events(topic.read(spark), keep=["message_key", "message_value"]).select(
-        F.col("message_key").cast("string"),
-        payload,
-        F.size(F.json_object_keys(payload)).alias("key_count"),
-        "event_id",
-        "event_time",
-        "customer_email",
-        "category",
-        "quantity",
-        "order_amount",
-        "is_test_event",
+    shown = ("event_id", "event_time", "customer_email", "category", "quantity", "order_amount", "is_test_event")
+    return parse_events(topic.share_out(topic.read(spark)), shown, keep=["message_key", "message_value"]).select(
+        F.col("message_key").cast("string"), payload, F.size(F.json_object_keys(payload)).alias("key_count"), *shown
     )
 
 

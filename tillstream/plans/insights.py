@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import insights as jobs
 from tillstream.operators import insights, risk
-from tillstream.operators.explainers import BASELINE_EXPLAINER, Explainer
+from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.quality import judge_events
 from tillstream.plans.marts import anomaly_events
 from tillstream.sources.warehouse import INSIGHTS, Warehouse
+from tillstream.sources.workspace import materialize
 
 _FINDING = ("insight_id", "order_id", "anomaly_reason", "event_timestamp", "risk_score", "risk_level")
 
@@ -27,15 +28,16 @@ def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def explain_anomalies(spark: SparkSession, data_dir: str, explainer: Explainer = BASELINE_EXPLAINER) -> DataFrame:
+def explain_anomalies(spark: SparkSession, data_dir: str, explainer: Explainer = explain_by_template) -> DataFrame:
     """A fresh explanation and recommended action for every stored insight."""
-    explained = explainer.explain(Warehouse(spark, data_dir).insights.read())
+    explained = explainer(Warehouse(spark, data_dir).insights.read())
     return explained.select("insight_id", "risk_level", "anomaly_explanation", "recommended_action")
 
 
 def unexplained_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies whose order has no insight yet: the work list of the insight job."""
-    return insights.unexplained_anomalies(anomaly_events(spark, data_dir), Warehouse(spark, data_dir).insights.read())
+    explained = materialize(insights.explained_orders(Warehouse(spark, data_dir).insights.read()), "explained")
+    return insights.unexplained_anomalies(anomaly_events(spark, data_dir), explained)
 
 
 def insight_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

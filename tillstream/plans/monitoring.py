@@ -57,7 +57,8 @@ def late_arrivals_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unknown, missing and retyped keys that the fixed schema hides, and when they appeared."""
-    return audits.payload_schema_drift(Warehouse(spark, data_dir).read_messages())
+    topic = Warehouse(spark, data_dir).topic
+    return audits.payload_schema_drift(topic.share_out(topic.read(spark)))
 
 
 def failed_rules_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

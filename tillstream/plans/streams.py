@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from tillstream.operators.monitoring import alerting
 from tillstream.operators.quality import FREE_TEXT_FIELDS
 from tillstream.operators.repairs import minute_coverage
 from tillstream.plans.calendar import REPLAY_CUTS
-from tillstream.schemas import LINEAGE, MESSAGE_ID, METRIC_GROUP
+from tillstream.schemas import LINEAGE, MESSAGE, MESSAGE_ID, METRIC_GROUP, METRIC_UPDATE
 from tillstream.sources.topics import FolderTopic
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming import serving
+from tillstream.streaming.bursts import ORDER_SLOTS, start_order_slots
 from tillstream.streaming.dedupe import UNIQUE_EVENTS, start_dedupe
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.insights import start_insights
@@ -69,7 +71,7 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = REPLAY_CUTS) -> DataFrame:
     """Ingest the topic in deliveries, and show per minute what the watermark kept out of the metrics."""
     replay = Replay.fresh(spark, "late-data")
-    replay.run(_deliveries(spark, data_dir, cuts), lambda _: _inbox_job(replay).start(spark))
+    replay.run(_deliveries(spark, data_dir, cuts), lambda: _inbox_job(replay).start(spark))
     return minute_coverage(replay.tables.facts.read(), replay.tables.metrics.read())
 
 
@@ -78,7 +80,7 @@ def stream_metric_changelog(
 ) -> DataFrame:
     """Stream the topic in deliveries, and show the running totals that each appended to the metric log."""
     replay = Replay.fresh(spark, "changelog")
-    batch_ids = replay.run(_deliveries(spark, data_dir, cuts), lambda _: [_inbox_job(replay).start_metrics(spark)])
+    batch_ids = replay.run(_deliveries(spark, data_dir, cuts), lambda: [_inbox_job(replay).start_metrics(spark)])
     delivery = F.array_position(F.lit(batch_ids).cast("array<bigint>"), F.col("batch_id")).cast("int")
     log = replay.tables.metrics.read()
     return log.select(delivery.alias("delivery"), *METRIC_GROUP, "order_count", "gross_sales")
@@ -99,7 +101,7 @@ def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in order of arrival, and show the messages that remain once resends are dropped."""
     replay = Replay.fresh(spark, "dedupe")
     kept = replay.tables.log(UNIQUE_EVENTS)
-    replay.run(_in_arrival_order(spark, data_dir), lambda inbox: start_dedupe(inbox, kept, replay.options))
+    replay.run(_in_arrival_order(spark, data_dir), partial(start_dedupe, replay.stream(MESSAGE), kept, replay.options))
     return kept.read().select(*LINEAGE, "event_id", "order_id", "order_amount")
 
 
@@ -107,7 +109,8 @@ def stream_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic in order of arrival into an empty insight table, and show that table."""
     replay = Replay.fresh(spark, "insights")
     insights = replay.tables.insights
-    replay.run(_in_arrival_order(spark, data_dir), lambda inbox: start_insights(inbox, insights, replay.options))
+    start = partial(start_insights, replay.stream(MESSAGE), insights, replay.options)
+    replay.run(_in_arrival_order(spark, data_dir), start)
     return insights.read().select("insight_id", "order_id", "anomaly_reason", "risk_score", "risk_level")
 
 
@@ -115,8 +118,8 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the live quality check, and show the five-minute periods that alert."""
     replay = Replay.fresh(spark, "alerts")
     periods = replay.tables.serving(serving.QUALITY_PERIODS)
-    messages = Warehouse(spark, data_dir).topic.read_stream(spark)
-    await_all(serving.start_quality_alerts(messages, periods, replay.options))
+    topic = Warehouse(spark, data_dir).topic
+    await_all(serving.start_quality_alerts(topic.share_out(topic.read_stream(spark)), periods, replay.options))
     alerts = alerting(periods.read()).drop("invalid_rate")
     return alerts.withColumnsRenamed({"period_start": "window_start", "event_count": "message_count"})
 
@@ -126,7 +129,7 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.fresh(spark, "latest-metrics")
     latest = replay.tables.serving(serving.LATEST_METRICS)
     deliveries = cut_evenly(Warehouse(spark, data_dir).metrics.read(), "batch_id")
-    replay.run(deliveries, lambda inbox: serving.start_latest_metrics(inbox, latest, replay.options))
+    replay.run(deliveries, partial(serving.start_latest_metrics, replay.stream(METRIC_UPDATE), latest, replay.options))
     return latest.read()
 
 
@@ -141,8 +144,8 @@ def stream_rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the facts, and show each run of three or more orders of a customer at most ten minutes apart."""
     replay = Replay.fresh(spark, "bursts")
-    slots = replay.tables.serving(serving.ORDER_SLOTS)
-    await_all(serving.start_order_slots(Warehouse(spark, data_dir).facts.read_stream(), slots, replay.options))
+    slots = replay.tables.log(ORDER_SLOTS)
+    await_all(start_order_slots(Warehouse(spark, data_dir).facts.read_stream(), slots, replay.options))
     return order_bursts(slots.read())
 
 

@@ -1,4 +1,4 @@
-"""A Spark session for the command line, with defaults that suit these jobs."""
+"""Spark sessions: defaults that suit these jobs, and what the jobs read from a session."""
 
 from collections.abc import Mapping
 
@@ -21,3 +21,8 @@ def build_session(app_name: str = "tillstream", settings: Mapping[str, str] | No
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The tasks of a shuffle that Spark does not resize: the configured number, or else one per core."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)

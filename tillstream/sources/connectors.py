@@ -17,11 +17,7 @@ class ConnectorTable:
     options: Mapping[str, str] = field(repr=False)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Append `rows` in the table's column order; no rows open no connection.
-
-        A plain append cannot take back an earlier attempt at the same load, so after a crash a batch may be
-        stored twice. The copies are exact, and the maintenance jobs remove them.
-        """
+        """Append `rows` in the table's column order; no rows open no connection."""
         rows = rows.select(*self.layout.schema.names).persist()
         try:
             if rows.count():
@@ -29,6 +25,10 @@ class ConnectorTable:
         finally:
             rows.unpersist()
 
+    def has_load(self, load_id: str) -> bool:
+        """Never known, so after a crash a batch may be stored twice. The maintenance jobs remove such copies."""
+        return False
+
 
 @dataclass(frozen=True)
 class ExternalWarehouse:

@@ -1,5 +1,7 @@
 """Folders of JSON-lines files with one event per line."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -7,23 +9,34 @@ from pyspark.sql.types import StringType
 from tillstream.operators.messages import event_json
 from tillstream.schemas import schema_of
 from tillstream.sources.files import stream_files
+from tillstream.sources.topics import number_messages
+
+
+@dataclass(frozen=True)
+class EventFiles:
+    """Event files as a source of the main job: a file is a topic, and its last change the time of arrival."""
 
+    folder: str
 
-def write_event_files(events: DataFrame, folder: str) -> None:
-    """Export events unchanged to a new folder."""
-    events.select(event_json()).write.text(folder)
+    def export(self, events: DataFrame) -> None:
+        """Write events unchanged. The folder must not exist yet."""
+        events.select(event_json()).write.text(self.folder)
 
+    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
+        """The non-blank lines as messages. Lines have no number while they are a stream."""
+        lines = stream_files(spark, self.folder, schema_of(value=StringType()), "text", bounded)
+        return lines.where(F.trim("value") != "").selectExpr(
+            "CAST(value AS binary) AS message_value",
+            "_metadata.file_path AS topic",
+            "CAST(NULL AS int) AS kafka_partition",
+            "CAST(NULL AS bigint) AS kafka_offset",
+            "_metadata.file_modification_time AS kafka_timestamp",
+        )
 
-def stream_event_files(spark: SparkSession, folder: str, max_bytes_per_batch: int | None = None) -> DataFrame:
-    """The non-blank lines of a folder as messages: the file is the topic, its last change the arrival.
+    def share_out(self, messages: DataFrame) -> DataFrame:
+        """The lines as they are: text splits among the cores by itself."""
+        return messages
 
-    Lines have no number while they are a stream; `number_messages` fills in partition and offset per batch.
-    """
-    lines = stream_files(spark, folder, schema_of(value=StringType()), "text", max_bytes_per_batch)
-    return lines.where(F.trim("value") != "").select(
-        F.col("value").cast("binary").alias("message_value"),
-        F.col("_metadata.file_path").alias("topic"),
-        F.lit(None).cast("int").alias("kafka_partition"),
-        F.lit(None).cast("long").alias("kafka_offset"),
-        F.col("_metadata.file_modification_time").alias("kafka_timestamp"),
-    )
+    def prepare_batch(self, messages: DataFrame) -> DataFrame:
+        """Give each line a partition and an offset, so that equal lines stay distinct messages."""
+        return number_messages(messages)

@@ -6,6 +6,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# What one task usually reads, and the usual size of a Parquet row group.
+SPLIT_BYTES = 128 << 20
+
 # A file stream skips files that are a week older than the newest it has seen, unless told otherwise.
 _ANY_FILE_AGE = "36500d"
 
@@ -27,6 +30,17 @@ def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def is_smaller_than(spark: SparkSession, path: str, files: int, size: int) -> bool:
+    """Whether `path` holds fewer than `files` files and `size` bytes. The listing stops at either bound."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return True
+    listing = file_system.listFiles(location, True)
+    while files > 0 and size > 0 and listing.hasNext():
+        files, size = files - 1, size - listing.next().getLen()
+    return files > 0 and size > 0
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its file system's scheme."""
     file_system, location = _resolve(spark, path)
@@ -49,17 +63,16 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 
 def stream_files(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    file_format: str = "parquet",
-    max_bytes_per_batch: int | None = None,
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", bounded: bool = False
 ) -> DataFrame:
-    """Stream one file, or the present and future files of a folder and its subfolders."""
+    """Stream one file, or the present and future files of a folder and its subfolders.
+
+    A batch takes all waiting files or, if `bounded`, about one split of them per core.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
     reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
+    if bounded:
+        reader = reader.option("maxBytesPerTrigger", SPLIT_BYTES * spark.sparkContext.defaultParallelism)
     # A plain path must name an existing folder; a pattern may also match one file, or nothing yet.
     parent, slash, name = _escape_glob(str(path).rstrip("/")).rpartition("/")
     return reader.load(f"{parent}{slash}{{{name}}}")

@@ -1,33 +1,49 @@
 """Parquet tables in folders by UTC day, with writes that are safe to repeat."""
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from typing import ClassVar
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tillstream.functions.times import utc_date
+from tillstream.session import shuffle_width
 from tillstream.sources.files import find_paths, join_path, make_folder, path_exists, stream_files
 
 LOAD_COLUMN = "load_id"
 
-# A day's rows from this many tasks go to one writer: few files, yet a busy day spreads over many writers.
-_TASKS_PER_WRITER = 8
+# Without adaptive execution, as in a stateful stream, tasks are not sized to the data and are often tiny.
+_UNSIZED_TASKS_PER_FILE = 8
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, and the folder column `day_column`: the UTC date of the column `time_column`."""
+    """A table's columns, and the folder column `day_column`: the UTC date of the column `time_column`.
+
+    If loads come `in_time_order`, each task holds few days, and the tasks write side by side without a shuffle.
+    """
 
     name: str
     schema: StructType
     day_column: str
     time_column: str
+    in_time_order: bool = False
+
+
+class Appendable(Protocol):
+    """A table that takes loads."""
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Store `rows` as the load `load_id`, unless the table has it."""
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether that load is known to be stored."""
 
 
 @dataclass(frozen=True)
@@ -77,7 +93,8 @@ class _DayTable:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.stored_schema).limit(0)
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.stored_schema)
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(*self.columns)
@@ -85,25 +102,29 @@ class _DayTable:
             return rows
         return rows.withColumn(self.layout.day_column, utc_date(self.layout.time_column))
 
-    def _replace_folders(self, rows: DataFrame) -> None:
+    def _replace_folders(self, rows: DataFrame, in_time_order: bool = False) -> None:
         """Write the folders that `rows` fall in and leave all others. No rows write no files."""
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        task_group = F.floor(F.spark_partition_id() / _TASKS_PER_WRITER)
-        (
-            rows.repartition(writers, self.layout.day_column, task_group)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.folder_columns)
-            .parquet(self.path)
-        )
+        if not (in_time_order and rows.rdd.getNumPartitions() > 1):
+            rows = self._spread_by_day(rows)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.folder_columns).parquet(self.path)
+
+    def _spread_by_day(self, rows: DataFrame) -> DataFrame:
+        """Shuffle so that a day has few files, yet a busy day, which comes from many tasks, has many writers."""
+        session = rows.sparkSession
+        task = F.spark_partition_id()
+        if session.conf.get("spark.sql.adaptive.enabled") == "false":
+            task = F.floor(task / _UNSIZED_TASKS_PER_FILE)
+        share = F.pmod(task, session.sparkContext.defaultParallelism)
+        return rows.repartition(shuffle_width(session), self.layout.day_column, share)
 
 
 @dataclass(frozen=True)
 class LogTable(_DayTable):
     """A table that grows by loads, each in folders of its own below the days.
 
-    A load that is written again replaces its first attempt, so a replayed batch leaves no second copy, and
-    jobs can append side by side. With `catalog_name`, each load's folders are added to that catalog table.
+    A repeated load is skipped, and an interrupted one is written over, so a replayed batch leaves no second
+    copy. Jobs can append side by side. With `catalog_name`, each load is added to that catalog table.
     """
 
     catalog_name: str | None = None
@@ -115,25 +136,22 @@ class LogTable(_DayTable):
         return stream_files(self.spark, self.path, self.layout.schema)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Store `rows` as the load `load_id`, or as a new load."""
-        load_id = load_id or uuid.uuid4().hex
-        self._replace_folders(self._with_day(rows).withColumn(LOAD_COLUMN, F.lit(load_id)))
-        if self.catalog_name:
-            self._add_to_catalog(load_id)
-
-    def append_once(self, rows: DataFrame, load_id: str) -> None:
-        """Like `append`, but a load that was completed before is not written again."""
-        receipt = join_path(self.path, f"_completed_{load_id}")
-        if not path_exists(self.spark, receipt):
-            self.append(rows, load_id)
-            make_folder(self.spark, receipt)
-
-    def fill(self, rows: DataFrame, load_id: str) -> None:
-        """Store `rows` as the table's only load. A table that has another load is refused."""
-        folders = find_paths(self.spark, self.path, f"*/{LOAD_COLUMN}=*")
-        if any(not folder.endswith(f"/{LOAD_COLUMN}={load_id}") for folder in folders):
-            raise FileExistsError(f"{self.path} already holds other rows; choose a new target")
-        self.append(rows, load_id)
+        """Store `rows` as a new load. With a `load_id`, do so unless that load is complete already."""
+        if load_id is None:
+            self._store_load(rows, uuid.uuid4().hex, self.layout.in_time_order)
+        elif not self.has_load(load_id):
+            self._store_load(rows, load_id, self.layout.in_time_order)
+            make_folder(self.spark, self._receipt(load_id))
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether a load of that id was stored completely."""
+        return path_exists(self.spark, self._receipt(load_id))
+
+    def fill(self, rows: DataFrame) -> None:
+        """Store `rows`, which may be in any order, in a table that is still empty. Any other is refused."""
+        if find_paths(self.spark, self.path, "[!_.]*"):
+            raise FileExistsError(f"{self.path} already holds rows; choose a new target")
+        self._store_load(rows, uuid.uuid4().hex, in_time_order=False)
 
     def update(self, changed: DataFrame, key: str) -> None:
         """Replace stored rows by the changed rows of the same unique key, rewriting only their folders."""
@@ -146,6 +164,16 @@ class LogTable(_DayTable):
         if self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
 
+    def _receipt(self, load_id: str) -> str:
+        if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
+            raise ValueError(f"{load_id!r} cannot name a folder; use letters, digits, _ and -")
+        return join_path(self.path, "_completed_loads", load_id)
+
+    def _store_load(self, rows: DataFrame, load_id: str, in_time_order: bool) -> None:
+        self._replace_folders(self._with_day(rows).withColumn(LOAD_COLUMN, F.lit(load_id)), in_time_order)
+        if self.catalog_name:
+            self._add_to_catalog(load_id)
+
     def _add_to_catalog(self, load_id: str) -> None:
         day_column = self.layout.day_column
         partitions = []

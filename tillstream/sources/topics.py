@@ -6,11 +6,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schemas import MESSAGE
-from tillstream.sources.files import path_exists, stream_files
+from tillstream.schemas import MESSAGE, MESSAGE_ID
+from tillstream.sources.files import SPLIT_BYTES, is_smaller_than, path_exists, stream_files
 
 # monotonically_increasing_id counts the rows of a task in its low 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
+_BOUNDED_MESSAGES_PER_CORE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -21,18 +22,27 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
         """Follow the topic from its end. Offsets that the broker no longer has do not stop the job."""
+        cores = spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest",
             "failOnDataLoss": "false",
+            "minPartitions": str(cores),
+            **({"maxOffsetsPerTrigger": str(cores * _BOUNDED_MESSAGES_PER_CORE)} if bounded else {}),
             **self.options,
         }
         records = spark.readStream.format("kafka").options(**options).load()
         return records.select("key", "value", "topic", "partition", "offset", "timestamp").toDF(*MESSAGE.names)
 
+    def share_out(self, messages: DataFrame) -> DataFrame:
+        """The messages as they are: the connector already splits busy partitions among the cores."""
+        return messages
+
+    prepare_batch = share_out
+
     def publish(self, messages: DataFrame) -> None:
         """Send `message_key` and `message_value`, waiting until all replicas have them."""
         options = {
@@ -52,15 +62,24 @@ class FolderTopic:
 
     path: str
     name: str = "sales"
-    max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
+    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
         """All messages so far, and then those that are added."""
-        return stream_files(spark, self.path, MESSAGE, max_bytes_per_batch=self.max_bytes_per_batch)
+        return stream_files(spark, self.path, MESSAGE, bounded=bounded)
+
+    def share_out(self, messages: DataFrame) -> DataFrame:
+        """Let all cores parse the messages of a small topic. A larger one is not shuffled."""
+        cores = self._idle_cores(messages.sparkSession)
+        return messages.repartition(cores, *MESSAGE_ID) if cores else messages
+
+    def prepare_batch(self, messages: DataFrame) -> DataFrame:
+        """Like `share_out`, but each core gets one stretch of time and thus writes to few days."""
+        cores = self._idle_cores(messages.sparkSession)
+        return messages.repartitionByRange(cores, "kafka_timestamp", *MESSAGE_ID) if cores else messages
 
     def publish(self, messages: DataFrame) -> None:
         """Add `message_key` and `message_value` in new partitions, so that no offset is used twice."""
@@ -68,15 +87,17 @@ class FolderTopic:
         stamped = numbered.withColumns({"topic": F.lit(self.name), "kafka_timestamp": F.current_timestamp()})
         stamped.select(*MESSAGE.names).write.mode("append").parquet(self.path)
 
+    def _idle_cores(self, spark: SparkSession) -> int:
+        """All cores if the topic is a few small files, each of which one task must read whole; else 0."""
+        cores = spark.sparkContext.defaultParallelism
+        return cores if is_smaller_than(spark, self.path, cores, SPLIT_BYTES) else 0
+
     def _next_partition(self, spark: SparkSession) -> int:
         if not path_exists(spark, self.path):
             return 0
         return self.read(spark).agg(F.max("kafka_partition") + 1).first()[0] or 0
 
 
-Topic = KafkaTopic | FolderTopic
-
-
 def number_messages(rows: DataFrame, first_partition: int = 0) -> DataFrame:
     """Give rows unique, gapless positions without a shuffle: each task is a partition counted from 0."""
     return rows.withColumns(

@@ -12,9 +12,9 @@ from tillstream.sources.tables import Layout, LogTable, ServingTable
 from tillstream.sources.topics import FolderTopic
 from tillstream.sources.workspace import new_work_folder
 
-FACTS = Layout("fact_events", schemas.STORED_EVENT, "event_date", "event_timestamp")
+FACTS = Layout("fact_events", schemas.STORED_EVENT, "event_date", "event_timestamp", in_time_order=True)
 # A rejected event often has no readable time, so errors are filed by the day of their load.
-ERRORS = Layout("error_events", schemas.STORED_EVENT, "ingestion_date", "ingestion_timestamp")
+ERRORS = Layout("error_events", schemas.STORED_EVENT, "ingestion_date", "ingestion_timestamp", in_time_order=True)
 METRICS = Layout("metric_updates", schemas.METRIC_UPDATE, "metric_date", "window_start")
 INSIGHTS = Layout("anomaly_insights", schemas.INSIGHT, "generated_date", "generated_at")
 CURATED = (FACTS, ERRORS, METRICS, INSIGHTS)

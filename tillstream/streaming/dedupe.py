@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstream.operators.grouping import least_per_key
+from tillstream.operators.grouping import least_per_key, stacked
 from tillstream.operators.messages import parse_events
 from tillstream.schemas import LINEAGE, MESSAGE, MESSAGE_ID, SALE_EVENT
 from tillstream.sources.tables import Layout, LogTable
@@ -25,12 +25,11 @@ def start_dedupe(messages: DataFrame, kept: LogTable, options: StreamOptions) ->
     Ids are remembered for good, however much later a copy comes. `dropDuplicates` would keep an arbitrary
     copy within a batch and send all copies of an id to one task; both steps here are aggregations instead.
     """
-    events = parse_events(messages)
 
     def store(batch: Batch) -> None:
-        kept.append(_first_arrivals(batch.rows), batch.load_id)
+        batch.append_to(kept, _first_arrivals(batch.rows))
 
-    marked = events.unionByName(_ids_of_earlier_batches(events), allowMissingColumns=True)
+    marked = stacked([parse_events(messages), _ids_of_earlier_batches(parse_events(messages, ["event_id"]))])
     return [start_batches(marked, "dedupe", store, options, large_state=True)]
 
 

@@ -1,28 +1,34 @@
 """The main job: from the message stream to the fact, error and minute-metric tables."""
 
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import duration_text
+from tillstream.functions.times import Moment, duration_text
 from tillstream.operators.messages import parse_events
 from tillstream.operators.metrics import minute_metrics
 from tillstream.operators.quality import invalid_events, judge_events, judge_events_coarsely, valid_events
 from tillstream.rules import DEFAULT_RULES, Rules
-from tillstream.sources.tables import Layout
-from tillstream.sources.topics import Topic
+from tillstream.schemas import LINEAGE
+from tillstream.sources.tables import Appendable, Layout
 from tillstream.sources.warehouse import ERRORS, FACTS, METRICS
 from tillstream.streaming.runner import Batch, StreamOptions, await_all, start_batches, start_writer
 
 
-class Appendable(Protocol):
-    """A table that takes loads."""
+class Source(Protocol):
+    """Where the messages are: a `KafkaTopic`, a `FolderTopic` or a folder of `EventFiles`."""
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Store `rows` as the load `load_id`."""
+    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
+        """The messages as a stream. If `bounded`, a backlog comes in batches that fit the cluster's cache."""
+
+    def share_out(self, messages: DataFrame) -> DataFrame:
+        """Distribute the messages so that all cores can parse them."""
+
+    def prepare_batch(self, messages: DataFrame) -> DataFrame:
+        """Make one batch of the stream ready to be parsed and stored."""
 
 
 class Sink(Protocol):
@@ -39,7 +45,7 @@ class IngestJob:
     Without a sink the job is a preview that only prints the metrics. `coarse` selects the light rule set.
     """
 
-    source: Topic
+    source: Source
     sink: Sink | None
     options: StreamOptions
     rules: Rules = DEFAULT_RULES
@@ -61,40 +67,35 @@ class IngestJob:
 
     def start_events(self, spark: SparkSession) -> StreamingQuery:
         """Start the query for facts and errors. It has no watermark: no event is too late for them."""
-        return start_batches(self._judged(spark), "events", partial(store_events, self.sink), self.options)
+        # A stream's clock is part of its checkpoint, so a replayed batch gets the same ingestion time.
+        messages = self.source.read_stream(spark, bounded=True).withColumn("batch_clock", F.current_timestamp())
+        return start_batches(messages, "events", self._store_events, self.options)
 
     def start_metrics(self, spark: SparkSession) -> StreamingQuery:
-        """Start the query that emits a group's running totals whenever they change."""
-        metrics = live_minute_metrics(self._judged(spark), self.options)
+        """Start the query that emits a group's running totals whenever they change.
+
+        A minute closes once valid events have passed it by the watermark delay. A backlog is taken as one
+        batch, so none of it is late. Versions are ordered by batch id, which restarts with a new checkpoint:
+        a metric log belongs to one checkpoint.
+        """
+        valid = valid_events(self._judge(parse_events(self.source.share_out(self.source.read_stream(spark)))))
+        metrics = minute_metrics(valid.withWatermark("event_timestamp", duration_text(self.options.watermark_delay)))
         if self.sink is None:
             console = metrics.writeStream.format("console").option("truncate", False)
             return start_writer(spark, console, "preview", self.options)
-        return start_batches(metrics, "metrics", partial(store_metrics, self.sink), self.options)
-
-    def _judged(self, spark: SparkSession) -> DataFrame:
-        judge = judge_events_coarsely if self.coarse else judge_events
-        return judge(parse_events(self.source.read_stream(spark)), self.rules)
-
-
-def live_minute_metrics(judged: DataFrame, options: StreamOptions) -> DataFrame:
-    """The minute metrics of a stream. A minute closes once valid events have passed it by the delay."""
-    valid = valid_events(judged).withWatermark("event_timestamp", duration_text(options.watermark_delay))
-    return minute_metrics(valid)
+        return start_batches(metrics, "metrics", self._store_metrics, self.options)
 
+    def _judge(self, events: DataFrame, now: Moment = None) -> DataFrame:
+        return (judge_events_coarsely if self.coarse else judge_events)(events, self.rules, now)
 
-def store_events(sink: Sink, batch: Batch) -> None:
-    """Append a batch's valid events to the facts and quarantine the rest, parsing it once for both."""
-    judged = batch.stamped().persist()
-    try:
-        sink.log(FACTS).append(valid_events(judged), batch.load_id)
-        sink.log(ERRORS).append(invalid_events(judged), batch.load_id)
-    finally:
-        judged.unpersist()
-
-
-def store_metrics(sink: Sink, batch: Batch) -> None:
-    """Append the running totals of the groups that a batch changed.
+    def _store_events(self, batch: Batch) -> None:
+        events = parse_events(self.source.prepare_batch(batch.rows), keep=(*LINEAGE, "batch_clock"))
+        judged = self._judge(events, F.col("batch_clock")).persist()
+        try:
+            self.sink.log(FACTS).append(batch.stamp(valid_events(judged)), batch.load_id)
+            self.sink.log(ERRORS).append(batch.stamp(invalid_events(judged)), batch.load_id)
+        finally:
+            judged.unpersist()
 
-    Versions are ordered by batch id, which restarts with a new checkpoint: a metric log belongs to one.
-    """
-    sink.log(METRICS).append(batch.stamped(), batch.load_id)
+    def _store_metrics(self, batch: Batch) -> None:
+        batch.append_to(self.sink.log(METRICS), batch.stamp(batch.rows))

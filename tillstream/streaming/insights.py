@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.operators.explainers import BASELINE_EXPLAINER, Explainer
+from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.insights import build_insights, first_sightings, new_insights
 from tillstream.operators.messages import parse_events
 from tillstream.operators.quality import judge_events
@@ -17,7 +17,7 @@ def start_insights(
     insights: LogTable,
     options: StreamOptions,
     rules: Rules = DEFAULT_RULES,
-    explainer: Explainer = BASELINE_EXPLAINER,
+    explainer: Explainer = explain_by_template,
 ) -> list[StreamingQuery]:
     """Insert an insight for each order and reason when it is first seen.
 
@@ -27,7 +27,14 @@ def start_insights(
     insights.create()
 
     def store(batch: Batch) -> None:
-        absent = new_insights(first_sightings(batch.rows, rules), insights.read())
-        insights.append(build_insights(absent, explainer))
+        sightings = first_sightings(batch.rows, rules).persist()
+        try:
+            # Counting fills the cache and tells Spark its size: a small batch is broadcast to the scan of the
+            # stored ids, instead of all stored ids being shuffled to meet it.
+            if sightings.count():
+                known = insights.read().join(sightings, "insight_id", "semi")
+                insights.append(build_insights(new_insights(sightings, known), explainer))
+        finally:
+            sightings.unpersist()
 
     return [start_batches(judge_events(parse_events(messages), rules), "insights", store, options)]

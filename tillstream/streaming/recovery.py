@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sources.tables import Layout
+from tillstream.sources.tables import Appendable, Layout
 from tillstream.sources.warehouse import FACTS
-from tillstream.streaming.ingest import Appendable, IngestJob, Sink
+from tillstream.streaming.ingest import IngestJob, Sink
 
 
 class DrillInterruption(Exception):
@@ -48,6 +48,9 @@ class _CrashingTable:
         self.table.append(rows, load_id)
         raise DrillInterruption(f"crashing on purpose after load {load_id}")
 
+    def has_load(self, load_id: str) -> bool:
+        return self.table.has_load(load_id)
+
 
 @dataclass(frozen=True)
 class _CrashingSink:

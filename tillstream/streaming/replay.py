@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstream.sources.files import join_path, stream_files
 from tillstream.sources.warehouse import Warehouse
@@ -16,6 +17,7 @@ from tillstream.sources.workspace import new_work_folder
 from tillstream.streaming.runner import StreamOptions, await_all
 
 _CUT_ACCURACY = 100
+_ROWS_PER_FILE = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,16 @@ class Replay:
         """The output tables."""
         return Warehouse(self.spark, join_path(self.folder, "tables"))
 
+    def stream(self, schema: StructType) -> DataFrame:
+        """The delivered rows as a stream."""
+        return stream_files(self.spark, self.inbox, schema)
+
     def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the inbox, in as many files as they have partitions."""
-        rows.write.mode("append").parquet(self.inbox)
+        """Add rows to the inbox, in files small enough for all cores to share a delivery."""
+        rows.write.mode("append").option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self.inbox)
 
-    def run(
-        self, deliveries: Sequence[DataFrame], start: Callable[[DataFrame], list[StreamingQuery]]
-    ) -> list[int | None]:
-        """Deliver each part and run the job that `start` builds on the inbox stream to its end.
+    def run(self, deliveries: Sequence[DataFrame], start: Callable[[], list[StreamingQuery]]) -> list[int | None]:
+        """Deliver each part and run the job that `start` starts to its end.
 
         The job restarts from its checkpoints for every delivery and thus never sees half of one. Returns, for
         each delivery, the id of the batch in which the job's last query took it; None if it took nothing.
@@ -60,7 +64,7 @@ class Replay:
         batch_ids = []
         for rows in deliveries:
             self.deliver(rows)
-            queries = start(stream_files(self.spark, self.inbox, rows.schema))
+            queries = start()
             await_all(queries)
             taken = [report.batchId for report in queries[-1].recentProgress if report.numInputRows]
             batch_ids.append(max(taken, default=None))

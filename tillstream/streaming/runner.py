@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.times import MINUTE, SECOND, duration_text
+from tillstream.session import shuffle_width
 from tillstream.sources.files import join_path
+from tillstream.sources.tables import Appendable
 
 logger = logging.getLogger(__name__)
 
+_STREAM_SETTINGS = {
+    # Where stateful operators may be chained, late rows are judged by a watermark that lags one batch. These
+    # queries have one such operator, so a row is late exactly when the earlier batches made it so.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    # A batch is cached for seconds; compressing it would cost nearly as much as parsing it again.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 # State that is never released outgrows the heap; this keeps it on disk and checkpoints only its changes.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,7 +43,7 @@ class StreamOptions:
 
     Each query keeps its checkpoint in a subfolder of `checkpoint_dir`. Without a `trigger_interval` the job
     takes what is waiting and stops. `state_partitions` is fixed by the first start of a checkpoint and
-    defaults to the session's shuffle partitions.
+    defaults to the session's shuffle partitions, or to its cores.
     """
 
     checkpoint_dir: str
@@ -51,9 +60,16 @@ class Batch:
     batch_id: int
     load_id: str
 
-    def stamped(self) -> DataFrame:
-        """The rows with a `batch_id` column."""
-        return self.rows.withColumn("batch_id", F.lit(self.batch_id).cast("long"))
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add this batch's `batch_id` to rows that come from it."""
+        return rows.withColumn("batch_id", F.lit(self.batch_id).cast("long"))
+
+    def append_to(self, table: Appendable, rows: DataFrame) -> None:
+        """Store rows that come from this batch once. A replay still runs the batch, which updates its state."""
+        if table.has_load(self.load_id):
+            self.rows.write.format("noop").mode("append").save()
+        else:
+            table.append(rows, self.load_id)
 
 
 def start_batches(
@@ -74,17 +90,14 @@ def start_writer(
     spark: SparkSession, writer: DataStreamWriter, name: str, options: StreamOptions, large_state: bool = False
 ) -> StreamingQuery:
     """Start a sink in update mode with the trigger of `options` and the checkpoint `name`."""
-    # Where stateful operators may be chained, late rows are judged by a watermark that lags one batch. These
-    # queries have one such operator, so a row is late exactly when the earlier batches made it so.
-    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    settings = dict(_STREAM_SETTINGS)
     if options.trigger_interval is None:
         writer = writer.trigger(availableNow=True)
         # A closing batch without data would emit nothing in update mode; the next run releases the state.
         settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
     else:
         writer = writer.trigger(processingTime=duration_text(options.trigger_interval))
-    if options.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    settings["spark.sql.shuffle.partitions"] = str(options.state_partitions or shuffle_width(spark))
     if large_state:
         settings |= {key: spark.conf.get(key, value) for key, value in _DISK_STATE.items()}
     writer = writer.outputMode("update").option("checkpointLocation", join_path(options.checkpoint_dir, name))
@@ -96,15 +109,33 @@ def start_writer(
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. The first failure of any stops the others and is raised."""
+    logged: dict[str, int] = {}
     try:
         running = list(queries)
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            if logger.isEnabledFor(logging.INFO):
+                _log_new_batches(queries, logged)
     finally:
         for query in queries:
             query.stop()
 
 
+def _log_new_batches(queries: Sequence[StreamingQuery], logged: dict[str, int]) -> None:
+    for query in queries:
+        report = query.lastProgress
+        if report and report.numInputRows and logged.get(query.id) != report.batchId:
+            logged[query.id] = report.batchId
+            logger.info(
+                "query %s, batch %d: %d rows, arriving at %.0f/s and processed at %.0f/s",
+                query.id,
+                report.batchId,
+                report.numInputRows,
+                report.inputRowsPerSecond,
+                report.processedRowsPerSecond,
+            )
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set options for the moment in which a starting query copies the session."""

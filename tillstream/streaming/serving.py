@@ -1,4 +1,4 @@
-"""Streams that keep a serving table current: latest metrics, rolling KPIs, quality alerts and order slots."""
+"""Streams that keep a serving table current: latest metrics, rolling KPIs and quality alerts."""
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from tillstream.functions.times import MINUTE, duration_text
-from tillstream.operators.bursts import order_slots
 from tillstream.operators.messages import parse_events
 from tillstream.operators.metrics import current_metrics, rolling_kpis
 from tillstream.operators.monitoring import quality_by_period
-from tillstream.operators.quality import judge_events
+from tillstream.operators.quality import CHECKED_FIELDS, check_quality, detailed_reason, flag_anomalies
 from tillstream.rules import DEFAULT_RULES, LIVE_ALERT_LIMITS, AlertLimits, Rules
 from tillstream.schemas import METRIC_UPDATE, schema_of
 from tillstream.sources.tables import Layout, ServingTable
@@ -49,19 +48,6 @@ QUALITY_PERIODS = Layout(
     "period_date",
     "period_start",
 )
-ORDER_SLOTS = Layout(
-    "order_slots",
-    schema_of(
-        customer_id=StringType(),
-        slot_start=TimestampType(),
-        first_time=TimestampType(),
-        last_time=TimestampType(),
-        order_count=LongType(),
-        gross_sales=DoubleType(),
-    ),
-    "slot_date",
-    "slot_start",
-)
 
 
 def start_latest_metrics(updates: DataFrame, table: ServingTable, options: StreamOptions) -> list[StreamingQuery]:
@@ -76,8 +62,13 @@ def start_latest_metrics(updates: DataFrame, table: ServingTable, options: Strea
 def start_rolling_kpis(
     facts: DataFrame, table: ServingTable, options: StreamOptions, drop_late: bool = False
 ) -> list[StreamingQuery]:
-    """Keep the last-hour figures of each currency current, in steps of five minutes."""
-    windows = rolling_kpis(_watermarked(facts, options, drop_late))
+    """Keep the last-hour figures of each currency current, in steps of five minutes.
+
+    The state grows by 288 windows per currency and day, unless `drop_late` lets the watermark close them.
+    """
+    if drop_late:
+        facts = facts.withWatermark("event_timestamp", duration_text(options.watermark_delay))
+    windows = rolling_kpis(facts)
     return [start_batches(windows, "rolling_kpis", _upsert(table, ["window_start", "currency"]), options)]
 
 
@@ -93,20 +84,11 @@ def start_quality_alerts(
 
     Quiet periods are stored as well, so an alert is withdrawn if later messages bring the rate back down.
     """
-    periods = quality_by_period(judge_events(parse_events(messages), rules), "kafka_timestamp", period, limits)
+    checked = check_quality(parse_events(messages, CHECKED_FIELDS), rules)
+    periods = quality_by_period(flag_anomalies(checked, detailed_reason(rules)), "kafka_timestamp", period, limits)
     return [start_batches(periods, "quality_alerts", _upsert(table, ["period_start"]), options)]
 
 
-def start_order_slots(facts: DataFrame, table: ServingTable, options: StreamOptions) -> list[StreamingQuery]:
-    """Keep the slots current from which `order_bursts` reads the bursts. No row is too late."""
-    store = _upsert(table, ["customer_id", "slot_start"])
-    return [start_batches(order_slots(facts), "order_slots", store, options, large_state=True)]
-
-
-def _watermarked(facts: DataFrame, options: StreamOptions, drop_late: bool) -> DataFrame:
-    return facts.withWatermark("event_timestamp", duration_text(options.watermark_delay)) if drop_late else facts
-
-
 def _upsert(table: ServingTable, key: Sequence[str]) -> Callable[[Batch], None]:
     return lambda batch: table.merge(batch.rows, partial(_replace_by_key, key))
 
