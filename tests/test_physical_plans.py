@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillstream.operators.messages import parse_events
 from tillstream.operators.quality import judge_events, valid_events
@@ -30,16 +31,16 @@ def plan_of(capsys):
 @pytest.fixture
 def settings(spark):
     """Set options of the session for one test."""
-    changed = []
+    previous = {}
 
     def change(options):
         for key, value in options.items():
+            previous.setdefault(key, spark.conf.get(key))
             spark.conf.set(key, value)
-            changed.append(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in previous.items():
+        spark.conf.set(key, value)
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -73,17 +74,31 @@ def test_a_small_lookup_is_broadcast_by_its_measured_size(spark, data_dir, plan_
     assert "BroadcastHashJoin" not in plan_of(analysis.price_outliers(spark, data_dir))
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, data_dir, tmp_path, plan_of, settings):
-    sent = Warehouse(spark, data_dir).read_events().drop("product_id").repartition(8)
-    skewed = sent.selectExpr("*", "if(quantity = 1, 'hot', order_id) AS product_id")
-    skewed.write.parquet(str(tmp_path / "sale_events.parquet"))
+@pytest.fixture(scope="module")
+def skewed_dir(spark, data_dir, tmp_path_factory):
+    """Tables in which nearly half of the rows have the same event, order, customer and product."""
+    folder = tmp_path_factory.mktemp("skewed")
+    for table in ("sale_events", "fact_events", "error_events", "anomaly_insights"):
+        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(8).withColumn("is_anomaly", F.lit(True))
+        ids = {"event_id", "order_id", "customer_id", "product_id"} & set(rows.columns)
+        skewed = rows.withColumns({name: F.expr(f"if(quantity = 1, 'hot', {name})") for name in ids})
+        skewed.write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name", ["price_outliers", "duplicate_event_report", "learn_outlier_scores", "unexplained_anomalies"]
+)
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, skewed_dir, plan_of, settings, name):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         }
     )
-    outliers = analysis.price_outliers(spark, str(tmp_path))
-    outliers.collect()
-    assert "skew=true" in plan_of(outliers)
+    result = all_plans()[name](spark, skewed_dir)
+    result.collect()
+    assert "skew=true" in plan_of(result)

@@ -11,6 +11,7 @@ from tillstream.functions.times import HOUR
 CHANNELS = ("web", "mobile", "store", "partner")
 
 _EPOCH = date(1970, 1, 1)
+_POISSON_MEDIAN_SHIFT = 1 / 3
 # A factor is pulled towards its prior as strongly as by this many orders, which steadies small channels.
 _WEIGHT_OF_NO_RHYTHM = 5.0
 _WEIGHT_OF_SHOP_RHYTHM = 200.0
@@ -21,8 +22,9 @@ def forecast_hourly_orders(
 ) -> DataFrame:
     """Actual and forecast orders for each channel and UTC hour of the `days` days from `forecast_from`.
 
-    The forecast is the channel's hourly mean times a factor for the hour of the day and one for the day of
-    the week. It uses only the days from `train_from` up to the first forecast day.
+    Orders are taken as a Poisson count. Its rate is the channel's hourly mean times a factor for the hour of
+    the day and one for the day of the week, and the forecast is its median, which has the least absolute
+    error. Only the days from `train_from` up to the first forecast day are used.
     """
     if train_from >= forecast_from or days < 1:
         raise ValueError("a forecast needs at least one training day and one day to forecast")
@@ -37,9 +39,9 @@ def forecast_hourly_orders(
         }
     )
     levelled = series.withColumn("level", F.avg("trained").over(Window.partitionBy("sales_channel")))
-    forecast = F.col("level") * _rhythm("hour_of_day") * _rhythm("day_of_week")
+    rate = F.col("level") * _rhythm("hour_of_day") * _rhythm("day_of_week")
     return (
-        levelled.withColumn("forecast_orders", forecast)
+        levelled.withColumn("forecast_orders", F.floor(rate + _POISSON_MEDIAN_SHIFT).cast("double"))
         .where(hour >= cut)
         .select(
             F.timestamp_seconds(hour * int(HOUR.total_seconds())).alias("hour_start"),

@@ -53,7 +53,8 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     """
     repeated = events.groupBy("event_id").count().where("count > 1").select("event_id")
     copies = events.join(materialize(repeated, "repeated-ids"), "event_id", "semi")
-    versions = copies.groupBy(*SALE_EVENT.names).count()
+    # As a struct, the key does not rely on the join's partitioning, so Spark is free to split a hot id there.
+    versions = copies.groupBy(F.struct(*SALE_EVENT.names).alias("sent")).count().select("sent.*", "count")
     return (
         versions.groupBy("event_id")
         .agg(

@@ -43,27 +43,26 @@ def running_before(
     aggregate: Callable[[str], Column] = F.sum,
     block_size: int = POSITIONS_PER_BLOCK,
 ) -> DataFrame:
-    """Add `<value>_before`: the sum, min or max of each value over the key's lower positions, else null.
+    """Aggregate `values` per key and position, and add `<value>_before`: the same over all lower positions.
 
-    `position` is a non-null integer that occurs once per key. A plain window would sort a whole key in one
-    task. Here a task sees one block of `block_size` positions, led by a row that carries the aggregate of all
-    earlier blocks; only one total per block is ever brought together by key.
+    `position` is a non-null integer and `aggregate` is sum, min or max. A plain window would sort a whole key
+    in one task. Here a task sees one block of `block_size` positions, led by a row that carries the aggregate
+    of all earlier blocks; only one total per block is ever brought together by key.
     """
     blocked = rows.withColumn("_block", F.call_function("div", F.col(position), F.lit(block_size)))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(aggregate(name).alias(name) for name in values))
-        .withColumns({name: aggregate(name).over(earlier_blocks) for name in values})
-    )
-    earlier_rows = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy(F.asc_nulls_first(position))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    totals = [aggregate(name).alias(name) for name in values]
+
+    def before(order: str, *partition: str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: aggregate(name).over(earlier) for name in values}
+
+    # A carrying row has no position, and null sorts first.
+    carried = blocked.groupBy(*keys, "_block").agg(*totals).withColumns(before("_block", *keys))
+    points = blocked.groupBy(*keys, "_block", position).agg(*totals)
+    running = {f"{name}_before": total for name, total in before(position, *keys, "_block").items()}
     return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumns({f"{name}_before": aggregate(name).over(earlier_rows) for name in values})
+        stacked([points, carried.dropna("all", subset=list(values))])
+        .withColumns(running)
         .where(F.col(position).isNotNull())
         .drop("_block")
     )

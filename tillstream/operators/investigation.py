@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import from_cents, sum_money, to_cents
 from tillstream.functions.times import DAY, HOUR, floor_time, micros
-from tillstream.operators.grouping import as_rows, row_of, running_before
+from tillstream.operators.grouping import as_rows, row_of, running_before, stacked
 from tillstream.sources.workspace import materialize
 
 # The review list is broadcast, so its length is bounded.
@@ -133,30 +133,17 @@ def _span_totals(anomalies: DataFrame, facts: DataFrame) -> DataFrame:
     """The count and mean amount of the facts in the span before each distinct anomaly time, if any."""
     timeline = ["peers", "member", "currency", "span"]
     time, span = F.col("time"), F.col("span")
-
-    def bound(at: Column, is_start: bool) -> Column:
-        return row_of(time=at, starts_span=F.lit(is_start), ends_span=F.lit(not is_start))
-
-    bounds = anomalies.select(*timeline, as_rows(bound(time - span, True), bound(time, False)))
-    sales = facts.select(*timeline, "time", to_cents("order_amount").alias("cents"))
-    points = (
-        sales.unionByName(bounds, allowMissingColumns=True)
-        .groupBy(*timeline, "time")
-        .agg(
-            F.count("cents").alias("orders"),
-            F.sum("cents").alias("cents"),
-            *(F.bool_or(name).alias(name) for name in ("starts_span", "ends_span")),
-        )
-    )
-    # A span's start subtracts its running totals from those at the span's end.
-    readings = running_before(points, timeline, "time", ["orders", "cents"]).where("starts_span OR ends_span")
-    signed = readings.select(
-        "*",
-        as_rows(
-            row_of(end=time, sign=F.when(F.col("ends_span"), 1)),
-            row_of(end=time + span, sign=F.when(F.col("starts_span"), -1)),
-        ),
-    ).where("sign IS NOT NULL")
+    yes, no = F.lit(1), F.lit(0)
+    span_start = row_of(time=time - span, starts=yes, ends=no)
+    span_end = row_of(time=time, starts=no, ends=yes)
+    bounds = anomalies.select(*timeline, as_rows(span_start, span_end))
+    sales = facts.select(*timeline, "time", yes.alias("orders"), to_cents("order_amount").alias("cents"))
+    running = running_before(stacked([sales, bounds]), timeline, "time", ["orders", "cents", "starts", "ends"])
+
+    # The running totals at a span's start are subtracted from those at its end.
+    as_end = row_of(end=time, sign=F.when(F.col("ends") > 0, 1))
+    as_start = row_of(end=time + span, sign=F.when(F.col("starts") > 0, -1))
+    signed = running.where("starts + ends > 0").select("*", as_rows(as_end, as_start)).where("sign IS NOT NULL")
     orders, cents = (F.sum(F.col("sign") * F.col(name)) for name in ("orders_before", "cents_before"))
     return (
         signed.groupBy("peers", "member", "currency", F.timestamp_micros("end").alias("event_timestamp"))

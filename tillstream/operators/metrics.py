@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.distinct import estimate_distinct
 from tillstream.functions.money import average_money, sum_cents, sum_money
 from tillstream.functions.times import HOUR, MINUTE, duration_text
+from tillstream.operators.quality import CHECKED_FIELDS
 from tillstream.schemas import METRIC_GROUP, METRIC_UPDATE, SLICERS
 
 MINUTE_METRIC_COLUMNS = [name for name in METRIC_UPDATE.names if name != "batch_id"]
+# The event fields on which the minute metrics depend.
+METRIC_FIELDS = ("event_time", "customer_id", *SLICERS, *CHECKED_FIELDS)
 FIGURES = ("order_count", "gross_sales", "avg_order_value", "anomaly_count")
 
 

@@ -97,20 +97,27 @@ def offset_gaps(facts: DataFrame, errors: DataFrame) -> DataFrame:
         facts.select(*MESSAGE_ID)
         .union(errors.select(*MESSAGE_ID))
         .groupBy(*partition, (F.col("kafka_offset") - bit).alias("base"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias("present"))
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias("bits"))
     )
-    # A present offset is an end of its run unless both of its neighbours in the word are present.
-    marked = words.withColumn("ends", F.expr("present & ~(shiftleft(present, 1) & shiftrightunsigned(present, 1))"))
-    bits = F.sequence(F.lit(0), F.lit(_OFFSETS_PER_WORD - 1))
-    ends = marked.withColumn("bit", F.explode(bits)).where("getbit(ends, bit) = 1").select(
+    ends = running_before(_run_ends(words), partition, "offset", ["present", "opens_run"], F.max)
+    return ends.where("opens_run AND offset > present_before + 1").selectExpr(
         *partition,
-        (F.col("base") + F.col("bit")).alias("offset"),
-        F.expr("getbit(shiftleft(present, 1), bit) = 0").alias("opens_run"),
-    )
-    ends = running_before(ends.withColumn("seen", F.col("offset")), partition, "offset", ["seen"], F.max)
-    return ends.where("opens_run AND offset > seen_before + 1").selectExpr(
-        *partition,
-        "seen_before + 1 AS first_missing",
+        "present_before + 1 AS first_missing",
         "offset - 1 AS last_missing",
-        "offset - seen_before - 1 AS missing_count",
+        "offset - present_before - 1 AS missing_count",
+    )
+
+
+def _run_ends(words: DataFrame) -> DataFrame:
+    """One row per present offset that lacks a present neighbour in its word."""
+    return (
+        words.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_OFFSETS_PER_WORD - 1))))
+        .withColumns(
+            {
+                "opens_run": F.expr("getbit(bits & ~shiftleft(bits, 1), bit) = 1"),
+                "closes_run": F.expr("getbit(bits & ~shiftrightunsigned(bits, 1), bit) = 1"),
+            }
+        )
+        .where("opens_run OR closes_run")
+        .selectExpr("*", "base + bit AS offset", "base + bit AS present")
     )

@@ -49,8 +49,8 @@ def derive_timestamps(events: DataFrame, now: Moment = None) -> DataFrame:
 
 
 def normalize_text(events: DataFrame, fields: tuple[str, ...] = FREE_TEXT_FIELDS) -> DataFrame:
-    """Lowercase and trim the fields that senders spell freely."""
-    return events.withColumns({name: tidy(name) for name in fields})
+    """Lowercase and trim the fields that senders spell freely, as far as the events have them."""
+    return events.withColumns({name: tidy(name) for name in events.columns if name in fields})
 
 
 def check_quality(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

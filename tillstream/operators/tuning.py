@@ -69,8 +69,7 @@ def watermark_delay_sweep(
     minutes = timed.groupBy("batch_id", minute_end.alias("minute_end")).agg(
         F.count("*").alias("count"), sum_money("order_amount").alias("sales")
     )
-    batches = timed.groupBy("batch_id").agg(F.max("event_timestamp").alias("latest"))
-    horizons = running_before(batches, [], "batch_id", ["latest"], F.max)
+    horizons = running_before(timed, [], "batch_id", ["event_timestamp"], F.max)
     return minutes.join(horizons, "batch_id").agg(as_rows(*map(_loss_under, delays_in_minutes)))
 
 
@@ -83,7 +82,7 @@ def _orders_if(condition: Column) -> Column:
 
 
 def _loss_under(delay_minutes: int) -> Column:
-    is_lost = F.col("minute_end") <= shift_time("latest_before", -delay_minutes * MINUTE)
+    is_lost = F.col("minute_end") <= shift_time("event_timestamp_before", -delay_minutes * MINUTE)
     return row_of(
         delay_minutes=F.lit(delay_minutes),
         dropped_orders=_orders_if(is_lost),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.times import Moment, duration_text
 from tillstream.operators.messages import parse_events
-from tillstream.operators.metrics import minute_metrics
+from tillstream.operators.metrics import METRIC_FIELDS, minute_metrics
 from tillstream.operators.quality import invalid_events, judge_events, judge_events_coarsely, valid_events
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.schemas import LINEAGE
@@ -78,7 +78,8 @@ class IngestJob:
         batch, so none of it is late. Versions are ordered by batch id, which restarts with a new checkpoint:
         a metric log belongs to one checkpoint.
         """
-        valid = valid_events(self._judge(parse_events(self.source.share_out(self.source.read_stream(spark)))))
+        messages = self.source.share_out(self.source.read_stream(spark))
+        valid = valid_events(self._judge(parse_events(messages, METRIC_FIELDS)))
         metrics = minute_metrics(valid.withWatermark("event_timestamp", duration_text(self.options.watermark_delay)))
         if self.sink is None:
             console = metrics.writeStream.format("console").option("truncate", False)
