@@ -42,7 +42,6 @@ def test_insight_commands_report_their_counts(shop, capsys):
         ("stream-alerts {topic} {stream}", "{shop}/tables/quality_periods", 1),
         ("stream-latest-metrics {stream}", "{shop}/tables/latest_metrics", 1),
         ("stream-rolling-kpis {stream} --drop-late", "{shop}/tables/rolling_kpis", 12),
-        ("stream-bursts {stream}", "{shop}/tables/order_slots", 1),
         ("daily-sales --loaded-from 2025-01-01 --loaded-before 2999-01-01", "{shop}/tables/daily_sales", 1),
         ("customer-sketches", "{shop}/tables/customer_sketches", 1),
         ("compact-metrics --target {target}", "{target}/metric_updates", 1),
@@ -58,6 +57,12 @@ def test_a_command_writes_its_table(spark, shop, tmp_path, command, table, rows)
     assert spark.read.parquet(f"{table.format(**places)}.parquet").count() == rows
 
 
+def test_bursts_are_shown_from_the_table_that_their_stream_keeps(shop, capsys):
+    run(f"stream-bursts --warehouse {shop}/tables --checkpoint-dir {shop}/state --run-to-end")
+    run(f"show bursts --warehouse {shop}/tables --json")
+    assert json.loads(capsys.readouterr().out)["order_count"] == 3
+
+
 def test_option_values_can_come_from_the_environment(monkeypatch):
     # A made-up secret.
     monkeypatch.setenv("KEY_PASSWORD", "open-sesame")

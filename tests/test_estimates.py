@@ -58,7 +58,7 @@ def test_sketches_can_be_refreshed_from_a_day_on(warehouse):
     warehouse.facts.append(stored(fact(time=at(days=-1), customer_id="a"), fact(time=at(hours=-3), customer_id=None)))
     store_customer_sketches(warehouse.facts, table)
     warehouse.facts.append(stored(fact(customer_id="a"), fact(customer_id="b")))
-    store_customer_sketches(warehouse.facts, table, since=NOON)
+    store_customer_sketches(warehouse.facts, table, since=NOON.date())
     counts = sketches.unique_customers(table.read()).where("grain != 'day'")
     assert rows_of(counts, "period_start", "order_count", "unique_customers") == [
         (None, 4, 2),

@@ -3,11 +3,12 @@ from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.building import NOON, at, event, events, fact, message, messages, stored, update, updates
 from tests.comparing import assert_same, rows_of
-from tillstream.functions.times import instant
+from tillstream.functions.times import parse_iso_time
 from tillstream.operators.messages import encode_events
 from tillstream.schemas import MESSAGE_ID
 from tillstream.sources import files, workspace
@@ -63,7 +64,8 @@ def test_earlier_days_are_not_opened(warehouse):
     [earlier] = (path for path in data_files(warehouse.facts) if "2025-03-09" in str(path))
     # Deliberately corrupted, so that reading it would fail.
     earlier.write_bytes(b"not parquet")
-    assert rows_of(warehouse.facts.read(since=instant(NOON)), "kafka_offset") == [(2,)]
+    assert rows_of(warehouse.facts.read(since=NOON.date()), "kafka_offset") == [(2,)]
+    assert warehouse.facts.read(since=at(days=1).date()).isEmpty()
 
 
 def test_a_merge_sees_and_rewrites_only_the_days_it_touches(warehouse):
@@ -76,6 +78,15 @@ def test_a_merge_sees_and_rewrites_only_the_days_it_touches(warehouse):
     assert untouched < data_files(table)
 
 
+def test_days_at_the_ends_of_the_calendar_merge_like_any_other(warehouse):
+    table = warehouse.serving(LATEST_METRICS)
+    times = F.explode(F.lit(["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]))
+    rows = updates(update(1, 1, 1)).withColumn("time", times).withColumn("window_start", parse_iso_time("time"))
+    for _ in range(2):
+        table.merge(rows.drop("time"), lambda kept, changes: kept.union(changes))
+    assert (table.read().count(), table.read(since=NOON.date()).count()) == (4, 2)
+
+
 def test_publishing_twice_uses_no_position_twice(spark, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     for _ in range(2):

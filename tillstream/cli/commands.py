@@ -17,12 +17,15 @@ from tillstream.jobs.daily_sales import DAILY_SALES, merge_daily_sales
 from tillstream.jobs.end_to_end import run_end_to_end
 from tillstream.jobs.insights import DEFAULT_LIMIT, refresh_insights, rescore_insights
 from tillstream.jobs.setup import list_objects, load_once, set_up_warehouse
-from tillstream.learning.fraud import score_orders
+from tillstream.learning.fraud import learn_fraud_risk, score_orders
+from tillstream.operators.bursts import order_bursts
 from tillstream.operators.marts import anomaly_events
 from tillstream.operators.messages import encode_events
+from tillstream.operators.monitoring import alerting
+from tillstream.operators.sketches import unique_customers
 from tillstream.plans.index import all_plans
 from tillstream.rules import LIVE_ALERT_LIMITS, AlertLimits
-from tillstream.schemas import SALE_EVENT
+from tillstream.schemas import ORDER_REVIEW, SALE_EVENT
 from tillstream.sources.event_files import EventFiles
 from tillstream.sources.topics import FolderTopic
 from tillstream.sources.warehouse import Warehouse
@@ -51,10 +54,19 @@ def _option(flag: str, **settings: Any) -> OptionGroup:
     return lambda parser: parser.add_argument(flag, **settings)
 
 
+def _print_summary(summary: DataFrame) -> None:
+    summary.show(100, truncate=False)
+
+
 _EVENTS = _option("--events", required=True, help="a Parquet table of raw events")
 _TARGET = _option("--target", required=True, help="a new folder for the rewritten tables")
 _FROM_TOPIC = (options.add_topic, options.add_warehouse, options.add_stream)
 _FROM_TABLES = (options.add_warehouse, options.add_stream)
+_LIVE_VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "alerts": lambda tables: alerting(tables.serving(serving.QUALITY_PERIODS).read()),
+    "bursts": lambda tables: order_bursts(tables.log(ORDER_SLOTS).read()),
+    "unique-customers": lambda tables: unique_customers(tables.serving(CUSTOMER_SKETCHES).read()),
+}
 
 
 @_command(
@@ -97,7 +109,7 @@ def _setup(spark: SparkSession, arguments: Namespace) -> None:
     warehouse = set_up_warehouse(spark, arguments.warehouse, namespaces)
     if arguments.load_from:
         load_once(Warehouse(spark, arguments.load_from), warehouse)
-    _show(list_objects(spark, namespaces))
+    _print_summary(list_objects(spark, namespaces))
 
 
 @_command(
@@ -110,7 +122,8 @@ def _setup(spark: SparkSession, arguments: Namespace) -> None:
 def _end_to_end(spark: SparkSession, arguments: Namespace) -> None:
     """Set up, ingest a folder of messages, write the insights and verify the load."""
     topic, namespaces = FolderTopic(arguments.topic_folder), options.namespaces_of(arguments)
-    _show(run_end_to_end(spark, topic, arguments.warehouse, arguments.checkpoint_dir, namespaces, rules_of(arguments)))
+    folders = (arguments.warehouse, arguments.checkpoint_dir)
+    _print_summary(run_end_to_end(spark, topic, *folders, namespaces, rules_of(arguments)))
 
 
 @_command(
@@ -138,7 +151,7 @@ def _rescore(spark: SparkSession, arguments: Namespace) -> None:
 def _compact_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Write the metric log's current rows to a new table."""
     updates = warehouse_of(spark, arguments).metrics.read()
-    _show(maintenance.compact_metrics(updates, Warehouse(spark, arguments.target).metrics))
+    _print_summary(maintenance.compact_metrics(updates, Warehouse(spark, arguments.target).metrics))
 
 
 @_command("reconcile", options.add_warehouse, _TARGET)
@@ -146,14 +159,14 @@ def _reconcile(spark: SparkSession, arguments: Namespace) -> None:
     """Write a metric log that agrees with the facts."""
     tables, corrected = warehouse_of(spark, arguments), Warehouse(spark, arguments.target).metrics
     findings = maintenance.reconcile_metrics(tables.facts.read(), tables.metrics.read(), corrected)
-    _show(findings.groupBy("finding").count())
+    _print_summary(findings.groupBy("finding").count())
 
 
 @_command("dedupe-loads", options.add_warehouse, _TARGET)
 def _dedupe_loads(spark: SparkSession, arguments: Namespace) -> None:
     """Write facts and errors with one row per message, in few files per day."""
     replayed = maintenance.dedupe_loads(warehouse_of(spark, arguments), Warehouse(spark, arguments.target))
-    _show(replayed.groupBy("table_name").agg(F.sum("removed_count").alias("removed_count")))
+    _print_summary(replayed.groupBy("table_name").agg(F.sum("removed_count").alias("removed_count")))
 
 
 @_command("reprocess", options.add_warehouse, _TARGET, options.add_rules)
@@ -186,11 +199,26 @@ def _customer_sketches(spark: SparkSession, arguments: Namespace) -> None:
     store_customer_sketches(tables.facts, tables.serving(CUSTOMER_SKETCHES), arguments.since)
 
 
-@_command("score-orders", _EVENTS, _option("--model-dir", required=True), _option("--output", required=True))
+@_command(
+    "fit-fraud-model",
+    _EVENTS,
+    _option("--reviews", required=True, help="a Parquet table of analysts' verdicts"),
+    _option("--test-from", type=utc_time, required=True, help="later verdicts only judge the model"),
+    _option("--model-dir", required=True, help="a new folder for the model and its quality report"),
+)
+def _fit_fraud_model(spark: SparkSession, arguments: Namespace) -> None:
+    """Learn a fraud score from analysts' verdicts."""
+    events = spark.read.schema(SALE_EVENT).parquet(arguments.events)
+    reviews = spark.read.schema(ORDER_REVIEW).parquet(arguments.reviews)
+    fitted = learn_fraud_risk(events, reviews, arguments.test_from, arguments.model_dir)
+    print(f"area under the ROC curve on the test orders: {fitted.test_auc}")
+
+
+@_command("score-orders", _EVENTS, _option("--model-dir", required=True), options.add_output)
 def _score_orders(spark: SparkSession, arguments: Namespace) -> None:
-    """Score orders with a fraud model that the report learn_fraud_risk saved."""
+    """Score orders with a saved fraud model."""
     events = spark.read.schema(SALE_EVENT).parquet(arguments.events)
-    score_orders(events, arguments.model_dir).write.parquet(arguments.output)
+    options.emit(score_orders(events, arguments.model_dir), arguments)
 
 
 @_command("stream-dedupe", *_FROM_TOPIC)
@@ -252,14 +280,23 @@ def _stream_bursts(spark: SparkSession, arguments: Namespace) -> None:
     await_all(start_order_slots(tables.facts.read_stream(), slots, stream_options_of(arguments)))
 
 
+@_command(
+    "show",
+    _option("name", choices=list(_LIVE_VIEWS), metavar="NAME", help="one of: %(choices)s"),
+    options.add_warehouse,
+    options.add_output,
+)
+def _show_live_view(spark: SparkSession, arguments: Namespace) -> None:
+    """Read the current result from a table that another command keeps."""
+    options.emit(_LIVE_VIEWS[arguments.name](warehouse_of(spark, arguments)), arguments)
+
+
 @_command(
     "report",
     _option("name", choices=list(all_plans()), metavar="NAME", help="one of: %(choices)s"),
     _option("--data-dir", required=True, help="a warehouse, or a folder of exported tables"),
     _option("--as-of", type=utc_time, help="the time that counts as now (default: the clock)"),
-    _option("--output", help="write all rows to this new Parquet folder instead of printing some"),
-    _option("--rows", type=int, default=20, help="how many rows to print"),
-    _option("--json", action="store_true", help="print one JSON object per row"),
+    options.add_output,
 )
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query."""
@@ -267,15 +304,4 @@ def _report(spark: SparkSession, arguments: Namespace) -> None:
     has_clock = "as_of" in inspect.signature(plan).parameters
     if arguments.as_of and not has_clock:
         raise UsageError(f"{arguments.name} does not depend on the time")
-    result = plan(spark, arguments.data_dir, **({"as_of": arguments.as_of} if has_clock else {}))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    elif arguments.json:
-        for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(arguments.rows):
-            print(line)
-    else:
-        _show(result, arguments.rows)
-
-
-def _show(result: DataFrame, rows: int = 100) -> None:
-    result.show(rows, truncate=False)
+    options.emit(plan(spark, arguments.data_dir, **({"as_of": arguments.as_of} if has_clock else {})), arguments)

@@ -2,11 +2,12 @@
 
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.functions.times import MINUTE, SECOND
+from tillstream.functions.times import MINUTE, SECOND, in_utc
 from tillstream.jobs.setup import DEFAULT_NAMESPACES, Namespaces, set_up_warehouse
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.sources.connectors import ExternalWarehouse
@@ -22,8 +23,7 @@ class UsageError(Exception):
 
 def utc_time(text: str) -> datetime:
     """An ISO-8601 time; UTC if it has no zone."""
-    moment = datetime.fromisoformat(text)
-    return moment.replace(tzinfo=moment.tzinfo or UTC)
+    return in_utc(datetime.fromisoformat(text))
 
 
 def key_and_value(text: str) -> tuple[str, str]:
@@ -130,3 +130,22 @@ def sink_of(spark: SparkSession, arguments: Namespace) -> Sink | None:
         options = dict(arguments.connector_option)
         return ExternalWarehouse(arguments.connector, options, arguments.table_option, arguments.table_prefix)
     return warehouse_of(spark, arguments) if arguments.warehouse else None
+
+
+def add_output(parser: ArgumentParser) -> None:
+    """What becomes of a result."""
+    group = parser.add_argument_group("output")
+    group.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
+    group.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
+    group.add_argument("--json", action="store_true", help="print one JSON object per row")
+
+
+def emit(result: DataFrame, arguments: Namespace) -> None:
+    """Write or print a result as `add_output` describes."""
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    elif arguments.json:
+        for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(arguments.rows):
+            print(line)
+    else:
+        result.show(arguments.rows, truncate=False)

@@ -34,10 +34,15 @@ def duration_text(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same instant on the UTC clock. A time without a zone is taken to be UTC already."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: Moment) -> Column:
-    """A time as a column. One without a zone is read as UTC, and None is the clock of the query."""
+    """A time as a column; None is the clock of the query."""
     if isinstance(moment, datetime):
-        return F.lit(moment.replace(tzinfo=moment.tzinfo or UTC))
+        return F.lit(in_utc(moment))
     return F.current_timestamp() if moment is None else moment
 
 

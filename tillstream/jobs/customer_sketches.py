@@ -1,11 +1,10 @@
 """A table of hourly customer sketches, from which any longer period is answered without the facts."""
 
-from datetime import datetime
+from datetime import date
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, TimestampType
 
-from tillstream.functions.times import DAY, floor_time, instant
+from tillstream.functions.times import utc_date
 from tillstream.operators.sketches import customer_sketches
 from tillstream.schemas import schema_of
 from tillstream.sources.tables import Layout, LogTable, ServingTable
@@ -20,11 +19,9 @@ CUSTOMER_SKETCHES = Layout(
 )
 
 
-def store_customer_sketches(facts: LogTable, sketches: ServingTable, since: datetime | None = None) -> None:
-    """Rebuild the sketches of all days, or of the UTC day of `since` and those after it."""
-    if since is None:
-        rows = facts.read()
-    else:
-        midnight = floor_time(instant(since), DAY)
-        rows = facts.read(since=midnight).where(F.col("event_timestamp") >= midnight)
+def store_customer_sketches(facts: LogTable, sketches: ServingTable, since: date | None = None) -> None:
+    """Rebuild the sketches of all days, or of the UTC day `since` and those after it."""
+    rows = facts.read(since)
+    if since is not None:
+        rows = rows.where(utc_date("event_timestamp") >= since)
     sketches.replace_days(customer_sketches(rows))

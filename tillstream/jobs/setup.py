@@ -5,12 +5,13 @@ A catalog view has to be SQL text, so `views/` restates the reports of `operator
 
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.times import in_utc
 from tillstream.operators.grouping import stacked
 from tillstream.operators.marts import NO_LEADER, SUMMARY_TEMPLATE
 from tillstream.schemas import ANOMALY_COLUMNS
@@ -96,9 +97,7 @@ def _register(table: LogTable) -> None:
 
 
 def _view_sql(name: str, namespaces: Namespaces, as_of: datetime | None) -> str:
-    now = "current_timestamp()"
-    if as_of is not None:
-        now = f"TIMESTAMP '{as_of.replace(tzinfo=as_of.tzinfo or UTC).isoformat()}'"
+    now = "current_timestamp()" if as_of is None else f"TIMESTAMP '{in_utc(as_of).isoformat()}'"
     values = {
         "curated": namespaces.curated,
         "now": now,

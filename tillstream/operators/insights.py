@@ -12,7 +12,7 @@ from tillstream.operators.grouping import greatest_per_key, least_per_key
 from tillstream.operators.quality import is_invalid
 from tillstream.operators.risk import insight_id, score_anomalies
 from tillstream.rules import DEFAULT_RULES, Rules
-from tillstream.schemas import ANOMALY_COLUMNS, INSIGHT
+from tillstream.schemas import INSIGHT
 
 
 def needing_attention(judged: DataFrame) -> DataFrame:
@@ -76,9 +76,8 @@ def pending_anomalies(
     return pending.orderBy(F.desc_nulls_last("event_timestamp"), *ties).limit(limit)
 
 
-def first_sightings(judged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One scored anomaly per insight id among judged messages: the earliest to arrive, then the riskiest."""
-    anomalies = needing_attention(judged).select(*ANOMALY_COLUMNS, "kafka_timestamp")
+def first_sightings(anomalies: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One scored anomaly per insight id: the earliest by `kafka_timestamp`, and then the riskiest."""
     scored = score_anomalies(anomalies, rules).withColumn("insight_id", insight_id())
     return least_per_key(scored, ["insight_id"], ["kafka_timestamp", -F.col("risk_score")])
 

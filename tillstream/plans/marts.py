@@ -1,9 +1,10 @@
 """Plans for the report views. Those about the last hours read only the day folders that can hold them."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.functions.times import HOUR, in_utc
 from tillstream.operators import marts
 from tillstream.operators.metrics import current_metrics
 from tillstream.plans.calendar import PERIOD_END
@@ -79,4 +80,4 @@ def latest_insights(spark: SparkSession, data_dir: str, limit: int = 20) -> Data
 
 
 def _recent(table: LogTable, as_of: datetime | None) -> DataFrame:
-    return table.read(since=marts.hours_before(as_of, 2))
+    return table.read(since=(in_utc(as_of or datetime.now(UTC)) - 2 * HOUR).date())

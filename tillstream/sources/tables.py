@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import ClassVar, Protocol
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from tillstream.functions.text import text_or
 from tillstream.functions.times import utc_date
 from tillstream.session import shuffle_width
 from tillstream.sources.files import find_paths, join_path, make_folder, path_exists, stream_files
@@ -19,7 +20,7 @@ LOAD_COLUMN = "load_id"
 
 # Without adaptive execution, as in a stateful stream, tasks are not sized to the data and are often tiny.
 _UNSIZED_TASKS_PER_FILE = 8
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,10 @@ class Layout:
     time_column: str
     in_time_order: bool = False
 
+    def day(self) -> Column:
+        """The day of a row. A table that has the date among its columns names it as its `time_column` too."""
+        return F.col(self.day_column) if self.time_column == self.day_column else utc_date(self.time_column)
+
 
 class Appendable(Protocol):
     """A table that takes loads."""
@@ -78,29 +83,36 @@ class _DayTable:
         """Make the table readable before its first rows arrive. An existing table is left alone."""
         make_folder(self.spark, self.path)
 
-    def read(self, since: Column | None = None) -> DataFrame:
-        """The table's rows. `since` skips the folders of earlier days; it does not filter rows.
+    def read(self, since: date | None = None) -> DataFrame:
+        """The table's rows. The folders of days before `since` are not even listed, but no row is filtered.
 
         Plain Parquet files without day folders, such as an export, are read in full.
         """
-        rows = self._scan()
-        if since is not None:
-            day = F.col(self.layout.day_column)
-            rows = rows.where(day.isNull() | (day >= utc_date(since)))
-        return rows.selectExpr(*self.columns)
+        if since is None or not (days := self._stored_days()):
+            return self._scan().selectExpr(*self.columns)
+        # Dates compare as text, except that years beyond 9999 carry a plus sign.
+        return self._read_days(day for day in days - {_NULL_DAY} if day >= since.isoformat() or day.startswith("+"))
+
+    def _stored_days(self) -> set[str]:
+        return {folder.rpartition("=")[2] for folder in find_paths(self.spark, self.path, self._day_folder("*"))}
+
+    def _day_folder(self, day: str) -> str:
+        return f"{self.layout.day_column}={day}"
+
+    def _read_days(self, days: Iterable[str]) -> DataFrame:
+        return self._scan_folders([self._day_folder(day) for day in days]).selectExpr(*self.columns)
 
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.stored_schema).parquet(self.path)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.stored_schema)
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+    def _scan_folders(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.stored_schema)
+        if not folders:
+            return reader.parquet()
+        return reader.option("basePath", self.path).parquet(*(join_path(self.path, name) for name in folders))
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(*self.columns)
-        if self.layout.day_column in self.columns:
-            return rows
-        return rows.withColumn(self.layout.day_column, utc_date(self.layout.time_column))
+        return rows.selectExpr(*self.columns).withColumn(self.layout.day_column, self.layout.day())
 
     def _replace_folders(self, rows: DataFrame, in_time_order: bool = False) -> None:
         """Write the folders that `rows` fall in and leave all others. No rows write no files."""
@@ -155,12 +167,11 @@ class LogTable(_DayTable):
 
     def update(self, changed: DataFrame, key: str) -> None:
         """Replace stored rows by the changed rows of the same unique key, rewriting only their folders."""
-        stored = self._scan()
-        placed = changed.select(*self.columns).join(stored.select(key, *self.folder_columns), key)
-        folder = F.struct(*self.folder_columns)
-        touched = placed.select(folder.alias("touched")).distinct()
-        neighbours = stored.join(changed, key, "left_anti").join(touched, folder == touched.touched, "semi")
-        self._replace_folders(neighbours.unionByName(placed).select(*self.stored_schema.fieldNames()))
+        places = self._scan().select(key, *self.folder_columns)
+        placed = changed.select(*self.columns).join(places, key)
+        touched = placed.select(text_or(self.layout.day_column, _NULL_DAY), LOAD_COLUMN).distinct().collect()
+        stored = self._scan_folders([self._load_folder(day, load_id) for day, load_id in touched])
+        self._replace_folders(stored.join(changed, key, "left_anti").unionByName(placed).select(*stored.columns))
         if self.catalog_name:
             self.spark.catalog.refreshTable(self.catalog_name)
 
@@ -174,13 +185,15 @@ class LogTable(_DayTable):
         if self.catalog_name:
             self._add_to_catalog(load_id)
 
+    def _load_folder(self, day: str, load_id: str) -> str:
+        return f"{self._day_folder(day)}/{LOAD_COLUMN}={load_id}"
+
     def _add_to_catalog(self, load_id: str) -> None:
-        day_column = self.layout.day_column
         partitions = []
-        for folder in find_paths(self.spark, self.path, f"{day_column}=*/{LOAD_COLUMN}={load_id}"):
-            day = folder.split("/")[-2].removeprefix(f"{day_column}=")
-            literal = "NULL" if day == _NULL_FOLDER else f"'{day}'"
-            partitions.append(f"PARTITION ({day_column} = {literal}, {LOAD_COLUMN} = '{load_id}')")
+        for folder in find_paths(self.spark, self.path, self._load_folder("*", load_id)):
+            day = folder.split("/")[-2].rpartition("=")[2]
+            literal = "NULL" if day == _NULL_DAY else f"'{day}'"
+            partitions.append(f"PARTITION ({self.layout.day_column} = {literal}, {LOAD_COLUMN} = '{load_id}')")
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {' '.join(partitions)}")
 
@@ -194,25 +207,15 @@ class ServingTable(_DayTable):
 
         Other days are neither read nor written. `changes` must have the table's time column.
         """
+        self.create()
         changes.persist()
         try:
-            if days := self._days_of(changes):
-                self._replace_folders(self._with_day(combine(self._read_days(days), changes)))
-            else:
-                self.create()
+            days = {day for (day,) in changes.select(text_or(self.layout.day(), _NULL_DAY)).distinct().collect()}
+            if days:
+                self.replace_days(combine(self._read_days(days & self._stored_days()), changes))
         finally:
             changes.unpersist()
 
     def replace_days(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the days that they fall in."""
         self._replace_folders(self._with_day(rows))
-
-    def _days_of(self, rows: DataFrame) -> list[date | None]:
-        time = self.layout.time_column
-        day = F.col(time) if time == self.layout.day_column else utc_date(time)
-        return [row.day for row in rows.select(day.alias("day")).distinct().collect()]
-
-    def _read_days(self, days: list[date | None]) -> DataFrame:
-        day = F.col(self.layout.day_column)
-        wanted = day.isin([known for known in days if known]) | (day.isNull() & F.lit(None in days))
-        return (self._scan().where(wanted) if self.exists() else self._no_rows()).selectExpr(*self.columns)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.explainers import Explainer, explain_by_template
-from tillstream.operators.insights import build_insights, first_sightings, new_insights
+from tillstream.operators.insights import build_insights, first_sightings, needing_attention, new_insights
 from tillstream.operators.messages import parse_events
 from tillstream.operators.quality import judge_events
 from tillstream.rules import DEFAULT_RULES, Rules
+from tillstream.schemas import ANOMALY_COLUMNS
 from tillstream.sources.tables import LogTable
 from tillstream.streaming.runner import Batch, StreamOptions, start_batches
 
@@ -37,4 +38,5 @@ def start_insights(
         finally:
             sightings.unpersist()
 
-    return [start_batches(judge_events(parse_events(messages), rules), "insights", store, options)]
+    anomalies = needing_attention(judge_events(parse_events(messages), rules))
+    return [start_batches(anomalies.select(*ANOMALY_COLUMNS, "kafka_timestamp"), "insights", store, options)]
