@@ -165,16 +165,17 @@ def test_rings_follow_chains_but_not_gateways():
     ]
 
 
-def test_a_faulty_spell_is_one_incident_and_a_busy_hour_is_none():
+def test_a_faulty_spell_is_one_incident_but_a_busy_hour_or_a_replay_is_none():
     traffic = {hour: 400 if hour == 20 else 20 for hour in range(24)}
     facts = stored(*(fact(time=at(hours=hour)) for hour, count in traffic.items() for _ in range(count)))
-    steady = [error(time=at(hours=hour)) for hour, count in traffic.items() for _ in range(count // 20)]
+    steady = [error(time=at(hours=hour, seconds=n)) for hour, count in traffic.items() for n in range(count // 20)]
     spell = [error(time=at(hours=5, minutes=minute)) for minute in range(0, 120, 2)]
-    errors = stored(*steady, *spell, error(time=None, source_system="app"))
+    replayed = [error(time=at(hours=12))] * 50
+    errors = stored(*steady, *spell, *replayed, error(time=None, source_system="app"))
     incidents = cluster_similar_anomalies(facts, errors)
     assert rows_of(incidents, "source_system", "kind", "failed_checks", "first_time", "last_time", "anomaly_count") == [
         ("app", "background", "amount failed", None, None, 1),
-        ("till", "background", "amount failed", at(), at(hours=23), 41),
+        ("till", "background", "amount failed", at(), at(hours=23), 41 + 50),
         ("till", "surge", "amount failed", at(hours=5), at(hours=6, minutes=58), 62),
     ]
 

@@ -26,6 +26,16 @@ def test_table_growth_carries_over_distant_batches():
     assert rows_of(growth) == [("a", 0, 2, 2), ("a", far, 1, 3), ("b", 1, 1, 1)]
 
 
+def test_lag_counts_each_message_until_its_first_load():
+    facts = stored(fact(0, ingestion_timestamp=at(minutes=2)), fact(0, ingestion_timestamp=at(minutes=9)))
+    errors = stored(error(1, kafka_timestamp=at(minutes=1), ingestion_timestamp=at(seconds=59)))
+    assert rows_of(monitoring.consumer_lag(facts, errors).drop("topic", "kafka_partition")) == [
+        (NOON, 1, 0, 1),
+        (at(minutes=1), 1, 1, 1),
+        (at(minutes=2), 0, 1, 0),
+    ]
+
+
 def test_a_limit_must_be_exceeded_and_a_rate_needs_enough_events():
     at_limit = [event(quantity=0), *[event()] * 4]
     over_limit = [event(quantity=0, event_time=None)] * 2 + [event(event_time=None)] * 3

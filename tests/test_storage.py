@@ -100,7 +100,8 @@ def test_only_a_small_topic_is_shuffled_for_parsing(spark, tmp_path):
     for number in range(spark.sparkContext.defaultParallelism):
         (tmp_path / f"part-{number}").touch()
     assert topic.share_out(sent) is sent
-    assert topic.prepare_batch(sent) is sent
+    with topic.prepare_batch(sent) as prepared:
+        assert prepared is sent
 
 
 def test_the_broker_connector_gets_its_options_and_columns(spark):

@@ -64,6 +64,7 @@ def test_late_events_miss_the_metrics_but_reach_the_facts_and_closed_minutes_are
 
     assert rows_of(replay.tables.facts.read(), "kafka_offset", "batch_id") == [(0, 0), (1, 0), (3, 1), (4, 1)]
     assert metric_log(replay) == [(NOON, 1, 50), (at(minutes=1), 1, 5), (at(minutes=11), 1, 100)]
+    assert [query.lastProgress.numInputRows for query in queries] == [2, 2]
     [state] = queries[-1].lastProgress.stateOperators
     assert (state.numRowsRemoved, state.numRowsTotal) == (1, 2)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.functions.distinct import estimate_distinct
 from tillstream.functions.times import HOUR, floor_time
 from tillstream.operators.marts import anomaly_events
 from tillstream.operators.quality import QUALITY_CHECKS
@@ -12,33 +13,21 @@ from tillstream.schemas import ANOMALY_COLUMNS
 
 PATTERN = ("anomaly_reason", "failed_checks", "source_system")
 
+# A surge has at least this many events, this multiple of the expected number, and at most this chance.
+SURGE_MIN_EVENTS = 5
+SURGE_FACTOR = 2.0
+SURGE_CHANCE = 1e-4
 
-def cluster_similar_anomalies(
-    facts: DataFrame,
-    errors: DataFrame,
-    rules: Rules = DEFAULT_RULES,
-    surge_factor: float = 2.0,
-    surge_odds: float = 1e-4,
-) -> DataFrame:
+
+def cluster_similar_anomalies(facts: DataFrame, errors: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per incident; every anomaly belongs to exactly one.
 
-    Anomalies are similar if they share a pattern: reason, failed checks and sending system. A pattern surges
-    in an hour in which its share of all traffic is `surge_factor` times its usual share, and chance would
-    give such a count with a probability under `surge_odds`. Consecutive such hours are one `surge` incident,
-    and the rest of the pattern is its one `background` incident. As shares are compared, a sale that only
-    brings more traffic raises no surge, and the number of incidents does not grow with the volume.
+    Anomalies are similar if they share a pattern: reason, failed checks and sending system. Consecutive hours
+    in which a pattern takes far more than its usual share of the traffic are one `surge` incident, and the
+    rest of the pattern is its one `background` incident. A sale that only brings more traffic is no surge,
+    and neither is one event that was resent or loaded many times.
     """
-    hours = _pattern_hours(facts, errors, rules).join(_traffic_shares(facts, errors), "hour_start", "left")
-    by_pattern = Window.partitionBy(*PATTERN)
-    count = F.col("anomaly_count")
-    timed_total = F.sum(F.when(F.col("hour_start").isNotNull(), count)).over(by_pattern)
-    hours = hours.withColumn("expected", timed_total * F.col("traffic_share"))
-
-    expected = F.col("expected")
-    # The Chernoff bound on the upper tail of a Poisson count.
-    chance = F.exp(count - expected - count * F.log(count / expected))
-    is_surge = (count >= surge_factor * expected) & (chance < surge_odds)
-    hours = hours.withColumn("kind", F.when(is_surge, "surge").otherwise("background"))
+    hours = _with_kind(_pattern_hours(facts, errors, rules).join(_traffic_shares(facts, errors), "hour_start", "left"))
 
     # Consecutive hours keep the same distance to their own row number.
     number = F.row_number().over(Window.partitionBy(*PATTERN, "kind").orderBy("hour_start"))
@@ -49,8 +38,7 @@ def cluster_similar_anomalies(
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
-            F.sum(count).alias("anomaly_count"),
-            F.sum(expected).alias("expected_count"),
+            F.sum("anomaly_count").alias("anomaly_count"),
             F.sum("total_risk").alias("total_risk"),
             F.max("max_risk_score").alias("max_risk_score"),
             F.max("example")["order_id"].alias("example_order_id"),
@@ -65,14 +53,16 @@ def _pattern_hours(facts: DataFrame, errors: DataFrame, rules: Rules) -> DataFra
         F.when(~F.col(flag), f"{rule} failed").when(F.col(flag).isNull(), f"{rule} undecided")
         for rule, flag in QUALITY_CHECKS.items()
     )
-    anomalies = anomaly_events(facts, errors, (*ANOMALY_COLUMNS, "source_system", *QUALITY_CHECKS.values()))
+    columns = (*ANOMALY_COLUMNS, "event_id", "source_system", *QUALITY_CHECKS.values())
     return (
-        anomalies.withColumns({"failed_checks": F.concat_ws(", ", *failures), "risk": risk_score(rules)})
+        anomaly_events(facts, errors, columns)
+        .withColumns({"failed_checks": F.concat_ws(", ", *failures), "risk": risk_score(rules)})
         .groupBy(*PATTERN, floor_time("event_timestamp", HOUR).alias("hour_start"))
         .agg(
             F.min("event_timestamp").alias("first_time"),
             F.max("event_timestamp").alias("last_time"),
             F.count("*").alias("anomaly_count"),
+            estimate_distinct(F.struct("event_id", "event_timestamp")).alias("distinct_events"),
             F.sum("risk").alias("total_risk"),
             F.max("risk").alias("max_risk_score"),
             F.max(F.when(F.col("order_id").isNotNull(), F.struct("risk", "order_id"))).alias("example"),
@@ -88,6 +78,16 @@ def _traffic_shares(facts: DataFrame, errors: DataFrame) -> DataFrame:
     return hours.select("hour_start", share.alias("traffic_share"))
 
 
+def _with_kind(hours: DataFrame) -> DataFrame:
+    timed_events = F.when(F.col("hour_start").isNotNull(), F.col("distinct_events"))
+    usual = F.sum(timed_events).over(Window.partitionBy(*PATTERN)) * F.col("traffic_share")
+    seen, expected = F.col("distinct_events"), F.col("expected")
+    # The Chernoff bound on the upper tail of a Poisson count.
+    chance = F.exp(seen - expected - seen * F.log(seen / expected))
+    is_surge = (seen >= SURGE_MIN_EVENTS) & (seen >= SURGE_FACTOR * expected) & (chance < SURGE_CHANCE)
+    return hours.withColumn("expected", usual).withColumn("kind", F.when(is_surge, "surge").otherwise("background"))
+
+
 def _incident_id() -> Column:
     """An id that stays the same while an incident grows: its pattern and, for a surge, its first hour."""
     start = F.when(F.col("kind") == "surge", F.unix_seconds(floor_time("first_time", HOUR)))

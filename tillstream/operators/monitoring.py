@@ -1,4 +1,4 @@
-"""Is the load healthy? Row counts, throughput, lost offsets and quality alerts."""
+"""Is the load healthy? Row counts, throughput, lag, lost offsets and quality alerts."""
 
 from collections.abc import Mapping
 from datetime import timedelta
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, SECOND, floor_time
-from tillstream.operators.grouping import running_before, stacked
+from tillstream.operators.grouping import as_rows, row_of, running_before, stacked
 from tillstream.operators.quality import is_invalid
 from tillstream.rules import AlertLimits
 from tillstream.schemas import MESSAGE_ID
@@ -85,6 +85,32 @@ def topic_throughput(messages: DataFrame) -> DataFrame:
     )
 
 
+def consumer_lag(facts: DataFrame, errors: DataFrame) -> DataFrame:
+    """Per partition and active minute: the messages that arrived, were loaded, and were waiting at its end.
+
+    The history is rebuilt from the stored rows, so it needs no broker. A message counts with its first load.
+    """
+    stored = facts.unionByName(errors).where(F.col("kafka_offset").isNotNull())
+    messages = stored.groupBy(*MESSAGE_ID).agg(
+        F.min("kafka_timestamp").alias("arrival"), F.min("ingestion_timestamp").alias("load")
+    )
+    one, none = F.lit(1), F.lit(0)
+    # The loader's clock may be behind the broker's, but nothing is loaded before it arrives.
+    changes = as_rows(
+        row_of(time="arrival", arrived=one, loaded=none),
+        row_of(time=F.greatest("arrival", "load"), arrived=none, loaded=one),
+    )
+    flow = messages.select("*", changes).withColumn("minute", F.unix_seconds(floor_time("time", MINUTE)))
+    return running_before(flow, ["topic", "kafka_partition"], "minute", ["arrived", "loaded"]).selectExpr(
+        "topic",
+        "kafka_partition",
+        "timestamp_seconds(minute) AS minute_start",
+        "arrived AS arrived_count",
+        "loaded AS loaded_count",
+        "coalesce(arrived_before - loaded_before, 0) + arrived - loaded AS waiting_count",
+    )
+
+
 def offset_gaps(facts: DataFrame, errors: DataFrame) -> DataFrame:
     """The runs of offsets between a partition's first and last that reached neither table.
 

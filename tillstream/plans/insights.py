@@ -1,11 +1,14 @@
 """Plans that score and explain anomalies. Those that write work on a copy of the insight table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.jobs import insights as jobs
 from tillstream.operators import insights, risk
 from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.quality import judge_events
+from tillstream.plans.calendar import PERIOD_END
 from tillstream.plans.marts import anomaly_events
 from tillstream.sources.warehouse import INSIGHTS, Warehouse
 from tillstream.sources.workspace import materialize
@@ -34,6 +37,11 @@ def explain_anomalies(spark: SparkSession, data_dir: str, explainer: Explainer =
     return explained.select("insight_id", "risk_level", "anomaly_explanation", "recommended_action")
 
 
+def build_insights(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+    """The full insight, with score and prose, that each stored anomaly would get. Nothing is written."""
+    return insights.build_insights(risk.score_anomalies(anomaly_events(spark, data_dir)), now=as_of)
+
+
 def unexplained_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies whose order has no insight yet: the work list of the insight job."""
     explained = materialize(insights.explained_orders(Warehouse(spark, data_dir).insights.read()), "explained")

@@ -44,6 +44,12 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.topic_throughput(Warehouse(spark, data_dir).read_messages())
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages of each partition were waiting to be loaded, minute by minute."""
+    tables = Warehouse(spark, data_dir)
+    return monitoring.consumer_lag(tables.facts.read(), tables.errors.read())
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that reached neither the fact nor the error table."""
     tables = Warehouse(spark, data_dir)

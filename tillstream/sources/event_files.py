@@ -1,5 +1,7 @@
 """Folders of JSON-lines files with one event per line."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,7 @@ class EventFiles:
         """The lines as they are: text splits among the cores by itself."""
         return messages
 
-    def prepare_batch(self, messages: DataFrame) -> DataFrame:
+    @contextmanager
+    def prepare_batch(self, messages: DataFrame) -> Iterator[DataFrame]:
         """Give each line a partition and an offset, so that equal lines stay distinct messages."""
-        return number_messages(messages)
+        yield number_messages(messages)

@@ -1,6 +1,7 @@
 """Topics of sales messages: on a Kafka broker, or as Parquet files in a folder."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,10 @@ class KafkaTopic:
         """The messages as they are: the connector already splits busy partitions among the cores."""
         return messages
 
-    prepare_batch = share_out
+    @contextmanager
+    def prepare_batch(self, messages: DataFrame) -> Iterator[DataFrame]:
+        """The batch as it is."""
+        yield messages
 
     def publish(self, messages: DataFrame) -> None:
         """Send `message_key` and `message_value`, waiting until all replicas have them."""
@@ -76,10 +80,17 @@ class FolderTopic:
         cores = self._idle_cores(messages.sparkSession)
         return messages.repartition(cores, *MESSAGE_ID) if cores else messages
 
-    def prepare_batch(self, messages: DataFrame) -> DataFrame:
+    @contextmanager
+    def prepare_batch(self, messages: DataFrame) -> Iterator[DataFrame]:
         """Like `share_out`, but each core gets one stretch of time and thus writes to few days."""
-        cores = self._idle_cores(messages.sparkSession)
-        return messages.repartitionByRange(cores, "kafka_timestamp", *MESSAGE_ID) if cores else messages
+        if not (cores := self._idle_cores(messages.sparkSession)):
+            yield messages
+            return
+        # Finding the stretches takes a pass of its own, which must not read and count the input twice.
+        try:
+            yield messages.persist().repartitionByRange(cores, "kafka_timestamp", *MESSAGE_ID)
+        finally:
+            messages.unpersist()
 
     def publish(self, messages: DataFrame) -> None:
         """Add `message_key` and `message_value` in new partitions, so that no offset is used twice."""

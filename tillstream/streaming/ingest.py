@@ -1,5 +1,6 @@
 """The main job: from the message stream to the fact, error and minute-metric tables."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -27,7 +28,7 @@ class Source(Protocol):
     def share_out(self, messages: DataFrame) -> DataFrame:
         """Distribute the messages so that all cores can parse them."""
 
-    def prepare_batch(self, messages: DataFrame) -> DataFrame:
+    def prepare_batch(self, messages: DataFrame) -> AbstractContextManager[DataFrame]:
         """Make one batch of the stream ready to be parsed and stored."""
 
 
@@ -90,13 +91,14 @@ class IngestJob:
         return (judge_events_coarsely if self.coarse else judge_events)(events, self.rules, now)
 
     def _store_events(self, batch: Batch) -> None:
-        events = parse_events(self.source.prepare_batch(batch.rows), keep=(*LINEAGE, "batch_clock"))
-        judged = self._judge(events, F.col("batch_clock")).persist()
-        try:
-            self.sink.log(FACTS).append(batch.stamp(valid_events(judged)), batch.load_id)
-            self.sink.log(ERRORS).append(batch.stamp(invalid_events(judged)), batch.load_id)
-        finally:
-            judged.unpersist()
+        with self.source.prepare_batch(batch.rows) as messages:
+            events = parse_events(messages, keep=(*LINEAGE, "batch_clock"))
+            judged = self._judge(events, F.col("batch_clock")).persist()
+            try:
+                self.sink.log(FACTS).append(batch.stamp(valid_events(judged)), batch.load_id)
+                self.sink.log(ERRORS).append(batch.stamp(invalid_events(judged)), batch.load_id)
+            finally:
+                judged.unpersist()
 
     def _store_metrics(self, batch: Batch) -> None:
         batch.append_to(self.sink.log(METRICS), batch.stamp(batch.rows))
