@@ -5,15 +5,15 @@ from tests.building import NOON, at, error, event, events, fact, message, messag
 from tests.comparing import rows_of
 from tillstream.functions.times import HOUR
 from tillstream.operators import audits, monitoring, tuning
-from tillstream.operators.grouping import POSITIONS_PER_BLOCK
+from tillstream.operators.grouping import WIDE_BLOCK
 from tillstream.operators.quality import judge_events
 from tillstream.rules import AlertLimits
 
 
 def test_offset_gaps_agree_with_a_sorted_list_across_words_and_blocks():
     chance = random.Random(1)
-    offsets = {*range(64, 192), 255, 256, 3 * POSITIONS_PER_BLOCK, 2**40, -1}
-    offsets |= {POSITIONS_PER_BLOCK + step for step in range(-150, 150) if chance.random() < 0.8}
+    offsets = {*range(64, 192), 255, 256, 3 * WIDE_BLOCK, 2**40, -1}
+    offsets |= {WIDE_BLOCK + step for step in range(-150, 150) if chance.random() < 0.8}
     facts = stored(*map(fact, offsets - {100}), fact(255), fact(5, kafka_partition=1))
     neighbours = pairwise(sorted(offsets))
     gaps = [("sales", 0, low + 1, high - 1, high - low - 1) for low, high in neighbours if high > low + 1]
@@ -21,7 +21,7 @@ def test_offset_gaps_agree_with_a_sorted_list_across_words_and_blocks():
 
 
 def test_table_growth_carries_over_distant_batches():
-    far = 5 * POSITIONS_PER_BLOCK
+    far = 5 * WIDE_BLOCK
     growth = monitoring.rows_per_batch({"a": stored(fact(), fact(), fact(batch_id=far)), "b": stored(fact(batch_id=1))})
     assert rows_of(growth) == [("a", 0, 2, 2), ("a", far, 1, 3), ("b", 1, 1, 1)]
 

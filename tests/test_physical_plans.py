@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.operators.messages import parse_events
 from tillstream.operators.quality import judge_events, valid_events
 from tillstream.operators.rings import customer_links
-from tillstream.plans import analysis, dashboard, marts, monitoring
+from tillstream.plans import analysis, dashboard, events, marts, monitoring
 from tillstream.plans.index import all_plans
 from tillstream.sources.warehouse import Warehouse
 
@@ -53,6 +53,10 @@ def test_a_filter_on_the_verdict_does_not_parse_again(spark, data_dir, plan_of):
     assert plan.count("from_json(StructField(event_id") == 1
 
 
+def test_the_minute_window_does_not_read_the_time_again(spark, data_dir, plan_of):
+    assert plan_of(events.rebuild_minute_metrics(spark, data_dir)).count("overlay(event_time") == 1
+
+
 def test_time_and_slicer_filters_reach_the_scan(spark, data_dir, plan_of):
     summary = plan_of(marts.business_summary(spark, data_dir))
     assert "GreaterThanOrEqual(event_timestamp" in summary and "GreaterThanOrEqual(window_end" in summary

@@ -1,4 +1,4 @@
-"""Arguments that may be a column or its name."""
+"""Helpers for building columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """A costly column of a `select` that later filters do not compute again.
+
+    Spark moves a filter below a projection by copying the projected expression into it. It cannot move one
+    below a generator, and this generator yields exactly one row.
+    """
+    return F.explode(F.array(value))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column
 
-POSITIONS_PER_BLOCK = 1 << 22
+# Block sizes for `running_before`. The wide one suits positions in the trillions, such as microseconds.
+NARROW_BLOCK = 1 << 14
+WIDE_BLOCK = 1 << 22
 
 
 def least_per_key(
@@ -41,7 +43,7 @@ def running_before(
     position: str,
     values: Sequence[str],
     aggregate: Callable[[str], Column] = F.sum,
-    block_size: int = POSITIONS_PER_BLOCK,
+    block_size: int = NARROW_BLOCK,
 ) -> DataFrame:
     """Aggregate `values` per key and position, and add `<value>_before`: the same over all lower positions.
 
@@ -59,7 +61,7 @@ def running_before(
     # A carrying row has no position, and null sorts first.
     carried = blocked.groupBy(*keys, "_block").agg(*totals).withColumns(before("_block", *keys))
     points = blocked.groupBy(*keys, "_block", position).agg(*totals)
-    running = {f"{name}_before": total for name, total in before(position, *keys, "_block").items()}
+    running = {f"{name}_before": total for name, total in before(position, "_block", *keys).items()}
     return (
         stacked([points, carried.dropna("all", subset=list(values))])
         .withColumns(running)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import from_cents, sum_money, to_cents
 from tillstream.functions.times import DAY, HOUR, floor_time, micros
-from tillstream.operators.grouping import as_rows, row_of, running_before, stacked
+from tillstream.operators.grouping import WIDE_BLOCK, as_rows, row_of, running_before, stacked
 from tillstream.sources.workspace import materialize
 
 # The review list is broadcast, so its length is bounded.
@@ -131,14 +131,15 @@ def _on_timelines(rows: DataFrame, peers: dict[str, tuple[str, timedelta]]) -> D
 
 def _span_totals(anomalies: DataFrame, facts: DataFrame) -> DataFrame:
     """The count and mean amount of the facts in the span before each distinct anomaly time, if any."""
-    timeline = ["peers", "member", "currency", "span"]
+    timeline = ["member", "currency", "peers", "span"]
     time, span = F.col("time"), F.col("span")
     yes, no = F.lit(1), F.lit(0)
     span_start = row_of(time=time - span, starts=yes, ends=no)
     span_end = row_of(time=time, starts=no, ends=yes)
     bounds = anomalies.select(*timeline, as_rows(span_start, span_end))
     sales = facts.select(*timeline, "time", yes.alias("orders"), to_cents("order_amount").alias("cents"))
-    running = running_before(stacked([sales, bounds]), timeline, "time", ["orders", "cents", "starts", "ends"])
+    values = ["orders", "cents", "starts", "ends"]
+    running = running_before(stacked([sales, bounds]), timeline, "time", values, block_size=WIDE_BLOCK)
 
     # The running totals at a span's start are subtracted from those at its end.
     as_end = row_of(end=time, sign=F.when(F.col("ends") > 0, 1))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from tillstream.functions.columns import computed_once
 from tillstream.functions.payloads import STRICT_JSON, single_document
 from tillstream.schemas import LINEAGE, SALE_EVENT
 
@@ -30,7 +31,7 @@ def parse_events(
     schema = StructType([*wanted, StructField("_faulty_text", StringType())])
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_faulty_text"}
     event = F.from_json(single_document("message_value"), schema, options)
-    # Filters cannot move below a generator. Below a projection they would parse once per field they use.
+    # A generator, as in `computed_once`: otherwise a later filter would parse again for each field it uses.
     events = messages.select(*keep, F.inline(F.array(event)))
     if typed := [field for field in wanted if field.dataType in _ACCEPTED_LITERALS]:
         events = _null_where_last_is_mistyped(events, typed)
@@ -53,7 +54,7 @@ def encode_events(events: DataFrame) -> DataFrame:
 def _null_where_last_is_mistyped(events: DataFrame, typed: Sequence[StructField]) -> DataFrame:
     """The parser keeps an earlier value of a key whose last value is mistyped, so faulty texts are reread."""
     as_sent = ", ".join(f"{field.name} variant" for field in typed)
-    last_values = F.explode(F.array(F.from_json("_faulty_text", as_sent, STRICT_JSON)))
+    last_values = computed_once(F.from_json("_faulty_text", as_sent, STRICT_JSON))
 
     def checked(field: StructField) -> Column:
         is_accepted = f"schema_of_variant(_last.{field.name}) RLIKE '{_ACCEPTED_LITERALS[field.dataType]}'"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, SECOND, floor_time
-from tillstream.operators.grouping import as_rows, row_of, running_before, stacked
+from tillstream.operators.grouping import WIDE_BLOCK, as_rows, row_of, running_before, stacked
 from tillstream.operators.quality import is_invalid
 from tillstream.rules import AlertLimits
 from tillstream.schemas import MESSAGE_ID
@@ -125,7 +125,7 @@ def offset_gaps(facts: DataFrame, errors: DataFrame) -> DataFrame:
         .groupBy(*partition, (F.col("kafka_offset") - bit).alias("base"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias("bits"))
     )
-    ends = running_before(_run_ends(words), partition, "offset", ["present", "opens_run"], F.max)
+    ends = running_before(_run_ends(words), partition, "offset", ["present", "opens_run"], F.max, WIDE_BLOCK)
     return ends.where("opens_run AND offset > present_before + 1").selectExpr(
         *partition,
         "present_before + 1 AS first_missing",

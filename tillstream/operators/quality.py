@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import computed_once
 from tillstream.functions.text import tidy
 from tillstream.functions.times import Moment, instant, parse_iso_time
 from tillstream.rules import DEFAULT_RULES, Rules
@@ -30,8 +31,7 @@ RULE_FAILED = "quality_rule_failed"
 
 def judge_events(events: DataFrame, rules: Rules = DEFAULT_RULES, now: Moment = None) -> DataFrame:
     """Clean, check and flag events. Every row is kept; time, currency and test flag affect no verdict."""
-    cleaned = normalize_text(derive_timestamps(events, now))
-    return flag_anomalies(check_quality(cleaned, rules), detailed_reason(rules))
+    return check_and_flag(normalize_text(derive_timestamps(events, now)), rules)
 
 
 def judge_events_coarsely(events: DataFrame, rules: Rules = DEFAULT_RULES, now: Moment = None) -> DataFrame:
@@ -43,9 +43,8 @@ def judge_events_coarsely(events: DataFrame, rules: Rules = DEFAULT_RULES, now:
 
 def derive_timestamps(events: DataFrame, now: Moment = None) -> DataFrame:
     """Add `event_timestamp`, null for an unreadable time, and `ingestion_timestamp`."""
-    return events.withColumns(
-        {"event_timestamp": parse_iso_time("event_time"), "ingestion_timestamp": instant(now)}
-    )
+    timed = events.withColumn("event_timestamp", computed_once(parse_iso_time("event_time")))
+    return timed.withColumn("ingestion_timestamp", instant(now))
 
 
 def normalize_text(events: DataFrame, fields: tuple[str, ...] = FREE_TEXT_FIELDS) -> DataFrame:
@@ -53,6 +52,11 @@ def normalize_text(events: DataFrame, fields: tuple[str, ...] = FREE_TEXT_FIELDS
     return events.withColumns({name: tidy(name) for name in events.columns if name in fields})
 
 
+def check_and_flag(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Only the verdicts of `judge_events`, which need no more than the `CHECKED_FIELDS`."""
+    return flag_anomalies(check_quality(events, rules), detailed_reason(rules))
+
+
 def check_quality(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add `computed_order_amount`, the three checks and `quality_status`.
 

@@ -11,6 +11,7 @@ from tillstream.operators.grouping import as_rows, row_of, running_before, stack
 from tillstream.operators.quality import check_quality, coarse_reason, detailed_reason
 from tillstream.operators.reviews import order_verdicts
 from tillstream.rules import DEFAULT_RULES, Rules
+from tillstream.sources.workspace import materialize
 
 
 def compare_rule_sets(events: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -66,10 +67,11 @@ def watermark_delay_sweep(
     """
     minute_end = shift_time(floor_time("event_timestamp", MINUTE), MINUTE)
     timed = facts.where(F.col("event_timestamp").isNotNull())
-    minutes = timed.groupBy("batch_id", minute_end.alias("minute_end")).agg(
-        F.count("*").alias("count"), sum_money("order_amount").alias("sales")
+    totals = timed.groupBy("batch_id", minute_end.alias("minute_end")).agg(
+        F.count("*").alias("count"), sum_money("order_amount").alias("sales"), F.max("event_timestamp").alias("latest")
     )
-    horizons = running_before(timed, [], "batch_id", ["event_timestamp"], F.max)
+    minutes = materialize(totals, "batch-minutes")
+    horizons = running_before(minutes, [], "batch_id", ["latest"], F.max)
     return minutes.join(horizons, "batch_id").agg(as_rows(*map(_loss_under, delays_in_minutes)))
 
 
@@ -82,7 +84,7 @@ def _orders_if(condition: Column) -> Column:
 
 
 def _loss_under(delay_minutes: int) -> Column:
-    is_lost = F.col("minute_end") <= shift_time("event_timestamp_before", -delay_minutes * MINUTE)
+    is_lost = F.col("minute_end") <= shift_time("latest_before", -delay_minutes * MINUTE)
     return row_of(
         delay_minutes=F.lit(delay_minutes),
         dropped_orders=_orders_if(is_lost),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.jobs import insights as jobs
 from tillstream.operators import insights, risk
 from tillstream.operators.explainers import Explainer, explain_by_template
-from tillstream.operators.quality import judge_events
+from tillstream.operators.quality import check_and_flag
 from tillstream.plans.calendar import PERIOD_END
 from tillstream.plans.marts import anomaly_events
 from tillstream.sources.warehouse import INSIGHTS, Warehouse
@@ -18,7 +18,7 @@ _FINDING = ("insight_id", "order_id", "anomaly_reason", "event_timestamp", "risk
 
 def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk score, risk level and insight id of every anomalous or rejected raw event."""
-    judged = judge_events(Warehouse(spark, data_dir).read_events())
+    judged = check_and_flag(Warehouse(spark, data_dir).read_events())
     return risk.score_anomalies(insights.needing_attention(judged)).select(
         risk.insight_id().alias("insight_id"),
         "event_id",

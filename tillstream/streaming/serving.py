@@ -13,7 +13,7 @@ from tillstream.functions.times import MINUTE, duration_text
 from tillstream.operators.messages import parse_events
 from tillstream.operators.metrics import current_metrics, rolling_kpis
 from tillstream.operators.monitoring import quality_by_period
-from tillstream.operators.quality import CHECKED_FIELDS, check_quality, detailed_reason, flag_anomalies
+from tillstream.operators.quality import CHECKED_FIELDS, check_and_flag
 from tillstream.rules import DEFAULT_RULES, LIVE_ALERT_LIMITS, AlertLimits, Rules
 from tillstream.schemas import METRIC_UPDATE, schema_of
 from tillstream.sources.tables import Layout, ServingTable
@@ -84,8 +84,8 @@ def start_quality_alerts(
 
     Quiet periods are stored as well, so an alert is withdrawn if later messages bring the rate back down.
     """
-    checked = check_quality(parse_events(messages, CHECKED_FIELDS), rules)
-    periods = quality_by_period(flag_anomalies(checked, detailed_reason(rules)), "kafka_timestamp", period, limits)
+    judged = check_and_flag(parse_events(messages, CHECKED_FIELDS), rules)
+    periods = quality_by_period(judged, "kafka_timestamp", period, limits)
     return [start_batches(periods, "quality_alerts", _upsert(table, ["period_start"]), options)]
 
 
