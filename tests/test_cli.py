@@ -30,7 +30,7 @@ def test_kpis_as_json(shop, capsys):
 
 
 def test_insight_commands_report_their_counts(shop, capsys):
-    for command in ("insights --limit 1", "insights --all", "rescore --high-amount 1e9 --high-quantity 1"):
+    for command in ("insights --limit 1", "insights --all", f"rescore --target {shop}/rescored --high-quantity 1"):
         run(f"{command} --warehouse {shop}/tables")
     assert capsys.readouterr().out.splitlines() == ["fetched 1, written 1", "fetched 1, written 1", "updated 2"]
 

@@ -12,6 +12,7 @@ from tillstream.operators.marts import anomaly_events
 from tillstream.operators.model_explainer import ModelExplainer
 from tillstream.operators.risk import insight_id, score_anomalies
 from tillstream.schemas import INSIGHT
+from tillstream.sources.warehouse import Warehouse
 
 
 def anomalies(*rows):
@@ -104,19 +105,20 @@ def test_a_model_is_asked_once_per_situation_and_bad_answers_fall_back(warehouse
     assert "ORD-" not in prompts
 
 
-def test_rescoring_rewrites_only_the_folders_of_changed_rows(warehouse, tmp_path):
-    agreeing = [insight("neighbour"), insight("elsewhere", generated_at=at(days=1))]
-    warehouse.insights.append(insights(insight("score", risk_score=40), insight("level", risk_level="HIGH"), *agreeing))
-    untouched = set(tmp_path.rglob("generated_date=2025-03-11/*/*.parquet"))
+def test_rescoring_changes_only_the_rows_that_disagree(spark, tmp_path):
+    once, twice = (Warehouse(spark, str(tmp_path / name)).insights for name in ("once", "twice"))
+    agreeing = [insight("fine"), insight("also fine", quantity=20, risk_score=60, risk_level="MEDIUM")]
+    before = insights(insight("score", risk_score=40), insight("level", risk_level="HIGH"), *agreeing)
 
-    changed = rescore_insights(warehouse.insights)
+    changed = rescore_insights(before, once)
     assert rows_of(changed, "insight_id", "old_risk_score", "old_provider", "risk_score", "model_provider") == [
         ("level", 35, "pilot", 35, BASELINE_PROVIDER),
         ("score", 40, "pilot", 35, BASELINE_PROVIDER),
     ]
-    assert rescore_insights(warehouse.insights).isEmpty()
-    assert_same(warehouse.insights.read(), insights(*agreeing).union(changed.select(*INSIGHT.names)))
-    assert untouched and untouched <= set(tmp_path.rglob("*.parquet"))
+    assert changed.where("anomaly_explanation = 'old words'").isEmpty()
+    assert_same(once.read(), insights(*agreeing).union(changed.select(*INSIGHT.names)))
+    assert rescore_insights(once.read(), twice).isEmpty()
+    assert_same(twice.read(), once.read())
 
 
 def test_backlog_puts_each_anomaly_in_one_column():

@@ -5,12 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same, specified
+from tillstream.operators import lookups
 from tillstream.operators.messages import parse_events
 from tillstream.operators.quality import judge_events, valid_events
 from tillstream.operators.rings import customer_links
 from tillstream.plans import analysis, dashboard, events, marts, monitoring
 from tillstream.plans.index import all_plans
 from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.workspace import materialize
 
 REPORTS = [
     name
@@ -72,37 +75,48 @@ def test_the_users_of_a_gateway_are_cut_down_before_the_shuffle(spark, data_dir,
     assert "row_number(), 21, Partial" in plan_of(customer_links(Warehouse(spark, data_dir).read_events()))
 
 
-def test_a_small_lookup_is_broadcast_by_its_measured_size(spark, data_dir, plan_of, settings):
+@pytest.fixture
+def no_broadcasts(settings, monkeypatch):
+    """Treat every lookup as large, and let Spark neither broadcast nor merge or split partitions."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
+def test_a_lookup_is_broadcast_by_its_measured_size(spark, data_dir, plan_of, request):
     assert "BroadcastHashJoin" in plan_of(analysis.price_outliers(spark, data_dir))
-    settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    request.getfixturevalue("no_broadcasts")
     assert "BroadcastHashJoin" not in plan_of(analysis.price_outliers(spark, data_dir))
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(spark, data_dir, tmp_path_factory):
-    """Tables in which nearly half of the rows have the same event, order, customer and product."""
-    folder = tmp_path_factory.mktemp("skewed")
-    for table in ("sale_events", "fact_events", "error_events", "anomaly_insights"):
-        rows = spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(8).withColumn("is_anomaly", F.lit(True))
-        ids = {"event_id", "order_id", "customer_id", "product_id"} & set(rows.columns)
-        skewed = rows.withColumns({name: F.expr(f"if(quantity = 1, 'hot', {name})") for name in ids})
-        skewed.write.parquet(f"{folder}/{table}.parquet")
-    return str(folder)
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_spreads_copies_and_null_keys_and_changes_no_row(spark, no_broadcasts, how):
+    rows = spark.range(30_000, numPartitions=8).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = materialize(spark.range(0, 30_000, 2).selectExpr("id AS key", "-id AS value"), "lookup")
+    joined = lookups.join_lookup(rows, lookup, ["key"], how)
+    assert_same(joined, rows.join(lookup, "key", how))
+    per_task = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+    assert per_task.agg(F.max("count")).first()[0] <= 10_000 / 2
 
 
 @pytest.mark.parametrize(
-    "name", ["price_outliers", "duplicate_event_report", "learn_outlier_scores", "unexplained_anomalies"]
+    "name",
+    [
+        "price_outliers",
+        "duplicate_event_report",
+        "unexplained_anomalies",
+        "anomaly_recent_context",
+        "linked_customer_groups",
+    ],
 )
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, skewed_dir, plan_of, settings, name):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
-    result = all_plans()[name](spark, skewed_dir)
-    result.collect()
-    assert "skew=true" in plan_of(result)
+def test_results_are_the_same_when_no_lookup_can_be_broadcast(spark, data_dir, plan_of, no_broadcasts, name):
+    result = all_plans()[name](spark, data_dir)
+    assert "_salt" in plan_of(result)
+    assert_same(result, specified(name, data_dir))
+
+
+def test_outlier_scores_are_the_same_when_no_lookup_can_be_broadcast(spark, data_dir, plan_of, request):
+    broadcast = all_plans()["learn_outlier_scores"](spark, data_dir).toArrow()
+    request.getfixturevalue("no_broadcasts")
+    salted = all_plans()["learn_outlier_scores"](spark, data_dir)
+    assert "_salt" in plan_of(salted)
+    assert_same(salted, broadcast)

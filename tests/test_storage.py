@@ -135,6 +135,15 @@ def test_a_cluster_must_name_a_shared_folder(master):
         workspace.shared_folder(session)
 
 
+def test_files_are_measured_under_any_name(spark, tmp_path):
+    folder = tmp_path / "10% off + more"
+    spark.range(9).write.parquet(str(folder))
+    size = sum(path.stat().st_size for path in folder.glob("*.parquet"))
+    uris = spark.read.parquet(str(folder)).inputFiles()
+    assert files.files_fit(spark, uris, size)
+    assert not files.files_fit(spark, uris, size - 1)
+
+
 def test_an_existing_folder_is_never_made_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary_folder(spark, str(tmp_path))

@@ -141,10 +141,11 @@ def _insights(spark: SparkSession, arguments: Namespace) -> None:
     print(f"fetched {refresh.fetched}, written {refresh.written}")
 
 
-@_command("rescore", options.add_warehouse, options.add_rules)
+@_command("rescore", options.add_warehouse, _TARGET, options.add_rules)
 def _rescore(spark: SparkSession, arguments: Namespace) -> None:
-    """Update the stored insights whose score differs from the rules."""
-    print(f"updated {rescore_insights(warehouse_of(spark, arguments).insights, rules_of(arguments)).count()}")
+    """Write an insight table whose scores agree with the rules."""
+    stored, updated = warehouse_of(spark, arguments).insights.read(), Warehouse(spark, arguments.target).insights
+    print(f"updated {rescore_insights(stored, updated, rules_of(arguments)).count()}")
 
 
 @_command("compact-metrics", options.add_warehouse, _TARGET)

@@ -46,9 +46,12 @@ def refresh_insights(
 
 
 def rescore_insights(
-    insights: LogTable, rules: Rules = DEFAULT_RULES, explainer: Explainer = explain_by_template
+    insights: DataFrame, updated: LogTable, rules: Rules = DEFAULT_RULES, explainer: Explainer = explain_by_template
 ) -> DataFrame:
-    """Update the insights whose score or level the rules would change, and return them with the old values."""
-    changed = materialize(rescored_insights(insights.read(), rules, explainer), "rescored-insights")
-    insights.update(changed, "insight_id")
+    """Copy the insights to the new table `updated`, replacing those whose score or level the rules change.
+
+    Returns the replacements, which have fresh prose, beside their old values.
+    """
+    changed = materialize(rescored_insights(insights, rules, explainer), "rescored-insights")
+    updated.fill(insights.join(changed, "insight_id", "left_anti").unionByName(changed.select(*insights.columns)))
     return changed

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.learning.scales import log_size
+from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
 
 # The quantiles one standard deviation below the centre of a normal distribution, at it, and above it.
@@ -22,17 +23,16 @@ _MIN_PRODUCT_ORDERS = 3
 
 def outlier_scores(facts: DataFrame) -> DataFrame:
     """Add `outlier_score`: the order's distance from the ordinary in standard deviations, always finite."""
-    categories = facts.groupBy(F.col("category").alias("profiled_category")).agg(
+    # Wrapped in a struct, a null category is a key like any other.
+    orders = facts.withColumn("category_key", F.struct("category"))
+    categories = orders.groupBy("category_key").agg(
         *(_profile(name).alias(f"usual_{name}") for name in ("quantity", "order_amount", "unit_price"))
     )
-    products = (
-        facts.where(F.col("product_id").isNotNull())
-        .groupBy(F.col("product_id").alias("profiled_product"))
-        .agg(F.when(F.count("*") >= _MIN_PRODUCT_ORDERS, _profile("unit_price")).alias("product_price"))
+    products = orders.groupBy("product_id").agg(
+        F.when(F.count("*") >= _MIN_PRODUCT_ORDERS, _profile("unit_price")).alias("product_price")
     )
-    profiled = facts.join(
-        materialize(categories, "category-profiles"), F.expr("category <=> profiled_category"), "left"
-    ).join(materialize(products, "product-profiles"), F.expr("product_id = profiled_product"), "left")
+    profiled = join_lookup(orders, materialize(categories, "category-profiles"), ["category_key"])
+    profiled = join_lookup(profiled, materialize(products, "product-profiles"), ["product_id"], "left")
     deviations = (
         _deviation("quantity", F.col("usual_quantity")),
         _deviation("order_amount", F.col("usual_order_amount")),

@@ -7,6 +7,7 @@ from tillstream.functions.money import sum_money_if
 from tillstream.functions.payloads import member_kinds, object_outline, single_document
 from tillstream.functions.times import seconds_between
 from tillstream.operators.grouping import as_rows, row_of
+from tillstream.operators.lookups import join_lookup
 from tillstream.operators.quality import QUALITY_CHECKS
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.schemas import SALE_EVENT
@@ -52,9 +53,8 @@ def duplicate_event_report(events: DataFrame) -> DataFrame:
     The ids are counted first, so that only the few repeated events are compared in all their fields.
     """
     repeated = events.groupBy("event_id").count().where("count > 1").select("event_id")
-    copies = events.join(materialize(repeated, "repeated-ids"), "event_id", "semi")
-    # As a struct, the key does not rely on the join's partitioning, so Spark is free to split a hot id there.
-    versions = copies.groupBy(F.struct(*SALE_EVENT.names).alias("sent")).count().select("sent.*", "count")
+    copies = join_lookup(events, materialize(repeated, "repeated-ids"), ["event_id"], "semi")
+    versions = copies.groupBy(*SALE_EVENT.names).count()
     return (
         versions.groupBy("event_id")
         .agg(

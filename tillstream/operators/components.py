@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
 
 EDGES_PER_TASK = 2_000_000
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     components = merged
     for parents in reversed(parents_by_level):
-        inherited = parents.join(components.withColumnRenamed("node", "parent"), "parent", "left")
+        inherited = join_lookup(parents, components.withColumnRenamed("node", "parent"), ["parent"], "left")
         components = materialize(
             inherited.select("node", F.coalesce("component", "parent").alias("component")), "components"
         )

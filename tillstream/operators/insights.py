@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import instant, utc_date
 from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.grouping import greatest_per_key, least_per_key
+from tillstream.operators.lookups import join_lookup
 from tillstream.operators.quality import is_invalid
 from tillstream.operators.risk import insight_id, score_anomalies
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.schemas import INSIGHT
+from tillstream.sources.workspace import materialize
 
 
 def needing_attention(judged: DataFrame) -> DataFrame:
@@ -31,14 +33,10 @@ def build_insights(
     return explainer(stamped).select(*INSIGHT.names, *keep)
 
 
-def explained_orders(insights: DataFrame) -> DataFrame:
-    """Each `order_id` that has an insight, once."""
-    return insights.select("order_id").distinct()
-
-
-def unexplained_anomalies(anomalies: DataFrame, explained: DataFrame) -> DataFrame:
-    """The anomalies whose order is not among the `explained_orders`. A null order matches nothing."""
-    return anomalies.join(explained, "order_id", "left_anti").select(*anomalies.columns)
+def unexplained_anomalies(anomalies: DataFrame, insights: DataFrame) -> DataFrame:
+    """The anomalies whose order has no insight at all, repeats included. A null order matches nothing."""
+    explained = materialize(_explained_orders(insights), "explained-orders")
+    return join_lookup(anomalies, explained, ["order_id"], "anti").select(*anomalies.columns)
 
 
 def new_insights(candidates: DataFrame, insights: DataFrame) -> DataFrame:
@@ -61,7 +59,7 @@ def pending_anomalies(
     Copies are folded before the joins, so neither repeated rows nor null orders make a hot key. `limit`
     keeps the newest and applies last: rows that can never be inserted do not use it up.
     """
-    findings = unexplained_anomalies(newest_findings(anomalies, rules), explained_orders(insights))
+    findings = newest_findings(anomalies, rules).join(_explained_orders(insights), "order_id", "left_anti")
     # Two findings can share an id, such as a null order and the order "None".
     candidates = greatest_per_key(
         findings.withColumn("insight_id", insight_id()),
@@ -100,7 +98,7 @@ def insight_backlog(anomalies: DataFrame, insights: DataFrame) -> DataFrame:
     findings = anomalies.groupBy(
         "order_id", "anomaly_reason", utc_date("event_timestamp").alias("event_date")
     ).count()
-    orders = explained_orders(insights).withColumn("order_known", F.lit(True))
+    orders = _explained_orders(insights).withColumn("order_known", F.lit(True))
     reasons = insights.selectExpr("order_id AS known_order", "anomaly_reason AS known_reason").distinct()
     same_finding = F.expr("order_id = known_order AND anomaly_reason <=> known_reason")
     state = (
@@ -119,3 +117,7 @@ def insight_backlog(anomalies: DataFrame, insights: DataFrame) -> DataFrame:
         .groupBy("event_date", "anomaly_reason")
         .agg(F.sum("count").alias("anomaly_count"), *counts)
     )
+
+
+def _explained_orders(insights: DataFrame) -> DataFrame:
+    return insights.select("order_id").distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.money import from_cents, sum_money, to_cents
 from tillstream.functions.times import DAY, HOUR, floor_time, micros
 from tillstream.operators.grouping import WIDE_BLOCK, as_rows, row_of, running_before, stacked
+from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
 
 # The review list is broadcast, so its length is bounded.
@@ -33,7 +34,7 @@ def anomaly_recent_context(
         own_figures = [f"{name}_orders", f"{name}_avg_amount"]
         keys = [column, "currency", "event_timestamp"]
         own = totals.where(F.col("peers") == name).drop("peers").toDF(*keys, *own_figures)
-        context = context.join(own, keys, "left").fillna({f"{name}_orders": 0})
+        context = join_lookup(context, own, keys, "left").fillna({f"{name}_orders": 0})
         figures += own_figures
     return context.select(*_CONTEXT_COLUMNS, *figures)
 
@@ -73,7 +74,7 @@ def price_outliers(events: DataFrame, factor: int = 5, min_prices: int = 3) -> D
     cents, median = to_cents(price).cast("double"), F.col("median_cents")
     direction = F.when(cents >= factor * median, "high").when(factor * cents <= median, "low")
     return (
-        priced.join(medians, "product_id")
+        join_lookup(priced, medians, ["product_id"])
         .where(direction.isNotNull())
         .select(
             "event_id",

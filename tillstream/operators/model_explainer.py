@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import fill_template
 from tillstream.operators.explainers import anomaly_wording, explain_by_template
+from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
 
 # Answers a list of prompts in order; None where it has no answer.
@@ -48,7 +49,7 @@ class ModelExplainer:
             "model_provider": F.lit(self.provider),
         }
         return (
-            prompted.join(answers, "prompt", "left")
+            join_lookup(prompted, answers, ["prompt"], "left")
             .withColumns({name: F.when(usable, text).otherwise(F.col(name)) for name, text in prose.items()})
             .drop("prompt", "answer")
         )

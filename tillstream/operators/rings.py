@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.text import tidy
 from tillstream.operators.components import EDGES_PER_TASK, connected_components
+from tillstream.operators.lookups import join_lookup
 from tillstream.operators.quality import is_large_order
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.sources.workspace import materialize
@@ -34,7 +35,7 @@ def linked_customer_groups(
         F.count("*").alias("group_size"),
         F.sum("flagged").alias("group_flagged_events"),
     )
-    in_rings = linked.join(materialize(rings, "rings"), "component").drop("component", "flagged")
+    in_rings = join_lookup(linked, materialize(rings, "rings"), ["component"]).drop("component", "flagged")
     return in_rings.union(alone.select("customer_id", "customer_id", F.lit(1), "flagged"))
 
 

@@ -11,7 +11,6 @@ from tillstream.operators.quality import check_and_flag
 from tillstream.plans.calendar import PERIOD_END
 from tillstream.plans.marts import anomaly_events
 from tillstream.sources.warehouse import INSIGHTS, Warehouse
-from tillstream.sources.workspace import materialize
 
 _FINDING = ("insight_id", "order_id", "anomaly_reason", "event_timestamp", "risk_score", "risk_level")
 
@@ -44,8 +43,8 @@ def build_insights(spark: SparkSession, data_dir: str, as_of: datetime | None =
 
 def unexplained_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalies whose order has no insight yet: the work list of the insight job."""
-    explained = materialize(insights.explained_orders(Warehouse(spark, data_dir).insights.read()), "explained")
-    return insights.unexplained_anomalies(anomaly_events(spark, data_dir), explained)
+    stored = Warehouse(spark, data_dir).insights.read()
+    return insights.unexplained_anomalies(anomaly_events(spark, data_dir), stored)
 
 
 def insight_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +64,8 @@ def refresh_newest_insights(spark: SparkSession, data_dir: str, limit: int = job
 
 def rescore_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring all insights in line with the baseline rules, and show those that changed."""
-    copy = Warehouse(spark, data_dir).working_copy(INSIGHTS)
-    return jobs.rescore_insights(copy.insights).select(
+    stored, updated = Warehouse(spark, data_dir).insights.read(), Warehouse.fresh(spark, "rescored").insights
+    return jobs.rescore_insights(stored, updated).select(
         "insight_id",
         "old_risk_score",
         "old_risk_level",

@@ -1,6 +1,8 @@
 """Paths on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
 import re
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,16 @@ def is_smaller_than(spark: SparkSession, path: str, files: int, size: int) -> bo
     return files > 0 and size > 0
 
 
+def files_fit(spark: SparkSession, file_uris: Iterable[str], size: int) -> bool:
+    """Whether the files that `DataFrame.inputFiles` names take at most `size` bytes together."""
+    for uri in file_uris:
+        file_system, location = _resolve(spark, unquote(uri))
+        size -= file_system.getFileStatus(location).getLen()
+        if size < 0:
+            return False
+    return True
+
+
 def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its file system's scheme."""
     file_system, location = _resolve(spark, path)

@@ -89,7 +89,7 @@ class _DayTable:
         Plain Parquet files without day folders, such as an export, are read in full.
         """
         if since is None or not (days := self._stored_days()):
-            return self._scan().selectExpr(*self.columns)
+            return self._read_paths(self.path)
         # Dates compare as text, except that years beyond 9999 carry a plus sign.
         return self._read_days(day for day in days - {_NULL_DAY} if day >= since.isoformat() or day.startswith("+"))
 
@@ -100,16 +100,12 @@ class _DayTable:
         return f"{self.layout.day_column}={day}"
 
     def _read_days(self, days: Iterable[str]) -> DataFrame:
-        return self._scan_folders([self._day_folder(day) for day in days]).selectExpr(*self.columns)
+        folders = [join_path(self.path, self._day_folder(day)) for day in days]
+        return self._read_paths(*folders, basePath=self.path) if folders else self._read_paths()
 
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.stored_schema).parquet(self.path)
-
-    def _scan_folders(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.stored_schema)
-        if not folders:
-            return reader.parquet()
-        return reader.option("basePath", self.path).parquet(*(join_path(self.path, name) for name in folders))
+    def _read_paths(self, *paths: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.stored_schema).options(**options)
+        return reader.parquet(*paths).selectExpr(*self.columns)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns).withColumn(self.layout.day_column, self.layout.day())
@@ -165,16 +161,6 @@ class LogTable(_DayTable):
             raise FileExistsError(f"{self.path} already holds rows; choose a new target")
         self._store_load(rows, uuid.uuid4().hex, in_time_order=False)
 
-    def update(self, changed: DataFrame, key: str) -> None:
-        """Replace stored rows by the changed rows of the same unique key, rewriting only their folders."""
-        places = self._scan().select(key, *self.folder_columns)
-        placed = changed.select(*self.columns).join(places, key)
-        touched = placed.select(text_or(self.layout.day_column, _NULL_DAY), LOAD_COLUMN).distinct().collect()
-        stored = self._scan_folders([self._load_folder(day, load_id) for day, load_id in touched])
-        self._replace_folders(stored.join(changed, key, "left_anti").unionByName(placed).select(*stored.columns))
-        if self.catalog_name:
-            self.spark.catalog.refreshTable(self.catalog_name)
-
     def _receipt(self, load_id: str) -> str:
         if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
             raise ValueError(f"{load_id!r} cannot name a folder; use letters, digits, _ and -")
@@ -185,12 +171,9 @@ class LogTable(_DayTable):
         if self.catalog_name:
             self._add_to_catalog(load_id)
 
-    def _load_folder(self, day: str, load_id: str) -> str:
-        return f"{self._day_folder(day)}/{LOAD_COLUMN}={load_id}"
-
     def _add_to_catalog(self, load_id: str) -> None:
         partitions = []
-        for folder in find_paths(self.spark, self.path, self._load_folder("*", load_id)):
+        for folder in find_paths(self.spark, self.path, f"*/{LOAD_COLUMN}={load_id}"):
             day = folder.split("/")[-2].rpartition("=")[2]
             literal = "NULL" if day == _NULL_DAY else f"'{day}'"
             partitions.append(f"PARTITION ({self.layout.day_column} = {literal}, {LOAD_COLUMN} = '{load_id}')")

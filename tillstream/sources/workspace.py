@@ -37,9 +37,7 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
-    The result has no lineage and survives the loss of any executor. Spark also knows its true size: as the
-    lookup side of a join it is broadcast while it is under the broadcast threshold, and beyond that it is a
-    plain shuffle input, which lets adaptive execution split the hot keys of the other side.
+    The result has no lineage, survives the loss of any executor and has a known size.
     """
     spark = rows.sparkSession
     folder = new_scratch_folder(spark, label)
