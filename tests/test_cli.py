@@ -1,9 +1,12 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.building import NOON, event, events
 from tillstream.cli import build_parser, main, options
+from tillstream.cli.commands import COMMANDS
+from tillstream.plans.index import all_plans
 from tillstream.sources.topics import KafkaTopic
 
 
@@ -63,6 +66,12 @@ def test_bursts_are_shown_from_the_table_that_their_stream_keeps(shop, capsys):
     assert json.loads(capsys.readouterr().out)["order_count"] == 3
 
 
+def test_the_documentation_names_every_command_and_query():
+    root = Path(__file__).parents[1]
+    assert [name for name in COMMANDS if f"`{name}" not in (root / "README.md").read_text()] == []
+    assert [name for name in all_plans() if f"`{name}`" not in (root / "docs" / "queries.md").read_text()] == []
+
+
 def test_option_values_can_come_from_the_environment(monkeypatch):
     # A made-up secret.
     monkeypatch.setenv("KEY_PASSWORD", "open-sesame")

@@ -53,6 +53,13 @@ def test_views_follow_the_clock_and_show_earlier_and_later_loads(spark, warehous
     assert spark.table(f"{namespaces.curated}.fact_events").count() == 4
 
 
+def test_a_namespace_belongs_to_one_folder(spark, tmp_path, namespaces):
+    for _ in range(2):
+        setup.set_up_warehouse(spark, str(tmp_path / "the shop's tables"), namespaces)
+    with pytest.raises(ValueError, match="already registered"):
+        setup.set_up_warehouse(spark, str(tmp_path / "other"), namespaces)
+
+
 def test_a_database_name_cannot_carry_sql():
     with pytest.raises(ValueError, match="plain database name"):
         setup.Namespaces(curated="a; DROP TABLE b")

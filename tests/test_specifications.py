@@ -43,6 +43,10 @@ def roughen(name: str, table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(rows, table.schema)
 
 
+def is_empty(tables_dir: str) -> bool:
+    return pq.read_metadata(Path(tables_dir, "fact_events.parquet")).num_rows == 0
+
+
 @pytest.fixture(scope="module", params=["rough", "empty"])
 def tables_dir(request, data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp(request.param)
@@ -55,7 +59,9 @@ def tables_dir(request, data_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_plan_matches_its_statement(spark, tables_dir, name):
-    assert_same(all_plans()[name](spark, tables_dir), specified(name, tables_dir))
+    expected = specified(name, tables_dir)
+    assert expected.num_rows or is_empty(tables_dir)
+    assert_same(all_plans()[name](spark, tables_dir), expected)
 
 
 def test_main_job_stores_every_message_with_a_batch_id(spark, tables_dir):
@@ -88,5 +94,5 @@ def test_unlimited_refresh_inserts_the_whole_backlog(spark, tables_dir):
     [name for name in all_plans() if name.startswith(("approx_", "learn_", "forecast_", "cluster_"))],
 )
 def test_estimates_have_rows_exactly_where_the_tables_do(spark, tables_dir, name):
-    has_input = pq.read_metadata(Path(tables_dir, "fact_events.parquet")).num_rows > 0
+    has_input = not is_empty(tables_dir)
     assert bool(rows_of(all_plans()[name](spark, tables_dir))) == (has_input or name.startswith("forecast_"))

@@ -49,12 +49,13 @@ def replay_last_batch(replay, start):
 
 
 def test_late_events_miss_the_metrics_but_reach_the_facts_and_closed_minutes_are_released(spark, replay):
-    job = main_job(replay)
+    job, long_ago = main_job(replay), NOON.replace(year=1)
     replay.deliver(
         messages(
             message(0, event(100, at(minutes=11))),
             message(1, event(50, NOON)),
             message(2, event(50, at(days=9), quantity=0)),
+            message(5, event(3, long_ago)),
         )
     )
     job.run(spark)
@@ -62,11 +63,19 @@ def test_late_events_miss_the_metrics_but_reach_the_facts_and_closed_minutes_are
     queries = job.start(spark)
     await_all(queries)
 
-    assert rows_of(replay.tables.facts.read(), "kafka_offset", "batch_id") == [(0, 0), (1, 0), (3, 1), (4, 1)]
-    assert metric_log(replay) == [(NOON, 1, 50), (at(minutes=1), 1, 5), (at(minutes=11), 1, 100)]
+    assert rows_of(replay.tables.facts.read(), "kafka_offset", "batch_id") == [(0, 0), (1, 0), (3, 1), (4, 1), (5, 0)]
+    assert metric_log(replay) == [(long_ago, 1, 3), (NOON, 1, 50), (at(minutes=1), 1, 5), (at(minutes=11), 1, 100)]
     assert [query.lastProgress.numInputRows for query in queries] == [2, 2]
     [state] = queries[-1].lastProgress.stateOperators
-    assert (state.numRowsRemoved, state.numRowsTotal) == (1, 2)
+    assert (state.numRowsRemoved, state.numRowsTotal) == (2, 2)
+
+
+def test_a_clock_far_ahead_can_be_kept_from_closing_minutes(spark, replay):
+    job = replace(main_job(replay), coarse=True, max_clock_lead=timedelta(minutes=5))
+    deliveries = [messages(message(0, event(1, at(days=3650)))), messages(message(1, event(2)))]
+    replay.run(deliveries, partial(job.start, spark))
+    assert metric_log(replay) == [(NOON, 1, 2)]
+    assert replay.tables.facts.read().count() == 2
 
 
 def test_a_crash_between_write_and_commit_doubles_nothing(spark, replay):

@@ -76,11 +76,19 @@ _LIVE_VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     options.add_stream,
     options.add_rules,
     _option("--coarse", action="store_true", help="coarse reasons, less cleaning and no lineage"),
+    _option("--max-clock-lead", type=options.minutes, metavar="MINUTES", help="later-dated events skip the metrics"),
 )
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Load facts, errors and minute metrics from a topic. Without a sink, only print the metrics."""
-    sink = options.sink_of(spark, arguments)
-    IngestJob(topic_of(arguments), sink, stream_options_of(arguments), rules_of(arguments), arguments.coarse).run(spark)
+    job = IngestJob(
+        source=topic_of(arguments),
+        sink=options.sink_of(spark, arguments),
+        options=stream_options_of(arguments),
+        rules=rules_of(arguments),
+        coarse=arguments.coarse,
+        max_clock_lead=arguments.max_clock_lead,
+    )
+    job.run(spark)
 
 
 @_command("publish", _EVENTS, options.add_topic)

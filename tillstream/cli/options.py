@@ -2,7 +2,7 @@
 
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def utc_time(text: str) -> datetime:
     return in_utc(datetime.fromisoformat(text))
 
 
+def minutes(text: str) -> timedelta:
+    """A number of minutes."""
+    return float(text) * MINUTE
+
+
 def key_and_value(text: str) -> tuple[str, str]:
     """`key=value`. `$NAME` in the value is read from the environment, which keeps secrets out of job logs."""
     key, equals, value = text.partition("=")

@@ -3,10 +3,12 @@
 A catalog view has to be SQL text, so `views/` restates the reports of `operators.marts` in Spark SQL.
 """
 
+import json
 import re
 from dataclasses import dataclass
 from datetime import datetime
 from importlib.resources import files
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,15 +87,19 @@ def list_objects(spark: SparkSession, namespaces: Namespaces = DEFAULT_NAMESPACE
 
 
 def _register(table: LogTable) -> None:
-    spark = table.spark
+    spark, name = table.spark, table.catalog_name
+    if spark.catalog.tableExists(name):
+        location = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location", "")
+        if urlsplit(unquote(location)) != urlsplit(table.path):
+            raise ValueError(f"{name} is already registered at {location}, not at {table.path}")
     has_earlier_loads = table.exists()
     table.create()
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table.catalog_name} ({table.stored_schema.toDDL()}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_schema.toDDL()}) USING parquet "
         f"PARTITIONED BY ({', '.join(table.folder_columns)}) LOCATION {_quoted(table.path)}"
     )
     if has_earlier_loads:
-        spark.catalog.recoverPartitions(table.catalog_name)
+        spark.catalog.recoverPartitions(name)
 
 
 def _view_sql(name: str, namespaces: Namespaces, as_of: datetime | None) -> str:

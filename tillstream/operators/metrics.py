@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.distinct import estimate_distinct
 from tillstream.functions.money import average_money, sum_cents, sum_money
-from tillstream.functions.times import HOUR, MINUTE, duration_text
+from tillstream.functions.times import HOUR, MINUTE, duration_text, floor_time, shift_time
 from tillstream.operators.quality import CHECKED_FIELDS
 from tillstream.schemas import METRIC_GROUP, METRIC_UPDATE, SLICERS
 
@@ -27,23 +27,33 @@ def combined_figures() -> list[Column]:
     return _figures(F.sum("order_count"), "gross_sales", F.sum("anomaly_count"))
 
 
-def minute_metrics(valid: DataFrame, exact_customers: bool = False) -> DataFrame:
+def minute_metrics(
+    valid: DataFrame, exact_customers: bool = False, watermark_delay: timedelta | None = None
+) -> DataFrame:
     """The figures and distinct customers of each minute, channel, category and currency.
 
     Events without a time fall in no minute. Customers are estimated to about 2% in bounded memory unless
-    `exact_customers` is set, which a stream does not support.
+    `exact_customers` is set, which a stream does not support. In a stream, a minute closes once the events of
+    earlier batches have passed its end by `watermark_delay`.
     """
+    time = F.col("event_timestamp")
+    timed = valid.where(time.isNotNull()).withColumn("window_start", floor_time(time, MINUTE))
+    keys = list(METRIC_GROUP)
+    if watermark_delay is not None:
+        # A watermark starts at 1970 and would drop earlier events unasked, so they close with its first minute.
+        timed = timed.withColumn("event_timestamp", F.greatest(time, F.timestamp_seconds(F.lit(0))))
+        timed = timed.withWatermark("event_timestamp", duration_text(watermark_delay))
+        keys.append(F.window(time, duration_text(MINUTE)))
     count_customers = F.count_distinct if exact_customers else estimate_distinct
-    grouped = valid.groupBy(F.window("event_timestamp", duration_text(MINUTE)), *SLICERS)
-    totals = grouped.agg(*order_figures(), count_customers("customer_id").alias("unique_customers"))
-    return _with_window_bounds(totals).select(*MINUTE_METRIC_COLUMNS)
+    totals = timed.groupBy(*keys).agg(*order_figures(), count_customers("customer_id").alias("unique_customers"))
+    return totals.withColumn("window_end", shift_time("window_start", MINUTE)).select(*MINUTE_METRIC_COLUMNS)
 
 
 def rolling_kpis(facts: DataFrame, length: timedelta = HOUR, step: timedelta = 5 * MINUTE) -> DataFrame:
     """The figures of each currency over windows of `length` that start every `step`."""
     window = F.window("event_timestamp", duration_text(length), duration_text(step))
     totals = facts.groupBy(window, "currency").agg(*order_figures())
-    return _with_window_bounds(totals).select("window_start", "window_end", "currency", *FIGURES)
+    return totals.selectExpr("window.start AS window_start", "window.end AS window_end", "currency", *FIGURES)
 
 
 def current_metrics(updates: DataFrame) -> DataFrame:
@@ -60,7 +70,3 @@ def current_metrics(updates: DataFrame) -> DataFrame:
 def _figures(orders: Column, amount: str, anomalies: Column) -> list[Column]:
     values = (orders, sum_money(amount), average_money(sum_cents(amount), orders), anomalies)
     return [value.alias(name) for name, value in zip(FIGURES, values, strict=True)]
-
-
-def _with_window_bounds(totals: DataFrame) -> DataFrame:
-    return totals.withColumns({"window_start": totals.window.start, "window_end": totals.window.end})

@@ -2,13 +2,14 @@
 
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.times import Moment, duration_text
+from tillstream.functions.times import Moment, shift_time
 from tillstream.operators.messages import parse_events
 from tillstream.operators.metrics import METRIC_FIELDS, minute_metrics
 from tillstream.operators.quality import invalid_events, judge_events, judge_events_coarsely, valid_events
@@ -44,6 +45,8 @@ class IngestJob:
     """Parse, clean, check and flag the messages of `source`, and load the three tables of `sink`.
 
     Without a sink the job is a preview that only prints the metrics. `coarse` selects the light rule set.
+    With `max_clock_lead`, events dated further than that after their arrival stay out of the metrics, so that
+    one sender's wrong clock cannot close everyone's minutes. They still reach the facts.
     """
 
     source: Source
@@ -51,6 +54,7 @@ class IngestJob:
     options: StreamOptions
     rules: Rules = DEFAULT_RULES
     coarse: bool = False
+    max_clock_lead: timedelta | None = None
 
     def run(self, spark: SparkSession) -> None:
         """Run until the trigger has nothing more to do or a sink fails."""
@@ -80,8 +84,11 @@ class IngestJob:
         a metric log belongs to one checkpoint.
         """
         messages = self.source.share_out(self.source.read_stream(spark))
-        valid = valid_events(self._judge(parse_events(messages, METRIC_FIELDS)))
-        metrics = minute_metrics(valid.withWatermark("event_timestamp", duration_text(self.options.watermark_delay)))
+        events = parse_events(messages.withColumnRenamed("kafka_timestamp", "arrival"), METRIC_FIELDS, ["arrival"])
+        valid = valid_events(self._judge(events))
+        if self.max_clock_lead is not None:
+            valid = valid.where(F.col("event_timestamp") <= shift_time("arrival", self.max_clock_lead))
+        metrics = minute_metrics(valid, watermark_delay=self.options.watermark_delay)
         if self.sink is None:
             console = metrics.writeStream.format("console").option("truncate", False)
             return start_writer(spark, console, "preview", self.options)
