@@ -72,6 +72,15 @@ def test_the_documentation_names_every_command_and_query():
     assert [name for name in all_plans() if f"`{name}`" not in (root / "docs" / "queries.md").read_text()] == []
 
 
+def load_silent_model():
+    return lambda prompts: [None] * len(prompts)
+
+
+def test_a_language_model_is_named_by_its_loader():
+    arguments = build_parser().parse_args(f"insights --warehouse w --model {__name__}:load_silent_model".split())
+    assert options.explainer_of(arguments).load_model is load_silent_model
+
+
 def test_option_values_can_come_from_the_environment(monkeypatch):
     # A made-up secret.
     monkeypatch.setenv("KEY_PASSWORD", "open-sesame")

@@ -57,6 +57,15 @@ def tables_dir(request, data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(autouse=True)
+def session_is_left_as_it_was(spark):
+    settings = spark.conf.getAll
+    yield
+    assert spark.conf.getAll == settings
+    assert not spark.streams.active
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_plan_matches_its_statement(spark, tables_dir, name):
     expected = specified(name, tables_dir)

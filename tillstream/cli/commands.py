@@ -138,6 +138,7 @@ def _end_to_end(spark: SparkSession, arguments: Namespace) -> None:
     "insights",
     options.add_warehouse,
     options.add_rules,
+    options.add_explainer,
     _option("--limit", type=int, default=DEFAULT_LIMIT, help="how many of the newest (default: %(default)s)"),
     _option("--all", dest="limit", action="store_const", const=None, help="the whole backlog"),
 )
@@ -145,7 +146,8 @@ def _insights(spark: SparkSession, arguments: Namespace) -> None:
     """Score and explain the anomalies that have no insight yet."""
     tables = warehouse_of(spark, arguments)
     anomalies = anomaly_events(tables.facts.read(), tables.errors.read())
-    refresh = refresh_insights(anomalies, tables.insights, arguments.limit, rules_of(arguments))
+    explainer = options.explainer_of(arguments)
+    refresh = refresh_insights(anomalies, tables.insights, arguments.limit, rules_of(arguments), explainer)
     print(f"fetched {refresh.fetched}, written {refresh.written}")
 
 

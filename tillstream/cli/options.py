@@ -3,12 +3,15 @@
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from datetime import datetime, timedelta
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MINUTE, SECOND, in_utc
 from tillstream.jobs.setup import DEFAULT_NAMESPACES, Namespaces, set_up_warehouse
+from tillstream.operators.explainers import Explainer, explain_by_template
+from tillstream.operators.model_explainer import ModelExplainer
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.sources.connectors import ExternalWarehouse
 from tillstream.sources.topics import FolderTopic, KafkaTopic
@@ -53,6 +56,16 @@ def rules_of(arguments: Namespace) -> Rules:
     return Rules(arguments.max_order_amount, arguments.amount_tolerance, arguments.high_quantity, arguments.high_amount)
 
 
+def add_explainer(parser: ArgumentParser) -> None:
+    """Who writes the prose of insights."""
+    parser.add_argument("--model", metavar="MODULE:FUNCTION", help="loads a language model (default: templates)")
+
+
+def explainer_of(arguments: Namespace) -> Explainer:
+    """The explainer that `add_explainer` describes."""
+    return ModelExplainer(arguments.model, resolve_name(arguments.model)) if arguments.model else explain_by_template
+
+
 def add_topic(parser: ArgumentParser) -> None:
     """A topic on a broker or in a folder."""
     group = parser.add_argument_group("topic")

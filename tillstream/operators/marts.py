@@ -20,9 +20,10 @@ from tillstream.functions.money import (
 )
 from tillstream.functions.text import fill_template, text_or
 from tillstream.functions.times import HOUR, floor_time, instant, shift_time
-from tillstream.operators.grouping import as_rows, nulls_last, row_of, side_by_side
-from tillstream.operators.metrics import FIGURES, combined_figures, current_metrics, order_figures
+from tillstream.operators.grouping import nulls_last, side_by_side
+from tillstream.operators.metrics import combined_figures, current_metrics, order_figures
 from tillstream.schemas import ANOMALY_COLUMNS
+from tillstream.sources.workspace import materialize
 
 # The wording of the executive summary.
 SUMMARY_TEMPLATE = (
@@ -101,12 +102,13 @@ def top_seller(updates: DataFrame, dimension: str, as_of: datetime | None = None
 def last_hour_leaders(updates: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Every category and every channel of the last hour, ranked by sales; ties go by name."""
     by_sales = Window.partitionBy("dimension").orderBy(F.desc("gross_sales"), F.asc_nulls_last("member"))
-    return _member_sales(updates, as_of).withColumn("sales_rank", F.row_number().over(by_sales))
+    return _member_sales(_recent_metrics(updates, as_of)).withColumn("sales_rank", F.row_number().over(by_sales))
 
 
 def totals_with_leaders(facts: DataFrame, updates: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Always one row: the last hour's `TOTALS` from the facts and its leaders from the metrics."""
-    return side_by_side(hourly_totals(facts, as_of), _member_sales(updates, as_of).agg(*_leaders(F.col("dimension"))))
+    leaders = _member_sales(_recent_metrics(updates, as_of)).agg(*_leaders())
+    return side_by_side(hourly_totals(facts, as_of), leaders)
 
 
 def business_summary(facts: DataFrame, updates: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -145,35 +147,19 @@ def last_hour_by_currency(facts: DataFrame, as_of: datetime | None = None) -> Da
 
 def hourly_summary_history(facts: DataFrame) -> DataFrame:
     """The `TOTALS` and leaders of every hour with facts, and the change in sales since the hour before."""
-    cells = (
-        facts.where(F.col("event_timestamp").isNotNull())
-        .groupBy(floor_time("event_timestamp", HOUR).alias("hour_start"), *LEADERS)
-        .agg(*order_figures())
-    )
-    members = (
-        cells.unpivot(["hour_start", *FIGURES], list(LEADERS), "dimension", "member")
-        .groupBy("hour_start", "dimension", "member")
-        .agg(*combined_figures())
-    )
-    # Each dimension covers all orders of an hour, so one of them supplies the totals.
-    counts_once = F.col("dimension") == "category"
-    # A copy of each row, moved an hour on, is what the next hour compares itself with.
-    next_hour = shift_time("hour_start", HOUR)
-    roles = as_rows(row_of(hour="hour_start", is_own=F.lit(True)), row_of(hour=next_hour, is_own=F.lit(False)))
-    own, earlier = counts_once & F.col("is_own"), counts_once & ~F.col("is_own")
-    orders, cents = F.sum(F.when(own, F.col("order_count"))), sum_cents(F.when(own, F.col("gross_sales")))
+    timed = facts.where(F.col("event_timestamp").isNotNull())
+    hourly = timed.groupBy(floor_time("event_timestamp", HOUR).alias("hour_start"), *LEADERS).agg(*order_figures())
+    cells = materialize(hourly, "hourly-cells")
+
+    totals = cells.groupBy("hour_start").agg(*combined_figures()).toDF("hour_start", *TOTALS)
+    leaders = _member_sales(cells, "hour_start").groupBy("hour_start").agg(*_leaders())
+    earlier = totals.select(shift_time("hour_start", HOUR), "total_sales").toDF("hour_start", "earlier_sales")
+    change = from_cents(to_cents("total_sales") - to_cents(F.zeroifnull("earlier_sales")))
     return (
-        members.select("*", roles)
-        .groupBy(F.col("hour").alias("hour_start"))
-        .agg(
-            orders.alias("total_orders"),
-            from_cents(cents).alias("total_sales"),
-            average_money(cents, orders).alias("avg_order_value"),
-            F.sum(F.when(own, F.col("anomaly_count"))).alias("anomaly_count"),
-            *_leaders(F.when(F.col("is_own"), F.col("dimension"))),
-            from_cents(cents - to_cents(sum_money_if(earlier, "gross_sales"))).alias("sales_change"),
-        )
-        .where(F.col("total_orders").isNotNull())
+        totals.join(leaders, "hour_start")
+        .join(earlier, "hour_start", "left")
+        .withColumn("sales_change", change)
+        .drop("earlier_sales")
     )
 
 
@@ -182,15 +168,15 @@ def _recent_metrics(updates: DataFrame, as_of: datetime | None) -> DataFrame:
     return current_metrics(last_hour(updates, "window_end", as_of))
 
 
-def _member_sales(updates: DataFrame, as_of: datetime | None) -> DataFrame:
-    members = _recent_metrics(updates, as_of).unpivot("gross_sales", list(LEADERS), "dimension", "member")
-    return members.groupBy("dimension", "member").agg(_gross_sales())
+def _member_sales(figures: DataFrame, *keys: str) -> DataFrame:
+    members = figures.unpivot([*keys, "gross_sales"], list(LEADERS), "dimension", "member")
+    return members.groupBy(*keys, "dimension", "member").agg(_gross_sales())
 
 
 def _gross_sales() -> Column:
     return sum_money("gross_sales").alias("gross_sales")
 
 
-def _leaders(dimension: Column) -> list[Column]:
-    rank = F.struct(-F.col("gross_sales"), nulls_last("member"))
+def _leaders() -> list[Column]:
+    dimension, rank = F.col("dimension"), F.struct(-F.col("gross_sales"), nulls_last("member"))
     return [F.min_by("member", F.when(dimension == each, rank)).alias(name) for each, name in LEADERS.items()]
