@@ -24,7 +24,7 @@ EDGES_PER_TASK = 2_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Map each `node` of the undirected edges (`left`, `right`) to a `component`, which is one of its nodes.
 
-    Nodes are non-null strings. A node with no edge but to itself gets no row.
+    Nodes are non-null strings, integers or binaries. A node with no edge but to itself gets no row.
     """
     parents_by_level = []
     while True:
@@ -79,5 +79,7 @@ def _merge_within_slices(edges: DataFrame, slices: int, level: int) -> DataFrame
         for side in ("left", "right")
     ]
     oriented = edges.select(F.greatest(*ends).alias("worse"), F.least(*ends).alias("better")).distinct()
-    sliced = oriented.repartitionByRange(slices, F.col("worse.rank"), F.col("better.rank"))
-    return sliced.mapInArrow(merge, "node string, component string")
+    ranks = (F.col("worse.rank"), F.col("better.rank"))
+    sliced = oriented.repartitionByRange(slices, *ranks) if slices > 1 else oriented.repartition(1)
+    node_type = edges.schema["left"].dataType.simpleString()
+    return sliced.mapInArrow(merge, f"node {node_type}, component {node_type}")
