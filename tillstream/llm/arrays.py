@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The text that a task works on at once. Its working arrays take a few dozen times as much.
-SLICE_BYTES = 2 << 20
+# The text that a task works on at once. Its working arrays take about twenty times as much.
+SLICE_BYTES = 4 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

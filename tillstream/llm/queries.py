@@ -1,17 +1,26 @@
 """Ready-made jobs of `(spark, data_dir)` over a folder with `documents`, `labels`, `pages` and `embeddings`."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.documents import text_or_empty
 from tillstream.llm.exact_dedup import exact_duplicates
 from tillstream.llm.mixing import MixSettings, cycled_weights, mix_decisions
+from tillstream.llm.near_dedup.classes import near_duplicates
+from tillstream.llm.pieces.codec import encode_documents
+from tillstream.llm.pieces.vocabulary import Vocabulary
 from tillstream.llm.sharding import Sharding, assign_shards
+from tillstream.llm.tokens.store import read_token_store, write_token_store
 from tillstream.sources.files import join_path
+from tillstream.sources.workspace import new_scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = MixSettings(volume=1.5, max_copies=2)
 SHARDING = Sharding(shards=24)
+WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"name the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     docs = read_table(spark, data_dir, "documents")
@@ -43,3 +60,22 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and the member that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as a token store, and read back each document's place, length and checksum."""
+    store = new_scratch_folder(spark, "token-store")
+    docs = read_table(spark, data_dir, "documents")
+    write_token_store(docs, store, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_ID)
+    return read_token_store(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and the text that they decode to."""
+    vocabulary = Vocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_documents(read_table(spark, data_dir, "documents"), vocabulary, verify=True)
