@@ -2,23 +2,30 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.documents import text_or_empty
+from tillstream.llm.documents import document_id, text_or_empty
 from tillstream.llm.exact_dedup import exact_duplicates
+from tillstream.llm.extraction.pages import bootstrap_extractor, extract_main_text
 from tillstream.llm.mixing import MixSettings, cycled_weights, mix_decisions
 from tillstream.llm.near_dedup.classes import near_duplicates
+from tillstream.llm.neighbours.descent import build_graph
+from tillstream.llm.neighbours.search import Search, nearest_neighbours
 from tillstream.llm.pieces.codec import encode_documents
 from tillstream.llm.pieces.vocabulary import Vocabulary
 from tillstream.llm.sharding import Sharding, assign_shards
 from tillstream.llm.tokens.store import read_token_store, write_token_store
+from tillstream.llm.toxicity.scoring import ToxicityModel, toxicity_score
+from tillstream.llm.toxicity.training import fit_toxicity_model
 from tillstream.sources.files import join_path
 from tillstream.sources.workspace import new_scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX = MixSettings(volume=1.5, max_copies=2)
 SHARDING = Sharding(shards=24)
+QUERY_STRIDE, SEARCH = 20, Search(neighbours=20)
+TOXIC_FROM = 0.3
 WORD_TOKENIZER, END_ID = "word_bpe_49k.json", 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -62,6 +69,36 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, bootstrap_extractor(pages))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), SEARCH)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for measuring the toxicity model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labels of the other three quarters give."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether that rejects it."""
+    score = toxicity_score(toxicity_model(spark, data_dir)).alias("score")
+    scored = read_table(spark, data_dir, "documents").select(document_id(), is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and the member that stays."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
