@@ -1,5 +1,6 @@
 """The gap-weighted subsequence kernel (Lodhi et al., 2002) between many words and a few landmarks."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,10 +23,14 @@ class SubsequenceKernel:
     """
 
     order: int = 3
-    max_gap: int = 2
-    decay: float = 0.7
+    max_gap: int = 3
+    decay: float = 0.8
     degree: int = 4
 
+    def __post_init__(self) -> None:
+        if self.order < 2 or not 0 <= self.max_gap < 1 << _GAP_BITS:
+            raise ValueError(f"order must be at least 2, and max_gap below {1 << _GAP_BITS}")
+
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sparse unit vectors: the number of the word, a hashed subsequence and its weight."""
         characters, offsets = code_points(words)
@@ -78,10 +83,14 @@ class Landmarks:
             powers *= cosines
         return powers.reshape(len(words), self._count)
 
+    def in_blocks(self, words: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+        """The `similarities` of any number of words, a few at a time."""
+        return ((block, self.similarities(words[block])) for block in text_runs(words, _BLOCK_BYTES, row_bytes=8))
+
     def weighted_sums(self, words: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """For any number of words, their similarities times one coefficient per landmark."""
+        """Each word's similarities times one coefficient per landmark."""
         sums = np.zeros(len(words))
-        for block in text_runs(words, _BLOCK_BYTES, row_bytes=8):
+        for block, similarities in self.in_blocks(words):
             # Unlike a matrix product, this adds up a row in the same order wherever the row stands.
-            sums[block] = np.einsum("wl,l->w", self.similarities(words[block]), coefficients.astype(np.float32))
+            sums[block] = np.einsum("wl,l->w", similarities, coefficients.astype(np.float32))
         return sums

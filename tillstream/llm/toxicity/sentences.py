@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillstream.llm.arrays import bytes_and_offsets, cut_texts, spans
+from tillstream.llm.arrays import bytes_and_offsets, cut_texts, offsets_of, spans
 
 # Longer words and sentences are cut into several, so that nothing hides in a long run. Nothing is left out.
 WORD_BYTES = 48
@@ -31,7 +31,10 @@ class Sentences:
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
-    """Sentences end at a line break or a full stop. Three or more s p a c e d letters are one word."""
+    """Sentences end at a line break or a full stop. Three or more s p a c e d letters are one word.
+
+    A word that is said several times in a row counts once.
+    """
     data, offsets = bytes_and_offsets(texts)
     is_blank = data <= 0x20
     is_start = np.zeros(len(data) + 1, dtype=bool)
@@ -51,12 +54,15 @@ def split_sentences(texts: pa.Array) -> Sentences:
     is_first[first_words] = True
     is_first[_every(np.flatnonzero(is_first), SENTENCE_WORDS)] = True
     word_offsets = np.flatnonzero(is_first)
-    return Sentences(words, word_offsets, np.searchsorted(word_offsets, first_words))
+
+    counts = is_first[:-1].copy()
+    counts[1:] |= pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    return Sentences(words.filter(counts), offsets_of(counts)[word_offsets], np.searchsorted(word_offsets, first_words))
 
 
 def bare_words(words: pa.Array) -> pa.Array:
-    """The letters and digits of each word, in lower case."""
-    return pc.utf8_lower(pc.replace_substring_regex(pc.ascii_rtrim(words, " \n.,"), r"[^\pL\pN]+", ""))
+    """The letters of each word, in lower case."""
+    return pc.utf8_lower(pc.replace_substring_regex(pc.ascii_rtrim(words, " \n.,"), r"\PL+", ""))
 
 
 def _continued_spellings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:

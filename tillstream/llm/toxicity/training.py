@@ -7,6 +7,7 @@ sentences are therefore used just as labelled.
 """
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +21,15 @@ from tillstream.llm.toxicity.kernel import Landmarks, SubsequenceKernel
 from tillstream.llm.toxicity.scoring import ToxicityModel, logistic, text_evidence
 from tillstream.llm.toxicity.sentences import WORD_BYTES, bare_words, split_sentences
 from tillstream.operators.grouping import stacked
+from tillstream.sources.workspace import materialize
 
 _STEM_LENGTHS = (4, 5, 7, WORD_BYTES)
 # A word is typical of toxic texts if, with some confidence, it is this much likelier there, as a logarithm.
 _TYPICAL = 1.5
+# A disguise is a safe example if it is this many times as like its word as any clean word is.
+_DISGUISE_LEAD = 3
 _NEWTON_STEPS = 30
+_POOLING_STEPS = 500
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,8 @@ class Training:
     """Of each label, the sample has at most `max_texts` texts and `max_bytes` bytes, a sixteenth of it per text.
 
     Half of the `landmarks` are suspect words, and half are the clean words that resemble them most. The machine
-    sees at most `max_sentences` of each label and weighs their errors with `cost`.
+    sees at most `max_sentences` of each label and weighs their errors with `cost`. It also sees typical insults
+    with a character put in, at `disguise_cost`.
     """
 
     max_texts: int = 2500
@@ -40,6 +46,7 @@ class Training:
     max_sentences: int = 8000
     landmarks: int = 512
     cost: float = 1.0
+    disguise_cost: float = 30.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
@@ -49,45 +56,45 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     Null labels and labels of unknown or null ids are ignored, and a repeated id counts once. Without examples of
     both kinds, the model calls nothing toxic.
     """
-    labels = labels.select(document_id(), F.col("toxic").cast("int")).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = labels.join(docs.select(document_id()).distinct(), "doc_id", "semi").withColumn("lot", F.xxhash64("doc_id"))
+    verdicts = labels.groupBy(document_id()).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    known = verdicts.where(F.col("toxic").isin(0, 1)).join(docs.select(document_id()).distinct(), "doc_id", "semi")
+    known = materialize(known.withColumn("lot", F.xxhash64("doc_id")), "labels")
     drawn = stacked(known.where(F.col("toxic") == label).orderBy("lot").limit(training.max_texts) for label in (0, 1))
 
     size = F.octet_length("text")
     texts = docs.select(document_id(), text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
-    texts = texts.where(size.between(1, training.max_bytes // 16)).groupBy("toxic", "lot").agg(F.min("text").alias("text"))
-    sample = texts.withColumn("bytes", F.sum(size).over(Window.partitionBy("toxic").orderBy("lot")))
+    texts = texts.groupBy("toxic", "lot").agg(F.min("text").alias("text"))
+    sample = texts.where(size.between(1, training.max_bytes // 16))
+    sample = sample.withColumn("bytes", F.sum(size).over(Window.partitionBy("toxic").orderBy("lot")))
     table = sample.where(F.col("bytes") <= training.max_bytes).toArrow().sort_by("lot")
-    return fit_on_sample(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, training)
+    toxic_share = known.agg(F.avg("toxic")).first()[0]
+    return fit_on_sample(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, training, toxic_share)
 
 
-def fit_on_sample(texts: pa.Array, is_toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Fit the model to non-empty texts that are already in memory."""
+def fit_on_sample(
+    texts: pa.Array, is_toxic: np.ndarray, training: Training = Training(), toxic_share: float | None = None
+) -> ToxicityModel:
+    """Fit the model to non-empty texts in memory. `toxic_share` is that of the whole, if it is not the sample's."""
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel(training.kernel, (), (), -1.0, (-20.0, 0.0, 0.0))
     sample = _Sample(texts, is_toxic)
     cues = sample.word_cues()
-
-    suspects = _top(cues, training.landmarks // 2)
-    resemblance = Landmarks(training.kernel, sample.vocabulary.take(suspects)).weighted_sums(
-        sample.vocabulary, np.ones(len(suspects))
-    )
-    clean_uses = np.bincount(sample.words[~is_toxic[sample.text_of_word]], minlength=len(cues))
-    look_alikes = _top(resemblance * np.log1p(clean_uses), training.landmarks // 2)
-    words = sample.vocabulary.take(np.union1d(suspects, look_alikes))
+    words, resemblance, disguises = _choose_landmarks(sample, cues, training)
     landmarks = Landmarks(training.kernel, words)
 
     toxic = sample.toxic_sentences(cues)[: training.max_sentences]
     clean = sample.clean_sentences(resemblance)[: training.max_sentences]
+    kernels = [landmarks.similarities(disguises), *(sample.sentence_kernels(kind, landmarks) for kind in (toxic, clean))]
+    counts = [len(rows) for rows in kernels]
     # Nyström: in these coordinates, inner products are the kernel as seen through the landmarks.
     strengths, directions = np.linalg.eigh(landmarks.similarities(words).astype(np.float64))
     whitening = (directions[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])).astype(np.float32)
-    features = sample.sentence_kernels(np.concatenate([toxic, clean]), landmarks) @ whitening
-    weights, bias = _fit_svm(features, np.repeat([1.0, -1.0], [len(toxic), len(clean)]), training.cost)
+    costs = np.repeat([training.disguise_cost, training.cost, training.cost], counts)
+    weights, bias = _fit_svm(np.concatenate(kernels) @ whitening, np.repeat([1.0, 1.0, -1.0], counts), costs)
 
     coefficients = whitening @ weights
     margins = sample.sentences.sums(landmarks.weighted_sums(sample.vocabulary, coefficients)[sample.words]) + bias
-    pooling = _fit_pooling(text_evidence(sample.sentences, margins)[sample.counts], is_toxic[sample.counts])
+    pooling = _fit_pooling(text_evidence(sample.sentences, margins)[sample.counts], is_toxic[sample.counts], toxic_share)
     return ToxicityModel(training.kernel, tuple(words.to_pylist()), tuple(coefficients.tolist()), bias, pooling)
 
 
@@ -154,30 +161,53 @@ class _Sample:
         return np.bincount(uses[run_offsets(uses)[:-1]] // len(among), minlength=stems.max() + 1)
 
 
+def _choose_landmarks(sample: _Sample, cues: np.ndarray, training: Training) -> tuple[pa.Array, np.ndarray, pa.Array]:
+    """The landmark words, how much each word resembles the suspects among them, and safe disguises of those."""
+    suspects = _top(cues, training.landmarks // 2)
+    index = Landmarks(training.kernel, sample.vocabulary.take(suspects))
+    clean_uses = np.bincount(sample.words[~sample.is_toxic[sample.text_of_word]], minlength=len(cues))
+    resemblance, nearest_clean = np.zeros(len(cues)), np.zeros(len(suspects))
+    for block, similarities in index.in_blocks(sample.vocabulary):
+        resemblance[block] = similarities.sum(axis=1)
+        nearest_clean = np.maximum(nearest_clean, similarities[clean_uses[block] > 0].max(axis=0, initial=0))
+    look_alikes = _top(resemblance * np.log1p(clean_uses), training.landmarks // 2)
+
+    disguises = []
+    for number in np.flatnonzero(cues[suspects] >= _TYPICAL):
+        word = sample.vocabulary[suspects[number]].as_py()
+        variants = [f"{word[:at]}*{word[at:]}" for at in range(1, len(word))]
+        likeness = index.similarities(pa.array(variants, pa.string()))[:, number]
+        disguises += compress(variants, likeness > _DISGUISE_LEAD * nearest_clean[number])
+    return sample.vocabulary.take(np.union1d(suspects, look_alikes)), resemblance, pa.array(disguises, pa.string())
+
+
 def _top(values: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-values, kind="stable")[:count]
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
+def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
     """A linear machine with squared hinge loss, by Newton steps on its support vectors (Chapelle, 2007)."""
     features = np.column_stack([features, np.ones(len(features), features.dtype)])
-    penalty = np.diag([*np.full(features.shape[1] - 1, 0.5 / cost), 1e-6])
+    penalty = np.diag([*np.full(features.shape[1] - 1, 0.5), 1e-6])
     support = np.ones(len(features), dtype=bool)
     for _ in range(_NEWTON_STEPS):
-        vectors = features[support]
-        weights = np.linalg.solve(vectors.T @ vectors + penalty, signs[support].astype(vectors.dtype) @ vectors)
+        scales = np.sqrt(costs[support], dtype=features.dtype)
+        vectors, targets = features[support] * scales[:, None], signs[support].astype(features.dtype) * scales
+        weights = np.linalg.solve(vectors.T @ vectors + penalty, targets @ vectors)
         previous, support = support, signs * (features @ weights.astype(features.dtype)) < 1
         if np.array_equal(previous, support) or not support.any():
             break
     return weights[:-1], float(weights[-1])
 
 
-def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
+def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float | None) -> tuple[float, ...]:
     """Logistic regression, drawn towards the machine's own verdict: even odds where the worst margin is 0."""
-    prior, firmness = np.array([-4.0, 4.0, 0.0]), np.eye(evidence.shape[1]) * (1 + len(evidence) / 100)
-    weights = prior
-    for _ in range(_NEWTON_STEPS):
-        chances = logistic(evidence @ weights)
-        hessian = evidence.T * (chances * (1 - chances)) @ evidence + firmness
-        weights = weights - np.linalg.solve(hessian, evidence.T @ (chances - is_toxic) + firmness @ (weights - prior))
+    prior, firmness = np.array([-4.0, 4.0, 0.0]), np.eye(evidence.shape[1]) * (1 + len(evidence) / 1000)
+    # Steps scaled by a bound on the curvature never overshoot, as Newton's own can on well-separated classes.
+    weights, scaling = prior, np.linalg.inv(evidence.T @ evidence / 4 + firmness)
+    for _ in range(_POOLING_STEPS):
+        gradient = evidence.T @ (logistic(evidence @ weights) - is_toxic) + firmness @ (weights - prior)
+        weights = weights - scaling @ gradient
+    if toxic_share is not None:
+        weights[0] += np.log(toxic_share / (1 - toxic_share) * (~is_toxic).sum() / is_toxic.sum())
     return tuple(weights.tolist())
