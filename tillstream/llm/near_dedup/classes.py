@@ -68,7 +68,7 @@ def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), sketch_columns), "sketches")
 
     members = _sharing_a_band(sketches)
-    bags = _bags(texts, sketches, materialize(members.select("node").distinct(), "candidates"), similarity)
+    bags = _bags(texts, sketches, members.select("node").distinct(), similarity)
     classes = link_classes(members, bags, similarity.threshold, similarity.crowd)
 
     rows = join_lookup(sketches.select("identity", "node"), classes, ["node"], "left")

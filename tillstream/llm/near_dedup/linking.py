@@ -21,12 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import bytes_and_offsets, lists_at
+from tillstream.llm.documents import uniform
 from tillstream.llm.near_dedup.bags import weighted_jaccard
 from tillstream.operators.components import connected_components
 from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
 
-_PIVOT_GROWTH = 16
+_MEMBER = ("bucket", "node", "size", "reach")
+_PIVOT_GROWTH = 32
 _EDGES_PER_TASK = 500_000
 # Keeps rounding from turning a bound that is just met into one that is just missed.
 _SLACK = 1 - 1e-9
@@ -37,27 +39,23 @@ def link_classes(members: DataFrame, bags: DataFrame, threshold: float, crowd: i
 
     A bucket is crowded if more than `crowd` members are left in it after the first round.
     """
-    links = None
-    members = _in_open_buckets(members.withColumn("component", F.col("node")), threshold)
-    for round_number in count():
-        pivots = _choose_pivots(members, _PIVOT_GROWTH**round_number)
-        verified = _verify(_pairs(members, pivots, threshold), bags, threshold)
-        links = verified if links is None else links.union(verified)
+    members = _open_round(members.withColumn("component", F.col("node")), 0, threshold)
+    links = _verify(_pairs(members, threshold), bags, threshold)
+    for round_number in count(1):
         classes = connected_components(links, _EDGES_PER_TASK)
-
-        members = join_lookup(members, pivots.select("bucket", "pivot.node"), ["bucket", "node"], "anti")
-        members = _in_open_buckets(_classified(members, classes), threshold)
+        members = _open_round(_classified(members.where(~F.col("is_pivot")), classes), round_number, threshold)
         is_crowded = F.col("population") > crowd
-        if round_number == 0 and not members.where(is_crowded).isEmpty():
+        if round_number == 1 and not members.where(is_crowded).isEmpty():
             moved = _rare_shingle_buckets(_bags_of(members.where(is_crowded), bags), threshold)
-            members = members.where(~is_crowded).select(*moved.columns).union(moved)
-            members = _in_open_buckets(_classified(members, classes), threshold)
+            members = members.where(~is_crowded).select(*_MEMBER).union(moved)
+            members = _open_round(_classified(members, classes), round_number, threshold)
         if members.isEmpty():
             return classes
+        links = links.union(_verify(_pairs(members, threshold), bags, threshold))
 
 
 def _classified(members: DataFrame, classes: DataFrame) -> DataFrame:
-    labelled = join_lookup(members.select("bucket", "node", "size", "reach"), classes, ["node"], "left")
+    labelled = join_lookup(members.select(*_MEMBER), classes, ["node"], "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -65,37 +63,39 @@ def _can_match(reach: Column, both_sizes: Column, threshold: float) -> Column:
     return reach >= both_sizes * (threshold / (1 + threshold) * _SLACK)
 
 
-def _in_open_buckets(members: DataFrame, threshold: float) -> DataFrame:
-    """The members of buckets with several classes, with the bucket's `population` and `main`, its largest class."""
-    classes = members.groupBy("bucket", "component").agg(F.count("*").alias("members"), F.min("size").alias("size"))
-    buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("classes"),
-        F.sum("members").alias("population"),
-        F.max(F.struct("members", "size", "component"))["component"].alias("main"),
-        F.min("size").alias("smallest"),
-    )
-    remaining = join_lookup(members, materialize(buckets.where("classes > 1"), "open-buckets"), ["bucket"])
-    remaining = remaining.where(_can_match(F.col("reach"), F.col("size") + F.col("smallest"), threshold))
-    return materialize(remaining.drop("classes", "smallest"), "members")
-
-
-def _choose_pivots(members: DataFrame, lanes: int) -> DataFrame:
-    """Up to `lanes` pivots per bucket. Every undecided pair has a member outside the main class, so they are those."""
-    lane = F.pmod(F.xxhash64("node"), F.lit(lanes)).alias("lane")
-    outsiders = members.where(F.col("component") != F.col("main")).groupBy("bucket", lane)
-    pivots = outsiders.agg(F.min(F.struct("size", "node", "reach", "component")).alias("pivot"))
-    return materialize(pivots.drop("lane"), "pivots")
+def _open_round(members: DataFrame, round_number: int, threshold: float) -> DataFrame:
+    """The members of buckets with several classes, with the bucket's `population` and whether each `is_pivot`.
 
-
-def _pairs(members: DataFrame, pivots: DataFrame, threshold: float) -> DataFrame:
-    is_possible = _can_match(F.least("reach", "pivot.reach"), F.col("size") + F.col("pivot.size"), threshold)
-    pairs = join_lookup(members, pivots, ["bucket"]).where(is_possible & (F.col("component") != F.col("pivot.component")))
+    The first pivot is the smallest bag, so that the buckets of one group agree on it. Later ones are drawn at
+    random in growing numbers: a text that belongs to a large class joins it long before it has met all of it.
+    """
+    buckets = members.groupBy("bucket").agg(
+        (F.min("component") != F.max("component")).alias("is_open"),
+        F.count("*").alias("population"),
+        F.min(F.struct("size", "node")).alias("smallest"),
+    )
+    remaining = join_lookup(members, materialize(buckets.where("is_open"), "open-buckets"), ["bucket"])
+    remaining = remaining.where(_can_match(F.col("reach"), F.col("size") + F.col("smallest.size"), threshold))
+    if round_number == 0:
+        is_pivot = F.col("node") == F.col("smallest.node")
+    else:
+        is_pivot = uniform("node", F.lit(round_number)) * F.col("population") < float(_PIVOT_GROWTH**round_number)
+    return materialize(remaining.select(*_MEMBER, "component", "population", is_pivot.alias("is_pivot")), "members")
+
+
+def _pairs(members: DataFrame, threshold: float) -> DataFrame:
+    pivots = members.where("is_pivot").select("bucket", F.struct("node", "size", "reach", "component").alias("pivot"))
+    pairs = join_lookup(members, pivots, ["bucket"]).where(
+        (F.col("component") != F.col("pivot.component"))
+        & (~F.col("is_pivot") | (F.col("node") < F.col("pivot.node")))
+        & _can_match(F.least("reach", "pivot.reach"), F.col("size") + F.col("pivot.size"), threshold)
+    )
     ends = F.least("node", "pivot.node").alias("left"), F.greatest("node", "pivot.node").alias("right")
     return materialize(pairs.select(*ends).distinct(), "pairs")
 
 
 def _bags_of(nodes: DataFrame, bags: DataFrame) -> DataFrame:
-    return join_lookup(bags, materialize(nodes.select("node").distinct(), "nodes"), ["node"], "semi")
+    return join_lookup(bags, nodes.select("node").distinct(), ["node"], "semi")
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
