@@ -1,6 +1,8 @@
+import math
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.building import NOON, at, event, events, fact, stored
@@ -9,6 +11,7 @@ from tillstream.functions.distinct import estimate_distinct
 from tillstream.functions.money import average_money, format_money, sum_money
 from tillstream.functions.text import tidy
 from tillstream.functions.times import DAY, HOUR, floor_time, instant, parse_iso_time, shift_time, utc_date
+from tillstream.learning.scales import log_size
 
 
 def test_iso_times_are_read_in_all_their_forms():
@@ -22,6 +25,11 @@ def test_iso_times_are_read_in_all_their_forms():
         "2025-03-10T07:00:00.250-05:00": at(milliseconds=250),
         "2025-03-10T12:00:00.000001": at(microseconds=1),
         "2025-03-10": at(hours=-12),
+        "20250310T120000Z": NOON,
+        "20250310T1200": NOON,
+        "20250310T1330+0130": NOON,
+        "20250310T120000,25": at(milliseconds=250),
+        "20250310": at(hours=-12),
         # This wall-clock time does not exist in the session's zone.
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
         "1969-12-31T23:59:59": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
@@ -76,3 +84,8 @@ def test_tidy_trims_spaces_but_not_tabs():
 def test_distinct_estimate_counts_empty_text_but_not_null():
     rows = events(*(event(customer_id=name) for name in ("", "a", "a", "A", None)))
     assert rows.agg(estimate_distinct("customer_id")).first()[0] == 3
+
+
+def test_log_sizes_tell_large_values_apart_and_stay_finite():
+    sizes = events(*map(event, [1e5, -1e9, 0.0, None, math.inf, math.nan])).select(log_size("order_amount"))
+    assert [size for (size,) in rows_of(sizes)] == pytest.approx([*map(math.log, (0.01, 1, 1, 1, 1e5, 1e9))])

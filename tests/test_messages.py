@@ -1,4 +1,5 @@
 import json
+import math
 
 import pytest
 from hypothesis import given, settings
@@ -31,6 +32,8 @@ UNREADABLE = [
     '{"order_id": "O1",}',
     "{'order_id': 'O1'}",
     '{"order_id": "O1", "unit_price": NaN}',
+    '{"order_id":"O1","category":"a\\q}',
+    '{"order_id":"O1","category":"a\tb"}',
     b'{"order_id": "caf\xe9"}',
     b"\x1f\x8b\x08\xff",
 ]
@@ -56,6 +59,10 @@ def test_unreadable_payloads_keep_their_row_and_lose_all_fields():
         ('{"order_id": "a", "order_id": "b", "quantity": "x", "quantity": 2}', ("b", 2, None, None)),
         ('{"quantity": 2, "quantity": "2", "unit_price": 1.5, "unit_price": null}', (None, None, None, None)),
         ('{"order_id": 12}', ("12", None, None, None)),
+        ('{"order_id": 1.50, "unit_price": 1.50}', ("1.50", None, 1.5, None)),
+        ('{"note": "-1 \\" 2", "order_id": 1e2, "quantity": "2"}', ("1e2", None, None, None)),
+        ('{"order_id": 12345678901234567890.5}', ("12345678901234567890.5", None, None, None)),
+        ('{"order_id": [-0.10,"1.50"]}', ('[-0.10,"1.50"]', None, None, None)),
         ('{"order_id": {"a":[1,true]}}', ('{"a":[1,true]}', None, None, None)),
         (' {"order_id": " caf\\u00e9 }\\n"}\n', (" café }\n", None, None, None)),
     ],
@@ -66,6 +73,7 @@ def test_a_field_is_read_by_itself(payload, fields):
 
 def test_parsing_gives_back_every_encoded_event(spark, data_dir):
     odd = events({}, event(category=' "É"\\\t\x00😀 ', unit_price=1e-320, order_amount=1e300, quantity=-(2**31)))
+    odd = odd.union(events(event(math.inf, category=',"unit_price":"Infinity"'), event(-math.inf)))
     sent = Warehouse(spark, data_dir).read_events().union(odd)
     assert_same(parse_events(encode_events(sent), keep=[]), sent)
 

@@ -1,5 +1,7 @@
 """Strict reading of JSON payloads, where Spark's defaults are lenient."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_LITERAL = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
+# All up to the next number outside a string, and that number.
+_NEXT_NUMBER = rf'\G((?:{_STRING_LITERAL}|[^"\d-])*+)([\d.eE+-]++)'
+# A code point that Unicode keeps free for internal use.
+_NUMBER_MARK = "\ufdd0"
+# How a line begins if Spark has printed a number or a container in it.
+_REPRINTED = r'(?m)^(?:-?\d++\.\d++(?:E|$)|0$|[\[{]|"?-?Infinity)'
 
 
 def single_document(payload: ColumnOrName) -> Column:
@@ -25,6 +33,28 @@ def single_document(payload: ColumnOrName) -> Column:
     return F.when(F.is_valid_utf8(text) & (is_flat | (fits_array & fits_object)), text)
 
 
+def is_malformed(text: ColumnOrName) -> Column:
+    """Whether a text that `from_json` found faulty is no JSON at all, and not just of the wrong types."""
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_malformed"}
+    return F.from_json(text, "_malformed string", options)["_malformed"].isNotNull()
+
+
+def literal_texts(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """These members of a JSON object as text, with every number spelled as it was sent.
+
+    Spark prints a number in a text field anew, so that `1.50` becomes `1.5`. The columns named `fields` are its
+    reading. Where none of them looks like such a print, the object is not read again and the result is null.
+    """
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$3{_NUMBER_MARK}"')
+    is_needed = F.concat_ws("\n", *fields).rlike(_REPRINTED)
+    return F.from_json(F.when(is_needed, quoted), ", ".join(f"{name} string" for name in fields), STRICT_JSON)
+
+
+def without_number_marks(literal_text: str) -> str:
+    """SQL that turns a member of `literal_texts` into the text that was sent."""
+    return f"""regexp_replace({literal_text}, '"?{_NUMBER_MARK}([0-9.eE+-]+){_NUMBER_MARK}"?', '$1')"""
+
+
 def object_outline(text: ColumnOrName) -> Column:
     """Each top-level key of a JSON object, in order, with the first character of its value; else null.
 

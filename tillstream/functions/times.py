@@ -22,6 +22,8 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _ZONED = rf"\A{_DATE}{_HOUR_AND_MINUTE}{_SECONDS}{_ZONE}\z"
 _ZONELESS = rf"\A{_DATE}(?:{_HOUR_AND_MINUTE}(?:{_SECONDS})?)?\z"
 _ZONED_WITHOUT_SECONDS = rf"\A{_DATE}{_HOUR_AND_MINUTE}{_ZONE}\z"
+# The basic forms, which have no separators.
+_BASIC = rf"\A(\d{{4}})(\d\d)(\d\d)(?:T(\d\d)(\d\d)(\d\d(?:[.,]\d++)?)?({_ZONE})?)?\z"
 
 
 def micros(span: timedelta) -> int:
@@ -57,6 +59,7 @@ def parse_iso_time(text: ColumnOrName) -> Column:
         F.when(text.rlike(_ZONED), text)
         .when(text.rlike(_ZONELESS), F.concat(text, missing_clock, F.lit("Z")))
         .when(text.rlike(_ZONED_WITHOUT_SECONDS), F.overlay(text, F.lit(":00"), len("yyyy-mm-ddThh:mm") + 1, 0))
+        .when(text.rlike(_BASIC), _extended_form(text))
     )
     return full_form.try_cast("timestamp")
 
@@ -85,3 +88,9 @@ def utc_hour_of_day(time: ColumnOrName) -> Column:
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """`end - start` in seconds, with the fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / micros(SECOND)
+
+
+def _extended_form(basic: Column) -> Column:
+    separated = F.translate(F.regexp_replace(basic, _BASIC, "$1-$2-$3T$4:$5:$6$7"), ",", ".")
+    filled = F.regexp_replace(separated, r"([T:])(?!\d)", "$100")
+    return F.regexp_replace(filled, r"(T[\d:.]+)\z", "$1Z")

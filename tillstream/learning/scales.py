@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column
 
-# Sizes are clamped to this range, so that zero, infinite and absurd values stay finite and cannot dominate.
-_SMALLEST, _LARGEST = 0.01, 100_000.0
+# Zero has no logarithm, so it counts as one cent.
+_SMALLEST = 0.01
 
 
 def log_size(value: ColumnOrName) -> Column:
-    """The natural logarithm of the clamped absolute value; 0 for null and NaN. Never null."""
-    size = F.coalesce(F.nanvl(F.abs(as_column(value).cast("double")), F.lit(1.0)), F.lit(1.0))
-    return F.log(F.least(F.greatest(size, F.lit(_SMALLEST)), F.lit(_LARGEST)))
+    """The natural logarithm of the absolute value; 0 for null, NaN and infinity. Never null."""
+    size = F.abs(as_column(value).cast("double"))
+    return F.when(size < float("inf"), F.log(F.when(size == 0, _SMALLEST).otherwise(size))).otherwise(0.0)

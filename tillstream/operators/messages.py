@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tillstream.functions.columns import computed_once
-from tillstream.functions.payloads import STRICT_JSON, single_document
+from tillstream.functions.payloads import STRICT_JSON, is_malformed, literal_texts, single_document, without_number_marks
 from tillstream.schemas import LINEAGE, SALE_EVENT
 
 # The variant types of the JSON literals that each typed field accepts.
@@ -32,15 +32,20 @@ def parse_events(
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_faulty_text"}
     event = F.from_json(single_document("message_value"), schema, options)
     # A generator, as in `computed_once`: otherwise a later filter would parse again for each field it uses.
-    events = messages.select(*keep, F.inline(F.array(event)))
-    if typed := [field for field in wanted if field.dataType in _ACCEPTED_LITERALS]:
-        events = _null_where_last_is_mistyped(events, typed)
-    return events.selectExpr(*keep, *fields)
+    events = messages.select(*keep, F.col("message_value").cast("string").alias("_text"), F.inline(F.array(event)))
+    reread = events.withColumn("_reread", computed_once(_second_reading(wanted)))
+    return reread.selectExpr(*keep, *map(_settled, wanted))
 
 
 def event_json() -> Column:
-    """The 17 event fields as one JSON object, in schema order and with nulls spelled out."""
-    return F.to_json(F.struct(*SALE_EVENT.names), {"ignoreNullFields": "false"})
+    """The 17 event fields as one JSON object, in schema order and with nulls spelled out.
+
+    An infinity is a number beyond the range of doubles. NaN, which JSON cannot express, is the text "NaN".
+    """
+    text = F.to_json(F.struct(*SALE_EVENT.names), {"ignoreNullFields": "false"})
+    has_infinity = (F.abs("unit_price") == float("inf")) | (F.abs("order_amount") == float("inf"))
+    unquoted = F.regexp_replace(text, r',"(unit_price|order_amount)":"(-?)Infinity"', r',"$1":$2\1e999')
+    return F.when(has_infinity, unquoted).otherwise(text)
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -51,14 +56,27 @@ def encode_events(events: DataFrame) -> DataFrame:
     )
 
 
-def _null_where_last_is_mistyped(events: DataFrame, typed: Sequence[StructField]) -> DataFrame:
-    """The parser keeps an earlier value of a key whose last value is mistyped, so faulty texts are reread."""
-    as_sent = ", ".join(f"{field.name} variant" for field in typed)
-    last_values = computed_once(F.from_json("_faulty_text", as_sent, STRICT_JSON))
+def _second_reading(fields: Sequence[StructField]) -> Column:
+    """What the first reading gets wrong about unusual payloads. Ordinary ones are not parsed again.
+
+    It keeps the fields before a syntax error and an earlier value of a key whose last value is mistyped, and it
+    respells numbers in text fields.
+    """
+    parts = [is_malformed("_faulty_text").alias("is_malformed")]
+    if typed := [f"{field.name} variant" for field in fields if field.dataType in _ACCEPTED_LITERALS]:
+        parts.append(F.from_json("_faulty_text", ", ".join(typed), STRICT_JSON).alias("last"))
+    if texts := [field.name for field in fields if field.dataType == StringType()]:
+        parts.append(literal_texts("_text", texts).alias("literal"))
+    return F.struct(*parts)
 
-    def checked(field: StructField) -> Column:
-        is_accepted = f"schema_of_variant(_last.{field.name}) RLIKE '{_ACCEPTED_LITERALS[field.dataType]}'"
-        fits = f"try_cast(_last.{field.name} AS {field.dataType.simpleString()}) IS NOT NULL"
-        return F.expr(f"if(_faulty_text IS NULL OR ({is_accepted} AND {fits}), {field.name}, NULL)")
 
-    return events.withColumn("_last", last_values).withColumns({field.name: checked(field) for field in typed})
+def _settled(field: StructField) -> str:
+    """SQL for a field's final value, from both readings."""
+    name = field.name
+    if field.dataType in _ACCEPTED_LITERALS:
+        is_accepted = f"schema_of_variant(_reread.last.{name}) RLIKE '{_ACCEPTED_LITERALS[field.dataType]}'"
+        fits = f"try_cast(_reread.last.{name} AS {field.dataType.simpleString()}) IS NOT NULL"
+        value = f"if(_faulty_text IS NULL OR ({is_accepted} AND {fits}), {name}, NULL)"
+    else:
+        value = f"coalesce({without_number_marks(f'_reread.literal.{name}')}, {name})"
+    return f"if(_reread.is_malformed, NULL, {value}) AS {name}"
