@@ -113,8 +113,8 @@ def clip(cents):
         kept, steps = [value for value in kept if value <= limit], steps + 1
 
 
-@pytest.mark.parametrize("cents_per_page", [1 << 40, 1 << 27])
-def test_calibration_agrees_with_clipping_step_by_step(cents_per_page):
+@pytest.mark.parametrize("amounts_per_page", [4096, 16])
+def test_calibration_agrees_with_clipping_step_by_step(amounts_per_page):
     chance = random.Random(5)
     amounts = {
         None: [int(chance.lognormvariate(7, 1.2)) for _ in range(400)],
@@ -124,7 +124,7 @@ def test_calibration_agrees_with_clipping_step_by_step(cents_per_page):
         "refunds": [-500] * 30 + [-499, 40],
     }
     facts = stored(*(fact(amount=cents / 100, category=name) for name, each in amounts.items() for cents in each))
-    result = rows_of(calibrate_amount_limits(facts, cents_per_page=cents_per_page))
+    result = rows_of(calibrate_amount_limits(facts, amounts_per_page=amounts_per_page))
     assert {row[0]: row[2:] for row in result} == {name: pytest.approx(clip(each)) for name, each in amounts.items()}
     assert clip(amounts["ladder"])[-1] > 10
 

@@ -11,22 +11,22 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import from_cents, to_cents
 from tillstream.operators.grouping import row_of, running_before
+from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
 
-# One task walks at most this many distinct amounts of a group. The default spans all valid amounts.
-CENTS_PER_PAGE = 1 << 20
+# The list is walked in pages of this many distinct amounts, about 130 kB each.
+AMOUNTS_PER_PAGE = 4096
 
 _EXACT = "decimal(38, 0)"
 
 
 def calibrate_amount_limits(
-    facts: DataFrame, deviations: float = 3.0, cents_per_page: int = CENTS_PER_PAGE
+    facts: DataFrame, deviations: float = 3.0, amounts_per_page: int = AMOUNTS_PER_PAGE
 ) -> DataFrame:
     """For each category and currency: the final limit, the amounts it keeps and the clipping steps taken."""
-    histogram = facts.groupBy(
-        F.struct("category", "currency").alias("group"), to_cents("order_amount").alias("cents")
-    ).count()
-    pages = materialize(_pages(_remainders(histogram, deviations), cents_per_page), "amount-pages")
+    amounts = facts.groupBy(F.struct("category", "currency").alias("group"), to_cents("order_amount").alias("cents"))
+    histogram = materialize(amounts.count(), "amounts")
+    pages = materialize(_pages(_remainders(histogram, deviations), amounts_per_page), "amount-pages")
 
     walks = pages.groupBy("group").agg(
         F.max("kept_count").alias("order_count"), _walk_from(F.max("highest")).alias("walk")
@@ -54,18 +54,20 @@ def _remainders(histogram: DataFrame, deviations: float) -> DataFrame:
     # Integers keep the variance exact, where doubles would lose it in the subtraction.
     spread = F.sqrt(count * squares - total * total)
     limit = F.floor((2 * (total + deviations * spread) + count) / (2 * count))
-    return running_before(moments, ["group"], "cents", sums).select(
+    running = running_before(moments.withColumn("amounts", F.lit(1)), ["group"], "cents", [*sums, "amounts"], unique=True)
+    return running.select(
         "group",
         "cents",
+        F.zeroifnull("amounts_before").alias("rank"),
         count.alias("kept_count"),
         (total.cast("double") / count).alias("mean"),
         limit.alias("limit"),
     )
 
 
-def _pages(remainders: DataFrame, cents_per_page: int) -> DataFrame:
+def _pages(remainders: DataFrame, amounts_per_page: int) -> DataFrame:
     remainder = F.struct("cents", "kept_count", "mean", "limit")
-    return remainders.groupBy("group", F.floor(F.col("cents") / cents_per_page).alias("page")).agg(
+    return remainders.groupBy("group", F.floor(F.col("rank") / amounts_per_page).alias("page")).agg(
         F.min("cents").alias("lowest"),
         F.max("cents").alias("highest"),
         F.max("kept_count").alias("kept_count"),
@@ -81,10 +83,10 @@ def _walk_from(limit: Column) -> Column:
 
 
 def _walk_next_page(walks: DataFrame, pages: DataFrame) -> DataFrame:
-    """Continue each walk through the highest page that has an amount within its limit."""
-    reachable = walks.join(pages, "group").where("lowest <= walk.limit")
-    remainders = F.max_by("remainders", "page").alias("remainders")
-    next_pages = reachable.groupBy("group", "order_count", "walk").agg(remainders)
+    """Continue each walk through the highest page that has an amount within its limit. No other list is moved."""
+    reachable = join_lookup(pages.select("group", "page", "lowest"), walks, ["group"]).where("lowest <= walk.limit")
+    wanted = materialize(reachable.groupBy(*walks.columns).agg(F.max("page").alias("page")), "next-pages")
+    next_pages = join_lookup(pages, wanted, ["group", "page"])
     return next_pages.select("group", "order_count", F.aggregate("remainders", "walk", _step).alias("walk"))
 
 

@@ -44,12 +44,14 @@ def running_before(
     values: Sequence[str],
     aggregate: Callable[[str], Column] = F.sum,
     block_size: int = NARROW_BLOCK,
+    unique: bool = False,
 ) -> DataFrame:
     """Aggregate `values` per key and position, and add `<value>_before`: the same over all lower positions.
 
     `position` is a non-null integer and `aggregate` is sum, min or max. A plain window would sort a whole key
     in one task. Here a task sees one block of `block_size` positions, led by a row that carries the aggregate
-    of all earlier blocks; only one total per block is ever brought together by key.
+    of all earlier blocks; only one total per block is ever brought together by key. Rows that are already
+    `unique` per key and position are spared the first aggregation.
     """
     blocked = rows.withColumn("_block", F.call_function("div", F.col(position), F.lit(block_size)))
     totals = [aggregate(name).alias(name) for name in values]
@@ -60,7 +62,8 @@ def running_before(
 
     # A carrying row has no position, and null sorts first.
     carried = blocked.groupBy(*keys, "_block").agg(*totals).withColumns(before("_block", *keys))
-    points = blocked.groupBy(*keys, "_block", position).agg(*totals)
+    place = [*keys, "_block", position]
+    points = blocked.select(*place, *values) if unique else blocked.groupBy(*place).agg(*totals)
     running = {f"{name}_before": total for name, total in before(position, "_block", *keys).items()}
     return (
         stacked([points, carried.dropna("all", subset=list(values))])

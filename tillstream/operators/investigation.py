@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.money import from_cents, sum_money, to_cents
 from tillstream.functions.times import DAY, HOUR, floor_time, micros
-from tillstream.operators.grouping import WIDE_BLOCK, as_rows, row_of, running_before, stacked
+from tillstream.operators.grouping import as_rows, row_of, running_before, stacked
 from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
 
 # The review list is broadcast, so its length is bounded.
 MAX_REVIEW_LIST = 100_000
 
+# At the usual pace, a block of time holds about this many points of all timelines together.
+_POINTS_PER_BLOCK = 50_000
 _CONTEXT_COLUMNS = ("event_timestamp", "order_id", "customer_id", "category", "currency", "order_amount")
 
 
@@ -26,9 +28,9 @@ def anomaly_recent_context(
     or a large category would be most of the table: a span's total is the difference of two running totals.
     """
     peers = {"customer": ("customer_id", customer_span), "category": ("category", category_span)}
-    totals = materialize(_span_totals(_on_timelines(anomalies, peers), _on_timelines(facts, peers)), "spans")
+    context = materialize(anomalies.select(*_CONTEXT_COLUMNS), "anomalies")
+    totals = materialize(_span_totals(_on_timelines(context, peers), _on_timelines(facts, peers)), "spans")
 
-    context = anomalies.select(*_CONTEXT_COLUMNS)
     figures = []
     for name, (column, _) in peers.items():
         own_figures = [f"{name}_orders", f"{name}_avg_amount"]
@@ -130,6 +132,12 @@ def _on_timelines(rows: DataFrame, peers: dict[str, tuple[str, timedelta]]) -> D
     return placed.where("member IS NOT NULL AND currency IS NOT NULL AND time IS NOT NULL")
 
 
+def _block_micros(points: DataFrame) -> int:
+    """A block length from the pace of the middle half of the points, which stray dates do not distort."""
+    count, quartiles = points.agg(F.count("*"), F.percentile_approx("time", [0.25, 0.75], 100)).first()
+    return max(1, 2 * (quartiles[1] - quartiles[0]) * min(count, _POINTS_PER_BLOCK) // count) if count else 1
+
+
 def _span_totals(anomalies: DataFrame, facts: DataFrame) -> DataFrame:
     """The count and mean amount of the facts in the span before each distinct anomaly time, if any."""
     timeline = ["member", "currency", "peers", "span"]
@@ -138,9 +146,12 @@ def _span_totals(anomalies: DataFrame, facts: DataFrame) -> DataFrame:
     span_start = row_of(time=time - span, starts=yes, ends=no)
     span_end = row_of(time=time, starts=no, ends=yes)
     bounds = anomalies.select(*timeline, as_rows(span_start, span_end))
-    sales = facts.select(*timeline, "time", yes.alias("orders"), to_cents("order_amount").alias("cents"))
+    relevant = join_lookup(facts, anomalies.select(*timeline).distinct(), timeline, "semi")
+    sales = relevant.select(*timeline, "time", yes.alias("orders"), to_cents("order_amount").alias("cents"))
     values = ["orders", "cents", "starts", "ends"]
-    running = running_before(stacked([sales, bounds]), timeline, "time", values, block_size=WIDE_BLOCK)
+    points = stacked([sales, bounds]).groupBy(*timeline, "time").agg(*(F.sum(name).alias(name) for name in values))
+    points = materialize(points, "timeline-points")
+    running = running_before(points, timeline, "time", values, block_size=_block_micros(points), unique=True)
 
     # The running totals at a span's start are subtracted from those at its end.
     as_end = row_of(end=time, sign=F.when(F.col("ends") > 0, 1))

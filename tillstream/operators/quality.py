@@ -110,7 +110,8 @@ def is_invalid() -> Column:
 
 def valid_events(checked: DataFrame) -> DataFrame:
     """The events that belong in the fact table."""
-    return checked.where(~is_invalid())
+    # Every valid event meets the two plain conditions, and unlike the status they reach the scan.
+    return checked.where("quantity > 0 AND order_amount > 0").where(~is_invalid())
 
 
 def invalid_events(checked: DataFrame) -> DataFrame:

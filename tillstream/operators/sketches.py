@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstream.functions.distinct import distinct_sketch
@@ -66,7 +66,8 @@ def heavy_hitters(
     A first pass keeps a frequent-items summary of `2 / min_share` candidates per field, which cannot miss a
     frequent value. A second pass counts only those, so the long tail of rare values is never shuffled.
     """
-    candidates = events.freqItems(list(fields), min_share / 2).first()
+    seen = Observation()
+    candidates = events.observe(seen, F.count("*").alias("events")).freqItems(list(fields), min_share / 2).first()
     sightings = (
         row_of(field_name=F.lit(name), field_value=F.when(F.col(name).isin(values), F.col(name)))
         for name, values in zip(fields, candidates, strict=True)
@@ -76,7 +77,7 @@ def heavy_hitters(
         .where(F.col("field_value").isNotNull())
         .groupBy("field_name", "field_value")
         .agg(F.count("*").alias("estimated_count"))
-        .where(F.try_divide("estimated_count", F.lit(events.count())) >= min_share)
+        .where(F.try_divide("estimated_count", F.lit(seen.get["events"])) >= min_share)
     )
 
 
