@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tillstream.operators import lookups
 from tillstream.session import build_session
 from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.replay import Replay
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -48,3 +51,34 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def replay(spark, tmp_path) -> Replay:
     return Replay(spark, str(tmp_path / "replay"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Set options of the session for one test."""
+    previous = {}
+
+    def change(options):
+        for key, value in options.items():
+            previous.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in previous.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcasts(settings, monkeypatch):
+    """Treat every lookup as large, and let Spark neither broadcast nor merge or split partitions."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(result):
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.building import NOON, event, events
+from tests.building import NOON, at, event, events, insight, insights, update, updates
 from tillstream.cli import build_parser, main, options
 from tillstream.cli.commands import COMMANDS
 from tillstream.plans.index import all_plans
@@ -32,6 +32,19 @@ def test_kpis_as_json(shop, capsys):
     assert (kpis["orders_last_loaded_period"], kpis["sales_last_loaded_period"]) == (3, 6040.0)
 
 
+def test_every_row_is_printed_unless_fewer_are_asked_for(tmp_path, capsys):
+    updates(*(update(1, 1, 1, at(days=day)) for day in range(110))).write.parquet(f"{tmp_path}/metric_updates.parquet")
+    insights(*(insight(str(number)) for number in range(30))).write.parquet(f"{tmp_path}/anomaly_insights.parquet")
+    for command, lines in (
+        ("report sales_trends --json --data-dir", 110),
+        ("report sales_trends --rows 3 --data-dir", 1 + 3),
+        ("report latest_insights --set limit=25 --json --data-dir", 25),
+        (f"compact-metrics --target {tmp_path}/compacted --warehouse", 1 + 110),
+    ):
+        run(f"{command} {tmp_path}")
+        assert len(capsys.readouterr().out.splitlines()) == lines
+
+
 def test_insight_commands_report_their_counts(shop, capsys):
     for command in ("insights --limit 1", "insights --all", f"rescore --target {shop}/rescored --high-quantity 1"):
         run(f"{command} --warehouse {shop}/tables")
@@ -50,6 +63,8 @@ def test_insight_commands_report_their_counts(shop, capsys):
         ("compact-metrics --target {target}", "{target}/metric_updates", 1),
         ("reconcile --target {target}", "{target}/metric_updates", 1),
         ("dedupe-loads --target {target}", "{target}/fact_events", 3),
+        ("compact-days --before 2999-01-01", "{shop}/tables/fact_events", 3),
+        ("repair", "{shop}/tables/fact_events", 3),
         ("reprocess --target {target} --max-order-amount 11000", "{target}/error_events", 1),
     ],
 )
@@ -98,6 +113,8 @@ def test_option_values_can_come_from_the_environment(monkeypatch):
     [
         "ingest --topic-folder t --checkpoint-dir c --warehouse w --connector jdbc",
         "report sales_trends --data-dir d --as-of 2025-03-10",
+        "report sales_trends --data-dir d --set limit=3",
+        "insights",
         "report no_such_plan --data-dir d",
     ],
 )

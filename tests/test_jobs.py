@@ -5,15 +5,20 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tests.building import NOON, at, error, event, events, fact, stored, update, updates
 from tests.comparing import assert_same, rows_of, specified
+from tests.failing import crash_at_move
 from tillstream.jobs import maintenance, setup
 from tillstream.jobs.backfill import backfill_event_files
+from tillstream.jobs.compaction import compact_closed_days
 from tillstream.jobs.daily_sales import DAILY_SALES, merge_daily_sales
 from tillstream.jobs.end_to_end import IncompleteLoad, run_end_to_end
+from tillstream.jobs.repair import repair_warehouse
 from tillstream.operators import marts, repairs
 from tillstream.operators.messages import encode_events
+from tillstream.plans import closing
 from tillstream.plans.calendar import PERIOD_END
 from tillstream.plans.index import all_plans
 from tillstream.rules import Rules
@@ -38,7 +43,7 @@ def test_views_and_plans_agree_on_a_loaded_warehouse_and_a_second_setup_keeps_it
     assert files[0] == files[1]
     for name in setup.VIEWS:
         assert_same(spark.table(f"{namespaces.marts}.{name}"), specified(name, data_dir))
-        assert_same(all_plans()[name](spark, str(tmp_path)), specified(name, data_dir))
+        assert_same((all_plans() | all_plans([closing]))[name](spark, str(tmp_path)), specified(name, data_dir))
 
 
 def test_views_follow_the_clock_and_show_earlier_and_later_loads(spark, warehouse, namespaces):
@@ -51,6 +56,12 @@ def test_views_follow_the_clock_and_show_earlier_and_later_loads(spark, warehous
     registered.facts.append(stored(fact(time=now), fact(time=None)))
     assert spark.table(summary).first().total_orders == 1
     assert spark.table(f"{namespaces.curated}.fact_events").count() == 4
+    assert all_plans()["hourly_totals"](spark, warehouse.folder).first().total_orders == 1
+
+    registered.facts.append(stored(fact(time=NOON)))
+    compact_closed_days(registered.facts, now.date())
+    assert spark.table(f"{namespaces.curated}.fact_events").count() == 5
+    assert spark.sql(f"SHOW PARTITIONS {namespaces.curated}.fact_events").count() == 4
 
 
 def test_a_namespace_belongs_to_one_folder(spark, tmp_path, namespaces):
@@ -84,15 +95,30 @@ def test_backfill_quarantines_bad_lines_and_takes_each_file_once(warehouse, tmp_
     line = json.dumps(event())
     # The last two lines are deliberately corrupted.
     (folder / "a.jsonl").write_bytes(f"{line}\n{line}\r\n\n{line[:30]}\n".encode() + b"\xff\xfe\n")
-    backfill_event_files(EventFiles(str(folder)), warehouse, str(tmp_path / "checkpoints"))
+    backfill_event_files(EventFiles(str(folder)), warehouse)
     (folder / "restored.jsonl").write_text(line)
     os.utime(folder / "restored.jsonl", (1e9, 1e9))
-    backfill_event_files(EventFiles(str(folder)), warehouse, str(tmp_path / "checkpoints"))
+    backfill_event_files(EventFiles(str(folder)), warehouse)
 
     assert rows_of(warehouse.read_loaded().groupBy("stored_in").count()) == [("errors", 2), ("facts", 3)]
     assert repairs.replayed_messages(warehouse.read_loaded()).isEmpty()
 
 
+def test_a_line_keeps_its_position_and_is_loaded_once_whatever_the_splits(warehouse, tmp_path, settings):
+    folder = tmp_path / "10% [off]" / "march"
+    folder.mkdir(parents=True)
+    for name in "ab":
+        (folder / name).write_text("\n".join(json.dumps(event(order_id=str(number))) for number in range(40)))
+    settings({"spark.sql.files.maxPartitionBytes": "3000"})
+    with crash_at_move(1):
+        backfill_event_files(EventFiles(str(folder)), warehouse, files_per_batch=1)
+    for split, place in (("7000", folder), ("1000", folder.parent)):
+        settings({"spark.sql.files.maxPartitionBytes": split})
+        backfill_event_files(EventFiles(str(place)), warehouse)
+    positions = rows_of(warehouse.facts.read(), "kafka_offset", "order_id")
+    assert positions == [(number, str(number)) for number in range(40) for _ in "ab"]
+
+
 def test_compacting_twice_changes_nothing(spark, tmp_path):
     once, twice = (Warehouse(spark, str(tmp_path / name)).metrics for name in ("once", "twice"))
     report = maintenance.compact_metrics(updates(update(1, 1, 100), update(2, 2, 150), update(2, 2, 150)), once)
@@ -162,3 +188,47 @@ def test_daily_sales_take_late_events_and_count_each_load_once(warehouse):
         (at(days=-1).date(), 1, 20, 20),
         (NOON.date(), 2, 15, 7.5),
     ]
+
+
+def test_daily_sales_take_recovered_orders_and_loads_out_of_order(spark, warehouse, tmp_path):
+    daily = warehouse.serving(DAILY_SALES)
+    early, late = fact(1), fact(2, ingestion_timestamp=at(hours=1))
+    warehouse.facts.append(stored(early, late))
+    for increment in (late, early):
+        merge_daily_sales(stored(increment), daily)
+    maintenance.reprocess_errors(stored(error(3, 12_000)), warehouse.facts, warehouse.errors, Rules(25_000))
+    merge_daily_sales(warehouse.facts.read(), daily)
+    with pytest.raises(SparkRuntimeException, match="merge whole loads"):
+        merge_daily_sales(stored(fact(4, 7)), daily)
+    assert rows_of(daily.read(), "order_count", "gross_sales") == [(3, 12_040)]
+
+
+def test_errors_without_lineage_are_recovered_once(spark, warehouse, tmp_path):
+    coarse = dict.fromkeys(LINEAGE)
+    errors = stored(*[error(amount=12_000, **coarse)] * 2, error(amount=30_000, **coarse))
+    warehouse.facts.append(stored(fact(**coarse)))
+    for run, moved in enumerate((2, 0)):
+        remaining = Warehouse(spark, str(tmp_path / str(run))).errors
+        assert maintenance.reprocess_errors(errors, warehouse.facts, remaining, Rules(25_000)).count() == moved
+        assert rows_of(remaining.read(), "order_amount") == [(30_000,)]
+
+
+def test_a_repair_touches_only_the_wrong_days_and_a_second_one_nothing(warehouse):
+    def live_files():
+        return set(Path(warehouse.folder).glob("*/*=*/**/part-*"))
+
+    sound, phantom = at(days=-1), at(days=1)
+    warehouse.facts.append(stored(fact(1), fact(1), fact(1, time=phantom, batch_id=4), fact(2, time=sound)))
+    warehouse.errors.append(stored(error(3, 12_000), error(3, 12_000), *[error(4, 30_000)] * 2))
+    warehouse.metrics.append(updates(update(7, 1, 20), update(1, 1, 20, sound), update(1, 1, 20, phantom)))
+    merge_daily_sales(warehouse.facts.read(), warehouse.serving(DAILY_SALES))
+    untouched = {path for path in live_files() if "2025-03-09" in str(path)}
+
+    assert rows_of(repair_warehouse(warehouse, Rules(25_000))) == [
+        (sound.date(), 1, 0, 20, 1, 20, 1, 20),
+        (NOON.date(), 2, 1, 12_020, 2, 12_020, 2, 12_020),
+    ]
+    assert rows_of(warehouse.errors.read(), "kafka_offset") == [(4,)]
+    repaired = live_files()
+    repair_warehouse(warehouse, Rules(25_000))
+    assert len(untouched) == 3 and untouched < repaired == live_files()

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, specified
-from tillstream.operators import lookups
+from tillstream.operators import lookups, repairs
 from tillstream.operators.messages import parse_events
 from tillstream.operators.quality import judge_events, valid_events
 from tillstream.operators.rings import customer_links
 from tillstream.plans import analysis, dashboard, events, marts, monitoring
+from tillstream.plans.calendar import PERIOD_END
 from tillstream.plans.index import all_plans
 from tillstream.sources.warehouse import Warehouse
 from tillstream.sources.workspace import materialize
@@ -22,30 +23,6 @@ REPORTS = [
 ]
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result):
-        result.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-@pytest.fixture
-def settings(spark):
-    """Set options of the session for one test."""
-    previous = {}
-
-    def change(options):
-        for key, value in options.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in previous.items():
-        spark.conf.set(key, value)
-
-
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, data_dir, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(all_plans()[name](spark, data_dir)))
@@ -61,7 +38,7 @@ def test_the_minute_window_does_not_read_the_time_again(spark, data_dir, plan_of
 
 
 def test_time_and_slicer_filters_reach_the_scan(spark, data_dir, plan_of):
-    summary = plan_of(marts.business_summary(spark, data_dir))
+    summary = plan_of(marts.business_summary(spark, data_dir, PERIOD_END))
     assert "GreaterThanOrEqual(event_timestamp" in summary and "GreaterThanOrEqual(window_end" in summary
     assert "EqualTo(currency,USD)" in plan_of(dashboard.kpi_cards(spark, data_dir))
 
@@ -75,11 +52,15 @@ def test_the_users_of_a_gateway_are_cut_down_before_the_shuffle(spark, data_dir,
     assert "row_number(), 21, Partial" in plan_of(customer_links(Warehouse(spark, data_dir).read_events()))
 
 
-@pytest.fixture
-def no_broadcasts(settings, monkeypatch):
-    """Treat every lookup as large, and let Spark neither broadcast nor merge or split partitions."""
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+def test_the_plain_validity_conditions_reach_the_scan(spark, data_dir, plan_of):
+    assert "GreaterThan(quantity,0)" in plan_of(events.rebuild_minute_metrics(spark, data_dir))
+
+
+def test_only_replayed_messages_are_shuffled_at_full_width(spark, data_dir, plan_of):
+    facts = Warehouse(spark, data_dir).facts.read()
+    replayed = materialize(repairs.replayed_messages(facts), "replayed")
+    tree = plan_of(repairs.first_loads(facts, replayed)).split("\n\n")[0]
+    assert re.findall(r"LeftAnti|LeftSemi|\bExchange", tree) == ["LeftAnti", "Exchange", "LeftSemi"]
 
 
 def test_a_lookup_is_broadcast_by_its_measured_size(spark, data_dir, plan_of, request):

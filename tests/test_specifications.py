@@ -1,6 +1,8 @@
 """Every plan with a fixed result returns what its SQL statement says, on untidy tables and on empty ones."""
 
 import random
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,12 +11,13 @@ import pytest
 
 from tests.comparing import TABLES, assert_same, rows_of, specified
 from tillstream.operators.quality import CHECKED_FIELDS, QUALITY_CHECKS
-from tillstream.plans import events, insights, streams
+from tillstream.plans import closing, events, insights, loads, streams
 from tillstream.plans.index import all_plans
 from tillstream.plans.specifications import has_specification
 from tillstream.schemas import ANOMALY_COLUMNS, METRIC_GROUP, SALE_EVENT
 
-SPECIFIED = [name for name in all_plans() if has_specification(name)]
+PLANS = all_plans() | all_plans([closing])
+SPECIFIED = [name for name in PLANS if has_specification(name)]
 
 NULLABLE = {
     "sale_events": SALE_EVENT.names,
@@ -59,9 +62,9 @@ def tables_dir(request, data_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(autouse=True)
 def session_is_left_as_it_was(spark):
-    settings = spark.conf.getAll
+    settings, databases = spark.conf.getAll, spark.sql("SHOW DATABASES").collect()
     yield
-    assert spark.conf.getAll == settings
+    assert (spark.conf.getAll, spark.sql("SHOW DATABASES").collect()) == (settings, databases)
     assert not spark.streams.active
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
@@ -70,7 +73,7 @@ def session_is_left_as_it_was(spark):
 def test_plan_matches_its_statement(spark, tables_dir, name):
     expected = specified(name, tables_dir)
     assert expected.num_rows or is_empty(tables_dir)
-    assert_same(all_plans()[name](spark, tables_dir), expected)
+    assert_same(PLANS[name](spark, tables_dir), expected)
 
 
 def test_main_job_stores_every_message_with_a_batch_id(spark, tables_dir):
@@ -92,6 +95,26 @@ def test_published_messages_carry_their_events(spark, tables_dir):
     assert_same(published.drop("message_value"), specified("published_fields", tables_dir))
 
 
+def test_a_keyed_topic_keeps_orders_together_and_offsets_gapless(spark, tables_dir):
+    published = events.append_keyed_topic(spark, tables_dir).toArrow()
+    sent = pq.read_table(Path(tables_dir, "sale_events.parquet"))
+    runs = pa.array([1 if channel == "web" else 2 for channel in sent["sales_channel"].to_pylist()], pa.int32())
+    assert rows_of(published, "publish_run", "message_key", "event_id") == rows_of(
+        sent.append_column("run", runs), "run", "order_id", "event_id"
+    )
+    homes = {pair for pair in rows_of(published, "message_key", "kafka_partition") if pair[0] is not None}
+    assert len(homes) == len(dict(homes))
+    for _, own in groupby(rows_of(published, "kafka_partition", "publish_run", "kafka_offset"), itemgetter(0)):
+        assert all(offset == number for number, (_, _, offset) in enumerate(own))
+
+
+def test_compaction_keeps_every_row_and_merges_only_closed_days(spark, tables_dir):
+    days = loads.compact_closed_days(spark, tables_dir).toArrow()
+    assert_same(days.drop_columns(["files_before", "files_after", "byte_count"]), specified("stored_days", tables_dir))
+    for is_closed, before, after, size in rows_of(days, "is_closed", "files_before", "files_after", "byte_count"):
+        assert after == (1 if is_closed else before) and before > 0 and size > 0
+
+
 def test_unlimited_refresh_inserts_the_whole_backlog(spark, tables_dir):
     inserted = insights.refresh_insights(spark, tables_dir)
     stamped = inserted.where("model_provider = 'rules_based_ai_baseline' AND generated_at IS NOT NULL")

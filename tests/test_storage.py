@@ -8,9 +8,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tests.building import NOON, at, event, events, fact, message, messages, stored, update, updates
 from tests.comparing import assert_same, rows_of
+from tests.failing import crash_at_move
 from tillstream.functions.times import parse_iso_time
+from tillstream.jobs.compaction import compact_closed_days
 from tillstream.operators.messages import encode_events
 from tillstream.schemas import MESSAGE_ID
+from tillstream.session import shuffle_width
 from tillstream.sources import files, workspace
 from tillstream.sources.topics import FolderTopic, KafkaTopic
 from tillstream.streaming.serving import LATEST_METRICS
@@ -70,7 +73,7 @@ def test_earlier_days_are_not_opened(warehouse):
 
 def test_a_merge_sees_and_rewrites_only_the_days_it_touches(warehouse):
     table = warehouse.serving(LATEST_METRICS)
-    table.replace_days(updates(update(1, 1, 1, at(days=-1))))
+    table.replace(updates(update(1, 1, 1, at(days=-1))))
     untouched = data_files(table)
     for batch_id in (2, 3):
         table.merge(updates(update(batch_id, 1, 1)), lambda kept, changes: kept.union(changes))
@@ -94,14 +97,62 @@ def test_publishing_twice_uses_no_position_twice(spark, tmp_path):
     assert len(set(rows_of(topic.read(spark), *MESSAGE_ID))) == 40
 
 
-def test_only_a_small_topic_is_shuffled_for_parsing(spark, tmp_path):
-    topic, sent = FolderTopic(str(tmp_path)), messages(message(0, event()))
-    assert topic.share_out(sent) is not sent
-    for number in range(spark.sparkContext.defaultParallelism):
-        (tmp_path / f"part-{number}").touch()
-    assert topic.share_out(sent) is sent
-    with topic.prepare_batch(sent) as prepared:
-        assert prepared is sent
+def test_a_topic_keeps_its_number_of_partitions(tmp_path):
+    FolderTopic(str(tmp_path), partitions=3).publish(encode_events(events(event())))
+    with pytest.raises(ValueError, match="has 3 partitions"):
+        FolderTopic(str(tmp_path), partitions=4).publish(encode_events(events(event())))
+
+
+def test_files_follow_the_size_of_a_load_and_not_its_tasks(warehouse, settings):
+    rows = stored(*(fact(number, time=at(days=number % 3)) for number in range(600))).repartition(16)
+    warehouse.facts.append(rows)
+    assert len(data_files(warehouse.facts)) == 3
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"})
+    warehouse.errors.append(rows)
+    assert len(data_files(warehouse.errors)) > 1
+
+
+@pytest.mark.parametrize("move", range(5))
+def test_an_interrupted_compaction_neither_loses_nor_doubles_a_row(warehouse, move):
+    for offset in (1, 2):
+        warehouse.facts.append(stored(fact(offset)), f"load-{offset}")
+    with crash_at_move(move):
+        compact_closed_days(warehouse.facts, at(days=1).date())
+    assert rows_of(warehouse.facts.read(), "kafka_offset") == [(1,), (2,)]
+    compact_closed_days(warehouse.facts, at(days=1).date())
+    warehouse.facts.append(stored(fact(2)), "load-2")
+    assert rows_of(warehouse.spark.read.parquet(warehouse.facts.path), "kafka_offset") == [(1,), (2,)]
+    assert len(warehouse.facts.read().inputFiles()) == 1
+    assert compact_closed_days(warehouse.facts, at(days=1).date()) == []
+
+
+@pytest.mark.parametrize("move", range(4))
+def test_an_interrupted_upsert_loses_nothing(warehouse, move):
+    def upsert(row):
+        warehouse.serving(LATEST_METRICS).merge(updates(row), lambda kept, changes: kept.union(changes).distinct())
+
+    upsert(update(1, 1, 1))
+    with crash_at_move(move):
+        upsert(update(2, 1, 1))
+    assert rows_of(warehouse.serving(LATEST_METRICS).read(), "batch_id") in ([(1,)], [(1,), (2,)])
+    upsert(update(2, 1, 1))
+    assert rows_of(warehouse.serving(LATEST_METRICS).read(), "batch_id") == [(1,), (2,)]
+
+
+def test_an_upsert_removes_its_own_versions_and_archives_those_of_other_runs(warehouse):
+    warehouse.serving(LATEST_METRICS).replace(updates(update(1, 1, 1)))
+    table = warehouse.serving(LATEST_METRICS)
+    [first] = data_files(table)
+    for batch_id in (2, 3, 4):
+        table.replace(updates(update(batch_id, 1, 1)))
+    assert len(data_files(table)) == 2 and first.name in {path.name for path in data_files(table)}
+    assert rows_of(table.read(), "batch_id") == [(4,)]
+
+
+def test_a_cluster_without_executors_does_not_get_a_narrow_shuffle():
+    session = mock.Mock(**{"sparkContext.master": "yarn", "sparkContext.defaultParallelism": 2})
+    session.conf.get.side_effect = lambda key, default="200": default
+    assert shuffle_width(session) == 200
 
 
 def test_the_broker_connector_gets_its_options_and_columns(spark):

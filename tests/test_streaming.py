@@ -5,18 +5,22 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.building import NOON, at, event, fact, message, messages, stored, update, updates
+from tests.building import NOON, at, error, event, fact, message, messages, stored, update, updates
 from tests.comparing import assert_same, rows_of
-from tillstream.operators.bursts import order_bursts
-from tillstream.operators.metrics import rolling_kpis
+from tests.failing import crash_at_move
+from tillstream.jobs.compaction import compact_closed_days
+from tillstream.jobs.insights import explain_stored_anomalies
+from tillstream.jobs.repair import repair_warehouse
+from tillstream.operators.metrics import current_metrics, rolling_kpis
 from tillstream.operators.monitoring import alerting
-from tillstream.rules import AlertLimits
+from tillstream.rules import DEFAULT_RULES, AlertLimits
 from tillstream.schemas import MESSAGE, METRIC_UPDATE, STORED_EVENT
 from tillstream.sources.connectors import ExternalWarehouse
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming import serving
-from tillstream.streaming.bursts import ORDER_SLOTS, start_order_slots
+from tillstream.streaming.bursts import current_bursts, start_order_bursts
 from tillstream.streaming.dedupe import UNIQUE_EVENTS, start_dedupe
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.insights import start_insights
@@ -135,23 +139,30 @@ def test_the_failure_of_one_sink_is_raised_and_stops_the_other(spark, replay):
     assert not spark.streams.active
 
 
-def test_the_preview_writes_no_table(spark, replay):
-    replay.deliver(messages(message(0, event())))
-    [query] = replace(main_job(replay), sink=None).start(spark)
-    await_all([query])
-    assert "Console" in query.lastProgress.sink.description
-    assert query.lastProgress.sink.numOutputRows == 1
+def test_the_preview_prints_every_group_and_writes_no_table(spark, replay):
+    replay.deliver(messages(*(message(number, event(category=f"kind{number}")) for number in range(150))))
+    java = spark._jvm
+    printed, console = java.java.io.ByteArrayOutputStream(), getattr(getattr(java.scala, "Console$"), "MODULE$")
+    screen = console.out()
+    console.setOutDirect(java.java.io.PrintStream(printed, True))
+    try:
+        replace(main_job(replay), sink=None).run(spark)
+    finally:
+        console.setOutDirect(screen)
+    assert printed.toString().count("|kind") == 150
     assert not Path(replay.tables.folder).exists()
 
 
 def test_any_connector_can_be_the_sink(spark, replay, tmp_path):
-    replay.deliver(messages(message(0, event())))
-    sink = ExternalWarehouse("orc", table_option="path", table_prefix=f"{tmp_path}/")
+    replay.deliver(messages(message(0, event(6000))))
+    sink = ExternalWarehouse(spark, "orc", table_option="path", table_prefix=f"{tmp_path}/")
     replace(main_job(replay), sink=sink).run(spark)
     facts = spark.read.orc(str(tmp_path / "fact_events"))
     assert (facts.columns, facts.count()) == (STORED_EVENT.names, 1)
     assert spark.read.orc(str(tmp_path / "metric_updates")).columns == METRIC_UPDATE.names
     assert not (tmp_path / "error_events").exists()
+    assert [explain_stored_anomalies(sink).written for _ in range(2)] == [1, 0]
+    assert rows_of(spark.read.orc(str(tmp_path / "anomaly_insights")), "order_id", "risk_score") == [("O1", 65)]
 
 
 def test_only_the_first_arrival_of_an_id_is_kept_across_batches_restarts_and_replays(replay):
@@ -199,7 +210,7 @@ def test_an_older_version_does_not_replace_a_newer_one(replay):
 def test_rolling_kpis_do_not_depend_on_the_batches(replay):
     kpis = replay.tables.serving(serving.ROLLING_KPIS)
     rows = [fact(time=at(days=3)), fact(currency=None), fact(0, 5, at(minutes=7), currency=None), fact(time=None)]
-    start = partial(serving.start_rolling_kpis, replay.stream(STORED_EVENT), kpis, replay.options)
+    start = partial(serving.start_rolling_kpis, replay.stream(STORED_EVENT), replay.tables, replay.options)
     replay.run([stored(*rows[:2]), stored(*rows[2:])], start)
     assert_same(kpis.read(), rolling_kpis(stored(*rows)))
     assert kpis.read().count() == 12 + 13
@@ -216,12 +227,85 @@ def test_an_alert_is_stored_once_and_withdrawn_when_the_rate_recovers(replay):
 
 
 def test_a_late_order_joins_two_bursts(replay):
-    slots = replay.tables.log(ORDER_SLOTS)
-    start = partial(start_order_slots, replay.stream(STORED_EVENT), slots, replay.options)
+    start = partial(start_order_bursts, replay.stream(STORED_EVENT), replay.tables, replay.options)
     apart = [fact(time=at(minutes=minute)) for minute in (0, 0, 5, 25, 26, 36)]
     others = [fact(time=at(minutes=46, microseconds=1)), *[fact(customer_id="")] * 3, fact(time=None)]
     replay.run([stored(*apart, *others)], start)
-    assert rows_of(order_bursts(slots.read()), "order_count") == [(3,), (3,)]
+    assert rows_of(current_bursts(replay.tables), "order_count") == [(3,), (3,)]
     replay.run([stored(fact(time=at(minutes=15)), fact(time=at(minutes=2)))], start)
     replay_last_batch(replay, start)
-    assert rows_of(order_bursts(slots.read())) == [("C1", NOON, at(minutes=36), 8, 160.0)]
+    assert rows_of(current_bursts(replay.tables)) == [("C1", NOON, at(minutes=36), 8, 160.0)]
+
+
+def test_bursts_and_rolling_hours_run_across_midnight(replay):
+    rows = [fact(time=at(hours=12, minutes=minute)) for minute in (2, -8, 12, -17, 40)]
+    facts, tables, options = replay.stream(STORED_EVENT), replay.tables, replay.options
+    replay.run(
+        [stored(*rows[:1]), stored(*rows[1:2]), stored(*rows[2:])],
+        lambda: start_order_bursts(facts, tables, options) + serving.start_rolling_kpis(facts, tables, options),
+    )
+    assert rows_of(current_bursts(tables)) == [("C1", at(hours=12, minutes=-17), at(hours=12, minutes=12), 4, 80.0)]
+    assert_same(tables.serving(serving.ROLLING_KPIS).read(), rolling_kpis(stored(*rows)))
+
+
+def test_with_small_batches_the_drill_crashes_last_and_a_repaired_log_takes_later_updates(spark, replay):
+    job = replace(main_job(replay), max_batch_bytes=1)
+    for offset in range(3):
+        replay.deliver(messages(message(offset, event())).coalesce(1))
+    run_until_crash(spark, job)
+    assert rows_of(replay.tables.facts.read(), "batch_id") == [(0,), (1,), (2,)]
+    assert {path.name for path in Path(replay.options.checkpoint_dir).glob("events/commits/[0-9]*")} == {"0", "1"}
+
+    replay.tables.facts.append(stored(fact(99, batch_id=2)))
+    repair_warehouse(replay.tables, DEFAULT_RULES)
+    replay.deliver(messages(message(3, event()), message(4, event())))
+    job.run(spark)
+    assert rows_of(current_metrics(replay.tables.metrics.read()), "batch_id", "order_count") == [(1, 5)]
+
+
+def test_streams_see_each_load_once_despite_crashes_and_compactions(replay):
+    facts = replay.tables.facts
+
+    def orders_seen(name):
+        own = Replay(replay.spark, f"{replay.folder}/{name}")
+        queries = serving.start_rolling_kpis(own.options.follow(facts, "rolling_kpis"), own.tables, own.options)
+        await_all(queries + start_order_bursts(own.options.follow(facts, "order_bursts"), own.tables, own.options))
+        hour = own.tables.serving(serving.ROLLING_KPIS).read().where(F.col("window_start") == NOON)
+        return rows_of(hour, "order_count"), rows_of(current_bursts(own.tables), "order_count")
+
+    load = stored(fact(1), fact(2), fact(3, time=at(days=1)))
+    with crash_at_move(1):
+        facts.append(load, "a")
+    assert orders_seen("old") == ([(2,)], [])
+    facts.append(load, "a")
+    facts.append(stored(fact(4)), "b")
+    assert compact_closed_days(facts, at(days=9).date()) == ["2025-03-10"]
+    assert orders_seen("old") == orders_seen("new") == ([(3,)], [(3,)])
+
+
+def test_a_batch_opens_no_file_of_the_history(replay):
+    tables, options = replay.tables, replay.options
+
+    def run_batch(time):
+        tables.facts.append(stored(*[fact(time=time)] * 3))
+        tables.metrics.append(updates(update(1, 1, 1, time)))
+        replay.deliver(messages(message(0, event(quantity=0, order_id="known"), time)))
+        latest = tables.serving(serving.LATEST_METRICS)
+        await_all(
+            serving.start_latest_metrics(options.follow(tables.metrics, "latest_metrics"), latest, options)
+            + start_order_bursts(options.follow(tables.facts, "order_bursts"), tables, options)
+            + start_insights(replay.stream(MESSAGE), tables.insights, options)
+        )
+
+    tables.errors.append(stored(error(order_id="known", anomaly_reason="non_positive_quantity")))
+    explain_stored_anomalies(tables)
+    run_batch(NOON)
+    history = {path: path.read_bytes() for path in data_files(replay)}
+    for path in history:
+        # Deliberately corrupted, so that reading it would fail.
+        path.write_bytes(b"not parquet")
+    run_batch(at(days=1))
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert tables.serving(serving.LATEST_METRICS).read().count() == current_bursts(tables).count() == 2
+    assert tables.insights.read().count() == 1

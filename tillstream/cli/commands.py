@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,14 @@ from tillstream.cli import options
 from tillstream.cli.options import UsageError, rules_of, stream_options_of, topic_of, utc_time, warehouse_of
 from tillstream.jobs import maintenance
 from tillstream.jobs.backfill import backfill_event_files
+from tillstream.jobs.compaction import TARGET_FILE_BYTES, compact_closed_days
 from tillstream.jobs.customer_sketches import CUSTOMER_SKETCHES, store_customer_sketches
 from tillstream.jobs.daily_sales import DAILY_SALES, merge_daily_sales
 from tillstream.jobs.end_to_end import run_end_to_end
-from tillstream.jobs.insights import DEFAULT_LIMIT, refresh_insights, rescore_insights
+from tillstream.jobs.insights import DEFAULT_LIMIT, explain_stored_anomalies, rescore_insights
+from tillstream.jobs.repair import repair_warehouse
 from tillstream.jobs.setup import list_objects, load_once, set_up_warehouse
 from tillstream.learning.fraud import learn_fraud_risk, score_orders
-from tillstream.operators.bursts import order_bursts
-from tillstream.operators.marts import anomaly_events
 from tillstream.operators.messages import encode_events
 from tillstream.operators.monitoring import alerting
 from tillstream.operators.sketches import unique_customers
@@ -28,9 +29,9 @@ from tillstream.rules import LIVE_ALERT_LIMITS, AlertLimits
 from tillstream.schemas import ORDER_REVIEW, SALE_EVENT
 from tillstream.sources.event_files import EventFiles
 from tillstream.sources.topics import FolderTopic
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import CURATED, Warehouse
 from tillstream.streaming import serving
-from tillstream.streaming.bursts import ORDER_SLOTS, start_order_slots
+from tillstream.streaming.bursts import ORDER_SLOTS, current_bursts, start_order_bursts
 from tillstream.streaming.dedupe import UNIQUE_EVENTS, start_dedupe
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.insights import start_insights
@@ -54,17 +55,13 @@ def _option(flag: str, **settings: Any) -> OptionGroup:
     return lambda parser: parser.add_argument(flag, **settings)
 
 
-def _print_summary(summary: DataFrame) -> None:
-    summary.show(100, truncate=False)
-
-
 _EVENTS = _option("--events", required=True, help="a Parquet table of raw events")
 _TARGET = _option("--target", required=True, help="a new folder for the rewritten tables")
 _FROM_TOPIC = (options.add_topic, options.add_warehouse, options.add_stream)
 _FROM_TABLES = (options.add_warehouse, options.add_stream)
 _LIVE_VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "alerts": lambda tables: alerting(tables.serving(serving.QUALITY_PERIODS).read()),
-    "bursts": lambda tables: order_bursts(tables.log(ORDER_SLOTS).read()),
+    "bursts": current_bursts,
     "unique-customers": lambda tables: unique_customers(tables.serving(CUSTOMER_SKETCHES).read()),
 }
 
@@ -77,6 +74,7 @@ _LIVE_VIEWS: dict[str, Callable[[Warehouse], DataFrame]] = {
     options.add_rules,
     _option("--coarse", action="store_true", help="coarse reasons, less cleaning and no lineage"),
     _option("--max-clock-lead", type=options.minutes, metavar="MINUTES", help="later-dated events skip the metrics"),
+    _option("--max-batch-bytes", type=int, help="commit a backlog of facts and errors in steps (default: in one)"),
 )
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Load facts, errors and minute metrics from a topic. Without a sink, only print the metrics."""
@@ -87,6 +85,7 @@ def _ingest(spark: SparkSession, arguments: Namespace) -> None:
         rules=rules_of(arguments),
         coarse=arguments.coarse,
         max_clock_lead=arguments.max_clock_lead,
+        max_batch_bytes=arguments.max_batch_bytes,
     )
     job.run(spark)
 
@@ -101,13 +100,12 @@ def _publish(spark: SparkSession, arguments: Namespace) -> None:
     "backfill",
     _option("--files", required=True, help="a folder of JSON-lines files"),
     options.add_warehouse,
-    options.add_checkpoint,
     options.add_rules,
 )
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
-    """Load facts and errors from event files."""
+    """Load facts and errors from the event files that the warehouse has not had yet."""
     warehouse = warehouse_of(spark, arguments)
-    backfill_event_files(EventFiles(arguments.files), warehouse, arguments.checkpoint_dir, rules_of(arguments))
+    backfill_event_files(EventFiles(arguments.files), warehouse, rules_of(arguments))
 
 
 @_command("setup", options.add_warehouse, _option("--load-from", help="a folder of tables to load once"))
@@ -117,7 +115,7 @@ def _setup(spark: SparkSession, arguments: Namespace) -> None:
     warehouse = set_up_warehouse(spark, arguments.warehouse, namespaces)
     if arguments.load_from:
         load_once(Warehouse(spark, arguments.load_from), warehouse)
-    _print_summary(list_objects(spark, namespaces))
+    options.print_rows(list_objects(spark, namespaces))
 
 
 @_command(
@@ -131,12 +129,12 @@ def _end_to_end(spark: SparkSession, arguments: Namespace) -> None:
     """Set up, ingest a folder of messages, write the insights and verify the load."""
     topic, namespaces = FolderTopic(arguments.topic_folder), options.namespaces_of(arguments)
     folders = (arguments.warehouse, arguments.checkpoint_dir)
-    _print_summary(run_end_to_end(spark, topic, *folders, namespaces, rules_of(arguments)))
+    options.print_rows(run_end_to_end(spark, topic, *folders, namespaces, rules_of(arguments)))
 
 
 @_command(
     "insights",
-    options.add_warehouse,
+    options.add_sink,
     options.add_rules,
     options.add_explainer,
     _option("--limit", type=int, default=DEFAULT_LIMIT, help="how many of the newest (default: %(default)s)"),
@@ -144,10 +142,10 @@ def _end_to_end(spark: SparkSession, arguments: Namespace) -> None:
 )
 def _insights(spark: SparkSession, arguments: Namespace) -> None:
     """Score and explain the anomalies that have no insight yet."""
-    tables = warehouse_of(spark, arguments)
-    anomalies = anomaly_events(tables.facts.read(), tables.errors.read())
-    explainer = options.explainer_of(arguments)
-    refresh = refresh_insights(anomalies, tables.insights, arguments.limit, rules_of(arguments), explainer)
+    store = options.sink_of(spark, arguments)
+    if store is None:
+        raise UsageError("give either --warehouse or --connector")
+    refresh = explain_stored_anomalies(store, arguments.limit, rules_of(arguments), options.explainer_of(arguments))
     print(f"fetched {refresh.fetched}, written {refresh.written}")
 
 
@@ -162,7 +160,7 @@ def _rescore(spark: SparkSession, arguments: Namespace) -> None:
 def _compact_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Write the metric log's current rows to a new table."""
     updates = warehouse_of(spark, arguments).metrics.read()
-    _print_summary(maintenance.compact_metrics(updates, Warehouse(spark, arguments.target).metrics))
+    options.print_rows(maintenance.compact_metrics(updates, Warehouse(spark, arguments.target).metrics))
 
 
 @_command("reconcile", options.add_warehouse, _TARGET)
@@ -170,14 +168,14 @@ def _reconcile(spark: SparkSession, arguments: Namespace) -> None:
     """Write a metric log that agrees with the facts."""
     tables, corrected = warehouse_of(spark, arguments), Warehouse(spark, arguments.target).metrics
     findings = maintenance.reconcile_metrics(tables.facts.read(), tables.metrics.read(), corrected)
-    _print_summary(findings.groupBy("finding").count())
+    options.print_rows(findings.groupBy("finding").count())
 
 
 @_command("dedupe-loads", options.add_warehouse, _TARGET)
 def _dedupe_loads(spark: SparkSession, arguments: Namespace) -> None:
     """Write facts and errors with one row per message, in few files per day."""
     replayed = maintenance.dedupe_loads(warehouse_of(spark, arguments), Warehouse(spark, arguments.target))
-    _print_summary(replayed.groupBy("table_name").agg(F.sum("removed_count").alias("removed_count")))
+    options.print_rows(replayed.groupBy("table_name").agg(F.sum("removed_count").alias("removed_count")))
 
 
 @_command("reprocess", options.add_warehouse, _TARGET, options.add_rules)
@@ -188,11 +186,31 @@ def _reprocess(spark: SparkSession, arguments: Namespace) -> None:
     print(f"moved {moved.count()}")
 
 
+@_command("repair", options.add_warehouse, options.add_rules)
+def _repair(spark: SparkSession, arguments: Namespace) -> None:
+    """Recover errors, drop replayed copies and correct metrics and daily sales, in place."""
+    options.print_rows(repair_warehouse(warehouse_of(spark, arguments), rules_of(arguments)).orderBy("event_date"))
+
+
+@_command(
+    "compact-days",
+    options.add_warehouse,
+    _option("--before", type=date.fromisoformat, required=True, help="the first UTC day to leave alone"),
+    _option("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the target size (default: %(default)s)"),
+)
+def _compact_days(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the small files of past days, in place."""
+    tables = warehouse_of(spark, arguments)
+    for layout in (*CURATED, UNIQUE_EVENTS, ORDER_SLOTS):
+        for day in compact_closed_days(tables.log(layout), arguments.before, arguments.file_bytes):
+            print(f"compacted {layout.name} {day}")
+
+
 @_command(
     "daily-sales",
     options.add_warehouse,
-    _option("--loaded-from", type=utc_time, help="at or before the previous run's --loaded-before"),
-    _option("--loaded-before", type=utc_time, required=True, help="all earlier batches must be complete"),
+    _option("--loaded-from", type=utc_time, help="spans may overlap and come in any order"),
+    _option("--loaded-before", type=utc_time, required=True),
 )
 def _daily_sales(spark: SparkSession, arguments: Namespace) -> None:
     """Merge the facts of a span of ingestion time into the daily sales table."""
@@ -266,9 +284,9 @@ def _stream_alerts(spark: SparkSession, arguments: Namespace) -> None:
 @_command("stream-latest-metrics", *_FROM_TABLES)
 def _stream_latest_metrics(spark: SparkSession, arguments: Namespace) -> None:
     """Keep a table of each metric group's current totals."""
-    tables = warehouse_of(spark, arguments)
+    tables, stream = warehouse_of(spark, arguments), stream_options_of(arguments)
     latest = tables.serving(serving.LATEST_METRICS)
-    await_all(serving.start_latest_metrics(tables.metrics.read_stream(), latest, stream_options_of(arguments)))
+    await_all(serving.start_latest_metrics(stream.follow(tables.metrics, "latest_metrics"), latest, stream))
 
 
 @_command(
@@ -279,16 +297,15 @@ def _stream_latest_metrics(spark: SparkSession, arguments: Namespace) -> None:
 def _stream_rolling_kpis(spark: SparkSession, arguments: Namespace) -> None:
     """Keep the last-hour figures of each currency current."""
     tables, stream = warehouse_of(spark, arguments), stream_options_of(arguments)
-    kpis = tables.serving(serving.ROLLING_KPIS)
-    await_all(serving.start_rolling_kpis(tables.facts.read_stream(), kpis, stream, arguments.drop_late))
+    facts = stream.follow(tables.facts, "rolling_kpis")
+    await_all(serving.start_rolling_kpis(facts, tables, stream, arguments.drop_late))
 
 
 @_command("stream-bursts", *_FROM_TABLES)
 def _stream_bursts(spark: SparkSession, arguments: Namespace) -> None:
-    """Keep the order slots current from which bursts are read."""
-    tables = warehouse_of(spark, arguments)
-    slots = tables.log(ORDER_SLOTS)
-    await_all(start_order_slots(tables.facts.read_stream(), slots, stream_options_of(arguments)))
+    """Keep the table of customers' bursts of orders current."""
+    tables, stream = warehouse_of(spark, arguments), stream_options_of(arguments)
+    await_all(start_order_bursts(stream.follow(tables.facts, "order_bursts"), tables, stream))
 
 
 @_command(
@@ -307,12 +324,15 @@ def _show_live_view(spark: SparkSession, arguments: Namespace) -> None:
     _option("name", choices=list(all_plans()), metavar="NAME", help="one of: %(choices)s"),
     _option("--data-dir", required=True, help="a warehouse, or a folder of exported tables"),
     _option("--as-of", type=utc_time, help="the time that counts as now (default: the clock)"),
+    _option("--set", type=options.key_and_value, action="append", default=[], metavar="PARAMETER=VALUE"),
     options.add_output,
 )
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Run a ready-made query."""
     plan = all_plans()[arguments.name]
-    has_clock = "as_of" in inspect.signature(plan).parameters
-    if arguments.as_of and not has_clock:
-        raise UsageError(f"{arguments.name} does not depend on the time")
-    options.emit(plan(spark, arguments.data_dir, **({"as_of": arguments.as_of} if has_clock else {})), arguments)
+    settings = options.plan_settings(plan, arguments.set)
+    if arguments.as_of:
+        if "as_of" not in inspect.signature(plan).parameters:
+            raise UsageError(f"{arguments.name} does not depend on the time")
+        settings["as_of"] = arguments.as_of
+    options.emit(plan(spark, arguments.data_dir, **settings), arguments)

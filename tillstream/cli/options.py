@@ -1,9 +1,12 @@
 """Groups of command-line options, and the settings that they stand for."""
 
+import inspect
 import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from datetime import datetime, timedelta
+from collections.abc import Callable, Iterable
+from datetime import date, datetime, timedelta
 from pkgutil import resolve_name
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,6 @@ from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.sources.connectors import ExternalWarehouse
 from tillstream.sources.topics import FolderTopic, KafkaTopic
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.ingest import Sink
 from tillstream.streaming.runner import StreamOptions
 
 
@@ -42,6 +44,17 @@ def key_and_value(text: str) -> tuple[str, str]:
     return key, os.path.expandvars(value)
 
 
+def plan_settings(plan: Callable[..., DataFrame], given: Iterable[tuple[str, str]]) -> dict[str, Any]:
+    """Values for the parameters of a ready-made query, each read like that parameter's default."""
+    readers = {datetime: utc_time, date: date.fromisoformat, int: int, float: float, str: str}
+    defaults = {name: parameter.default for name, parameter in inspect.signature(plan).parameters.items()}
+    settable = {name: readers[type(value)] for name, value in defaults.items() if type(value) in readers}
+    try:
+        return {name: settable[name](text) for name, text in given}
+    except (KeyError, ValueError) as error:
+        raise UsageError(f"cannot set {error}; the query's settings are: {', '.join(settable) or 'none'}") from error
+
+
 def add_rules(parser: ArgumentParser) -> None:
     """The limits for validity and anomaly."""
     group = parser.add_argument_group("limits")
@@ -73,6 +86,7 @@ def add_topic(parser: ArgumentParser) -> None:
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="a folder of message files, in place of a broker")
     group.add_argument("--topic", default="sales", help="the topic's name (default: %(default)s)")
+    group.add_argument("--partitions", type=int, default=FolderTopic.partitions, help="of a folder that is published to")
     group.add_argument("--broker-option", type=key_and_value, action="append", default=[], metavar="KEY=VALUE")
 
 
@@ -80,7 +94,7 @@ def topic_of(arguments: Namespace) -> KafkaTopic | FolderTopic:
     """The topic that `add_topic` describes."""
     if arguments.brokers:
         return KafkaTopic(arguments.brokers, arguments.topic, dict(arguments.broker_option))
-    return FolderTopic(arguments.topic_folder, arguments.topic)
+    return FolderTopic(arguments.topic_folder, arguments.topic, arguments.partitions)
 
 
 def add_checkpoint(parser: ArgumentParser) -> None:
@@ -140,21 +154,21 @@ def add_sink(parser: ArgumentParser) -> None:
     group.add_argument("--table-prefix", default="", help="put before each table's name, such as 'curated.'")
 
 
-def sink_of(spark: SparkSession, arguments: Namespace) -> Sink | None:
+def sink_of(spark: SparkSession, arguments: Namespace) -> Warehouse | ExternalWarehouse | None:
     """The sink that `add_sink` describes; None, the preview, if it names none."""
     if arguments.connector and arguments.warehouse:
         raise UsageError("give either --warehouse or --connector")
     if arguments.connector:
         options = dict(arguments.connector_option)
-        return ExternalWarehouse(arguments.connector, options, arguments.table_option, arguments.table_prefix)
+        return ExternalWarehouse(spark, arguments.connector, options, arguments.table_option, arguments.table_prefix)
     return warehouse_of(spark, arguments) if arguments.warehouse else None
 
 
 def add_output(parser: ArgumentParser) -> None:
     """What becomes of a result."""
     group = parser.add_argument_group("output")
-    group.add_argument("--output", help="write all rows to this new Parquet folder instead of printing some")
-    group.add_argument("--rows", type=int, default=20, help="how many rows to print (default: %(default)s)")
+    group.add_argument("--output", help="write all rows to this new Parquet folder instead of printing them")
+    group.add_argument("--rows", type=int, help="print at most so many rows (default: all)")
     group.add_argument("--json", action="store_true", help="print one JSON object per row")
 
 
@@ -162,8 +176,16 @@ def emit(result: DataFrame, arguments: Namespace) -> None:
     """Write or print a result as `add_output` describes."""
     if arguments.output:
         result.write.parquet(arguments.output)
-    elif arguments.json:
-        for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(arguments.rows):
-            print(line)
     else:
-        result.show(arguments.rows, truncate=False)
+        print_rows(result if arguments.rows is None else result.limit(arguments.rows), arguments.json)
+
+
+def print_rows(result: DataFrame, as_json: bool = False) -> None:
+    """Print every row, as JSON or separated by tabs below a header. Rows are fetched a partition at a time."""
+    if as_json:
+        line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    else:
+        print(*result.columns, sep="\t")
+        line = F.to_csv(F.struct("*"), {"sep": "\t"})
+    for (text,) in result.select(line).toLocalIterator():
+        print(text)

@@ -2,27 +2,54 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, TimestampType
 
 from tillstream.functions.money import sum_money
 from tillstream.functions.times import utc_date
-from tillstream.operators.quality import is_invalid
+from tillstream.operators.messages import parse_events
+from tillstream.operators.quality import is_invalid, judge_events
 from tillstream.rules import DEFAULT_RULES, Rules
-from tillstream.sources.event_files import EventFiles
+from tillstream.schemas import schema_of
+from tillstream.sources.event_files import EventFiles, read_lines
+from tillstream.sources.tables import Layout
 from tillstream.sources.warehouse import Warehouse
-from tillstream.streaming.ingest import IngestJob
-from tillstream.streaming.runner import StreamOptions, await_all
+from tillstream.streaming.ingest import store_judged
+
+BACKFILLED_FILES = Layout(
+    "backfilled_files",
+    schema_of(file=StringType(), batch_id=LongType(), planned_at=TimestampType()),
+    "planned_date",
+    "planned_at",
+)
+FILES_PER_BATCH = 20_000
 
 
 def backfill_event_files(
-    files: EventFiles, warehouse: Warehouse, checkpoint_dir: str, rules: Rules = DEFAULT_RULES
+    files: EventFiles, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, files_per_batch: int = FILES_PER_BATCH
 ) -> None:
-    """Load the files that `checkpoint_dir` does not list yet. Unreadable lines are quarantined.
+    """Load all files that the warehouse has not had yet. Unreadable lines are quarantined.
 
-    The work is committed batch by batch, so a long backfill resumes where it stopped and a repeated one
-    doubles nothing. The metrics are left alone; reconciling them afterwards adds the backfilled minutes.
+    The warehouse itself records each batch of files before it is loaded. So a backfill that stopped finishes
+    that batch first, and a repeated one doubles nothing. One backfill runs at a time. The metrics are left
+    alone; reconciling them afterwards adds the backfilled minutes.
     """
-    job = IngestJob(files, warehouse, StreamOptions(checkpoint_dir, trigger_interval=None), rules)
-    await_all([job.start_events(warehouse.spark)])
+    record = warehouse.log(BACKFILLED_FILES)
+    for table in (record, warehouse.facts, warehouse.errors):
+        table.create()
+    present = files.list(warehouse.spark)
+    batch_id = record.read().agg(F.max("batch_id")).first()[0]
+    while True:
+        if batch_id is not None and not warehouse.errors.has_load(load_id := f"backfill-{batch_id}"):
+            planned = record.read().where(F.col("batch_id") == batch_id).select("file").collect()
+            judged = judge_events(parse_events(read_lines(warehouse.spark, [row.file for row in planned])), rules)
+            store_judged(judged.withColumn("batch_id", F.lit(batch_id).cast("long")), warehouse, load_id)
+
+        waiting = present.join(record.read(), "file", "anti")
+        if waiting.isEmpty():
+            return
+        batch_id = 0 if batch_id is None else batch_id + 1
+        marks = {"batch_id": F.lit(batch_id).cast("long"), "planned_at": F.current_timestamp()}
+        record.append(waiting.orderBy("file").limit(files_per_batch).withColumns(marks))
 
 
 def loaded_per_day(loaded: DataFrame) -> DataFrame:

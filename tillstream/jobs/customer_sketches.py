@@ -24,4 +24,4 @@ def store_customer_sketches(facts: LogTable, sketches: ServingTable, since: date
     rows = facts.read(since)
     if since is not None:
         rows = rows.where(utc_date("event_timestamp") >= since)
-    sketches.replace_days(customer_sketches(rows))
+    sketches.replace(customer_sketches(rows))

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.insights import build_insights, pending_anomalies, rescored_insights
+from tillstream.operators.marts import anomaly_events
 from tillstream.rules import DEFAULT_RULES, Rules
-from tillstream.sources.tables import LogTable
+from tillstream.sources.connectors import ExternalWarehouse
+from tillstream.sources.tables import LogTable, Table
+from tillstream.sources.warehouse import ERRORS, FACTS, INSIGHTS, Warehouse
 from tillstream.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -29,7 +32,7 @@ class Refresh:
 
 def refresh_insights(
     anomalies: DataFrame,
-    insights: LogTable,
+    insights: Table,
     limit: int | None = None,
     rules: Rules = DEFAULT_RULES,
     explainer: Explainer = explain_by_template,
@@ -45,6 +48,21 @@ def refresh_insights(
     return Refresh(fetched, written, built.drop("anomaly_rows"))
 
 
+def explain_stored_anomalies(
+    store: Warehouse | ExternalWarehouse,
+    limit: int | None = None,
+    rules: Rules = DEFAULT_RULES,
+    explainer: Explainer = explain_by_template,
+    now: datetime | None = None,
+) -> Refresh:
+    """Run `refresh_insights` on the tables that the main job loads, wherever they are."""
+    facts, errors = store.log(FACTS), store.log(ERRORS)
+    facts.create()
+    errors.create()
+    anomalies = anomaly_events(facts.read(), errors.read())
+    return refresh_insights(anomalies, store.log(INSIGHTS), limit, rules, explainer, now)
+
+
 def rescore_insights(
     insights: DataFrame, updated: LogTable, rules: Rules = DEFAULT_RULES, explainer: Explainer = explain_by_template
 ) -> DataFrame:

@@ -34,8 +34,9 @@ def dedupe_loads(source: Warehouse, cleaned: Warehouse) -> DataFrame:
     reports = []
     for layout in (FACTS, ERRORS):
         stored = source.log(layout).read()
-        cleaned.log(layout).fill(repairs.first_loads(stored))
-        reports.append(repairs.replayed_messages(stored).select(F.lit(layout.name).alias("table_name"), "*"))
+        replayed = materialize(repairs.replayed_messages(stored), "replayed-messages")
+        cleaned.log(layout).fill(repairs.first_loads(stored, replayed))
+        reports.append(replayed.select(F.lit(layout.name).alias("table_name"), "*"))
     return stacked(reports)
 
 

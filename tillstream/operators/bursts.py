@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.money import sum_money
-from tillstream.functions.times import MINUTE, floor_time, shift_time
+from tillstream.functions.times import MINUTE, floor_time, shift_time, utc_date
 
 BURST_GAP = 10 * MINUTE
+MIN_ORDERS = 3
 
 
 def order_slots(facts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
@@ -26,28 +27,37 @@ def order_slots(facts: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
             F.count("*").alias("order_count"),
             sum_money("order_amount").alias("gross_sales"),
         )
+        .drop("slot_start")
     )
 
 
-def order_bursts(slots: DataFrame, gap: timedelta = BURST_GAP, min_orders: int = 3) -> DataFrame:
-    """Join slots into maximal runs with at most `gap` between orders, and keep those of `min_orders`.
+def bursts_within_days(slots: DataFrame, gap: timedelta = BURST_GAP, min_orders: int = MIN_ORDERS) -> DataFrame:
+    """Each UTC day's runs with at most `gap` between orders: those of `min_orders`, and those that may go on."""
+    runs = _runs(slots.withColumn("day", utc_date("first_time")), ["customer_id", "day"], gap)
+    return runs.where((F.col("order_count") >= min_orders) | _nears_midnight(gap))
 
-    A slot may come in several parts, as when it was filled by several batches.
-    """
-    in_time = Window.partitionBy("customer_id").orderBy("slot_start")
-    continues = F.col("first_time") <= shift_time(F.lag("last_time").over(in_time), gap)
-    numbered = (
-        _merged_by(slots, "slot_start")
-        .withColumn("opens_burst", F.when(continues, 0).otherwise(1))
-        .withColumn("burst", F.sum("opens_burst").over(in_time))
-    )
-    return _merged_by(numbered, "burst").where(F.col("order_count") >= min_orders).drop("burst")
 
+def whole_bursts(day_bursts: DataFrame, gap: timedelta = BURST_GAP, min_orders: int = MIN_ORDERS) -> DataFrame:
+    """The maximal runs of `min_orders` among `bursts_within_days`. Only those near midnight need to be joined."""
+    joined = _runs(day_bursts.where(_nears_midnight(gap)), ["customer_id"], gap)
+    return day_bursts.where(~_nears_midnight(gap)).unionByName(joined).where(F.col("order_count") >= min_orders)
 
-def _merged_by(slots: DataFrame, key: str) -> DataFrame:
-    return slots.groupBy("customer_id", key).agg(
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("order_count").alias("order_count"),
-        sum_money("gross_sales").alias("gross_sales"),
-    )
+
+def _nears_midnight(gap: timedelta) -> Column:
+    return utc_date(shift_time("first_time", -gap)) != utc_date(shift_time("last_time", gap))
+
+
+def _runs(parts: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+    """Join parts that overlap or are at most `gap` apart."""
+    in_time = Window.partitionBy(*keys).orderBy("first_time")
+    reached = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = F.when(F.col("first_time") <= shift_time(reached, gap), 0).otherwise(1)
+    numbered = parts.withColumn("opens_run", opens_run).withColumn("run", F.sum("opens_run").over(in_time))
+    totals = {
+        "first_time": F.min("first_time"),
+        "last_time": F.max("last_time"),
+        "order_count": F.sum("order_count"),
+        "gross_sales": sum_money("gross_sales"),
+    }
+    runs = numbered.groupBy(*keys, "run").agg(*(total.alias(name) for name, total in totals.items()))
+    return runs.select("customer_id", *totals)

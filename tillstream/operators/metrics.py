@@ -15,6 +15,7 @@ MINUTE_METRIC_COLUMNS = [name for name in METRIC_UPDATE.names if name != "batch_
 # The event fields on which the minute metrics depend.
 METRIC_FIELDS = ("event_time", "customer_id", *SLICERS, *CHECKED_FIELDS)
 FIGURES = ("order_count", "gross_sales", "avg_order_value", "anomaly_count")
+ROLLING_LENGTH, ROLLING_STEP = HOUR, 5 * MINUTE
 
 
 def order_figures() -> list[Column]:
@@ -49,11 +50,21 @@ def minute_metrics(
     return totals.withColumn("window_end", shift_time("window_start", MINUTE)).select(*MINUTE_METRIC_COLUMNS)
 
 
-def rolling_kpis(facts: DataFrame, length: timedelta = HOUR, step: timedelta = 5 * MINUTE) -> DataFrame:
+def rolling_kpis(facts: DataFrame, length: timedelta = ROLLING_LENGTH, step: timedelta = ROLLING_STEP) -> DataFrame:
     """The figures of each currency over windows of `length` that start every `step`."""
-    window = F.window("event_timestamp", duration_text(length), duration_text(step))
-    totals = facts.groupBy(window, "currency").agg(*order_figures())
-    return totals.selectExpr("window.start AS window_start", "window.end AS window_end", "currency", *FIGURES)
+    return windows_of_panes(kpi_panes(facts, step), length, step)
+
+
+def kpi_panes(facts: DataFrame, step: timedelta = ROLLING_STEP) -> DataFrame:
+    """The figures of each currency per `step`. A fact falls in one pane, though in many windows."""
+    return _per_window(facts, F.window("event_timestamp", duration_text(step)), order_figures())
+
+
+def windows_of_panes(panes: DataFrame, length: timedelta = ROLLING_LENGTH, step: timedelta = ROLLING_STEP) -> DataFrame:
+    """Add up `kpi_panes` into windows of `length`, which must be a multiple of their `step`."""
+    if length % step:
+        raise ValueError("a window must hold a whole number of panes")
+    return _per_window(panes, F.window("window_start", duration_text(length), duration_text(step)), combined_figures())
 
 
 def current_metrics(updates: DataFrame) -> DataFrame:
@@ -67,6 +78,11 @@ def current_metrics(updates: DataFrame) -> DataFrame:
     return newest.select(*METRIC_UPDATE.names)
 
 
+def _per_window(rows: DataFrame, window: Column, figures: list[Column]) -> DataFrame:
+    totals = rows.groupBy(window, "currency").agg(*figures)
+    return totals.selectExpr("window.start AS window_start", "window.end AS window_end", "currency", *FIGURES)
+
+
 def _figures(orders: Column, amount: str, anomalies: Column) -> list[Column]:
     values = (orders, sum_money(amount), average_money(sum_cents(amount), orders), anomalies)
     return [value.alias(name) for name, value in zip(FIGURES, values, strict=True)]

@@ -1,6 +1,6 @@
 """Ready-made queries: functions of `(spark, data_dir)` that return a DataFrame.
 
 `data_dir` holds tables as `<name>.parquet`: an export of plain files, or a warehouse that the jobs wrote. No
-plan changes it. A plan that writes does so in a new work folder below `spark.checkpoint.dir`, and returns what
-it reads back from there.
+plan changes it. A plan that writes does so in a scratch folder below `spark.checkpoint.dir`, which lasts as long
+as the application, and returns what it reads back from there.
 """

@@ -1,4 +1,4 @@
-"""The dates that plans assume unless told otherwise: those of the March 2025 trading period."""
+"""The dates of the March 2025 trading period, for its closing reports, replays and back tests."""
 
 from datetime import UTC, date, datetime
 
@@ -9,5 +9,6 @@ PERIOD_END = datetime(2025, 3, 31, tzinfo=UTC)
 REPLAY_CUTS = (datetime(2025, 3, 30, 21, 0, 30, tzinfo=UTC), datetime(2025, 3, 30, 23, 30, 30, tzinfo=UTC))
 
 DAILY_SALES_CUT = datetime(2025, 3, 29, 12, tzinfo=UTC)
+FIRST_OPEN_DAY = date(2025, 3, 29)
 FRAUD_TEST_FROM = datetime(2025, 3, 27, tzinfo=UTC)
 FORECAST_FROM = date(2025, 3, 28)

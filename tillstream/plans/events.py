@@ -8,13 +8,12 @@ from tillstream.operators.messages import encode_events, parse_events
 from tillstream.operators.metrics import minute_metrics
 from tillstream.sources.topics import FolderTopic
 from tillstream.sources.warehouse import Warehouse
-from tillstream.sources.workspace import new_work_folder
+from tillstream.sources.workspace import new_scratch_folder
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the archived topic into typed events with their lineage; broken payloads give nulls."""
-    topic = Warehouse(spark, data_dir).topic
-    return parse_events(topic.share_out(topic.read(spark)))
+    return parse_events(Warehouse(spark, data_dir).read_messages())
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +49,30 @@ def rebuild_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw events to a new folder topic, and show the messages as a consumer reads them."""
-    topic = FolderTopic(new_work_folder(spark, "topic"))
+    topic = FolderTopic(new_scratch_folder(spark, "topic"))
     topic.publish(encode_events(Warehouse(spark, data_dir).read_events()))
     payload = F.col("message_value").cast("string")
     shown = ("event_id", "event_time", "customer_email", "category", "quantity", "order_amount", "is_test_event")
-    return parse_events(topic.share_out(topic.read(spark)), shown, keep=["message_key", "message_value"]).select(
+    return parse_events(topic.read(spark), shown, keep=["message_key", "message_value"]).select(
         F.col("message_key").cast("string"), payload, F.size(F.json_object_keys(payload)).alias("key_count"), *shown
     )
 
 
+def append_keyed_topic(spark: SparkSession, data_dir: str, partitions: int = FolderTopic.partitions) -> DataFrame:
+    """Publish the web orders and then all others to one topic, and show where each message went."""
+    topic = FolderTopic(new_scratch_folder(spark, "topic"), partitions=partitions)
+    events, is_web = Warehouse(spark, data_dir).read_events(), F.col("sales_channel").eqNullSafe("web")
+    topic.publish(encode_events(events.where(is_web)))
+    second_run_from = F.lit(topic.next_offsets(spark))[F.col("kafka_partition")]
+    topic.publish(encode_events(events.where(~is_web)))
+    return parse_events(topic.read(spark), ["event_id"], ["kafka_partition", "kafka_offset", "message_key"]).select(
+        F.when(F.col("kafka_offset") < second_run_from, 1).otherwise(2).alias("publish_run"),
+        "kafka_partition",
+        "kafka_offset",
+        F.col("message_key").cast("string"),
+        "event_id",
+    )
+
+
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_events(Warehouse(spark, data_dir).read_events()).drop("ingestion_timestamp")

@@ -1,7 +1,8 @@
 """Finding plans by name, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,11 +11,11 @@ from tillstream.plans import analysis, dashboard, estimates, events, insights, l
 _MODULES = (events, marts, dashboard, insights, monitoring, analysis, estimates, loads, streams)
 
 
-def all_plans() -> dict[str, Callable[..., DataFrame]]:
+def all_plans(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the plan modules, by its name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -8,7 +8,6 @@ from tillstream.jobs import insights as jobs
 from tillstream.operators import insights, risk
 from tillstream.operators.explainers import Explainer, explain_by_template
 from tillstream.operators.quality import check_and_flag
-from tillstream.plans.calendar import PERIOD_END
 from tillstream.plans.marts import anomaly_events
 from tillstream.sources.warehouse import INSIGHTS, Warehouse
 
@@ -36,7 +35,7 @@ def explain_anomalies(spark: SparkSession, data_dir: str, explainer: Explainer =
     return explained.select("insight_id", "risk_level", "anomaly_explanation", "recommended_action")
 
 
-def build_insights(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def build_insights(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The full insight, with score and prose, that each stored anomaly would get. Nothing is written."""
     return insights.build_insights(risk.score_anomalies(anomaly_events(spark, data_dir)), now=as_of)
 

@@ -7,43 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.functions.times import HOUR, in_utc
 from tillstream.operators import marts
 from tillstream.operators.metrics import current_metrics
-from tillstream.plans.calendar import PERIOD_END
 from tillstream.sources.tables import LogTable
 from tillstream.sources.warehouse import Warehouse
 
 
-def realtime_kpis(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def realtime_kpis(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Orders, sales, average order value and anomalies of the last hour."""
     return marts.realtime_kpis(_recent(Warehouse(spark, data_dir).metrics, as_of), as_of)
 
 
-def business_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def business_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The last hour's totals, its leading category and channel, and a paragraph that states them."""
     tables = Warehouse(spark, data_dir)
     return marts.business_summary(_recent(tables.facts, as_of), _recent(tables.metrics, as_of), as_of)
 
 
-def hourly_totals(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def hourly_totals(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The last hour's totals from the facts, which include the events that were too late for the metrics."""
     return marts.hourly_totals(_recent(Warehouse(spark, data_dir).facts, as_of), as_of)
 
 
-def top_category(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def top_category(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The category that sold most in the last hour."""
     return marts.top_seller(_recent(Warehouse(spark, data_dir).metrics, as_of), "category", as_of)
 
 
-def top_channel(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def top_channel(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The channel that sold most in the last hour."""
     return marts.top_seller(_recent(Warehouse(spark, data_dir).metrics, as_of), "sales_channel", as_of)
 
 
-def last_hour_leaders(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def last_hour_leaders(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Categories and channels ranked by their sales in the last hour."""
     return marts.last_hour_leaders(_recent(Warehouse(spark, data_dir).metrics, as_of), as_of)
 
 
-def last_hour_by_currency(spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_END) -> DataFrame:
+def last_hour_by_currency(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The last hour's totals per currency, beside those of the hour before."""
     return marts.last_hour_by_currency(_recent(Warehouse(spark, data_dir).facts, as_of), as_of)
 

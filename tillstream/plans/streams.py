@@ -1,23 +1,24 @@
 """Plans that replay stored rows through a streaming job and return what the job wrote."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.operators.bursts import order_bursts
+from tillstream.jobs.insights import explain_stored_anomalies
 from tillstream.operators.metrics import current_metrics
 from tillstream.operators.monitoring import alerting
 from tillstream.operators.quality import FREE_TEXT_FIELDS
 from tillstream.operators.repairs import minute_coverage
 from tillstream.plans.calendar import REPLAY_CUTS
 from tillstream.schemas import LINEAGE, MESSAGE, MESSAGE_ID, METRIC_GROUP, METRIC_UPDATE
+from tillstream.sources.connectors import ExternalWarehouse
 from tillstream.sources.topics import FolderTopic
-from tillstream.sources.warehouse import Warehouse
+from tillstream.sources.warehouse import INSIGHTS, Warehouse
 from tillstream.streaming import serving
-from tillstream.streaming.bursts import ORDER_SLOTS, start_order_slots
+from tillstream.streaming.bursts import current_bursts, start_order_bursts
 from tillstream.streaming.dedupe import UNIQUE_EVENTS, start_dedupe
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.insights import start_insights
@@ -119,7 +120,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.fresh(spark, "alerts")
     periods = replay.tables.serving(serving.QUALITY_PERIODS)
     topic = Warehouse(spark, data_dir).topic
-    await_all(serving.start_quality_alerts(topic.share_out(topic.read_stream(spark)), periods, replay.options))
+    await_all(serving.start_quality_alerts(topic.read_stream(spark), periods, replay.options))
     alerts = alerting(periods.read()).drop("invalid_rate")
     return alerts.withColumnsRenamed({"period_start": "window_start", "event_count": "message_count"})
 
@@ -136,17 +137,34 @@ def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the facts into one-hour windows per currency that advance every five minutes."""
     replay = Replay.fresh(spark, "rolling-kpis")
-    kpis = replay.tables.serving(serving.ROLLING_KPIS)
-    await_all(serving.start_rolling_kpis(Warehouse(spark, data_dir).facts.read_stream(), kpis, replay.options))
-    return kpis.read()
+    facts = replay.options.follow(Warehouse(spark, data_dir).facts, "rolling_kpis")
+    await_all(serving.start_rolling_kpis(facts, replay.tables, replay.options))
+    return replay.tables.serving(serving.ROLLING_KPIS).read()
 
 
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the facts, and show each run of three or more orders of a customer at most ten minutes apart."""
     replay = Replay.fresh(spark, "bursts")
-    slots = replay.tables.log(ORDER_SLOTS)
-    await_all(start_order_slots(Warehouse(spark, data_dir).facts.read_stream(), slots, replay.options))
-    return order_bursts(slots.read())
+    facts = replay.options.follow(Warehouse(spark, data_dir).facts, "order_bursts")
+    await_all(start_order_bursts(facts, replay.tables, replay.options))
+    return current_bursts(replay.tables)
+
+
+def external_store_insights(
+    spark: SparkSession, data_dir: str, cut: datetime = REPLAY_CUTS[0], connector: str = "orc"
+) -> DataFrame:
+    """Load the topic through a file connector in two deliveries, explain each, and show the store's insights."""
+    replay = Replay.fresh(spark, "external-store")
+    store = ExternalWarehouse(spark, connector, table_option="path", table_prefix=f"{replay.tables.folder}/")
+    job = IngestJob(FolderTopic(replay.inbox), store, replay.options)
+    run_times = []
+    for messages in _deliveries(spark, data_dir, [cut]):
+        replay.deliver(messages)
+        job.run(spark)
+        run_times.append(datetime.now(UTC))
+        explain_stored_anomalies(store, now=run_times[-1])
+    delivery = F.array_position(F.lit(run_times), F.col("generated_at")).cast("int")
+    return store.log(INSIGHTS).read().select("insight_id", "order_id", "anomaly_reason", delivery.alias("delivery"))
 
 
 def _inbox_job(replay: Replay) -> IngestJob:

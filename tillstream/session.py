@@ -1,5 +1,6 @@
 """Spark sessions: defaults that suit these jobs, and what the jobs read from a session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,17 @@ def build_session(app_name: str = "tillstream", settings: Mapping[str, str] | No
     return spark
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The tasks of a shuffle that Spark does not resize: the configured number, or else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The tasks of a shuffle that Spark does not resize. Unless configured, a single machine takes one per core.
+
+    A cluster takes Spark's default, since it may have no executors yet whose cores could be counted.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and is_single_machine(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))

@@ -1,9 +1,10 @@
-"""Loading an external database through any Spark connector, in place of Parquet tables."""
+"""Loading and reading an external database through any Spark connector, in place of Parquet tables."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.sources.tables import Layout
 
@@ -12,10 +13,20 @@ from tillstream.sources.tables import Layout
 class ConnectorTable:
     """One table behind a connector."""
 
+    spark: SparkSession
     layout: Layout
     connector: str
     options: Mapping[str, str] = field(repr=False)
 
+    def create(self) -> None:
+        """Make the table, without rows, unless it exists."""
+        columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.layout.schema)
+        self.spark.range(0).select(*columns).write.format(self.connector).options(**self.options).mode("ignore").save()
+
+    def read(self) -> DataFrame:
+        """The table's rows, in the layout's types."""
+        return self.spark.read.format(self.connector).options(**self.options).load().to(self.layout.schema)
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Append `rows` in the table's column order; no rows open no connection."""
         rows = rows.select(*self.layout.schema.names).persist()
@@ -32,8 +43,9 @@ class ConnectorTable:
 
 @dataclass(frozen=True)
 class ExternalWarehouse:
-    """A sink for the ingest job. The option `table_option` gets `table_prefix` plus each table's name."""
+    """The curated tables in another system. The option `table_option` gets `table_prefix` plus each table's name."""
 
+    spark: SparkSession
     connector: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_option: str = "dbtable"
@@ -42,4 +54,4 @@ class ExternalWarehouse:
     def log(self, layout: Layout) -> ConnectorTable:
         """The table of that layout."""
         options = {**self.options, self.table_option: self.table_prefix + layout.name}
-        return ConnectorTable(layout, self.connector, options)
+        return ConnectorTable(self.spark, layout, self.connector, options)

@@ -1,22 +1,20 @@
 """Folders of JSON-lines files with one event per line."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillstream.operators.messages import event_json
-from tillstream.schemas import schema_of
-from tillstream.sources.files import stream_files
-from tillstream.sources.topics import number_messages
+from tillstream.operators.numbering import number_in_order
+from tillstream.sources.files import escape_glob
 
 
 @dataclass(frozen=True)
 class EventFiles:
-    """Event files as a source of the main job: a file is a topic, and its last change the time of arrival."""
+    """The event files of a folder and its subfolders."""
 
     folder: str
 
@@ -24,22 +22,25 @@ class EventFiles:
         """Write events unchanged. The folder must not exist yet."""
         events.select(event_json()).write.text(self.folder)
 
-    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
-        """The non-blank lines as messages. Lines have no number while they are a stream."""
-        lines = stream_files(spark, self.folder, schema_of(value=StringType()), "text", bounded)
-        return lines.where(F.trim("value") != "").selectExpr(
-            "CAST(value AS binary) AS message_value",
-            "_metadata.file_path AS topic",
-            "CAST(NULL AS int) AS kafka_partition",
-            "CAST(NULL AS bigint) AS kafka_offset",
-            "_metadata.file_modification_time AS kafka_timestamp",
-        )
-
-    def share_out(self, messages: DataFrame) -> DataFrame:
-        """The lines as they are: text splits among the cores by itself."""
-        return messages
-
-    @contextmanager
-    def prepare_batch(self, messages: DataFrame) -> Iterator[DataFrame]:
-        """Give each line a partition and an offset, so that equal lines stay distinct messages."""
-        yield number_messages(messages)
+    def list(self, spark: SparkSession) -> DataFrame:
+        """The URI of each `file`. No file is opened."""
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(escape_glob(self.folder))
+        return files.select(F.col("_metadata.file_path").alias("file"))
+
+
+def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The non-blank lines of these URIs as messages.
+
+    A file is a topic of one partition, a line's number is its offset, and the file's last change is the time of
+    arrival. So equal lines stay distinct messages, and a line is the same message however the file is split.
+    """
+    lines = spark.read.text([escape_glob(unquote(uri)) for uri in files]).selectExpr(
+        "value",
+        "_metadata.file_path AS topic",
+        "_metadata.file_block_start AS split_start",
+        "_metadata.file_modification_time AS kafka_timestamp",
+    )
+    numbered = number_in_order(lines, "topic", "split_start", "kafka_offset").where(F.trim("value") != "")
+    return numbered.selectExpr(
+        "CAST(value AS binary) AS message_value", "topic", "0 AS kafka_partition", "kafka_offset", "kafka_timestamp"
+    )

@@ -1,16 +1,13 @@
 """Paths on any file system that Spark can reach: HDFS, an object store or a local disk."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# What one task usually reads, and the usual size of a Parquet row group.
-SPLIT_BYTES = 128 << 20
-
 # A file stream skips files that are a week older than the newest it has seen, unless told otherwise.
 _ANY_FILE_AGE = "36500d"
 
@@ -26,21 +23,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def find_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below `folder` that match a glob pattern."""
-    file_system, location = _resolve(spark, join_path(_escape_glob(folder), pattern))
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+def find_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths that match a glob pattern below `folder`, relative to it."""
+    depth = pattern.count("/") + 1
+    return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in _glob(spark, folder, pattern)]
 
 
-def is_smaller_than(spark: SparkSession, path: str, files: int, size: int) -> bool:
-    """Whether `path` holds fewer than `files` files and `size` bytes. The listing stops at either bound."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return True
-    listing = file_system.listFiles(location, True)
-    while files > 0 and size > 0 and listing.hasNext():
-        files, size = files - 1, size - listing.next().getLen()
-    return files > 0 and size > 0
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> list[int]:
+    """The bytes of each file that matches a glob pattern below `folder`."""
+    return [status.getLen() for status in _glob(spark, folder, pattern)]
 
 
 def files_fit(spark: SparkSession, file_uris: Iterable[str], size: int) -> bool:
@@ -74,26 +65,55 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, creating the target's parents. An existing target is refused."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_hadoop_path(spark, source), location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made and filled in this run, under a name of its own."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", bounded: bool = False
+    spark: SparkSession, path: str, schema: StructType, max_batch_bytes: int | None = None, moved_to: Sequence[str] = ()
 ) -> DataFrame:
-    """Stream one file, or the present and future files of a folder and its subfolders.
+    """Stream one Parquet file, or the present and future files of a folder and its subfolders.
 
-    A batch takes all waiting files or, if `bounded`, about one split of them per core.
+    A batch takes all waiting files, or about `max_batch_bytes` of them. `moved_to` are patterns of hidden
+    subfolders to which files may be moved; a file is then known by its name, and read once wherever it lies.
     """
-    reader = spark.readStream.format(file_format).schema(schema)
-    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
-    if bounded:
-        reader = reader.option("maxBytesPerTrigger", SPLIT_BYTES * spark.sparkContext.defaultParallelism)
+    reader = spark.readStream.schema(schema)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE, fileNameOnly=bool(moved_to))
+    if max_batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     # A plain path must name an existing folder; a pattern may also match one file, or nothing yet.
-    parent, slash, name = _escape_glob(str(path).rstrip("/")).rpartition("/")
-    return reader.load(f"{parent}{slash}{{{name}}}")
+    parent, slash, name = escape_glob(str(path).rstrip("/")).rpartition("/")
+    places = ",".join([name, *(join_path(name, pattern) for pattern in moved_to)])
+    return reader.parquet(f"{parent}{slash}{{{places}}}")
 
 
-def _escape_glob(path: str) -> str:
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Iterable[JavaObject]:
+    file_system, location = _resolve(spark, join_path(escape_glob(folder), pattern))
+    return file_system.globStatus(location) or ()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    # The full name takes one call into the JVM, where each dotted step would take its own.
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

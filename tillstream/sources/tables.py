@@ -1,40 +1,55 @@
-"""Parquet tables in folders by UTC day, with writes that are safe to repeat."""
+"""Plain Parquet tables in folders by UTC day, with writes that are safe to interrupt and to repeat.
+
+Rows are first written to a hidden folder of the table and then moved into place, so a data file appears once,
+whole and under its final name.
+"""
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from typing import ClassVar, Protocol
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
 from tillstream.functions.text import text_or
-from tillstream.functions.times import utc_date
+from tillstream.functions.times import utc_date, utc_hour_of_day
 from tillstream.session import shuffle_width
-from tillstream.sources.files import find_paths, join_path, make_folder, path_exists, stream_files
+from tillstream.sources.files import (
+    find_names,
+    join_path,
+    make_folder,
+    move_path,
+    path_exists,
+    remove_own_folder,
+    stream_files,
+)
+from tillstream.sources.swaps import ARCHIVE, UNDER_WAY, Swaps, next_swap_number
 
 LOAD_COLUMN = "load_id"
+HOUR_COLUMN = "utc_hour"
+NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # Without adaptive execution, as in a stateful stream, tasks are not sized to the data and are often tiny.
 _UNSIZED_TASKS_PER_FILE = 8
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_STAGING, _STAGED_MARK, _RECEIPTS, _REWRITE = "_staging", "_written", "_completed_loads", "rewrite."
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's columns, and the folder column `day_column`: the UTC date of the column `time_column`.
 
-    If loads come `in_time_order`, each task holds few days, and the tasks write side by side without a shuffle.
+    A serving table that is `hourly` has a folder per hour below each day.
     """
 
     name: str
     schema: StructType
     day_column: str
     time_column: str
-    in_time_order: bool = False
+    hourly: bool = False
 
     def day(self) -> Column:
         """The day of a row. A table that has the date among its columns names it as its `time_column` too."""
@@ -51,13 +66,37 @@ class Appendable(Protocol):
         """Whether that load is known to be stored."""
 
 
+class Table(Appendable, Protocol):
+    """A table that takes loads and can be read back."""
+
+    def create(self) -> None:
+        """Make the table readable before its first rows arrive."""
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+
+
+def day_names(rows: DataFrame, *days: Column) -> set[str]:
+    """The distinct values of these date columns, spelled as in folder names."""
+    names = F.explode(F.array(*(text_or(day, NULL_DAY) for day in days)))
+    return {name for (name,) in rows.select(names).distinct().collect()}
+
+
+def is_before(day_name: str, day: date) -> bool:
+    """Whether a folder's day is known and earlier. Dates compare as text, but years beyond 9999 carry a plus sign."""
+    return day_name != NULL_DAY and not day_name.startswith("+") and day_name < day.isoformat()
+
+
 @dataclass(frozen=True)
 class _DayTable:
     spark: SparkSession
     path: str
     layout: Layout
 
-    subfolders: ClassVar[tuple[StructField, ...]] = ()
+    @property
+    def subfolders(self) -> list[StructField]:
+        """The partition columns below the day."""
+        return []
 
     @property
     def columns(self) -> list[str]:
@@ -67,14 +106,19 @@ class _DayTable:
     @property
     def folder_columns(self) -> list[str]:
         """The partition columns, outermost first."""
-        return [self.layout.day_column, *(field.name for field in self.subfolders)]
+        return [self.layout.day_column, *(column.name for column in self.subfolders)]
 
     @property
     def stored_schema(self) -> StructType:
         """The data columns followed by the partition columns."""
-        data = [field for field in self.layout.schema if field.name != self.layout.day_column]
+        data = [column for column in self.layout.schema if column.name != self.layout.day_column]
         return StructType([*data, StructField(self.layout.day_column, DateType()), *self.subfolders])
 
+    @property
+    def swaps(self) -> Swaps:
+        """What replaces the table's folders."""
+        return Swaps(self.spark, self.path, "/".join(f"{name}=*" for name in self.folder_columns))
+
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
         return path_exists(self.spark, self.path)
@@ -83,122 +127,231 @@ class _DayTable:
         """Make the table readable before its first rows arrive. An existing table is left alone."""
         make_folder(self.spark, self.path)
 
+    def day_folder(self, day_name: str) -> str:
+        """The name of that day's folder."""
+        return f"{self.layout.day_column}={day_name}"
+
+    def stored_days(self) -> set[str]:
+        """The days that have a folder."""
+        return {name.partition("=")[2] for name in find_names(self.spark, self.path, self.day_folder("*"))}
+
     def read(self, since: date | None = None) -> DataFrame:
         """The table's rows. The folders of days before `since` are not even listed, but no row is filtered.
 
         Plain Parquet files without day folders, such as an export, are read in full.
         """
-        if since is None or not (days := self._stored_days()):
-            return self._read_paths(self.path)
-        # Dates compare as text, except that years beyond 9999 carry a plus sign.
-        return self._read_days(day for day in days - {_NULL_DAY} if day >= since.isoformat() or day.startswith("+"))
+        if since is None or not (days := self.stored_days()):
+            return self._with_displaced(self._read_paths(self.path))
+        return self._with_displaced(self._read_folders(self.day_folder(day) for day in days if _is_since(day, since)))
 
-    def _stored_days(self) -> set[str]:
-        return {folder.rpartition("=")[2] for folder in find_paths(self.spark, self.path, self._day_folder("*"))}
+    def read_days(self, days: Collection[str]) -> DataFrame:
+        """The rows of these `day_names`. No other folder is listed."""
+        folders = [self.day_folder(day) for day in days]
+        return self._with_displaced(self._read_folders(filter(self._has_folder, folders)), folders)
 
-    def _day_folder(self, day: str) -> str:
-        return f"{self.layout.day_column}={day}"
+    def _has_folder(self, name: str) -> bool:
+        return path_exists(self.spark, join_path(self.path, name))
 
-    def _read_days(self, days: Iterable[str]) -> DataFrame:
-        folders = [join_path(self.path, self._day_folder(day)) for day in days]
+    def _read_folders(self, names: Iterable[str]) -> DataFrame:
+        folders = [join_path(self.path, name) for name in names]
         return self._read_paths(*folders, basePath=self.path) if folders else self._read_paths()
 
     def _read_paths(self, *paths: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.stored_schema).options(**options)
         return reader.parquet(*paths).selectExpr(*self.columns)
 
+    def _with_displaced(self, rows: DataFrame, day_folders: Collection[str] | None = None) -> DataFrame:
+        by_base: dict[str, list[str]] = {}
+        for name, path in self.swaps.displaced():
+            if day_folders is None or name.partition("/")[0] in day_folders:
+                by_base.setdefault(path.removesuffix(name), []).append(path)
+        for base, paths in by_base.items():
+            rows = rows.union(self._read_paths(*paths, basePath=base))
+        return rows
+
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns).withColumn(self.layout.day_column, self.layout.day())
 
-    def _replace_folders(self, rows: DataFrame, in_time_order: bool = False) -> None:
-        """Write the folders that `rows` fall in and leave all others. No rows write no files."""
-        if not (in_time_order and rows.rdd.getNumPartitions() > 1):
-            rows = self._spread_by_day(rows)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.folder_columns).parquet(self.path)
-
-    def _spread_by_day(self, rows: DataFrame) -> DataFrame:
-        """Shuffle so that a day has few files, yet a busy day, which comes from many tasks, has many writers."""
-        session = rows.sparkSession
-        task = F.spark_partition_id()
-        if session.conf.get("spark.sql.adaptive.enabled") == "false":
-            task = F.floor(task / _UNSIZED_TASKS_PER_FILE)
-        share = F.pmod(task, session.sparkContext.defaultParallelism)
-        return rows.repartition(shuffle_width(session), self.layout.day_column, share)
+    def _stage(self, rows: DataFrame, folder_columns: Sequence[str], label: str) -> str:
+        folder = join_path(self.path, _STAGING, f"{label}.{uuid.uuid4().hex}")
+        rows.write.partitionBy(*folder_columns).parquet(folder)
+        return folder
 
 
 @dataclass(frozen=True)
 class LogTable(_DayTable):
     """A table that grows by loads, each in folders of its own below the days.
 
-    A repeated load is skipped, and an interrupted one is written over, so a replayed batch leaves no second
-    copy. Jobs can append side by side. With `catalog_name`, each load is added to that catalog table.
+    A repeated load is skipped, and an interrupted one is finished from the files that it wrote, so neither the
+    table nor a stream that follows it gets a second copy. Jobs can append side by side. With `catalog_name`,
+    that catalog table is kept in step.
     """
 
     catalog_name: str | None = None
 
-    subfolders: ClassVar[tuple[StructField, ...]] = (StructField(LOAD_COLUMN, StringType()),)
+    @property
+    def subfolders(self) -> list[StructField]:
+        """The load."""
+        return [StructField(LOAD_COLUMN, StringType())]
+
+    def read_stream(self, bookmark: str) -> DataFrame:
+        """The table's rows, and those of later loads, each once. `bookmark` is a folder in the stream's checkpoint.
+
+        Days that are rewritten after the stream's first start do not come again. Loads that it had not yet read
+        by then are taken from the archive.
+        """
+        if not find_names(self.spark, bookmark, "*"):
+            rewrites = find_names(self.spark, self.path, f"{self.day_folder('*')}/{LOAD_COLUMN}={_REWRITE}*")
+            newest = max((int(name.rpartition(_REWRITE)[2]) for name in rewrites), default=0)
+            make_folder(self.spark, join_path(bookmark, str(newest)))
+        newest = int(find_names(self.spark, bookmark, "*")[0])
+
+        def is_later(pattern: str) -> Column:
+            return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("long") > newest
 
-    def read_stream(self) -> DataFrame:
-        """The table's rows, and those of later loads, as a stream."""
-        return stream_files(self.spark, self.path, self.layout.schema)
+        is_later_rewrite = is_later(rf"/{LOAD_COLUMN}={_REWRITE}(\d+)/")
+        was_replaced_earlier = ~is_later(rf"/(?:{ARCHIVE}|{UNDER_WAY})/(\d+)/old/")
+        moved = [f"{folder}/*/old" for folder in (UNDER_WAY, ARCHIVE)]
+        rows = stream_files(self.spark, self.path, self.layout.schema, moved_to=moved)
+        return rows.where(~F.ifnull(is_later_rewrite | was_replaced_earlier, F.lit(False))).selectExpr(*self.columns)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Store `rows` as a new load. With a `load_id`, do so unless that load is complete already."""
         if load_id is None:
-            self._store_load(rows, uuid.uuid4().hex, self.layout.in_time_order)
+            self._store_load(rows, uuid.uuid4().hex)
         elif not self.has_load(load_id):
-            self._store_load(rows, load_id, self.layout.in_time_order)
-            make_folder(self.spark, self._receipt(load_id))
+            self._store_load(rows, load_id)
 
     def has_load(self, load_id: str) -> bool:
-        """Whether a load of that id was stored completely."""
+        """Whether a load of that id was stored completely. Rewriting its days does not change that."""
         return path_exists(self.spark, self._receipt(load_id))
 
     def fill(self, rows: DataFrame) -> None:
-        """Store `rows`, which may be in any order, in a table that is still empty. Any other is refused."""
-        if find_paths(self.spark, self.path, "[!_.]*"):
+        """Store `rows` in a table that is still empty. Any other is refused."""
+        if find_names(self.spark, self.path, "[!_.]*"):
             raise FileExistsError(f"{self.path} already holds rows; choose a new target")
-        self._store_load(rows, uuid.uuid4().hex, in_time_order=False)
+        self.append(rows)
+
+    def rewrite_days(
+        self, days: Collection[str], change: Callable[[DataFrame], DataFrame], resize: bool = True
+    ) -> None:
+        """Replace the loads that these days have now with `change(their rows)`. Loads that arrive meanwhile stay.
+
+        Each day changes in one step. Without `resize`, the tasks of the changed rows decide the files.
+        """
+        self.swaps.recover()
+        loads = {day: find_names(self.spark, self.path, f"{self.day_folder(day)}/{LOAD_COLUMN}=*") for day in days}
+        if not loads:
+            return
+        if not all(loads.values()):
+            raise ValueError(f"{self.path} is not filed by day and load, so it cannot be changed in place")
+        rows = self._with_day(change(self._read_folders(name for names in loads.values() for name in names)))
+        by_day = [self.layout.day_column]
+        staged = self._stage(_sized_for_writing(rows, by_day) if resize else rows, by_day, "rewrite")
+        for day, old in loads.items():
+            number, folder = next_swap_number(), self.day_folder(day)
+            new = f"{folder}/{LOAD_COLUMN}={_REWRITE}{number}"
+            make_folder(self.spark, join_path(staged, folder))
+            self.swaps.exchange(number, old, join_path(staged, folder), new)
+            self._alter_catalog("ADD IF NOT EXISTS", " ", [new])
+            self._alter_catalog("DROP IF EXISTS", ", ", old)
+        remove_own_folder(self.spark, staged)
 
     def _receipt(self, load_id: str) -> str:
         if not re.fullmatch(r"[\w-]+", load_id, re.ASCII):
             raise ValueError(f"{load_id!r} cannot name a folder; use letters, digits, _ and -")
-        return join_path(self.path, "_completed_loads", load_id)
-
-    def _store_load(self, rows: DataFrame, load_id: str, in_time_order: bool) -> None:
-        self._replace_folders(self._with_day(rows).withColumn(LOAD_COLUMN, F.lit(load_id)), in_time_order)
+        return join_path(self.path, _RECEIPTS, load_id)
+
+    def _store_load(self, rows: DataFrame, load_id: str) -> None:
+        written_earlier = find_names(self.spark, self.path, f"{_STAGING}/{load_id}.*/{_STAGED_MARK}")
+        if written_earlier:
+            staged = join_path(self.path, written_earlier[0].rpartition("/")[0])
+            # The batch of a stateful stream must still run, since that is what updates its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            by_day = [self.layout.day_column]
+            staged = self._stage(_sized_for_writing(self._with_day(rows), by_day), by_day, load_id)
+            make_folder(self.spark, join_path(staged, _STAGED_MARK))
+
+        load = f"{LOAD_COLUMN}={load_id}"
+        for folder in find_names(self.spark, staged, self.day_folder("*")):
+            move_path(self.spark, join_path(staged, folder), join_path(self.path, folder, load))
         if self.catalog_name:
-            self._add_to_catalog(load_id)
+            self._alter_catalog("ADD IF NOT EXISTS", " ", find_names(self.spark, self.path, f"*/{load}"))
+        make_folder(self.spark, self._receipt(load_id))
+        if not written_earlier:
+            remove_own_folder(self.spark, staged)
 
-    def _add_to_catalog(self, load_id: str) -> None:
-        partitions = []
-        for folder in find_paths(self.spark, self.path, f"*/{LOAD_COLUMN}={load_id}"):
-            day = folder.split("/")[-2].rpartition("=")[2]
-            literal = "NULL" if day == _NULL_DAY else f"'{day}'"
-            partitions.append(f"PARTITION ({self.layout.day_column} = {literal}, {LOAD_COLUMN} = '{load_id}')")
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} ADD IF NOT EXISTS {' '.join(partitions)}")
+    def _alter_catalog(self, action: str, separator: str, folders: Sequence[str]) -> None:
+        if self.catalog_name and folders:
+            values = (re.sub(r"=([^/]*)", r" = '\1'", name).replace(f"'{NULL_DAY}'", "NULL") for name in folders)
+            partitions = separator.join(f"PARTITION ({pairs.replace('/', ', ')})" for pairs in values)
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} {action} {partitions}")
 
 
 @dataclass(frozen=True)
 class ServingTable(_DayTable):
-    """A table that holds only current rows and is changed a day at a time, by one writer."""
+    """A table that holds only current rows. One writer changes it a folder, that is a day or an hour, at a time."""
+
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+
+    @property
+    def subfolders(self) -> list[StructField]:
+        """The hour, if the table is hourly."""
+        return [StructField(HOUR_COLUMN, IntegerType())] if self.layout.hourly else []
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace each day that `changes` touch with `combine(stored rows of those days, changes)`.
+        """Replace each folder that `changes` touch with `combine(stored rows of those folders, changes)`.
 
-        Other days are neither read nor written. `changes` must have the table's time column.
+        Other folders are neither listed, read nor written. `changes` must have the table's time column.
         """
         self.create()
+        self.swaps.recover()
         changes.persist()
         try:
-            days = {day for (day,) in changes.select(text_or(self.layout.day(), _NULL_DAY)).distinct().collect()}
-            if days:
-                self.replace_days(combine(self._read_days(days & self._stored_days()), changes))
+            parts = (F.concat(F.lit(f"{name}="), text_or(value, NULL_DAY)) for name, value in self._places().items())
+            touched = [name for (name,) in changes.select(F.concat_ws("/", *parts)).distinct().collect()]
+            if touched:
+                stored = list(filter(self._has_folder, touched))
+                self.replace(combine(self._read_folders(stored), changes), stored)
         finally:
             changes.unpersist()
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the days that they fall in."""
-        self._replace_folders(self._with_day(rows))
+    def replace(self, rows: DataFrame, emptied: Iterable[str] = ()) -> None:
+        """Make `rows` the whole content of the folders that they fall in, and of the folders `emptied`."""
+        self.swaps.recover()
+        placed = rows.selectExpr(*self.columns).withColumns(self._places())
+        staged = self._stage(_spread(placed, self.folder_columns), self.folder_columns, "change")
+        for name in emptied:
+            make_folder(self.spark, join_path(staged, name))
+        for name in find_names(self.spark, staged, self.swaps.pattern):
+            if self._has_folder(name):
+                self.swaps.exchange(
+                    next_swap_number(), [name], join_path(staged, name), name, keep_old=name not in self._own_folders
+                )
+            else:
+                move_path(self.spark, join_path(staged, name), join_path(self.path, name))
+            self._own_folders.add(name)
+        remove_own_folder(self.spark, staged)
+
+    def _places(self) -> dict[str, Column]:
+        hour = {HOUR_COLUMN: utc_hour_of_day(self.layout.time_column)} if self.layout.hourly else {}
+        return {self.layout.day_column: self.layout.day(), **hour}
+
+
+def _is_since(day_name: str, day: date) -> bool:
+    return day_name != NULL_DAY and not is_before(day_name, day)
+
+
+def _sized_for_writing(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+    """Shuffle so that a folder's files follow its bytes, however the rows are ordered and split."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", *folder_columns)
+    return _spread(rows, folder_columns)
+
+
+def _spread(rows: DataFrame, folder_columns: Sequence[str]) -> DataFrame:
+    """Deal the folders out among all tasks. A busy folder, which comes from many tasks, gets many writers."""
+    session = rows.sparkSession
+    share = F.pmod(F.floor(F.spark_partition_id() / _UNSIZED_TASKS_PER_FILE), session.sparkContext.defaultParallelism)
+    return rows.repartition(shuffle_width(session), *folder_columns, share)

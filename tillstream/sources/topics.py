@@ -1,18 +1,18 @@
 """Topics of sales messages: on a Kafka broker, or as Parquet files in a folder."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.schemas import MESSAGE, MESSAGE_ID
-from tillstream.sources.files import SPLIT_BYTES, is_smaller_than, path_exists, stream_files
+from tillstream.operators.numbering import number_in_order
+from tillstream.schemas import MESSAGE
+from tillstream.session import shuffle_width
+from tillstream.sources.files import find_names, join_path, make_folder, stream_files
 
-# monotonically_increasing_id counts the rows of a task in its low 33 bits.
-_ROW_NUMBER_MASK = (1 << 33) - 1
-_BOUNDED_MESSAGES_PER_CORE = 1_000_000
+# A broker bounds batches by their messages, so a bound in bytes is converted at this size.
+TYPICAL_MESSAGE_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -23,30 +23,21 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
+    def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """Follow the topic from its end. Offsets that the broker no longer has do not stop the job."""
-        cores = spark.sparkContext.defaultParallelism
+        bound = max_batch_bytes and {"maxOffsetsPerTrigger": str(max(1, max_batch_bytes // TYPICAL_MESSAGE_BYTES))}
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "latest",
             "failOnDataLoss": "false",
-            "minPartitions": str(cores),
-            **({"maxOffsetsPerTrigger": str(cores * _BOUNDED_MESSAGES_PER_CORE)} if bounded else {}),
+            "minPartitions": str(shuffle_width(spark)),
+            **(bound or {}),
             **self.options,
         }
         records = spark.readStream.format("kafka").options(**options).load()
         return records.select("key", "value", "topic", "partition", "offset", "timestamp").toDF(*MESSAGE.names)
 
-    def share_out(self, messages: DataFrame) -> DataFrame:
-        """The messages as they are: the connector already splits busy partitions among the cores."""
-        return messages
-
-    @contextmanager
-    def prepare_batch(self, messages: DataFrame) -> Iterator[DataFrame]:
-        """The batch as it is."""
-        yield messages
-
     def publish(self, messages: DataFrame) -> None:
         """Send `message_key` and `message_value`, waiting until all replicas have them."""
         options = {
@@ -66,54 +57,49 @@ class FolderTopic:
 
     path: str
     name: str = "sales"
+    partitions: int = 6
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
         return spark.read.schema(MESSAGE).parquet(self.path)
 
-    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
+    def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """All messages so far, and then those that are added."""
-        return stream_files(spark, self.path, MESSAGE, bounded=bounded)
-
-    def share_out(self, messages: DataFrame) -> DataFrame:
-        """Let all cores parse the messages of a small topic. A larger one is not shuffled."""
-        cores = self._idle_cores(messages.sparkSession)
-        return messages.repartition(cores, *MESSAGE_ID) if cores else messages
-
-    @contextmanager
-    def prepare_batch(self, messages: DataFrame) -> Iterator[DataFrame]:
-        """Like `share_out`, but each core gets one stretch of time and thus writes to few days."""
-        if not (cores := self._idle_cores(messages.sparkSession)):
-            yield messages
-            return
-        # Finding the stretches takes a pass of its own, which must not read and count the input twice.
-        try:
-            yield messages.persist().repartitionByRange(cores, "kafka_timestamp", *MESSAGE_ID)
-        finally:
-            messages.unpersist()
+        return stream_files(spark, self.path, MESSAGE, max_batch_bytes)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add `message_key` and `message_value` in new partitions, so that no offset is used twice."""
-        numbered = number_messages(messages, self._next_partition(messages.sparkSession))
-        stamped = numbered.withColumns({"topic": F.lit(self.name), "kafka_timestamp": F.current_timestamp()})
+        """Append `message_key` and `message_value` in their present order. One job publishes at a time.
+
+        A key's hash decides its partition, messages without a key are dealt out evenly, and each partition's
+        offsets carry on without a gap. Nothing is shuffled, so a very common key costs no more than any other.
+        """
+        spark = messages.sparkSession
+        self._fix_partitions(spark)
+        key, row = F.col("message_key"), F.col("row")
+        partition = F.pmod(F.when(key.isNull(), row).otherwise(F.xxhash64(key)), self.partitions).cast("int")
+        dealt = messages.select(key, "message_value", F.monotonically_increasing_id().alias("row"))
+        dealt = dealt.withColumn("kafka_partition", partition).sortWithinPartitions("kafka_partition", row).drop("row")
+        numbered = number_in_order(dealt.withColumn("task", F.spark_partition_id()), "kafka_partition", "task", "number")
+        stamped = numbered.withColumns(
+            {
+                "topic": F.lit(self.name),
+                "kafka_offset": F.lit(self.next_offsets(spark))[F.col("kafka_partition")] + F.col("number"),
+                "kafka_timestamp": F.current_timestamp(),
+            }
+        )
         stamped.select(*MESSAGE.names).write.mode("append").parquet(self.path)
 
-    def _idle_cores(self, spark: SparkSession) -> int:
-        """All cores if the topic is a few small files, each of which one task must read whole; else 0."""
-        cores = spark.sparkContext.defaultParallelism
-        return cores if is_smaller_than(spark, self.path, cores, SPLIT_BYTES) else 0
-
-    def _next_partition(self, spark: SparkSession) -> int:
-        if not path_exists(spark, self.path):
-            return 0
-        return self.read(spark).agg(F.max("kafka_partition") + 1).first()[0] or 0
-
-
-def number_messages(rows: DataFrame, first_partition: int = 0) -> DataFrame:
-    """Give rows unique, gapless positions without a shuffle: each task is a partition counted from 0."""
-    return rows.withColumns(
-        {
-            "kafka_partition": F.spark_partition_id() + first_partition,
-            "kafka_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK),
-        }
-    )
+    def next_offsets(self, spark: SparkSession) -> list[int]:
+        """For each partition, the offset that its next message will get."""
+        if not find_names(spark, self.path, "[!_.]*"):
+            return [0] * self.partitions
+        own = self.read(spark).where(F.col("topic") == self.name)
+        ends = dict(own.groupBy("kafka_partition").agg(F.max("kafka_offset") + 1).collect())
+        return [ends.get(partition, 0) for partition in range(self.partitions)]
+
+    def _fix_partitions(self, spark: SparkSession) -> None:
+        """Record the number of partitions, or refuse another, which would send known keys elsewhere."""
+        record = join_path(self.path, "_partitions", self.name)
+        if (known := find_names(spark, record, "*")) not in ([], [str(self.partitions)]):
+            raise ValueError(f"{self.path} has {known[0]} partitions, not {self.partitions}")
+        make_folder(spark, join_path(record, str(self.partitions)))

@@ -10,11 +10,11 @@ from tillstream import schemas
 from tillstream.sources.files import join_path
 from tillstream.sources.tables import Layout, LogTable, ServingTable
 from tillstream.sources.topics import FolderTopic
-from tillstream.sources.workspace import new_work_folder
+from tillstream.sources.workspace import new_scratch_folder
 
-FACTS = Layout("fact_events", schemas.STORED_EVENT, "event_date", "event_timestamp", in_time_order=True)
+FACTS = Layout("fact_events", schemas.STORED_EVENT, "event_date", "event_timestamp")
 # A rejected event often has no readable time, so errors are filed by the day of their load.
-ERRORS = Layout("error_events", schemas.STORED_EVENT, "ingestion_date", "ingestion_timestamp", in_time_order=True)
+ERRORS = Layout("error_events", schemas.STORED_EVENT, "ingestion_date", "ingestion_timestamp")
 METRICS = Layout("metric_updates", schemas.METRIC_UPDATE, "metric_date", "window_start")
 INSIGHTS = Layout("anomaly_insights", schemas.INSIGHT, "generated_date", "generated_at")
 CURATED = (FACTS, ERRORS, METRICS, INSIGHTS)
@@ -33,13 +33,14 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Self:
-        """An empty warehouse in a new work folder."""
-        return cls(spark, new_work_folder(spark, label))
-
-    def working_copy(self, layout: Layout) -> Self:
-        """A fresh warehouse with a copy of one table, on which a job can be tried."""
-        copy = self.fresh(self.spark, layout.name)
-        copy.log(layout).append(self.log(layout).read())
+        """An empty warehouse that lasts as long as the application."""
+        return cls(spark, new_scratch_folder(spark, label))
+
+    def working_copy(self, *layouts: Layout) -> Self:
+        """A fresh warehouse with a copy of some tables, on which a job can be tried."""
+        copy = self.fresh(self.spark, "copy")
+        for layout in layouts:
+            copy.log(layout).append(self.log(layout).read())
         return copy
 
     @property

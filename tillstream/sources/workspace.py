@@ -1,12 +1,12 @@
 """Work folders on the shared storage that the cluster names in `spark.checkpoint.dir`."""
 
-import re
 import tempfile
 import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.session import is_single_machine
 from tillstream.sources.files import join_path, make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not is_single_machine(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return _local_folder()
 

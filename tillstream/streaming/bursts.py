@@ -1,37 +1,55 @@
 """Following customers' bursts of orders in the stream of facts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 
-from tillstream.operators.bursts import order_slots
+from tillstream.functions.times import utc_date
+from tillstream.operators.bursts import bursts_within_days, order_slots, whole_bursts
 from tillstream.schemas import schema_of
-from tillstream.sources.tables import Layout, LogTable
+from tillstream.sources.tables import Layout, day_names
+from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.runner import Batch, StreamOptions, start_batches
 
-ORDER_SLOTS = Layout(
-    "order_slots",
-    schema_of(
-        customer_id=StringType(),
-        slot_start=TimestampType(),
-        first_time=TimestampType(),
-        last_time=TimestampType(),
-        order_count=LongType(),
-        gross_sales=DoubleType(),
-    ),
-    "slot_date",
-    "slot_start",
+_RUN = schema_of(
+    customer_id=StringType(),
+    first_time=TimestampType(),
+    last_time=TimestampType(),
+    order_count=LongType(),
+    gross_sales=DoubleType(),
 )
+ORDER_SLOTS = Layout("order_slots", _RUN, "slot_date", "first_time")
+DAY_BURSTS = Layout("day_bursts", _RUN, "burst_date", "first_time")
 
 
-def start_order_slots(facts: DataFrame, slots: LogTable, options: StreamOptions) -> list[StreamingQuery]:
-    """Append each batch's order slots, from which `order_bursts` reads the current bursts at any time.
+def start_order_bursts(facts: DataFrame, tables: Warehouse, options: StreamOptions) -> list[StreamingQuery]:
+    """Append each batch's order slots, and find anew the bursts of the customers and days that it touches.
 
-    A session window would have to drop late rows or keep and rescan every session for good. Slots merge in
-    any order, so no row is too late, and a batch costs the same however long the history is.
+    A session window would have to drop late rows or keep every session for good. Slots merge in any order, so
+    no row is too late, and a batch reads no day but its own.
     """
+    slots, bursts = tables.log(ORDER_SLOTS), tables.serving(DAY_BURSTS)
+    bursts.create()
+    day = utc_date("first_time")
+
+    def refreshed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        touched = arrived.select(F.col("customer_id").alias("touched_customer"), day.alias("touched_day")).distinct()
+        is_touched = (F.col("customer_id") == F.col("touched_customer")) & (day == F.col("touched_day"))
+        own_slots = slots.read_days(day_names(arrived, day)).join(touched, is_touched, "semi")
+        return stored.join(touched, is_touched, "anti").unionByName(bursts_within_days(own_slots))
 
     def store(batch: Batch) -> None:
-        slots.append(order_slots(batch.rows), batch.load_id)
+        arrived = order_slots(batch.rows).persist()
+        try:
+            slots.append(arrived, batch.load_id)
+            bursts.merge(arrived, refreshed)
+        finally:
+            arrived.unpersist()
+
+    return [start_batches(facts, "order_bursts", store, options)]
+
 
-    return [start_batches(facts, "order_slots", store, options)]
+def current_bursts(tables: Warehouse) -> DataFrame:
+    """The bursts that the stream has found so far."""
+    return whole_bursts(tables.serving(DAY_BURSTS).read())

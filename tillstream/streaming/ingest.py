@@ -1,6 +1,5 @@
 """The main job: from the message stream to the fact, error and minute-metric tables."""
 
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Protocol
@@ -19,18 +18,15 @@ from tillstream.sources.tables import Appendable, Layout
 from tillstream.sources.warehouse import ERRORS, FACTS, METRICS
 from tillstream.streaming.runner import Batch, StreamOptions, await_all, start_batches, start_writer
 
+# The console sink has no setting for all rows, only a number.
+_ALL_ROWS = (1 << 31) - 1
 
-class Source(Protocol):
-    """Where the messages are: a `KafkaTopic`, a `FolderTopic` or a folder of `EventFiles`."""
-
-    def read_stream(self, spark: SparkSession, bounded: bool = False) -> DataFrame:
-        """The messages as a stream. If `bounded`, a backlog comes in batches that fit the cluster's cache."""
 
-    def share_out(self, messages: DataFrame) -> DataFrame:
-        """Distribute the messages so that all cores can parse them."""
+class Source(Protocol):
+    """Where the messages are: a `KafkaTopic` or a `FolderTopic`."""
 
-    def prepare_batch(self, messages: DataFrame) -> AbstractContextManager[DataFrame]:
-        """Make one batch of the stream ready to be parsed and stored."""
+    def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
+        """The messages as a stream, a backlog in batches of about `max_batch_bytes` if that is given."""
 
 
 class Sink(Protocol):
@@ -47,6 +43,9 @@ class IngestJob:
     Without a sink the job is a preview that only prints the metrics. `coarse` selects the light rule set.
     With `max_clock_lead`, events dated further than that after their arrival stay out of the metrics, so that
     one sender's wrong clock cannot close everyone's minutes. They still reach the facts.
+
+    With `max_batch_bytes`, facts and errors take a backlog in several batches, each committed by itself. That
+    changes only their `batch_id` and `ingestion_timestamp`. The metrics count their own batches in any case.
     """
 
     source: Source
@@ -55,6 +54,7 @@ class IngestJob:
     rules: Rules = DEFAULT_RULES
     coarse: bool = False
     max_clock_lead: timedelta | None = None
+    max_batch_bytes: int | None = None
 
     def run(self, spark: SparkSession) -> None:
         """Run until the trigger has nothing more to do or a sink fails."""
@@ -73,7 +73,7 @@ class IngestJob:
     def start_events(self, spark: SparkSession) -> StreamingQuery:
         """Start the query for facts and errors. It has no watermark: no event is too late for them."""
         # A stream's clock is part of its checkpoint, so a replayed batch gets the same ingestion time.
-        messages = self.source.read_stream(spark, bounded=True).withColumn("batch_clock", F.current_timestamp())
+        messages = self.source.read_stream(spark, self.max_batch_bytes).withColumn("batch_clock", F.current_timestamp())
         return start_batches(messages, "events", self._store_events, self.options)
 
     def start_metrics(self, spark: SparkSession) -> StreamingQuery:
@@ -83,14 +83,14 @@ class IngestJob:
         batch, so none of it is late. Versions are ordered by batch id, which restarts with a new checkpoint:
         a metric log belongs to one checkpoint.
         """
-        messages = self.source.share_out(self.source.read_stream(spark))
+        messages = self.source.read_stream(spark)
         events = parse_events(messages.withColumnRenamed("kafka_timestamp", "arrival"), METRIC_FIELDS, ["arrival"])
         valid = valid_events(self._judge(events))
         if self.max_clock_lead is not None:
             valid = valid.where(F.col("event_timestamp") <= shift_time("arrival", self.max_clock_lead))
         metrics = minute_metrics(valid, watermark_delay=self.options.watermark_delay)
         if self.sink is None:
-            console = metrics.writeStream.format("console").option("truncate", False)
+            console = metrics.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
             return start_writer(spark, console, "preview", self.options)
         return start_batches(metrics, "metrics", self._store_metrics, self.options)
 
@@ -98,14 +98,18 @@ class IngestJob:
         return (judge_events_coarsely if self.coarse else judge_events)(events, self.rules, now)
 
     def _store_events(self, batch: Batch) -> None:
-        with self.source.prepare_batch(batch.rows) as messages:
-            events = parse_events(messages, keep=(*LINEAGE, "batch_clock"))
-            judged = self._judge(events, F.col("batch_clock")).persist()
-            try:
-                self.sink.log(FACTS).append(batch.stamp(valid_events(judged)), batch.load_id)
-                self.sink.log(ERRORS).append(batch.stamp(invalid_events(judged)), batch.load_id)
-            finally:
-                judged.unpersist()
+        events = parse_events(batch.rows, keep=(*LINEAGE, "batch_clock"))
+        store_judged(batch.stamp(self._judge(events, F.col("batch_clock"))), self.sink, batch.load_id)
 
     def _store_metrics(self, batch: Batch) -> None:
         batch.append_to(self.sink.log(METRICS), batch.stamp(batch.rows))
+
+
+def store_judged(judged: DataFrame, sink: Sink, load_id: str) -> None:
+    """Store the valid events as facts and then the others as errors, computing them once."""
+    judged.persist()
+    try:
+        sink.log(FACTS).append(valid_events(judged), load_id)
+        sink.log(ERRORS).append(invalid_events(judged), load_id)
+    finally:
+        judged.unpersist()

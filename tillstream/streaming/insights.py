@@ -1,12 +1,15 @@
 """Scoring and explaining anomalies as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.explainers import Explainer, explain_by_template
-from tillstream.operators.insights import build_insights, first_sightings, needing_attention, new_insights
+from tillstream.operators.grouping import least_per_key, stacked
+from tillstream.operators.insights import build_insights, needing_attention
 from tillstream.operators.messages import parse_events
 from tillstream.operators.quality import judge_events
+from tillstream.operators.risk import insight_id, score_anomalies
 from tillstream.rules import DEFAULT_RULES, Rules
 from tillstream.schemas import ANOMALY_COLUMNS
 from tillstream.sources.tables import LogTable
@@ -22,21 +25,26 @@ def start_insights(
 ) -> list[StreamingQuery]:
     """Insert an insight for each order and reason when it is first seen.
 
-    The table itself says which ids exist. A replayed batch thus inserts nothing, and insights that the batch
-    job wrote are respected too.
+    The ids seen so far are the stream's state. It also follows the table, reading each file once, so insights
+    that the batch job wrote are respected without a scan of the table in every batch.
     """
     insights.create()
 
     def store(batch: Batch) -> None:
-        sightings = first_sightings(batch.rows, rules).persist()
-        try:
-            # Counting fills the cache and tells Spark its size: a small batch is broadcast to the scan of the
-            # stored ids, instead of all stored ids being shuffled to meet it.
-            if sightings.count():
-                known = insights.read().join(sightings, "insight_id", "semi")
-                insights.append(build_insights(new_insights(sightings, known), explainer))
-        finally:
-            sightings.unpersist()
+        # The mark of a known id has no time, so it comes first and hides the id's sightings.
+        first = least_per_key(batch.rows, ["insight_id"], ["kafka_timestamp", -F.col("risk_score")])
+        batch.append_to(insights, build_insights(first.where(F.col("is_known").isNull()), explainer))
 
     anomalies = needing_attention(judge_events(parse_events(messages), rules))
-    return [start_batches(anomalies.select(*ANOMALY_COLUMNS, "kafka_timestamp"), "insights", store, options)]
+    sightings = score_anomalies(anomalies.select(*ANOMALY_COLUMNS, "kafka_timestamp"), rules)
+    sightings = sightings.withColumn("insight_id", insight_id())
+    marked = stacked([sightings, _known_ids(sightings, options.follow(insights, "insights"))])
+    return [start_batches(marked, "insights", store, options, large_state=True)]
+
+
+def _known_ids(sightings: DataFrame, stored: DataFrame) -> DataFrame:
+    """In each batch, those of its ids that the table or an earlier batch had."""
+    ids = stacked([sightings.select("insight_id"), stored.select("insight_id", F.lit(True).alias("is_stored"))])
+    is_known = (F.count("is_stored") > 0) | (F.min("batch_clock") < F.max("batch_clock"))
+    seen = ids.withColumn("batch_clock", F.current_timestamp()).groupBy("insight_id")
+    return seen.agg(is_known.alias("is_known")).where("is_known")

@@ -1,5 +1,6 @@
 """A recovery drill: crash the main job at the worst moment, and account for every message afterwards."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.errors import StreamingQueryException
@@ -7,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.sources.tables import Appendable, Layout
-from tillstream.sources.warehouse import FACTS
-from tillstream.streaming.ingest import IngestJob, Sink
+from tillstream.sources.warehouse import ERRORS, FACTS, Warehouse
+from tillstream.streaming.ingest import IngestJob
 
 
 class DrillInterruption(Exception):
@@ -16,8 +17,11 @@ class DrillInterruption(Exception):
 
 
 def run_until_crash(spark: SparkSession, job: IngestJob) -> None:
-    """Let each query of the job store one batch, then fail before its checkpoint records that batch."""
-    queries = replace(job, sink=_CrashingSink(job.sink)).start(spark)
+    """Let each query of the job store all that is waiting, then fail before its checkpoint records the last batch.
+
+    The job must load a `Warehouse` from a `FolderTopic`, and from nothing else.
+    """
+    queries = replace(job, sink=_CrashingSink(job.sink, job.source.read(spark).count())).start(spark)
     try:
         for query in queries:
             try:
@@ -43,10 +47,12 @@ def offset_coverage(stored: DataFrame) -> DataFrame:
 @dataclass(frozen=True)
 class _CrashingTable:
     table: Appendable
+    is_last_load: Callable[[], bool]
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         self.table.append(rows, load_id)
-        raise DrillInterruption(f"crashing on purpose after load {load_id}")
+        if self.is_last_load():
+            raise DrillInterruption(f"crashing on purpose after load {load_id}")
 
     def has_load(self, load_id: str) -> bool:
         return self.table.has_load(load_id)
@@ -54,9 +60,13 @@ class _CrashingTable:
 
 @dataclass(frozen=True)
 class _CrashingSink:
-    sink: Sink
+    tables: Warehouse
+    message_count: int
 
     def log(self, layout: Layout) -> Appendable:
-        # Facts are written before the errors of the same batch.
-        table = self.sink.log(layout)
-        return table if layout == FACTS else _CrashingTable(table)
+        # Facts are written before the errors of the same batch, and the metrics take a backlog as one batch.
+        def is_last_load() -> bool:
+            return layout != ERRORS or self.tables.read_loaded().count() >= self.message_count
+
+        table = self.tables.log(layout)
+        return table if layout == FACTS else _CrashingTable(table, is_last_load)

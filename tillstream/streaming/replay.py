@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.sources.files import join_path, stream_files
 from tillstream.sources.warehouse import Warehouse
-from tillstream.sources.workspace import new_work_folder
+from tillstream.sources.workspace import new_scratch_folder
 from tillstream.streaming.runner import StreamOptions, await_all
 
 _CUT_ACCURACY = 100
@@ -29,8 +29,8 @@ class Replay:
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Self:
-        """A replay in a new work folder."""
-        return cls(spark, new_work_folder(spark, label))
+        """A replay whose folder lasts as long as the application."""
+        return cls(spark, new_scratch_folder(spark, label))
 
     @property
     def inbox(self) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillstream.functions.times import MINUTE, SECOND, duration_text
 from tillstream.session import shuffle_width
 from tillstream.sources.files import join_path
-from tillstream.sources.tables import Appendable
+from tillstream.sources.tables import Appendable, LogTable
 
 logger = logging.getLogger(__name__)
 
@@ -51,6 +51,10 @@ class StreamOptions:
     watermark_delay: timedelta = 10 * MINUTE
     state_partitions: int | None = None
 
+    def follow(self, table: LogTable, reader: str) -> DataFrame:
+        """The rows of `table` as the input of the query `reader` of this job."""
+        return table.read_stream(join_path(self.checkpoint_dir, f"{reader}_bookmark"))
+
 
 @dataclass(frozen=True)
 class Batch:

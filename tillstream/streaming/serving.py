@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
-from tillstream.functions.times import MINUTE, duration_text
+from tillstream.functions.times import DAY, MINUTE, duration_text, shift_time, utc_date
 from tillstream.operators.messages import parse_events
-from tillstream.operators.metrics import current_metrics, rolling_kpis
+from tillstream.operators.metrics import ROLLING_LENGTH, ROLLING_STEP, current_metrics, kpi_panes, windows_of_panes
 from tillstream.operators.monitoring import quality_by_period
 from tillstream.operators.quality import CHECKED_FIELDS, check_and_flag
 from tillstream.rules import DEFAULT_RULES, LIVE_ALERT_LIMITS, AlertLimits, Rules
 from tillstream.schemas import METRIC_UPDATE, schema_of
-from tillstream.sources.tables import Layout, ServingTable
+from tillstream.sources.tables import Layout, ServingTable, day_names
+from tillstream.sources.warehouse import Warehouse
 from tillstream.streaming.runner import Batch, StreamOptions, start_batches
 
-LATEST_METRICS = Layout("latest_metrics", METRIC_UPDATE, "metric_date", "window_start")
+LATEST_METRICS = Layout("latest_metrics", METRIC_UPDATE, "metric_date", "window_start", hourly=True)
 ROLLING_KPIS = Layout(
     "rolling_kpis",
     schema_of(
@@ -34,6 +35,7 @@ ROLLING_KPIS = Layout(
     "window_date",
     "window_start",
 )
+KPI_PANES = Layout("kpi_panes", ROLLING_KPIS.schema, "window_date", "window_start")
 QUALITY_PERIODS = Layout(
     "quality_periods",
     schema_of(
@@ -51,7 +53,11 @@ QUALITY_PERIODS = Layout(
 
 
 def start_latest_metrics(updates: DataFrame, table: ServingTable, options: StreamOptions) -> list[StreamingQuery]:
-    """Keep each group's newest version in `table`, in whatever order the versions arrive."""
+    """Keep each group's newest version in `table`, in whatever order the versions arrive.
+
+    A batch reads and replaces only the hours that it touches.
+    """
+    table.create()
 
     def store(batch: Batch) -> None:
         table.merge(batch.rows, lambda stored, arrived: current_metrics(stored.unionByName(arrived)))
@@ -60,16 +66,33 @@ def start_latest_metrics(updates: DataFrame, table: ServingTable, options: Strea
 
 
 def start_rolling_kpis(
-    facts: DataFrame, table: ServingTable, options: StreamOptions, drop_late: bool = False
+    facts: DataFrame, tables: Warehouse, options: StreamOptions, drop_late: bool = False
 ) -> list[StreamingQuery]:
     """Keep the last-hour figures of each currency current, in steps of five minutes.
 
-    The state grows by 288 windows per currency and day, unless `drop_late` lets the watermark close them.
+    The stream totals five-minute panes, and the hours are added up from the panes of the days that changed. The
+    state grows by 288 panes per currency and day, unless `drop_late` lets the watermark close them.
     """
+    panes, kpis = tables.serving(KPI_PANES), tables.serving(ROLLING_KPIS)
+    kpis.create()
+    reach = ROLLING_STEP - ROLLING_LENGTH
+
+    def days(changed: DataFrame, *shifts: timedelta) -> set[str]:
+        return day_names(changed, *(utc_date(shift_time("window_start", shift)) for shift in shifts))
+
+    def store(batch: Batch) -> None:
+        changed = batch.rows.persist()
+        try:
+            window_days, next_days = days(changed, reach, timedelta()), days(changed, reach + DAY, DAY)
+            panes.merge(changed, partial(_replace_by_key, ["window_start", "currency"]))
+        finally:
+            changed.unpersist()
+        windows = windows_of_panes(panes.read_days(window_days | next_days))
+        kpis.replace(windows.where(ROLLING_KPIS.day().cast("string").isin(window_days)))
+
     if drop_late:
         facts = facts.withWatermark("event_timestamp", duration_text(options.watermark_delay))
-    windows = rolling_kpis(facts)
-    return [start_batches(windows, "rolling_kpis", _upsert(table, ["window_start", "currency"]), options)]
+    return [start_batches(kpi_panes(facts), "rolling_kpis", store, options)]
 
 
 def start_quality_alerts(
