@@ -1,7 +1,7 @@
 """Applying a toxicity model to whole texts, in one pass without a shuffle.
 
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words. The machine's
-margin for a sentence therefore splits into one term per word, which a task computes once per distinct word.
+verdict on a sentence therefore splits into one term per word, which a task computes once per distinct word.
 """
 
 from collections.abc import Iterator
@@ -21,15 +21,15 @@ from tillstream.llm.toxicity.sentences import Sentences, bare_words, split_sente
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus its kernel with each landmark times that landmark's coefficient.
+    """A sentence's suspicion is its kernel with each landmark times that landmark's coefficient.
 
-    A text's score is the logistic function of `pooling` applied to `text_evidence`.
+    The machine's margins lie at 0, where an empty sentence is, and at 2. A text's score is the logistic function
+    of `pooling` applied to `text_evidence`.
     """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
     coefficients: tuple[float, ...]
-    bias: float
     pooling: tuple[float, ...]
 
     def scores(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -42,19 +42,19 @@ class ToxicityModel:
                 sentences = split_sentences(texts[run])
                 written = sentences.words.dictionary_encode()
                 terms = of_bare_words(bare_words(written.dictionary)).to_numpy()[written.indices.to_numpy()]
-                evidence = text_evidence(sentences, sentences.sums(terms) + self.bias)
+                evidence = text_evidence(sentences, sentences.sums(terms))
                 yield pa.array(logistic((evidence * self.pooling).sum(axis=1)))
 
 
-def text_evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
-    """Per text: 1, how far its worst sentence rises above the clean margin of -1, and the same for the next worst."""
-    suspects = np.flatnonzero(margins > -1)
+def text_evidence(sentences: Sentences, suspicion: np.ndarray) -> np.ndarray:
+    """Per text: 1, the suspicion of its worst sentence and that of the next worst, where they are positive."""
+    suspects = np.flatnonzero(suspicion > 0)
     text = owners(sentences.text_offsets)[suspects]
-    order = np.lexsort((-margins[suspects], text))
+    order = np.lexsort((-suspicion[suspects], text))
     place = np.arange(len(text)) - np.searchsorted(text, text)
     evidence = np.zeros((len(sentences.text_offsets) - 1, 3))
     evidence[:, 0] = 1
-    evidence[text[place < 2], 1 + place[place < 2]] = 1 + margins[suspects[order[place < 2]]]
+    evidence[text[place < 2], 1 + place[place < 2]] = suspicion[suspects[order[place < 2]]]
     return evidence
 
 

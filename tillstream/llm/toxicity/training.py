@@ -76,7 +76,7 @@ def fit_on_sample(
 ) -> ToxicityModel:
     """Fit the model to non-empty texts in memory. `toxic_share` is that of the whole, if it is not the sample's."""
     if is_toxic.all() or not is_toxic.any():
-        return ToxicityModel(training.kernel, (), (), -1.0, (-20.0, 0.0, 0.0))
+        return ToxicityModel(training.kernel, (), (), (-20.0, 0.0, 0.0))
     sample = _Sample(texts, is_toxic)
     cues = sample.word_cues()
     words, resemblance, disguises = _choose_landmarks(sample, cues, training)
@@ -90,12 +90,13 @@ def fit_on_sample(
     strengths, directions = np.linalg.eigh(landmarks.similarities(words).astype(np.float64))
     whitening = (directions[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])).astype(np.float32)
     costs = np.repeat([training.disguise_cost, training.cost, training.cost], counts)
-    weights, bias = _fit_svm(np.concatenate(kernels) @ whitening, np.repeat([1.0, 1.0, -1.0], counts), costs)
+    weights = _fit_svm(np.concatenate(kernels) @ whitening, np.repeat([1.0, 1.0, -1.0], counts), costs)
 
     coefficients = whitening @ weights
-    margins = sample.sentences.sums(landmarks.weighted_sums(sample.vocabulary, coefficients)[sample.words]) + bias
-    pooling = _fit_pooling(text_evidence(sample.sentences, margins)[sample.counts], is_toxic[sample.counts], toxic_share)
-    return ToxicityModel(training.kernel, tuple(words.to_pylist()), tuple(coefficients.tolist()), bias, pooling)
+    suspicion = sample.sentences.sums(landmarks.weighted_sums(sample.vocabulary, coefficients)[sample.words])
+    evidence = text_evidence(sample.sentences, suspicion)
+    pooling = _fit_pooling(evidence[sample.counts], is_toxic[sample.counts], toxic_share)
+    return ToxicityModel(training.kernel, tuple(words.to_pylist()), tuple(coefficients.tolist()), pooling)
 
 
 class _Sample:
@@ -185,23 +186,24 @@ def _top(values: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-values, kind="stable")[:count]
 
 
-def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """A linear machine with squared hinge loss, by Newton steps on its support vectors (Chapelle, 2007)."""
-    features = np.column_stack([features, np.ones(len(features), features.dtype)])
-    penalty = np.diag([*np.full(features.shape[1] - 1, 0.5), 1e-6])
+def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """A linear machine with squared hinge loss, by Newton steps on its support vectors (Chapelle, 2007).
+
+    The bias is fixed at -1. Clean words then need no weight of their own, with which they could cancel an insult.
+    """
     support = np.ones(len(features), dtype=bool)
     for _ in range(_NEWTON_STEPS):
         scales = np.sqrt(costs[support], dtype=features.dtype)
-        vectors, targets = features[support] * scales[:, None], signs[support].astype(features.dtype) * scales
-        weights = np.linalg.solve(vectors.T @ vectors + penalty, targets @ vectors)
-        previous, support = support, signs * (features @ weights.astype(features.dtype)) < 1
-        if np.array_equal(previous, support) or not support.any():
+        vectors, targets = features[support] * scales[:, None], (signs[support] + 1).astype(features.dtype) * scales
+        weights = np.linalg.solve(vectors.T @ vectors + np.eye(features.shape[1]) / 2, targets @ vectors)
+        previous, support = support, signs * (features @ weights.astype(features.dtype) - 1) < 1
+        if np.array_equal(previous, support):
             break
-    return weights[:-1], float(weights[-1])
+    return weights
 
 
 def _fit_pooling(evidence: np.ndarray, is_toxic: np.ndarray, toxic_share: float | None) -> tuple[float, ...]:
-    """Logistic regression, drawn towards the machine's own verdict: even odds where the worst margin is 0."""
+    """Logistic regression, drawn towards the machine's own verdict: even odds midway between its margins."""
     prior, firmness = np.array([-4.0, 4.0, 0.0]), np.eye(evidence.shape[1]) * (1 + len(evidence) / 1000)
     # Steps scaled by a bound on the curvature never overshoot, as Newton's own can on well-separated classes.
     weights, scaling = prior, np.linalg.inv(evidence.T @ evidence / 4 + firmness)
