@@ -24,6 +24,8 @@ _STATE_NUMBERS = {f"{role}:{part}": number for number, (role, part) in enumerate
 # Each state has one row of counts: the state that follows, being first, and the values of the features.
 _COLUMNS = offsets_of([len(STATES), 1, *FEATURE_VALUES])
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
+# How often a line shows the features of any line at all, not those of its state: rarely for the marker.
+_BACK_OFF = (0.001, 0.02, 0.1, 0.1)
 _SMOOTHING = 0.05
 
 
@@ -58,7 +60,14 @@ def fit_transcript_model(labelled: DataFrame) -> TranscriptModel:
     for cell, seen in cells.collect():
         counts.flat[cell] += seen
     transitions, first, *emissions = np.split(counts, _COLUMNS[1:-1], axis=1)
-    return TranscriptModel(_log_shares(first.T)[0], _log_shares(transitions), list(map(_log_shares, emissions)))
+    # Only a turn of its own role can go on.
+    can_follow = np.array([[part != "body" or role == before for role, part in STATES] for before, _ in STATES])
+    with np.errstate(divide="ignore"):
+        return TranscriptModel(
+            np.log(_shares(first[:, 0] + _SMOOTHING * can_follow.all(axis=0))),
+            np.log(_shares((transitions + _SMOOTHING) * can_follow)),
+            [np.log(_backed_off(seen, share)) for seen, share in zip(emissions, _BACK_OFF)],
+        )
 
 
 def parse_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
@@ -89,7 +98,7 @@ def _turns(lines: Sequence[Line], states: np.ndarray) -> list[dict[str, str]]:
     turns: list[tuple[str, list[str]]] = []
     for line, state in zip(lines, states.tolist()):
         role, part = STATES[state]
-        if part != "body" or not turns or turns[-1][0] != role:
+        if part != "body" or not turns:
             turns.append((role, []))
         turns[-1][1].append(line.content if part == "marked" else line.text)
     return [{"role": role, "text": "\n".join(texts).strip("\n")} for role, texts in turns]
@@ -120,13 +129,19 @@ def _cells(transcript: str, labels: Sequence[str | None] | None) -> np.ndarray:
 
 
 def _prior_counts() -> np.ndarray:
-    """Smoothing, and the counts of two skeleton conversations."""
-    counts = np.full((len(STATES), _COLUMNS[-1]), _SMOOTHING)
+    """The counts of two skeleton conversations."""
+    counts = np.zeros((len(STATES), _COLUMNS[-1]))
     for roles in (ROLES[1:] * 2, ROLES + ROLES[1:]):
         transcript = "\n".join(f"{role}: text\ntext" for role in roles)
         np.add.at(counts.reshape(-1), _cells(transcript, [f"{r}:{part}" for r in roles for part in ("marked", "body")]), 1)
     return counts
 
 
-def _log_shares(counts: np.ndarray) -> np.ndarray:
-    return np.log(counts / counts.sum(axis=1, keepdims=True))
+def _backed_off(counts: np.ndarray, share: float) -> np.ndarray:
+    """Each state's distribution mixed with that of all lines, so that an unseen value speaks for no state."""
+    overall = _shares(counts.sum(axis=0) + 1)
+    return (1 - share) * _shares(counts + _SMOOTHING * overall * counts.any(axis=0)) + share * overall
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)
