@@ -129,12 +129,18 @@ def _cells(transcript: str, labels: Sequence[str | None] | None) -> np.ndarray:
 
 
 def _prior_counts() -> np.ndarray:
-    """The counts of two skeleton conversations."""
-    counts = np.zeros((len(STATES), _COLUMNS[-1]))
-    for roles in (ROLES[1:] * 2, ROLES + ROLES[1:]):
-        transcript = "\n".join(f"{role}: text\ntext" for role in roles)
-        np.add.at(counts.reshape(-1), _cells(transcript, [f"{r}:{part}" for r in roles for part in ("marked", "body")]), 1)
-    return counts
+    """The counts of a few skeleton conversations, in which every state occurs."""
+    marked = [
+        _cells("\n".join(f"{role}: text\ntext" for role in roles), _labels(roles, "marked"))
+        for roles in [ROLES[1:] * 2] * 3 + [ROLES + ROLES[1:]] * 3
+    ]
+    unmarked = _cells("text\n\n" * len(ROLES), _labels(ROLES[1:] + ROLES[:1], "unmarked"))
+    counts = np.bincount(np.concatenate([*marked, unmarked]), minlength=len(STATES) * _COLUMNS[-1])
+    return counts.reshape(len(STATES), -1)
+
+
+def _labels(roles: Sequence[str], opening: str) -> list[str]:
+    return [f"{role}:{part}" for role in roles for part in (opening, "body")]
 
 
 def _backed_off(counts: np.ndarray, share: float) -> np.ndarray:
