@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ("size", "row", "identity", "kept", "copies", "score", "node", "chunks", "key", "ids", "_salt", "a.b c")
+SYLLABLES = ("ba", "ne", "ko", "thu", "ré", "wa", "ph", "ez")
 
 
 def prose(seed: int, words: int) -> str:
     """Invented words, always the same for a seed."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(["ba", "ne", "ko", "thu", "ré", "wa", "ph", "ez"], k=3)) for _ in range(words))
+    return " ".join("".join(chance.choices(SYLLABLES, k=3)) for _ in range(words))
 
 
 def table_of(**columns: pa.Array) -> DataFrame:

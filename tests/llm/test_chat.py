@@ -67,5 +67,6 @@ def test_odd_rows_are_rendered_and_rendering_is_a_fixed_point(model):
     transcripts = with_clashes(table_of(number=pa.array(range(6)), transcript=pa.array(texts), chat=pa.array(range(6))))
     parsed = parse_transcripts(transcripts, model)
     assert set(CLASHING) < set(parsed.columns)
-    assert [chat for _, chat in rows_of(parsed, "number", "chat")] == ["", "", exchange, exchange, forged, exchange * 10_000]
+    chats = [chat for _, chat in rows_of(parsed, "number", "chat")]
+    assert chats == ["", "", exchange, exchange, forged, exchange * 10_000]
     assert parse_transcripts(transcripts.where("number < 0"), model).isEmpty()

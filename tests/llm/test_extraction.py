@@ -30,7 +30,8 @@ def model(spark):
 
 def test_every_sample_page_gives_its_article(spark, data_dir):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split())
+        markup = re.search("(?s)<article>(.*)</article>", page)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
     pages = rows_of(sample_table(data_dir, "pages"))
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
@@ -82,11 +83,13 @@ def test_odd_pages_have_defined_texts(model):
 
 def test_viterbi_and_marginals_agree_with_trying_every_labelling():
     chance, offsets = np.random.default_rng(0), np.array([0, 5, 5, 6, 13])
-    emissions, transitions, links = chance.normal(size=(13, 2)), chance.normal(size=(2, 2, 2)), chance.integers(2, size=13)
+    emissions, transitions = chance.normal(size=(13, 2)), chance.normal(size=(2, 2, 2))
+    links = chance.integers(2, size=13)
     labels = viterbi(emissions, transitions, links, offsets)
     singles, _ = marginals(emissions, transitions[links], list(steps_of(offsets))[1:])
     for items in (np.arange(0, 5), np.arange(5, 6), np.arange(6, 13)):
         paths = np.array(list(product([0, 1], repeat=len(items))))
-        scores = emissions[items, paths].sum(axis=1) + transitions[links[items[1:]], paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        scores = emissions[items, paths].sum(axis=1)
+        scores += transitions[links[items[1:]], paths[:, :-1], paths[:, 1:]].sum(axis=1)
         assert labels[items].tolist() == paths[scores.argmax()].tolist()
         assert singles[items, 1] == pytest.approx(np.exp(scores) @ paths / np.exp(scores).sum())

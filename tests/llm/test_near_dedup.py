@@ -80,8 +80,8 @@ def test_crowded_buckets_lose_no_link():
 
 def test_one_whole_row_of_each_class_of_odd_rows_stays():
     long_text, nine = prose(4, 100_000), prose(5, 9)
-    staying = [(1, None), (4, "Short one"), (6, "short two"), (7, long_text), (9, nine), (None, "alone"), (11, "la " * 50)]
+    staying = [(1, None), (4, "Short one"), (6, "short two"), (7, long_text), (9, nine), (None, "alone")]
     leaving = [(2, ""), (3, " \n"), (None, "short ONE"), (8, edited(long_text, 0, 50)), (10, nine.rpartition(" ")[0])]
-    same_set_other_counts = (12, "la " * 20)
-    docs = documents(*staying, *leaving, staying[2], staying[4], same_set_other_counts)
-    assert_same(drop_near_duplicates(docs), documents(*staying, same_set_other_counts))
+    same_set_other_counts = [(11, "la " * 50), (12, "la " * 20)]
+    docs = documents(*staying, *leaving, staying[2], staying[4], *same_set_other_counts)
+    assert_same(drop_near_duplicates(docs), documents(*staying, *same_set_other_counts))

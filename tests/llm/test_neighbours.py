@@ -47,8 +47,8 @@ def test_descent_converges_and_search_copes_with_segments_uneven_norms_and_a_mas
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id():
     usable = [(0, [1, 0]), (2, [3, 1]), (2, [3, 1]), (1, [3, 2]), (3, [-1, 0]), (4, [1, 1, 1])]
-    unusable = [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, math.nan]), (10, [math.inf, 1]), (None, [9, 9])]
-    ids, vectors = zip(*usable, *unusable)
+    unusable = [(5, None), (6, []), (7, [0, -0.0]), (8, [1, None]), (9, [1, math.nan]), (10, [math.inf, 1])]
+    ids, vectors = zip(*usable, *unusable, (None, [9, 9]))
     embeddings = with_clashes(table_of(vec_id=pa.array(ids), embedding=pa.array(vectors, pa.list_(pa.float32()))))
     found = nearest_neighbours(build_graph(embeddings), embeddings.where("vec_id = 0 OR vec_id > 3"))
     assert rows_of(found) == [(0, 1, 1, 3.0), (0, 2, 2, 3.0), (0, 3, 3, -1.0)]

@@ -33,7 +33,8 @@ def test_the_suffix_array_finds_what_a_scan_finds():
     patterns = np.array([np.pad(chance.choice([1, 1, 1, 70_000], length), (0, 14 - length)) for length in lengths])
     counts, starts = SuffixArray(text, depth=14).occurrences(patterns, lengths)
     for pattern, length, found in zip(patterns, lengths, np.split(starts, np.cumsum(counts)[:-1])):
-        assert sorted(found) == [at for at in range(len(text)) if np.array_equal(text[at : at + length], pattern[:length])]
+        scanned = [at for at in range(len(text)) if np.array_equal(text[at : at + length], pattern[:length])]
+        assert sorted(found) == scanned
 
 
 def test_any_text_is_encoded_and_decoded_as_by_the_library(vocabulary, library):
@@ -53,7 +54,8 @@ def test_a_unigram_model_gets_the_segmentation_with_the_best_score(vocabulary):
     # A further trainer section, whose model type overrides that of the file.
     unigram = Vocabulary(vocabulary.model + b"\x12\x02\x18\x01")
     texts = ["internationalisation", "the tokenizer 𐐷x", *(prose(seed, 1) for seed in range(30))]
-    ours, theirs = PieceEncoder(unigram)(pa.array(texts)), SentencePieceProcessor(model_proto=unigram.model).encode(texts)
+    ours = PieceEncoder(unigram)(pa.array(texts))
+    theirs = SentencePieceProcessor(model_proto=unigram.model).encode(texts)
     assert PieceDecoder(unigram)(ours).cast(pa.string()).to_pylist() == texts
     totals = [[unigram.scores[ids].sum() for ids in side] for side in (ours.to_pylist(), theirs)]
     assert totals[0] == pytest.approx(totals[1], rel=1e-6)

@@ -34,7 +34,8 @@ def test_a_huge_group_of_copies_is_divided_and_small_groups_stay_together():
     sharding = Sharding(shards=7, range_rows=150)
     placed = assign_shards(documents(*enumerate(texts)), sharding).toArrow()
     assert_balanced_and_gapless(placed, sharding)
-    homes = Counter(text for text, _ in {(texts[doc_id], shard) for doc_id, shard in rows_of(placed, "doc_id", "shard")})
+    places = {(texts[doc_id], shard) for doc_id, shard in rows_of(placed, "doc_id", "shard")}
+    homes = Counter(text for text, _ in places)
     assert homes.pop(texts[0]) >= 3 and set(homes.values()) == {1}
 
 

@@ -47,7 +47,8 @@ def test_the_kernel_agrees_with_listing_all_subsequences():
 
     vectors = list(map(unit_vector, words))
     expected = [[sum(a[key] * b[key] for key in a) ** kernel.degree for b in vectors] for a in vectors]
-    assert Landmarks(kernel, pa.array(words)).similarities(pa.array(words)) == pytest.approx(np.array(expected), abs=1e-5)
+    similarities = Landmarks(kernel, pa.array(words)).similarities(pa.array(words))
+    assert similarities == pytest.approx(np.array(expected), abs=1e-5)
 
 
 def test_disguised_insults_are_caught_and_clean_text_is_not(model):

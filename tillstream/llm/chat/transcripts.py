@@ -41,7 +41,8 @@ class TranscriptModel:
         """The turns of a few transcripts."""
         all_lines = [read_lines(text.strip("\r\n")) if text.strip() else [] for text in transcripts]
         features = np.array([row for lines in all_lines for row in line_features(lines)], int)
-        scores = sum(table.T[values] for table, values in zip(self.emissions, features.reshape(-1, len(FEATURE_VALUES)).T))
+        by_feature = features.reshape(-1, len(FEATURE_VALUES)).T
+        scores = sum(table.T[values] for table, values in zip(self.emissions, by_feature))
         offsets = offsets_of([len(lines) for lines in all_lines])
         scores[offsets[:-1][np.diff(offsets) > 0]] += self.first
         states = viterbi(scores, self.transitions[None], np.zeros(len(scores), int), offsets)

@@ -69,7 +69,8 @@ class _Page:
         else:
             html = self._main("p", 1, 10) if kind == "short" else self._main("p", 10, 140)
         if self._style != "bare" and self._chance(0.12):
-            html += self._random.choice([self._advert, self._advert, self._side, self._form, self._notice, self._menu])()
+            intruders = [self._advert, self._advert, self._side, self._form, self._notice, self._menu]
+            html += self._random.choice(intruders)()
         return html
 
     def _menu(self) -> str:

@@ -82,17 +82,13 @@ def fit_on_sample(
     words, resemblance, disguises = _choose_landmarks(sample, cues, training)
     landmarks = Landmarks(training.kernel, words)
 
-    toxic = sample.toxic_sentences(cues)[: training.max_sentences]
-    clean = sample.clean_sentences(resemblance)[: training.max_sentences]
-    kernels = [landmarks.similarities(disguises), *(sample.sentence_kernels(kind, landmarks) for kind in (toxic, clean))]
-    counts = [len(rows) for rows in kernels]
-    # Nyström: in these coordinates, inner products are the kernel as seen through the landmarks.
-    strengths, directions = np.linalg.eigh(landmarks.similarities(words).astype(np.float64))
-    whitening = (directions[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])).astype(np.float32)
-    costs = np.repeat([training.disguise_cost, training.cost, training.cost], counts)
-    weights = _fit_svm(np.concatenate(kernels) @ whitening, np.repeat([1.0, 1.0, -1.0], counts), costs)
-
-    coefficients = whitening @ weights
+    coefficients = _fit_coefficients(
+        landmarks.similarities(words),
+        toxic=sample.sentence_kernels(sample.toxic_sentences(cues)[: training.max_sentences], landmarks),
+        clean=sample.sentence_kernels(sample.clean_sentences(resemblance)[: training.max_sentences], landmarks),
+        disguised=landmarks.similarities(disguises),
+        training=training,
+    )
     suspicion = sample.sentences.sums(landmarks.weighted_sums(sample.vocabulary, coefficients)[sample.words])
     evidence = text_evidence(sample.sentences, suspicion)
     pooling = _fit_pooling(evidence[sample.counts], is_toxic[sample.counts], toxic_share)
@@ -115,7 +111,8 @@ class _Sample:
         # would make all its words suspect.
         triples = np.zeros(len(self.words), np.uint64)
         for shift in range(3):
-            neighbours = np.where(np.roll(self.text_of_word, shift) == self.text_of_word, np.roll(self.words, shift), -1)
+            is_same_text = np.roll(self.text_of_word, shift) == self.text_of_word
+            neighbours = np.where(is_same_text, np.roll(self.words, shift), -1)
             triples = scramble(triples ^ neighbours.astype(np.uint64))
         self.counts = np.zeros(len(texts), dtype=bool)
         self.counts[np.unique(np.minimum.reduceat(triples, first_words[:-1]) + is_toxic, return_index=True)[1]] = True
@@ -125,7 +122,7 @@ class _Sample:
         cues = []
         for length in _STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(self.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
-            toxic, clean = (self._texts_holding(stems, self.counts & (self.is_toxic == label)) for label in (True, False))
+            toxic, clean = (self._texts_holding(stems, self.counts & side) for side in (self.is_toxic, ~self.is_toxic))
             prior = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
             toxic, clean = toxic + prior, clean + 1 - prior
             cues.append((np.log(toxic / clean * (1 - prior) / prior) - 2 / np.sqrt(toxic) - 1 / np.sqrt(clean))[stems])
@@ -186,6 +183,19 @@ def _top(values: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(-values, kind="stable")[:count]
 
 
+def _fit_coefficients(
+    among_landmarks: np.ndarray, toxic: np.ndarray, clean: np.ndarray, disguised: np.ndarray, training: Training
+) -> np.ndarray:
+    """One coefficient per landmark, from the kernel between the landmarks and each kind of example."""
+    # Nyström: in these coordinates, inner products are the kernel as seen through the landmarks.
+    strengths, directions = np.linalg.eigh(among_landmarks.astype(np.float64))
+    whitening = (directions[:, strengths > 1e-4] / np.sqrt(strengths[strengths > 1e-4])).astype(np.float32)
+    counts = [len(disguised), len(toxic), len(clean)]
+    costs = np.repeat([training.disguise_cost, training.cost, training.cost], counts)
+    features = np.concatenate([disguised, toxic, clean]) @ whitening
+    return whitening @ _fit_svm(features, np.repeat([1.0, 1.0, -1.0], counts), costs)
+
+
 def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """A linear machine with squared hinge loss, by Newton steps on its support vectors (Chapelle, 2007).
 
@@ -194,7 +204,8 @@ def _fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.n
     support = np.ones(len(features), dtype=bool)
     for _ in range(_NEWTON_STEPS):
         scales = np.sqrt(costs[support], dtype=features.dtype)
-        vectors, targets = features[support] * scales[:, None], (signs[support] + 1).astype(features.dtype) * scales
+        vectors, targets = features[support], (signs[support] + 1).astype(features.dtype) * scales
+        vectors *= scales[:, None]
         weights = np.linalg.solve(vectors.T @ vectors + np.eye(features.shape[1]) / 2, targets @ vectors)
         previous, support = support, signs * (features @ weights.astype(features.dtype) - 1) < 1
         if np.array_equal(previous, support):
