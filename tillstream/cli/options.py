@@ -86,7 +86,7 @@ def add_topic(parser: ArgumentParser) -> None:
     place.add_argument("--brokers", help="Kafka bootstrap servers")
     place.add_argument("--topic-folder", help="a folder of message files, in place of a broker")
     group.add_argument("--topic", default="sales", help="the topic's name (default: %(default)s)")
-    group.add_argument("--partitions", type=int, default=FolderTopic.partitions, help="of a folder that is published to")
+    group.add_argument("--partitions", type=int, default=FolderTopic.partitions, help="when publishing to a folder")
     group.add_argument("--broker-option", type=key_and_value, action="append", default=[], metavar="KEY=VALUE")
 
 

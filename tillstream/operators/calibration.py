@@ -54,7 +54,8 @@ def _remainders(histogram: DataFrame, deviations: float) -> DataFrame:
     # Integers keep the variance exact, where doubles would lose it in the subtraction.
     spread = F.sqrt(count * squares - total * total)
     limit = F.floor((2 * (total + deviations * spread) + count) / (2 * count))
-    running = running_before(moments.withColumn("amounts", F.lit(1)), ["group"], "cents", [*sums, "amounts"], unique=True)
+    counted = moments.withColumn("amounts", F.lit(1))
+    running = running_before(counted, ["group"], "cents", [*sums, "amounts"], unique=True)
     return running.select(
         "group",
         "cents",

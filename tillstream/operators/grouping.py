@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column
 
-# Block sizes for `running_before`. The wide one suits positions in the trillions, such as microseconds.
+# Block sizes for `running_before`. The wide one suits positions in the trillions, such as offsets.
 NARROW_BLOCK = 1 << 14
 WIDE_BLOCK = 1 << 22
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tillstream.functions.columns import computed_once
-from tillstream.functions.payloads import STRICT_JSON, is_malformed, literal_texts, single_document, without_number_marks
+from tillstream.functions.payloads import (
+    STRICT_JSON,
+    is_malformed,
+    literal_texts,
+    single_document,
+    without_number_marks,
+)
 from tillstream.schemas import LINEAGE, SALE_EVENT
 
 # The variant types of the JSON literals that each typed field accepts.

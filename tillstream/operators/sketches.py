@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.distinct import distinct_sketch
@@ -64,20 +64,20 @@ def heavy_hitters(
     """The non-null values of each field that occur in at least `min_share` of the events, with their counts.
 
     A first pass keeps a frequent-items summary of `2 / min_share` candidates per field, which cannot miss a
-    frequent value. A second pass counts only those, so the long tail of rare values is never shuffled.
+    frequent value. A second pass counts those, and all the rest as one, so the long tail is never shuffled.
     """
-    seen = Observation()
-    candidates = events.observe(seen, F.count("*").alias("events")).freqItems(list(fields), min_share / 2).first()
+    candidates = events.freqItems(list(fields), min_share / 2).first()
     sightings = (
         row_of(field_name=F.lit(name), field_value=F.when(F.col(name).isin(values), F.col(name)))
         for name, values in zip(fields, candidates, strict=True)
     )
     return (
         events.select(as_rows(*sightings))
-        .where(F.col("field_value").isNotNull())
         .groupBy("field_name", "field_value")
         .agg(F.count("*").alias("estimated_count"))
-        .where(F.try_divide("estimated_count", F.lit(seen.get["events"])) >= min_share)
+        .withColumn("share", F.col("estimated_count") / F.sum("estimated_count").over(Window.partitionBy("field_name")))
+        .where(F.col("field_value").isNotNull() & (F.col("share") >= min_share))
+        .drop("share")
     )
 
 

@@ -10,8 +10,9 @@ from tillstream.operators import sketches
 from tillstream.plans.calendar import FORECAST_FROM, FRAUD_TEST_FROM, PERIOD_START
 from tillstream.plans.events import valid_events
 from tillstream.schemas import MESSAGE_ID
+from tillstream.sources.files import join_path
 from tillstream.sources.warehouse import Warehouse
-from tillstream.sources.workspace import new_work_folder
+from tillstream.sources.workspace import new_scratch_folder
 
 
 def approx_unique_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def learn_fraud_risk(
 ) -> DataFrame:
     """Every order's fraud score, from a model that is fitted on the earlier verdicts and saved."""
     tables = Warehouse(spark, data_dir)
-    model_dir = model_dir or new_work_folder(spark, "fraud-model")
+    model_dir = model_dir or join_path(new_scratch_folder(spark, "fraud"), "model")
     return fraud.learn_fraud_risk(tables.read_events(), tables.read_reviews(), test_from, model_dir).orders
 
 

@@ -78,8 +78,9 @@ class FolderTopic:
         key, row = F.col("message_key"), F.col("row")
         partition = F.pmod(F.when(key.isNull(), row).otherwise(F.xxhash64(key)), self.partitions).cast("int")
         dealt = messages.select(key, "message_value", F.monotonically_increasing_id().alias("row"))
-        dealt = dealt.withColumn("kafka_partition", partition).sortWithinPartitions("kafka_partition", row).drop("row")
-        numbered = number_in_order(dealt.withColumn("task", F.spark_partition_id()), "kafka_partition", "task", "number")
+        dealt = dealt.withColumn("kafka_partition", partition).sortWithinPartitions("kafka_partition", row)
+        by_task = dealt.drop("row").withColumn("task", F.spark_partition_id())
+        numbered = number_in_order(by_task, "kafka_partition", "task", "number")
         stamped = numbered.withColumns(
             {
                 "topic": F.lit(self.name),

@@ -22,14 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def new_work_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there outlives the application."""
-    return join_path(shared_folder(spark), "tillstream", f"{label}-{uuid.uuid4().hex}")
-
-
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder that is removed when the application ends."""
-    folder = new_work_folder(spark, label)
+    folder = join_path(shared_folder(spark), "tillstream", f"{label}-{uuid.uuid4().hex}")
     make_temporary_folder(spark, folder)
     return folder
 
