@@ -29,8 +29,10 @@ def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, data_dir, plan_of, na
 
 
 def test_a_filter_on_the_verdict_does_not_parse_again(spark, data_dir, plan_of):
-    plan = plan_of(valid_events(judge_events(parse_events(Warehouse(spark, data_dir).read_messages()))))
-    assert plan.count("from_json(StructField(event_id") == 1
+    parsed = parse_events(Warehouse(spark, data_dir).read_messages())
+    plan = plan_of(valid_events(judge_events(parsed)))
+    assert plan.count("from_json(") == plan_of(parsed).count("from_json(")
+    assert len(re.findall(r"from_json\((?:StructField\([^)]*\), ){17}", plan)) == 1
 
 
 def test_the_minute_window_does_not_read_the_time_again(spark, data_dir, plan_of):

@@ -194,6 +194,7 @@ def test_an_insight_comes_from_the_first_sighting_and_a_replay_adds_none(replay)
     replay.run([first, second], start)
     files = data_files(replay)
     replay_last_batch(replay, start)
+    await_all(start())
     assert data_files(replay) == files
     assert rows_of(replay.tables.insights.read(), "order_id", "risk_score") == [("A", 70), ("B", 100)]
 

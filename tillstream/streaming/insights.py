@@ -43,8 +43,7 @@ def start_insights(
 
 
 def _known_ids(sightings: DataFrame, stored: DataFrame) -> DataFrame:
-    """In each batch, those of its ids that the table or an earlier batch had."""
-    ids = stacked([sightings.select("insight_id"), stored.select("insight_id", F.lit(True).alias("is_stored"))])
-    is_known = (F.count("is_stored") > 0) | (F.min("batch_clock") < F.max("batch_clock"))
-    seen = ids.withColumn("batch_clock", F.current_timestamp()).groupBy("insight_id")
-    return seen.agg(is_known.alias("is_known")).where("is_known")
+    """In each batch, those of its ids that the table or an earlier batch had. Stored ids count as seen in 1970."""
+    sighted = sightings.select("insight_id", F.current_timestamp().alias("seen_at"))
+    seen = sighted.union(stored.select("insight_id", F.timestamp_seconds(F.lit(0)))).groupBy("insight_id")
+    return seen.agg((F.min("seen_at") < F.max("seen_at")).alias("is_known")).where("is_known")
