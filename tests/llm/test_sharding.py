@@ -39,6 +39,11 @@ def test_a_huge_group_of_copies_is_divided_and_small_groups_stay_together():
     assert homes.pop(texts[0]) >= 3 and set(homes.values()) == {1}
 
 
+def test_a_mass_of_repeated_rows_is_set_apart_from_its_neighbours():
+    placed = assign_shards(documents((1, "again"), *[(2, "again")] * 50_000, (3, "again")), Sharding(shards=3))
+    assert rows_of(placed.groupBy("doc_id", "shard").count()) == [(1, 0, 1), (2, 1, 50_000), (3, 2, 1)]
+
+
 def test_odd_rows_are_all_placed_and_written(spark, tmp_path):
     docs = documents((1, None), (2, ""), *[(None, "é")] * 2, *[(3, "again")] * 30, (4, "x" * 1_000_000))
     sharding = Sharding(shards=5, range_rows=10)

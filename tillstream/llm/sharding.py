@@ -24,7 +24,7 @@ RECORD_OVERHEAD = 8
 
 _SAMPLES_PER_RANGE = 16
 _SUBRANGES = 8
-_LOWEST_ID = -(1 << 63)
+_LOWEST_ID, _HIGHEST_ID = -(1 << 63), (1 << 63) - 1
 
 # The first (text key, id) of a range.
 Splitter = tuple[int, int]
@@ -51,8 +51,8 @@ def assign_shards(docs: DataFrame, sharding: Sharding, *carried: Column) -> Data
     """For each row: `doc_id`, `size`, `shard`, its gapless `slot` there, and the named expressions in `carried`.
 
     A null text is empty. A record is never cut, so a very long one, or too few, can leave shards empty. Rows
-    that repeat text and id (null too) get neighbouring slots of one shard. Other columns are ignored, and no
-    rows give no rows.
+    that repeat text and id (null too) get neighbouring slots of one shard, however many they are. Other columns
+    are ignored, and no rows give no rows.
     """
     records = docs.select(*_record(sharding), F.struct(document_id(), *carried).alias("row"))
     records = materialize(records, "records")
@@ -66,7 +66,7 @@ def write_shards(docs: DataFrame, sharding: Sharding, path: str) -> None:
 
     The texts are shuffled once, by range, so many tasks write each shard.
     """
-    splitters, ranges = _find_ranges(materialize(docs.select(*_record(sharding)), "records"), sharding)
+    splitters, ranges = _find_ranges(docs.select(*_record(sharding)), sharding)
     placed = _place(docs.select(*_record(sharding), F.struct("*").alias("row")), splitters, ranges, sharding.shards)
     placed.select("shard", "slot", "row").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
@@ -81,13 +81,16 @@ def _record(sharding: Sharding) -> list[Column]:
 
 def _find_ranges(records: DataFrame, sharding: Sharding) -> tuple[list[Splitter], list[Row]]:
     """Splitters under which no range is overfull, and the totals of the ranges that hold records."""
+    # Repeated rows cannot be parted, so they are drawn as one heavy record.
+    folded = F.sum("size").alias("size"), F.count("*").alias("rows"), F.max("size").alias("largest")
+    records = materialize(records.groupBy("key", "id").agg(*folded), "distinct-records")
     splitters: list[Splitter] = []
     for attempt in count():
         ranged = records.withColumn("range", _range_number(splitters))
         totals = ranged.groupBy("range").agg(
             F.sum("size").alias("bytes"),
-            F.count("*").alias("rows"),
-            F.max("size").alias("largest"),
+            F.sum("rows").alias("rows"),
+            F.max("largest").alias("largest"),
             (F.min("key") == F.max("key")).alias("one_key"),
             (F.min("id") == F.max("id")).alias("one_id"),
         )
@@ -127,7 +130,7 @@ def _sample_splitters(ranged: DataFrame, ranges: Sequence[Row], parts: dict[int,
         quantiles = [0, *(int(end / ends[-1] * parts[number]) for end in ends)]
         for record, before, after in zip(sample, quantiles, quantiles[1:]):
             if after > before and by_number[number].one_key:
-                yield record.key, record.id
+                yield from ((record.key, record.id), (record.key, min(record.id + 1, _HIGHEST_ID)))
             elif after > before:
                 yield from ((record.key, _LOWEST_ID), (record.key + 1, _LOWEST_ID))
 
