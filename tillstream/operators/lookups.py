@@ -10,8 +10,8 @@ from tillstream.sources.files import files_fit
 
 MAX_BROADCAST_BYTES = 16 << 20
 
-# A key with this share of the rows is hot. At most the inverse number of keys can be.
-_HOT_SHARE = 0.001
+# A key is hot if it would fill a task by itself and has this share of the rows, which bounds their number.
+_LEAST_HOT_SHARE = 0.001
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,9 +24,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     if files_fit(spark, lookup.inputFiles(), MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0])
-    salts = shuffle_width(spark)
+    key_hash, salts = F.xxhash64(*keys), shuffle_width(spark)
+    hot_share = max(_LEAST_HOT_SHARE, 1 / salts)
+    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
     # The task number also tells exact copies apart and, unlike a random number, is the same on a retry.
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
