@@ -67,6 +67,16 @@ def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
     return Bags(shingles[firsts[:-1]], np.diff(firsts), np.searchsorted(firsts, offsets))
 
 
+def token_sets(stored: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Results of `Bags.as_sets`, from a column that holds their bytes."""
+    return [np.frombuffer(tokens.as_buffer(), np.int64) for tokens in stored]
+
+
+def least_overlap_share(threshold: float) -> float:
+    """The share of their two sizes together that similar bags have in common, less a hair for rounding."""
+    return threshold / (1 + threshold) * (1 - 1e-9)
+
+
 def weighted_jaccard(left: np.ndarray, right: np.ndarray) -> float:
     """The sum of the smaller counts over the sum of the larger, for two results of `Bags.as_sets`."""
     overlap = np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right)

@@ -84,10 +84,10 @@ def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _sharing_a_band(sketches: DataFrame) -> DataFrame:
     """The members of the buckets with several nodes. Most have one, so they are counted by their keys alone."""
-    nodes = sketches.select("node", "size", "buckets").distinct()
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size", F.col("size").alias("reach"))
-    shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "buckets")
-    return materialize(join_lookup(members, shared, ["bucket"], "semi"), "members")
+    keys = sketches.select("node", "buckets").distinct().select(F.explode("buckets").alias("bucket"))
+    shared = materialize(keys.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), "buckets")
+    members = sketches.select(F.explode("buckets").alias("bucket"), "node", "size", F.col("size").alias("reach"))
+    return materialize(join_lookup(members, shared, ["bucket"], "semi").distinct(), "members")
 
 
 def _bags(texts: DataFrame, sketches: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

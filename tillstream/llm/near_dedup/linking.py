@@ -5,8 +5,7 @@ retires the pivots. A bucket is done once its members are of one class, so a gro
 round and one comparison per member, however large it is.
 
 Texts that merely share a passage also crowd into buckets, and no pivot settles those. Their members move to
-the buckets of their rarest shingles, by the prefix and position filters of Xiao, Wang, Lin and Yu (WWW 2008).
-Those filters lose no similar pair, and the rounds go on until no bucket is left.
+the buckets of their rarest shingles. That loses no similar pair, and the rounds go on until no bucket is left.
 
 A member is a row of `bucket`, `node`, the `size` of its bag, and `reach`, the most it can share with a partner
 that no other bucket accounts for.
@@ -15,14 +14,13 @@ that no other bucket accounts for.
 from collections.abc import Iterator
 from itertools import count
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import bytes_and_offsets, lists_at
 from tillstream.llm.documents import uniform
-from tillstream.llm.near_dedup.bags import weighted_jaccard
+from tillstream.llm.near_dedup.bags import least_overlap_share, token_sets, weighted_jaccard
+from tillstream.llm.near_dedup.prefixes import rare_shingle_buckets
 from tillstream.operators.components import connected_components
 from tillstream.operators.lookups import join_lookup
 from tillstream.sources.workspace import materialize
@@ -30,8 +28,6 @@ from tillstream.sources.workspace import materialize
 _MEMBER = ("bucket", "node", "size", "reach")
 _PIVOT_GROWTH = 32
 _EDGES_PER_TASK = 500_000
-# Keeps rounding from turning a bound that is just met into one that is just missed.
-_SLACK = 1 - 1e-9
 
 
 def link_classes(members: DataFrame, bags: DataFrame, threshold: float, crowd: int) -> DataFrame:
@@ -46,11 +42,13 @@ def link_classes(members: DataFrame, bags: DataFrame, threshold: float, crowd: i
         members = _open_round(_classified(members.where(~F.col("is_pivot")), classes), round_number, threshold)
         is_crowded = F.col("population") > crowd
         if round_number == 1 and not members.where(is_crowded).isEmpty():
-            moved = _rare_shingle_buckets(_bags_of(members.where(is_crowded), bags), threshold)
+            moved = rare_shingle_buckets(members.where(is_crowded), bags, threshold)
             members = members.where(~is_crowded).select(*_MEMBER).union(moved)
             members = _open_round(_classified(members, classes), round_number, threshold)
         if members.isEmpty():
             return classes
+        # After the first round few members are left, so their bags are set apart before they are joined.
+        bags = materialize(join_lookup(bags, members.select("node").distinct(), ["node"], "semi"), "bags")
         links = links.union(_verify(_pairs(members, threshold), bags, threshold))
 
 
@@ -60,7 +58,7 @@ def _classified(members: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _can_match(reach: Column, both_sizes: Column, threshold: float) -> Column:
-    return reach >= both_sizes * (threshold / (1 + threshold) * _SLACK)
+    return reach >= both_sizes * least_overlap_share(threshold)
 
 
 def _open_round(members: DataFrame, round_number: int, threshold: float) -> DataFrame:
@@ -72,15 +70,17 @@ def _open_round(members: DataFrame, round_number: int, threshold: float) -> Data
     buckets = members.groupBy("bucket").agg(
         (F.min("component") != F.max("component")).alias("is_open"),
         F.count("*").alias("population"),
-        F.min(F.struct("size", "node")).alias("smallest"),
+        F.sum("size").alias("volume"),
+        F.min("size").alias("smallest"),
+        F.min(F.struct("size", "node"))["node"].alias("leader"),
     )
     remaining = join_lookup(members, materialize(buckets.where("is_open"), "open-buckets"), ["bucket"])
-    remaining = remaining.where(_can_match(F.col("reach"), F.col("size") + F.col("smallest.size"), threshold))
+    remaining = remaining.where(_can_match(F.col("reach"), F.col("size") + F.col("smallest"), threshold))
     if round_number == 0:
-        is_pivot = F.col("node") == F.col("smallest.node")
+        is_pivot = F.col("node") == F.col("leader")
     else:
         is_pivot = uniform("node", F.lit(round_number)) * F.col("population") < float(_PIVOT_GROWTH**round_number)
-    return materialize(remaining.select(*_MEMBER, "component", "population", is_pivot.alias("is_pivot")), "members")
+    return materialize(remaining.withColumn("is_pivot", is_pivot).drop("is_open", "leader"), "members")
 
 
 def _pairs(members: DataFrame, threshold: float) -> DataFrame:
@@ -94,44 +94,16 @@ def _pairs(members: DataFrame, threshold: float) -> DataFrame:
     return materialize(pairs.select(*ends).distinct(), "pairs")
 
 
-def _bags_of(nodes: DataFrame, bags: DataFrame) -> DataFrame:
-    return join_lookup(bags, nodes.select("node").distinct(), ["node"], "semi")
-
-
 def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose bags are similar enough. A pivot with many partners is a hot key, which the lookup salts."""
-    needed = materialize(_bags_of(pairs.select(F.explode(F.array("left", "right")).alias("node")), bags), "bags")
     for side in ("left", "right"):
-        pairs = join_lookup(pairs, needed.toDF(side, f"{side}_tokens"), [side])
+        pairs = join_lookup(pairs, bags.toDF(side, f"{side}_tokens"), [side])
     measured = pairs.mapInArrow(_measure, "left binary, right binary, similarity double")
     return materialize(measured.where(F.col("similarity") >= threshold).select("left", "right"), "links")
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        left, right = (
-            (np.frombuffer(tokens.as_buffer(), np.uint64) for tokens in batch[side])
-            for side in ("left_tokens", "right_tokens")
-        )
+        left, right = token_sets(batch["left_tokens"]), token_sets(batch["right_tokens"])
         similarities = pa.array(list(map(weighted_jaccard, left, right)), pa.float64())
         yield pa.record_batch({"left": batch["left"], "right": batch["right"], "similarity": similarities})
-
-
-def _rare_shingle_buckets(bags: DataFrame, threshold: float) -> DataFrame:
-    """Buckets in which every two similar bags meet.
-
-    With the tokens ordered from rare to common, two bags share nothing before their first common token. So
-    each needs at least `threshold` of its tokens from there on, and joins only the buckets where it has that.
-    """
-    tokens = bags.mapInArrow(_token_lists, "node binary, tokens array<long>")
-    tokens = tokens.select("node", F.size("tokens").cast("long").alias("size"), F.explode("tokens").alias("bucket"))
-    shared = materialize(tokens.groupBy("bucket").count().where(F.col("count") > 1), "shared-shingles")
-    reach = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket")).cast("long")
-    members = join_lookup(tokens, shared, ["bucket"]).select("bucket", "node", "size", reach.alias("reach"))
-    return materialize(members.where(F.col("reach") >= F.col("size") * (threshold * _SLACK)), "prefixes")
-
-
-def _token_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = bytes_and_offsets(batch["tokens"])
-        yield pa.record_batch({"node": batch["node"], "tokens": lists_at(data.view(np.int64), offsets // 8)})
