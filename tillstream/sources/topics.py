@@ -61,7 +61,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return spark.read.schema(MESSAGE).parquet(self.path)
+        return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, max_batch_bytes: int | None = None) -> DataFrame:
         """All messages so far, and then those that are added."""
@@ -88,7 +88,8 @@ class FolderTopic:
                 "kafka_timestamp": F.current_timestamp(),
             }
         )
-        stamped.select(*MESSAGE.names).write.mode("append").parquet(self.path)
+        filed = stamped.select(*MESSAGE.names, F.col("kafka_partition").alias("partition"))
+        filed.write.mode("append").partitionBy("partition").parquet(self.path)
 
     def next_offsets(self, spark: SparkSession) -> list[int]:
         """For each partition, the offset that its next message will get."""
