@@ -87,7 +87,7 @@ def _cell_and_id() -> list[Column]:
 
 
 def _lot(settings: MixSettings) -> Column:
-    return F.xxhash64("doc_id", F.lit(settings.seed))
+    return uniform("doc_id", F.lit(settings.seed))
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame, settings: MixSettings) -> DataFrame:
@@ -103,11 +103,17 @@ def _plan(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFr
     rated = join_lookup(cells, tilts, ["origin"]).withColumn("rate", _rate(settings.max_copies))
     rounded = materialize(_round_cells(rated, settings.seed), "rounded-cells")
 
-    lots = sized.select("origin", "size", _lot(settings).alias("lot")).withColumn("block", F.shiftright("lot", 52))
+    # Lots are drawn only in cells that are divided. A cell is sorted in as many blocks as each block has rows.
+    is_divided = F.col("rounded_up").between(1, F.col("documents") - 1)
+    divided = rounded.where(is_divided).select("origin", "size", "documents")
+    lots = join_lookup(sized, divided, ["origin", "size"]).withColumn("lot", _lot(settings))
+    lots = lots.withColumn("block", F.floor(F.col("lot") * F.sqrt("documents")))
     last_lots = with_offset(lots, ["origin", "size"], "block", ["lot"], F.lit(1)).select(
-        "origin", "size", (F.col("offset") + 1).alias("rounded_up"), F.col("lot").alias("last_lot")
+        "origin", "size", (F.col("offset") + 1).alias("rounded_up"), "lot"
     )
-    return materialize(rounded.join(last_lots, ["origin", "size", "rounded_up"], "left"), "mix-plan")
+    last_lot = F.when(F.col("rounded_up") == F.col("documents"), 1.0).otherwise(F.col("lot"))
+    plan = rounded.join(last_lots, ["origin", "size", "rounded_up"], "left").withColumn("last_lot", last_lot)
+    return materialize(plan.select("origin", "size", "source_size", "target", "rate", "last_lot"), "plan")
 
 
 def _targets(cells: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
@@ -198,5 +204,6 @@ def _round_cells(cells: DataFrame, seed: int) -> DataFrame:
         remaining = F.abs(F.abs("missing") - F.col("size"))
         helps = (fraction > 0) & changed.between(0, F.col("documents")) & (remaining < F.abs("missing"))
         best_size = F.min(F.when(helps, F.struct(remaining, "size"))).over(source)["size"]
-        cells = cells.withColumn("rounded_up", F.when(F.col("size") == best_size, changed).otherwise(F.col("rounded_up")))
-    return cells.select("origin", "size", "source_size", "target", "rate", "rounded_up")
+        corrected = F.when(F.col("size") == best_size, changed).otherwise(F.col("rounded_up"))
+        cells = cells.withColumn("rounded_up", corrected)
+    return cells.select("origin", "size", "source_size", "target", "rate", "documents", "rounded_up")
