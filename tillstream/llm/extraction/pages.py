@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import text_runs
-from tillstream.llm.documents import text_or_empty
+from tillstream.llm.documents import text_or_empty, uniform
 from tillstream.llm.extraction.blocks import leaf_blocks
 from tillstream.llm.extraction.crf import RandomField, fit_random_field
 from tillstream.llm.extraction.features import LINK_KINDS, page_features
@@ -61,9 +61,10 @@ def _extract(batches: Iterator[pa.RecordBatch], model: RandomField) -> Iterator[
 
 
 def _sample(pages: DataFrame, count: int) -> list[Row]:
-    eligible = pages.withColumn("html", text_or_empty("html"))
-    eligible = eligible.where(F.octet_length("html").between(1, MAX_TRAINING_PAGE_BYTES))
-    return eligible.orderBy(F.xxhash64(*pages.columns)).limit(count).collect()
+    """Thinning comes before the limit, or every partition would send `count` pages of its own."""
+    lot = uniform(*pages.columns)
+    drawn = pages.withColumn("html", text_or_empty("html")).where(lot * pages.count() < 2 * count)
+    return drawn.where(F.octet_length("html").between(1, MAX_TRAINING_PAGE_BYTES)).orderBy(lot).limit(count).collect()
 
 
 def _fit(labelled: Iterable[tuple[str, str]]) -> RandomField:
