@@ -17,14 +17,19 @@ _LEAST_HOT_SHARE = 0.001
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join to a stored table, such as one from `materialize`.
 
-    The lookup is broadcast if its files are small. Otherwise one pass over the keys finds the hot ones, and
-    those are salted: their rows spread over many tasks, each of which gets a copy of their lookup rows.
+    The lookup is broadcast if its files are small, and otherwise joined as in `join_salted`.
     """
-    spark = rows.sparkSession
-    if files_fit(spark, lookup.inputFiles(), MAX_BROADCAST_BYTES):
+    if files_fit(rows.sparkSession, lookup.inputFiles(), MAX_BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, how)
 
-    key_hash, salts = F.xxhash64(*keys), shuffle_width(spark)
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which the rows of a hot key spread over many tasks, each with a copy of its lookup rows.
+
+    One pass over the keys finds the hot ones.
+    """
+    key_hash, salts = F.xxhash64(*keys), shuffle_width(rows.sparkSession)
     hot_share = max(_LEAST_HOT_SHARE, 1 / salts)
     is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
     # The task number also tells exact copies apart and, unlike a random number, is the same on a retry.
