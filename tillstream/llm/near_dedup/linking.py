@@ -22,7 +22,7 @@ from tillstream.llm.documents import uniform
 from tillstream.llm.near_dedup.bags import least_overlap_share, token_sets, weighted_jaccard
 from tillstream.llm.near_dedup.prefixes import rare_shingle_buckets
 from tillstream.operators.components import connected_components
-from tillstream.operators.lookups import join_lookup
+from tillstream.operators.lookups import join_lookup, join_salted
 from tillstream.sources.workspace import materialize
 
 _MEMBER = ("bucket", "node", "size", "reach")
@@ -95,9 +95,13 @@ def _pairs(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose bags are similar enough. A pivot with many partners is a hot key, which the lookup salts."""
+    """The pairs whose bags are similar enough.
+
+    Bags are as large as their texts, so they are joined in the same way at every size and never forced into a
+    broadcast. A pivot with many partners is a hot key.
+    """
     for side in ("left", "right"):
-        pairs = join_lookup(pairs, bags.toDF(side, f"{side}_tokens"), [side])
+        pairs = join_salted(pairs, bags.toDF(side, f"{side}_tokens"), [side])
     measured = pairs.mapInArrow(_measure, "left binary, right binary, similarity double")
     return materialize(measured.where(F.col("similarity") >= threshold).select("left", "right"), "links")
 
