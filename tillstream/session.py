@@ -1,7 +1,8 @@
 """Spark sessions: defaults that suit these jobs, and what the jobs read from a session."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,19 @@ def shuffle_width(spark: SparkSession) -> int:
     if spark.conf.get(setting, None) is None and is_single_machine(spark):
         return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(setting))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set options of the session for the length of a block, and put back what was there before."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -2,9 +2,8 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.functions.times import MINUTE, SECOND, duration_text
-from tillstream.session import shuffle_width
+from tillstream.session import session_settings, shuffle_width
 from tillstream.sources.files import join_path
 from tillstream.sources.tables import Appendable, LogTable
 
@@ -105,7 +104,8 @@ def start_writer(
     if large_state:
         settings |= {key: spark.conf.get(key, value) for key, value in _DISK_STATE.items()}
     writer = writer.outputMode("update").option("checkpointLocation", join_path(options.checkpoint_dir, name))
-    with _START_LOCK, _session_settings(spark, settings):
+    # A query copies the session's options in the moment in which it starts.
+    with _START_LOCK, session_settings(spark, settings):
         query = writer.start()
     logger.info("started %s as query %s", name, query.id)
     return query
@@ -138,19 +138,3 @@ def _log_new_batches(queries: Sequence[StreamingQuery], logged: dict[str, int])
                 report.inputRowsPerSecond,
                 report.processedRowsPerSecond,
             )
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Set options for the moment in which a starting query copies the session."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
