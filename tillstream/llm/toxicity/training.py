@@ -68,7 +68,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training =
     sample = sample.withColumn("bytes", F.sum(size).over(Window.partitionBy("toxic").orderBy("lot")))
     table = sample.where(F.col("bytes") <= training.max_bytes).toArrow().sort_by("lot")
     toxic_share = known.agg(F.avg("toxic")).first()[0]
-    return fit_on_sample(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, training, toxic_share)
+    model = fit_on_sample(table["text"].combine_chunks(), table["toxic"].to_numpy() == 1, training, toxic_share)
+    # Arrow would otherwise hold on to the fit's working memory for the rest of the application.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def fit_on_sample(
