@@ -1,12 +1,17 @@
 """What the operators agree on about a table of documents, that is one with an integer `doc_id` and a `text`."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column
 from tillstream.operators.lookups import join_lookup
+from tillstream.session import session_settings
 from tillstream.sources.workspace import materialize
 
+TRANSFER_BYTES = 8 << 20
+
 
 def document_id() -> Column:
     """`doc_id` as a long."""
@@ -39,6 +44,14 @@ def keep_decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     return ordinary.select("row.*")
 
 
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run within this block hand their rows to Python in batches of about `TRANSFER_BYTES`.
+
+    Spark's own batches of texts are many times as large, and both processes hold several copies of each.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(TRANSFER_BYTES)})
+
+
 def uniform(*seeds: ColumnOrName) -> Column:
     """A number in [0, 1) that looks random but follows from `seeds`, so retries and reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(1 << 53)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import lists_at, small_batches
-from tillstream.llm.documents import identity, keep_decided, text_or_empty
+from tillstream.llm.documents import identity, keep_decided, small_transfers, text_or_empty
 from tillstream.llm.near_dedup.bagminhash import bag_min_hash, band_keys
 from tillstream.llm.near_dedup.bags import shingle_bags
 from tillstream.llm.near_dedup.linking import link_classes
@@ -65,11 +65,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(identity(), text_or_empty().alias("text"))
     sketch_columns = "identity struct<doc_id: long, text_hash: long>, node binary, size long, buckets array<long>"
-    sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), sketch_columns), "sketches")
-
-    members = _sharing_a_band(sketches)
-    bags = _bags(texts, sketches, members.select("node").distinct(), similarity)
-    classes = link_classes(members, bags, similarity.threshold, similarity.crowd)
+    with small_transfers(docs.sparkSession):
+        sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), sketch_columns), "sketches")
+        members = _sharing_a_band(sketches)
+        bags = _bags(texts, sketches, members.select("node").distinct(), similarity)
+        classes = link_classes(members, bags, similarity.threshold, similarity.crowd)
 
     rows = join_lookup(sketches.select("identity", "node"), classes, ["node"], "left")
     rows = rows.select("identity", F.coalesce("component", "node").alias("component"))
