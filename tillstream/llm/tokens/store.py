@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillstream.llm.arrays import flat_values, offsets_of, small_batches
-from tillstream.llm.documents import document_id, text_or_empty
+from tillstream.llm.documents import document_id, small_transfers, text_or_empty
 from tillstream.llm.offsets import with_offset
 from tillstream.llm.tokens.encoding import WordwiseEncoder
 from tillstream.llm.tokens.planes import BIT_PLANES, BYTE_PLANES, pack_block, unpack_block
@@ -88,7 +88,8 @@ def write_token_store(
 
     pack = partial(_pack_part, definition=Path(tokenizer_file).read_text("utf-8"), end_id=end_id, layout=layout)
     chunks = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_CHUNK))
-    chunks.write.options(**_CONTAINER_OPTIONS).parquet(join_path(path, "chunks"))
+    with small_transfers(spark):
+        chunks.write.options(**_CONTAINER_OPTIONS).parquet(join_path(path, "chunks"))
 
     entries = _read_chunks(spark, path).select("part", "chunk", "first_doc_id", "last_doc_id", "n_tokens")
     index = with_offset(entries, [], "part", ["chunk"], F.col("n_tokens")).withColumnRenamed("offset", "start")
