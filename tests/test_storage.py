@@ -178,6 +178,22 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in copy.inputFiles())
 
 
+def test_a_chain_keeps_only_its_newest_result_and_outlasts_a_failed_step(spark):
+    given, made, chain = workspace.materialize(spark.range(3), "given"), [], workspace.ScratchChain()
+
+    def doubled(numbers):
+        made.append(workspace.materialize(numbers.selectExpr("id * 2 AS id"), "doubled"))
+        return made[-1]
+
+    first = chain.advance(lambda: doubled(given), "first")
+    with pytest.raises(ZeroDivisionError):
+        chain.advance(lambda: 1 / 0, "failed")
+    second = chain.advance(lambda: doubled(first), "second")
+    assert sorted(row.id for row in second.collect()) == [0, 4, 8]
+    exists = [files.path_exists(spark, table.inputFiles()[0]) for table in (given, *made, first, second)]
+    assert exists == [True, False, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})

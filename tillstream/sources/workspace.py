@@ -2,15 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_single_machine
-from tillstream.sources.files import join_path, make_temporary_folder
+from tillstream.sources.files import join_path, make_temporary_folder, remove_own_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made so far by the running step of a `ScratchChain`.
+_step_folders: ContextVar[list[str]] = ContextVar("step_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may do without the setting."""
@@ -26,6 +31,7 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared folder that is removed when the application ends."""
     folder = join_path(shared_folder(spark), "tillstream", f"{label}-{uuid.uuid4().hex}")
     make_temporary_folder(spark, folder)
+    _step_folders.get([]).append(folder)
     return folder
 
 
@@ -34,10 +40,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     The result has no lineage, survives the loss of any executor and has a known size.
     """
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark, label)
+    return _store(rows, new_scratch_folder(rows.sparkSession, label))
+
+
+class ScratchChain:
+    """Steps that each need only the result of the one before, so that just the newest result takes up space."""
+
+    def __init__(self) -> None:
+        self._newest: list[str] = []
+
+    def advance(self, step: Callable[[], DataFrame], label: str) -> DataFrame:
+        """Store the step's result as `materialize` does, then remove its own scratch tables and the previous result."""
+        made: list[str] = []
+        outer = _step_folders.set(made)
+        try:
+            rows = step()
+        finally:
+            _step_folders.reset(outer)
+        folder = new_scratch_folder(rows.sparkSession, label)
+        result = _store(rows, folder)
+        for spent in (*made, *self._newest):
+            remove_own_folder(rows.sparkSession, spent)
+        self._newest = [folder]
+        return result
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @cache
