@@ -4,6 +4,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,9 +22,14 @@ FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "́", "'s", "'", ".", "!?", "Σ
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "the", "A", "<|endoftext|>"]) | st.text(max_size=3)).map("".join)
 
 
+def place_in_store(row):
+    doc_id, text = row
+    return doc_id is not None, doc_id, int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+
 def expected_documents(rows, tokenizer_file, end_id):
     tokenizer, start = Tokenizer.from_file(tokenizer_file), 0
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows, key=place_in_store):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4")
         yield doc_id, start, len(ids), ids.tobytes()
         start += len(ids)
@@ -78,3 +84,13 @@ def test_odd_rows_come_back_from_small_blocks_whole_or_by_range(spark, tmp_path,
     expected = list(expected_documents(rows, tokenizer_file, 70_000))
     assert rows_of(read_token_store(spark, store)) == expected
     assert rows_of(read_token_store(spark, store, (-5, 2))) == expected[1:6]
+
+
+def test_a_shared_id_and_copies_of_one_row_are_spread_over_the_parts(spark, tmp_path):
+    columns = "if(id % 2 = 0, NULL, 7) AS doc_id", "if(id % 2 = 0, string(id), 'copy') AS text"
+    docs = spark.range(4000, numPartitions=8).selectExpr(*columns)
+    store, tokenizer_file = str(tmp_path / "store"), queries.tokenizer_file("byte_bpe_50k.json")
+    write_token_store(docs, store, tokenizer_file, 2, StoreLayout(part_bytes=2000))
+    assert rows_of(read_token_store(spark, store)) == list(expected_documents(rows_of(docs), tokenizer_file, 2))
+    parts = spark.read.parquet(f"{store}/chunks").selectExpr("part", "explode(doc_ids)").groupBy("part").count()
+    assert max(count for _, count in rows_of(parts)) <= 1000

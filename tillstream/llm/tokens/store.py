@@ -78,13 +78,16 @@ def write_token_store(
     """Encode each whole text, append `end_id`, and write the store to the new folder `path`.
 
     A null or empty text is just the end id. Null ids come first, and rows with the same id, which are all
-    stored, follow the order of their texts. Other columns are ignored, and no rows give an empty store.
+    stored, follow the `xxhash64` of their texts. Other columns are ignored, and no rows give an empty store.
     """
     spark = docs.sparkSession
     texts = docs.select(document_id(), text_or_empty().alias("text"))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / layout.part_bytes))
-    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    # The hash spreads a much-used id over several parts, and the task number does so for copies of one row.
+    keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "task": F.spark_partition_id()})
+    ranged = keyed.repartitionByRange(parts, "doc_id", "text_hash", "task")
+    ordered = ranged.sortWithinPartitions("doc_id", "text_hash", "text").select("doc_id", "text")
 
     pack = partial(_pack_part, definition=Path(tokenizer_file).read_text("utf-8"), end_id=end_id, layout=layout)
     chunks = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(pack, from_arrow_schema(_CHUNK))
