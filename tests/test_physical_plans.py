@@ -81,6 +81,15 @@ def test_salting_spreads_copies_and_null_keys_and_changes_no_row(spark, no_broad
     assert per_task.agg(F.max("count")).first()[0] <= 10_000 / 2
 
 
+def test_only_hot_keys_are_cut_and_each_by_its_share(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "400"})
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 IN (1, 2) THEN -2 ELSE id END AS key"
+    rows = spark.range(300_000, numPartitions=8).selectExpr(key)
+    assert sorted(lookups.hot_key_pieces(rows, ["key"]).values()) == [11, 400]
+    assert lookups.hot_key_pieces(rows.where("key > 0"), ["key"]) == {}
+    assert lookups.hot_key_pieces(rows.where("key IS NULL"), ["key"]) == {}
+
+
 @pytest.mark.parametrize(
     "name",
     [

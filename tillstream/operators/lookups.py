@@ -1,6 +1,7 @@
 """Joining many rows to a lookup table of any size, when some keys may be very common."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +13,20 @@ MAX_BROADCAST_BYTES = 16 << 20
 
 # A key is hot if it would fill a task by itself and has this share of the rows, which bounds their number.
 _LEAST_HOT_SHARE = 0.001
+# A hot key is cut into pieces of a quarter of a task, since several pieces may land in the same one.
+_PIECES_PER_TASK = 4
+# Keys are counted in several small sketches, so that no task merges all of them.
+_SKETCHES, _KEYS_PER_SKETCH = 64, 128
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join to a stored table, such as one from `materialize`.
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the files of a stored table, such as one from `materialize`, are small enough for every executor."""
+    return files_fit(lookup.sparkSession, lookup.inputFiles(), MAX_BROADCAST_BYTES)
 
-    The lookup is broadcast if its files are small, and otherwise joined as in `join_salted`.
-    """
-    if files_fit(rows.sparkSession, lookup.inputFiles(), MAX_BROADCAST_BYTES):
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join to a stored table: a broadcast if it fits, and otherwise `join_salted`."""
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_salted(rows, lookup, keys, how)
 
@@ -27,12 +34,31 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A join in which the rows of a hot key spread over many tasks, each with a copy of its lookup rows.
 
-    One pass over the keys finds the hot ones.
+    One pass over the keys finds the hot ones. The keys must have the same types on both sides.
     """
-    key_hash, salts = F.xxhash64(*keys), shuffle_width(rows.sparkSession)
-    hot_share = max(_LEAST_HOT_SHARE, 1 / salts)
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], hot_share).first()[0])
+    key_hash = F.xxhash64(*keys)
+    pieces = hot_key_pieces(rows, keys)
+    hashes, counts = F.lit(list(pieces)).cast("array<long>"), F.lit(list(pieces.values())).cast("array<int>")
+    salts = F.coalesce(F.try_element_at(F.map_from_arrays(hashes, counts), key_hash), F.lit(1))
     # The task number also tells exact copies apart and, unlike a random number, is the same on a retry.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the hash of each hot key, into how many pieces to cut its rows.
+
+    The pieces follow the key's share of the rows, so all keys together have only a few per task of the shuffle.
+    """
+    hashes = rows.select(F.xxhash64(*keys).alias("key"))
+    common = F.call_function("approx_top_k", F.col("key"), F.lit(_KEYS_PER_SKETCH), F.lit(_KEYS_PER_SKETCH))
+    sketches = hashes.groupBy(F.pmod("key", _SKETCHES)).agg(F.count("*").alias("rows"), common.alias("common"))
+    sketches = sketches.collect()
+    total, tasks = sum(sketch.rows for sketch in sketches), shuffle_width(rows.sparkSession)
+    return {
+        key: min(tasks, count, ceil(count / total * tasks * _PIECES_PER_TASK))
+        for sketch in sketches
+        for key, count in sketch.common
+        if count >= total * max(_LEAST_HOT_SHARE, 1 / tasks)
+    }
