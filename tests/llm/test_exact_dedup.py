@@ -23,8 +23,10 @@ def test_chunks_add_up_to_the_text_and_survive_an_insertion():
     assert len(chunks[0]) > 100 and len(set(chunks[0]) - set(chunks[1])) <= 2
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-def test_colliding_fingerprints_merge_nothing():
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_colliding_fingerprints_merge_nothing(broadcasts, request):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
     texts = [prose(number % 40, 2) for number in range(100)]
     found = exact_duplicates(documents(*enumerate(texts)), chunking=Chunking(mean_words=2, fingerprint_bits=1))
     last = {text: number for number, text in enumerate(texts)}

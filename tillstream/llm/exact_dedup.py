@@ -6,7 +6,7 @@ their recipes are, so documents are grouped and joined by recipe and never trave
 
 An identifier is a fingerprint plus a variant number. A fingerprint that occurs once proves itself. The chunks
 behind a repeated one are compared byte by byte, and different chunks get different variants, so no hash
-collision can merge two texts.
+collision can merge two texts. That takes one shuffle of chunks, and a second look only at those that collide.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.documents import identity, keep_decided, text_or_empty
-from tillstream.operators.lookups import join_lookup
+from tillstream.operators.lookups import fits_broadcast, join_lookup
 from tillstream.sources.workspace import materialize
 
 
@@ -67,18 +67,15 @@ def chunk_recipes(docs: DataFrame, *carried: Column, chunking: Chunking = Chunki
     drafts = chunked.select("identity", "carried", F.transform("chunks", chunking.fingerprint).alias("fingerprints"))
     drafts = materialize(drafts, "draft-recipes")
 
-    uses = drafts.select(F.explode("fingerprints").alias("fingerprint")).groupBy("fingerprint").count()
-    repeated = materialize(uses.where(F.col("count") > 1).select("fingerprint"), "repeated-chunks")
     # The outer form keeps Catalyst from cutting each text once more, only to see that it has chunks.
     chunks = chunked.select("identity", F.posexplode_outer("chunks").alias("position", "chunk"))
     chunks = chunks.withColumn("fingerprint", chunking.fingerprint(F.col("chunk")))
-    variants = _variants_by_document(join_lookup(chunks, repeated, ["fingerprint"], "semi"))
+    verified = _with_variants(drafts, chunks, _colliding_fingerprints(drafts, chunks))
 
     def identifier(fingerprint: Column, position: Column) -> Column:
         variant = F.coalesce(F.try_element_at("variants", position), F.lit(0))
         return F.struct(fingerprint.alias("fingerprint"), variant.alias("variant"))
 
-    verified = join_lookup(drafts, variants, ["identity"], "left")
     return verified.select("identity", "carried", F.transform("fingerprints", identifier).alias("recipe"))
 
 
@@ -99,15 +96,31 @@ def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
     return keep_decided(docs, _decide(chunk_recipes(docs, chunking=chunking)))
 
 
-def _variants_by_document(chunks: DataFrame) -> DataFrame:
-    """For each document that holds any: its positions whose chunk is not the first with that fingerprint."""
+def _repeated(fingerprints: DataFrame) -> DataFrame:
+    return fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
+
+
+def _colliding_fingerprints(drafts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The fingerprints that stand for more than one chunk."""
+    repeated = materialize(_repeated(drafts.select(F.explode("fingerprints").alias("fingerprint"))), "repeated-chunks")
+    # Chunks that occur once need no comparison, but a shuffle to leave them out would cost more than it saves.
+    if fits_broadcast(repeated):
+        chunks = chunks.join(F.broadcast(repeated), "fingerprint", "semi")
     # Each task sends a chunk once, however many copies of it it has read.
+    return materialize(_repeated(chunks.select("fingerprint", "chunk").distinct()), "colliding-fingerprints")
+
+
+def _with_variants(drafts: DataFrame, chunks: DataFrame, colliding: DataFrame) -> DataFrame:
+    """Add `variants`: the document's positions whose chunk is not the first with that fingerprint, or null."""
+    if colliding.isEmpty():
+        return drafts.withColumn("variants", F.lit(None).cast("map<int, int>"))
+    chunks = materialize(join_lookup(chunks, colliding, ["fingerprint"], "semi"), "colliding-chunks")
     distinct = chunks.select("fingerprint", "chunk").distinct()
     variant = F.row_number().over(Window.partitionBy("fingerprint").orderBy("chunk")) - 1
     collisions = materialize(distinct.withColumn("variant", variant).where("variant > 0"), "collisions")
     positions = join_lookup(chunks, collisions, ["fingerprint", "chunk"]).groupBy("identity")
     variants = F.map_from_entries(F.collect_set(F.struct("position", "variant")))
-    return materialize(positions.agg(variants.alias("variants")), "variants")
+    return join_lookup(drafts, materialize(positions.agg(variants.alias("variants")), "variants"), ["identity"], "left")
 
 
 def _decide(recipes: DataFrame) -> DataFrame:
