@@ -5,6 +5,8 @@ but the last return whole rows of their input, with any extra columns. Null text
 a source of its own, a repeated row leaves the two deduplications once, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm import queries
@@ -14,7 +16,7 @@ from tillstream.llm.near_dedup.classes import drop_near_duplicates
 from tillstream.llm.pieces.codec import encode_documents
 from tillstream.llm.pieces.vocabulary import Vocabulary
 from tillstream.llm.toxicity.scoring import drop_toxic
-from tillstream.sources.workspace import materialize
+from tillstream.sources.workspace import ScratchChain
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +54,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads its predecessor's result from Parquet in the shared folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`.
+
+    Each reads its predecessor's result from Parquet in the shared folder, which holds two such results at most.
+    """
+    docs, results = queries.read_table(spark, sf_dir, "documents"), ScratchChain()
     *filters, (_, last) = STAGES
     for name, stage in filters:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = results.advance(partial(stage, spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)

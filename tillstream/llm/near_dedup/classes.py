@@ -20,7 +20,7 @@ from tillstream.llm.near_dedup.bagminhash import bag_min_hash, band_keys
 from tillstream.llm.near_dedup.bags import shingle_bags
 from tillstream.llm.near_dedup.linking import link_classes
 from tillstream.operators.lookups import join_lookup
-from tillstream.sources.workspace import materialize
+from tillstream.sources.workspace import ScratchChain, materialize
 
 # Small enough for the working arrays to stay in the processor's cache. Even an empty text has a signature.
 _BATCH = {"limit": 1 << 19, "row_bytes": 512}
@@ -67,9 +67,8 @@ def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketch_columns = "identity struct<doc_id: long, text_hash: long>, node binary, size long, buckets array<long>"
     with small_transfers(docs.sparkSession):
         sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), sketch_columns), "sketches")
-        members = _sharing_a_band(sketches)
-        bags = _bags(texts, sketches, members.select("node").distinct(), similarity)
-        classes = link_classes(members, bags, similarity.threshold, similarity.crowd)
+        # The bags are as large as their texts, and are given up as soon as the classes are known.
+        classes = ScratchChain().advance(partial(_node_classes, texts, sketches, similarity), "node-classes")
 
     rows = join_lookup(sketches.select("identity", "node"), classes, ["node"], "left")
     rows = rows.select("identity", F.coalesce("component", "node").alias("component"))
@@ -82,6 +81,12 @@ def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _node_classes(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    members = _sharing_a_band(sketches)
+    bags = _bags(texts, sketches, members.select("node").distinct(), similarity)
+    return link_classes(members, bags, similarity.threshold, similarity.crowd)
+
+
 def _sharing_a_band(sketches: DataFrame) -> DataFrame:
     """The members of the buckets with several nodes. Most have one, so they are counted by their keys alone."""
     keys = sketches.select("node", "buckets").distinct().select(F.explode("buckets").alias("bucket"))
