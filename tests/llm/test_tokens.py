@@ -49,6 +49,13 @@ def test_reusing_words_gives_the_ids_of_the_library(name):
     agrees()
 
 
+def test_a_text_may_hold_the_mark_that_separates_words():
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("word_bpe_49k.json"))
+    texts = ["before \ufdd0 in\ufdd0side", prose(0, 1000)]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert WordwiseEncoder(tokenizer.to_str())(pa.array(texts)).to_pylist() == expected
+
+
 def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
     tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

@@ -1,16 +1,22 @@
 """Encoding with a `tokenizers` file, asking the library only once for each distinct word."""
 
+from collections.abc import Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 from tillstream.llm.arrays import WordMemo, bytes_and_offsets, cut_texts, flat_values, lists_at, offsets_of
 
 # Every kind of place where texts are cut into words, in the surroundings that could make a tokenizer object.
 _PROBE = "It's one, two.  Three!?\n\nfour:\tfive; \n été 中文 12 3.5 (x) e.g. of the ́a  b.\n"
 
+# A code point that Unicode keeps free for internal use.
+_SEPARATOR = "\ufdd0"
+_WORDS_PER_LIST = 128
+
 _BLANK, _LETTER, _STOP, _SOLID = 1, 2, 4, 8
 _BYTE_KINDS = np.zeros(256, dtype=np.uint8)
 _BYTE_KINDS[0x21:] = _SOLID
@@ -32,7 +38,11 @@ class WordwiseEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_whole)
+        self._separating = Tokenizer.from_str(self._tokenizer.to_str())
+        # Both share one model, which is most of a tokenizer's memory.
+        self._separating.model = self._tokenizer.model
+        self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._memo = WordMemo(self._encode_in_lists)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probes = pa.array([_PROBE, *(f"a  {token}  b" for token in added)])
         self.reuses_words = self._encode_by_word(probes).equals(self._encode_whole(probes))
@@ -51,8 +61,22 @@ class WordwiseEncoder:
         ids, id_offsets = flat_values(self._memo(words))
         return lists_at(ids, id_offsets[word_offsets])
 
+    def _encode_in_lists(self, words: pa.Array) -> pa.ListArray:
+        """Starting a text costs the library more than a word does, so words go in lists, parted by an added token."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LIST), len(words))
+        lists = pc.binary_join(lists_at(words, bounds), pa.scalar(_SEPARATOR, words.type))
+        ids, _ = flat_values(_ids(self._separating, [listed + _SEPARATOR for listed in lists.to_pylist()]))
+        ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
+        # A word that holds the separator itself would shift all that follow.
+        if len(ends) != len(words):
+            return self._encode_whole(words)
+        return lists_at(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-        return lists_at(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets)
+        return _ids(self._tokenizer, texts.to_numpy(zero_copy_only=False).tolist())
+
+
+def _ids(tokenizer: Tokenizer, texts: Sequence[str]) -> pa.ListArray:
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
+    return lists_at(np.fromiter(chain.from_iterable(ids), np.int32, offsets[-1]), offsets)
