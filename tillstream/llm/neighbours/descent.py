@@ -23,7 +23,7 @@ from tillstream.llm.neighbours.vectors import usable_vectors
 from tillstream.operators.grouping import stacked
 from tillstream.operators.lookups import join_lookup
 from tillstream.session import shuffle_width
-from tillstream.sources.workspace import materialize
+from tillstream.sources.workspace import ScratchChain, materialize
 
 _OPENING_DEALS = 2
 _OPENING_GROUP = 200
@@ -53,10 +53,10 @@ def build_graph(embeddings: DataFrame, descent: Descent = Descent()) -> DataFram
     never share a segment. Other columns are ignored, and no rows give an empty index.
     """
     nodes = _deal_into_segments(materialize(usable_vectors(embeddings), "vectors"), descent.segment_size)
-    edges = materialize(_best(_compare(_opening_groups(nodes), descent.degree), descent.degree), "edges")
+    rounds = ScratchChain()
+    edges = rounds.advance(lambda: _best(_compare(_opening_groups(nodes), descent.degree), descent.degree), "edges")
     for round_number in range(descent.max_rounds):
-        proposals = _compare(_neighbourhoods(nodes, edges, descent.degree, round_number), descent.degree)
-        edges = materialize(_best(edges.withColumn("is_new", F.lit(False)).union(proposals), descent.degree), "edges")
+        edges = rounds.advance(partial(_improved, nodes, edges, descent.degree, round_number), "edges")
         if (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) <= descent.settled:
             break
 
@@ -98,6 +98,12 @@ def _opening_groups(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _improved(nodes: DataFrame, edges: DataFrame, degree: int, seed: int) -> DataFrame:
+    """The edges after one more round."""
+    proposals = _compare(_neighbourhoods(nodes, edges, degree, seed), degree)
+    return _best(edges.withColumn("is_new", F.lit(False)).union(proposals), degree)
+
+
 def _neighbourhoods(nodes: DataFrame, edges: DataFrame, degree: int, seed: int) -> DataFrame:
     """For each hub: its neighbours and a random `degree` of its reverse neighbours, with their vectors."""
     reverse = _first_per(edges, "neighbour", degree, F.xxhash64("id", "neighbour", F.lit(seed)))
