@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the `documents` and `labels` tables. All
 but the last return whole rows of their input, with any extra columns. Null texts count as empty, a null source is
 a source of its own, a repeated row leaves the two deduplications once, and no rows give no rows.
+
+The first and last stage leave their Python work to the caller's action, so they give the session a small Arrow batch
+size if it has none configured.
 """
 
 from functools import partial
@@ -10,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.llm import queries
+from tillstream.llm.documents import default_to_small_transfers
 from tillstream.llm.exact_dedup import drop_exact_duplicates
 from tillstream.llm.mixing import cycled_weights, mix_documents
 from tillstream.llm.near_dedup.classes import drop_near_duplicates
@@ -21,6 +25,7 @@ from tillstream.sources.workspace import ScratchChain
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the folder's labels does not reject. Null and empty texts stay."""
+    default_to_small_transfers(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir), queries.TOXIC_FROM)
 
 
@@ -41,6 +46,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every row, copies too, and the text that they decode to."""
+    default_to_small_transfers(spark)
     return encode_documents(docs, Vocabulary.load(queries.tokenizer_file(queries.PIECE_MODEL)), verify=True)
 
 

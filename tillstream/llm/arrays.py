@@ -1,6 +1,7 @@
 """Helpers for tasks that treat a batch of texts as flat NumPy arrays with offsets."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -51,6 +52,24 @@ def small_batches(batches: Iterable[pa.RecordBatch], **bounds: int) -> Iterator[
             yield batch[rows]
 
 
+def releases_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task hand freed memory back to the system: Arrow's after each batch, and NumPy's after the last.
+
+    Spark reuses Python workers, whose allocators would otherwise carry each job's peak through all later jobs.
+    """
+
+    @wraps(task)
+    def releasing(*args, **kwargs) -> Iterator:
+        for result in task(*args, **kwargs):
+            yield result
+            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+        # This trims the C heap, on which NumPy's arrays lie.
+        pa.system_memory_pool().release_unused()
+
+    return releasing
+
+
 def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, end to end and without a copy, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

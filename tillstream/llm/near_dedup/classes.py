@@ -14,8 +14,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import lists_at, small_batches
-from tillstream.llm.documents import identity, keep_decided, small_transfers, text_or_empty
+from tillstream.llm.arrays import lists_at, releases_memory, small_batches
+from tillstream.llm.documents import SLICE_TRANSFER_BYTES, identity, keep_decided, small_transfers, text_or_empty
 from tillstream.llm.near_dedup.bagminhash import bag_min_hash, band_keys
 from tillstream.llm.near_dedup.bags import shingle_bags
 from tillstream.llm.near_dedup.linking import link_classes
@@ -65,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _decide(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(identity(), text_or_empty().alias("text"))
     sketch_columns = "identity struct<doc_id: long, text_hash: long>, node binary, size long, buckets array<long>"
-    with small_transfers(docs.sparkSession):
+    with small_transfers(docs.sparkSession, SLICE_TRANSFER_BYTES):
         sketches = materialize(texts.mapInArrow(partial(_sketch, similarity=similarity), sketch_columns), "sketches")
         # The bags are as large as their texts, and are given up as soon as the classes are known.
         classes = ScratchChain().advance(partial(_node_classes, texts, sketches, similarity), "node-classes")
@@ -108,6 +108,7 @@ def _bags(texts: DataFrame, sketches: DataFrame, nodes: DataFrame, similarity: S
     return materialize(sources.select("node", "text").mapInArrow(tokenize, "node binary, tokens binary"), "bags")
 
 
+@releases_memory
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, **_BATCH):
         bags = shingle_bags(batch["text"], similarity.shingle_words)
@@ -122,6 +123,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         )
 
 
+@releases_memory
 def _tokenize(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, **_BATCH):
         sets = shingle_bags(batch["text"], shingle_words).as_sets()

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.arrays import releases_memory
 from tillstream.llm.documents import uniform
 from tillstream.llm.near_dedup.bags import least_overlap_share, token_sets, weighted_jaccard
 from tillstream.llm.near_dedup.prefixes import rare_shingle_buckets
@@ -106,6 +107,7 @@ def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     return materialize(measured.where(F.col("similarity") >= threshold).select("left", "right"), "links")
 
 
+@releases_memory
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = token_sets(batch["left_tokens"]), token_sets(batch["right_tokens"])

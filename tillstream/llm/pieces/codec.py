@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tillstream.llm.arrays import WordMemo, bytes_and_offsets, cut_texts, flat_values, lists_at, small_batches
+from tillstream.llm.arrays import (
+    WordMemo,
+    bytes_and_offsets,
+    cut_texts,
+    flat_values,
+    lists_at,
+    releases_memory,
+    small_batches,
+)
 from tillstream.llm.documents import document_id, text_or_empty
 from tillstream.llm.pieces.lattice import Segmenter
 from tillstream.llm.pieces.vocabulary import WORD_MARK, Vocabulary
@@ -84,6 +92,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return decoded.withColumn("text", text_or_empty())
 
 
+@releases_memory
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, verify: bool) -> Iterator[pa.RecordBatch]:
     encode, decode = PieceEncoder(vocabulary), PieceDecoder(vocabulary)
     for batch in small_batches(batches):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName
-from tillstream.llm.arrays import WordMemo, owners, text_runs
+from tillstream.llm.arrays import WordMemo, owners, releases_memory, text_runs
 from tillstream.llm.documents import text_or_empty
 from tillstream.llm.toxicity.kernel import Landmarks, SubsequenceKernel
 from tillstream.llm.toxicity.sentences import Sentences, bare_words, split_sentences
@@ -32,6 +32,7 @@ class ToxicityModel:
     coefficients: tuple[float, ...]
     pooling: tuple[float, ...]
 
+    @releases_memory
     def scores(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """A score from 0 to 1 for each non-null text."""
         landmarks = Landmarks(self.kernel, pa.array(self.landmarks, pa.large_string()))
